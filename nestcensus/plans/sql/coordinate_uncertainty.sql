@@ -1,0 +1,2 @@
+-- uses: uncertainty_radius
+SELECT popid, coordinateUncertaintyInMeters FROM uncertainty_radius

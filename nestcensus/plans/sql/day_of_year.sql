@@ -1,0 +1,2 @@
+-- uses: event_terms
+SELECT popid, breedingseason, species, startDayOfYear, endDayOfYear FROM event_terms

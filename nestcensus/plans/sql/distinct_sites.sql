@@ -1,0 +1 @@
+SELECT DISTINCT popid FROM broods

@@ -1,0 +1,2 @@
+-- uses: first_clutches
+SELECT DISTINCT species AS SpeciesID FROM first_clutches

@@ -1,0 +1 @@
+SELECT * FROM broods WHERE clutchtype_calculated = 'first'

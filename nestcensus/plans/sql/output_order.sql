@@ -1,0 +1,3 @@
+-- uses: event_terms
+SELECT eventID, row_number() OVER (ORDER BY popid, species, breedingseason) AS record_no
+FROM event_terms

@@ -1,0 +1,2 @@
+-- uses: event_terms
+SELECT popid, breedingseason, species, n, eventID FROM event_terms

@@ -1,0 +1,2 @@
+-- uses: distinct_sites
+SELECT * FROM distinct_sites LEFT JOIN pop_codes USING (popid)

@@ -1,0 +1,2 @@
+-- uses: location_information
+SELECT popid, coordinateUncertaintyInMeters FROM location_information

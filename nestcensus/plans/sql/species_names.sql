@@ -1,0 +1,3 @@
+-- uses: distinct_species
+SELECT SpeciesID, binomialname, commonname
+FROM distinct_species LEFT JOIN species_codes ON SpeciesID = species
