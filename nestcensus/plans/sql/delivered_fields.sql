@@ -2,8 +2,9 @@
 WITH tokens AS (
     SELECT file_id, unnest(parts) AS token, generate_subscripts(parts, 1) AS place
     FROM (
-        SELECT file_id, regexp_extract_all(regexp_replace(content, '^\x{FEFF}', '') || chr(10),
-                                           '\r\n|[",\r\n]|[^",\r\n]+') AS parts
+        SELECT file_id,
+               regexp_extract_all(regexp_replace(content, '^\x{FEFF}', '') || chr(13) || chr(10),
+                                  '\r\n|[",\r\n]|[^",\r\n]+') AS parts
         FROM csv_deliveries
     )
 ), marked AS (

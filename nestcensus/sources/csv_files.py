@@ -48,8 +48,13 @@ def csv_scan(
 
 
 def lookup_scan(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read a site or species code list. The country code ``NA`` is Namibia, not a missing value."""
-    return csv_scan(spark, path, columns, na_is_text=("countrycode",))
+    """Read a site or species code list, whose code is the first of ``columns``.
+
+    The country code ``NA`` is Namibia, not a missing value. A row without a code, as spreadsheets
+    leave at the end, is skipped: it would otherwise match every record whose code is missing.
+    """
+    rows = csv_scan(spark, path, columns, na_is_text=("countrycode",))
+    return rows.where(f"{next(iter(columns))} IS NOT NULL")
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
@@ -90,6 +95,7 @@ def csv_writer(table: DataFrame) -> DataFrameWriter:
             **_DIALECT,
             lineSep="\n",
             emptyValue="",
+            timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
         )

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from nestcensus.schemas import INPUT_TABLES, Columns, ddl, require_columns
+from nestcensus.sources.files import Storage
 
 
 def _table(name: str) -> cached_property:
@@ -40,6 +41,15 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(self.path(name))
 
+    def missing_columns(self) -> list[str]:
+        """The declared columns, as ``table.column``, that the tables in the folder do not have."""
+        storage, missing = Storage(self.spark, self.folder), []
+        for name, columns in INPUT_TABLES.items():
+            if storage.names(self.path(name)):
+                present = {c.lower() for c in self.spark.read.parquet(self.path(name)).columns}
+                missing += [f"{name}.{column}" for column in columns if column not in present]
+        return missing
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream that takes up each of its files once."""
         reader = self.spark.readStream.schema(ddl(INPUT_TABLES[name]))
