@@ -9,12 +9,15 @@ from dataclasses import MISSING, fields, is_dataclass
 from pyspark.sql import DataFrame
 
 from nestcensus.catalog import JOBS
+from nestcensus.operators.eml import InvalidMetadataError
+from nestcensus.operators.reconciliation import BrokenArchiveError
 from nestcensus.plans.archive import build_archive
+from nestcensus.plans.metadata import describe_archive
 from nestcensus.schemas import MissingColumnError
 from nestcensus.session import build_session
 from nestcensus.sources.tables import Tables
 
-_COMMANDS = {"build_archive": build_archive, **JOBS}
+_COMMANDS = {"build_archive": build_archive, "describe_archive": describe_archive, **JOBS}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -27,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             logging.warning("%s is missing and will be read as null", column)
     try:
         result = job(spark, **{p.name: _value(p, options) for p in _parameters(job)})
-    except MissingColumnError as error:
+    except (MissingColumnError, InvalidMetadataError, BrokenArchiveError, FileExistsError) as error:
         parser.exit(1, f"{error}\n")
     if options["result"]:
         result.write.parquet(options["result"])
@@ -64,7 +67,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     elif default is None:
         command.add_argument(flag)
     elif isinstance(default, bool):
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=hint)
+        switch = argparse.BooleanOptionalAction
+        command.add_argument(flag, action=switch, default=default, help=hint)
     else:
         command.add_argument(flag, type=type(default), default=default, help=hint)
 

@@ -1,6 +1,7 @@
 """Laying dates, seasons and arrival days."""
 
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_BEYOND_ANY_SEASON = 2**32
 
 
 def iso_date(text: str) -> str:
@@ -41,6 +42,16 @@ def decade(season: str = "breedingseason") -> str:
     return f"({season} - pmod({season}, 10))"
 
 
+def first_season() -> str:
+    """The first season of a location record; one before all seasons if it has no start."""
+    return f"coalesce(startseason, -{_BEYOND_ANY_SEASON})"
+
+
+def last_season() -> str:
+    """The last season of a location record; one after all seasons if it has no end."""
+    return f"coalesce(endseason, {_BEYOND_ANY_SEASON})"
+
+
 def utc_date(timestamp: str) -> str:
     """The UTC day of an instant, whatever the session's time zone."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"

@@ -1,6 +1,6 @@
 """Coordinates and distances. Angles are degrees in EPSG:4326, lengths are metres."""
 
-# The equatorial radius of WGS 84, the step of published radii and the decimals of published centres.
+# The equatorial radius of WGS 84, and the precision of published radii and centres.
 EARTH_RADIUS_M = 6378137.0
 RADIUS_STEP_M = 100
 COORDINATE_DECIMALS = 5
@@ -41,5 +41,5 @@ def published_coordinate(degrees: str) -> str:
 
 
 def coordinate_text(degrees: str) -> str:
-    """Plain decimal text, such as ``47`` or ``0.00007``, where a cast gives ``47.0``, ``7.0E-5``."""
+    """Plain decimal text: ``47`` and ``0.00007`` where a cast gives ``47.0`` and ``7.0E-5``."""
     return f"format_number({degrees} + 0D, '0.{'#' * COORDINATE_DECIMALS}')"

@@ -1,5 +1,7 @@
 """Identifiers, names and other text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 _SAFE_FOLDER_NAME = r"\A[a-z0-9][a-z0-9._-]{0,63}\z"
 
@@ -15,9 +17,14 @@ def specific_epithet(name: str) -> str:
     return rf"get(split({name}, r'[^\p{{L}}\p{{N}}]+'), 1)"
 
 
+def ascii_lower(code: str) -> str:
+    """The code with A to Z in lower case. Unlike ``lower`` it needs no Unicode tables loaded."""
+    return f"translate({code}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def taxonomic_status(status: str) -> str:
     """A name's status as the archive spells it."""
-    return f"lower({status})"
+    return ascii_lower(status)
 
 
 def is_blank(text: str) -> str:
@@ -26,7 +33,7 @@ def is_blank(text: str) -> str:
 
 
 def findings(**conditions: str) -> str:
-    """The names of the conditions that hold, in order and joined with commas; empty if none does."""
+    """The names of the conditions that hold, in order and joined with commas, or empty text."""
     names = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in conditions.items())
     return f"concat_ws(',', {names})"
 

@@ -1,4 +1,4 @@
-"""Estimates and predictions. Each is fitted on aggregates, and the same input gives the same fit."""
+"""Estimates and predictions. Each is fitted on aggregates, and repeats on the same input."""
 
 
 def subset(target: str, without_target: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestcensus.functions import exprs
+from nestcensus.operators.joins import spread
 
 _LEVELS = (0.025, 0.975)
 _LOG_TAIL_ODDS = math.log(1e9)
@@ -24,8 +25,7 @@ def mean_pairs_interval(counts: DataFrame, min_sites: int = 5) -> DataFrame:
     group = ["species", "breedingseason"]
     interval = F.arrow_udf(_intervals, "array<double>")
     return (
-        counts.groupBy(*group, "n")
-        .count()
+        spread(counts.groupBy(*group, "n").count(), *group)
         .groupBy(*group)
         .agg(
             *exprs(

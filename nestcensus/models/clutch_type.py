@@ -1,17 +1,19 @@
 """Recognise first clutches, so that records without a usable type can still count as pairs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nestcensus.functions import exprs
+from nestcensus.functions.text import ascii_lower
 from nestcensus.models import subset
 from nestcensus.operators.abundance import HAS_CLUTCH_TYPE, IS_FIRST_CLUTCH, with_lay_day
 from nestcensus.operators.joins import join_on
 from nestcensus.schemas import EVENT_KEY
-from nestcensus.sources.workspace import materialize
+from nestcensus.sources.workspace import materialize, materialize_all
 
 _EVIDENCE = {
     "judged_first": (
-        "CASE lower(trim(clutchtype_observed))"
+        f"CASE {ascii_lower('trim(clutchtype_observed)')}"
         " WHEN 'first' THEN true WHEN 'second' THEN false WHEN 'replacement' THEN false END"
     ),
     "place_for_female": (
@@ -48,7 +50,8 @@ def first_clutch_probability(broods: DataFrame) -> DataFrame:
             f"(sum(firsts) {alike} + {_PRIOR_RECORDS} * p_first)"
             f" / (sum(trained) {alike} + {_PRIOR_RECORDS}) AS p_first",
         )
-    return join_on(records, cells, _EVIDENCE).select(
+    # The evidence has at most 3 × 4 × 11 × 11 combinations, whatever the data.
+    return join_on(records, F.broadcast(cells), _EVIDENCE).select(
         "broodid", *EVENT_KEY, "label", "subset", "p_first"
     )
 
@@ -64,6 +67,7 @@ def _with_evidence(broods: DataFrame) -> DataFrame:
         .agg(*exprs("min(lay_day) AS female_start", "max(lay_day) AS female_end"))
         .where("female_start < female_end")
     )
+    events, laying_again = materialize_all(events, laying_again)
     return (
         join_on(join_on(dated, events, EVENT_KEY), laying_again, female)
         .selectExpr("*", f"IF({HAS_CLUTCH_TYPE}, int({IS_FIRST_CLUTCH}), NULL) AS label")

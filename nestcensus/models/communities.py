@@ -45,6 +45,6 @@ def community_types(broods: DataFrame, species_codes: DataFrame, groups: int = 8
     mean = vector_to_array(Summarizer.mean(F.col("features")))
     means = assigned.groupBy("community").agg(mean.alias("mean"))
     squares = "zip_with(shares, mean, (share, usual) -> (share - usual) * (share - usual))"
-    return join_on(assigned, means, ["community"]).selectExpr(
-        "popid", "pairs", "community", f"sqrt(aggregate({squares}, 0D, (s, x) -> s + x)) AS distance"
-    )
+    distance = f"sqrt(aggregate({squares}, 0D, (s, x) -> s + x)) AS distance"
+    compared = join_on(assigned, means, ["community"])
+    return compared.selectExpr("popid", "pairs", "community", distance)

@@ -6,7 +6,7 @@ from nestcensus.schemas import EVENT_KEY
 from nestcensus.sources.workspace import materialize
 
 _DECAYS = (0.6, 0.4, 0.8, 0.2)
-"""What a season may weigh against the next; the first serves where there is nothing to learn from."""
+"""What a season may weigh against the next; the first serves if there is no past to learn from."""
 
 _MEMORY_SEASONS = 12
 

@@ -44,7 +44,7 @@ def predicted_lay_days(broods: DataFrame, pop_codes: DataFrame) -> DataFrame:
     fitted = _add_effects(join_on(events, network, stratum), _SITE_EFFECTS).selectExpr(
         *EVENT_KEY, "bround(least(greatest(day, 1), 366), 3) AS predicted_day"
     )
-    return join_on(clutches, fitted, EVENT_KEY)
+    return join_on(clutches, materialize(fitted), EVENT_KEY)
 
 
 def _add_effects(cells: DataFrame, effects: Sequence[str]) -> DataFrame:

@@ -61,6 +61,7 @@ def population_index(
 
 def _fit_across_tasks(schedules: DataFrame, totals: DataFrame, iterations: int) -> DataFrame:
     """One Spark job per iteration, of which only the season effects are kept for the next."""
+    site_effect = "total / aggregate(seasons, 0D, (so_far, season) -> so_far + effects[season])"
     fitted = totals.selectExpr("*", "1D AS effect")
     for _ in range(iterations):
         effects = fitted.groupBy("species").agg(
@@ -68,7 +69,7 @@ def _fit_across_tasks(schedules: DataFrame, totals: DataFrame, iterations: int)
         )
         exposure = (
             join_on(schedules, effects, ["species"], "inner")
-            .selectExpr("*", "total / aggregate(seasons, 0D, (s, y) -> s + effects[y]) AS site_effect")
+            .selectExpr("*", f"{site_effect} AS site_effect")
             .selectExpr("species", "explode(seasons) AS breedingseason", "site_effect")
             .groupBy(*_SEASON)
             .agg(*exprs("sum(site_effect) AS exposure"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from nestcensus.functions import exprs
 from nestcensus.operators.abundance import breeding_pairs
-from nestcensus.operators.joins import join_on
+from nestcensus.operators.joins import join_on, never_broadcast, spread, task_count
 from nestcensus.operators.ranking import rank_rows
 from nestcensus.operators.sites import site_centres
 from nestcensus.sources.workspace import materialize
@@ -34,8 +34,8 @@ def regular_breeder_probability(
             f"floor(pmod(longitude, 360) * {_CELL_COLUMNS} / 360) AS cell_col",
         )
     )
-    listed = join_on(breeding_pairs(broods, ["popid", "species"]), species_codes, ["species"], "semi")
-    counts = materialize(listed.join(cells, "popid"))
+    pairs = breeding_pairs(broods, ["popid", "species"])
+    counts = materialize(join_on(pairs, species_codes, ["species"], "semi").join(cells, "popid"))
     per_site = counts.groupBy("popid", *_CELL).agg(*exprs("sum(n) AS pairs"))
     sites = materialize(
         rank_rows(per_site, ["popid"], "place_no").selectExpr(
@@ -67,17 +67,19 @@ def regular_breeder_probability(
 
 def _smoothed(rows: DataFrame, by: list[str], name: str) -> DataFrame:
     """The rows per grid cell, spread over the cells around by a Gaussian kernel."""
-    spread = rows.groupBy(*by, *_CELL).count()
+    shares = rows.groupBy(*by, *_CELL).count()
     for offset, width in (("north", _KERNEL_ROWS), ("east", _KERNEL_COLUMNS)):
-        spread = spread.selectExpr("*", f"explode(sequence({-2 * width}, {2 * width})) AS {offset}")
+        shares = shares.selectExpr("*", f"explode(sequence({-2 * width}, {2 * width})) AS {offset}")
     weight = f"exp(-(pow(north / {_KERNEL_ROWS}, 2) + pow(east / {_KERNEL_COLUMNS}, 2)) / 2)"
-    cell = exprs("cell_row + north AS cell_row", f"pmod(cell_col + east, {_CELL_COLUMNS}) AS cell_col")
-    return spread.groupBy(*by, *cell).agg(*exprs(f"sum(count * {weight}) AS {name}"))
+    cell = exprs(
+        "cell_row + north AS cell_row", f"pmod(cell_col + east, {_CELL_COLUMNS}) AS cell_col"
+    )
+    return shares.groupBy(*by, *cell).agg(*exprs(f"sum(count * {weight}) AS {name}"))
 
 
 def _with_every_species(sites: DataFrame, species: DataFrame) -> DataFrame:
     """Sites are dealt into shards, and each shard is joined with its own copy of the checklist."""
-    shards = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = 4 * task_count(sites)
     copies = species.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
     dealt = sites.selectExpr("*", f"pmod(hash(popid), {shards}) AS shard")
-    return dealt.join(copies, "shard").drop("shard")
+    return spread(dealt, "shard").join(never_broadcast(copies), "shard").drop("shard")

@@ -47,7 +47,7 @@ def watched_counts(broods: DataFrame) -> DataFrame:
 
 
 def laying_spans(broods: DataFrame, *columns: str) -> DataFrame:
-    """These columns of each first clutch, with the ``start_date`` and ``end_date`` of its laying."""
+    """These columns of each first clutch, with its laying ``start_date`` and ``end_date``."""
     return first_clutches(broods).selectExpr(
         *columns, f"{lay_start()} AS start_date", f"{lay_end()} AS end_date"
     )

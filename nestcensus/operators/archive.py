@@ -1,4 +1,4 @@
-"""The tables of a biodiversity archive: an event core with occurrence and measurement extensions."""
+"""The tables of a biodiversity archive: events, extended by occurrences and measurements."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

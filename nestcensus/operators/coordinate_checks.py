@@ -19,9 +19,9 @@ from nestcensus.sources.workspace import materialize
 def classify_points(
     points: DataFrame, spread_factor: float = 10.0, min_limit_m: float = 2000.0
 ) -> DataFrame:
-    """Give each of ``site_points`` its ``problem``, if any, and ``distance_m`` from its site's middle.
+    """Give each of ``site_points`` its ``problem``, if any, and ``distance_m`` from the middle.
 
-    The middle and the usual distance from it are medians, which the wrong points cannot drag along.
+    A site's middle and the usual distance from it are medians, which wrong points cannot drag away.
     A point is too far beyond ``spread_factor`` times that distance, and at least ``min_limit_m``.
     """
     points = materialize(points)
@@ -49,6 +49,19 @@ def classify_points(
     )
 
 
+def map_features(classified: DataFrame) -> DataFrame:
+    """Each distinct classified point that lies on the globe, shaped as a GeoJSON feature."""
+    return (
+        classified.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+        .distinct()
+        .selectExpr(
+            "'Feature' AS type",
+            "struct('Point' AS type, array(longitude, latitude) AS coordinates) AS geometry",
+            "struct(popid, locationid, problem) AS properties",
+        )
+    )
+
+
 def proposed_overrides(classified: DataFrame, overrides: DataFrame) -> DataFrame:
     """For each site with both good and wrong points, the bounding box of the good ones."""
     good = (f"IF(problem IS NULL, {c}, NULL) AS {c}" for c in ("latitude", "longitude"))
@@ -70,7 +83,7 @@ def proposed_overrides(classified: DataFrame, overrides: DataFrame) -> DataFrame
 
 
 def override_impact(points: DataFrame, pop_codes: DataFrame, overrides: DataFrame) -> DataFrame:
-    """For each override, the ``site_points`` that it leaves out and the radius with and without it."""
+    """Per override, the ``site_points`` that it leaves out and the radius with and without it."""
     corrected = with_radius(overrides, pop_codes, "radius_with").selectExpr(
         "popid", "radius_with", f"struct({', '.join(MARGINS)}) AS box"
     )
@@ -121,25 +134,25 @@ def points_outside_radius(
 def location_id_collisions(broods: DataFrame, locations: DataFrame) -> DataFrame:
     """For each id filed under several sites, and each of these, whose broods use the id."""
     box = ["locationid", "popid"]
-    filed, used = (
-        table.where("locationid IS NOT NULL").selectExpr(*box, f"{is_brood} AS is_brood")
-        for table, is_brood in ((locations, False), (broods, True))
-    )
-    per_site = (
-        filed.unionByName(used)
+    filed = (
+        locations.where("locationid IS NOT NULL")
         .groupBy(*box)
-        .agg(*exprs("count_if(NOT is_brood) AS location_rows", "count_if(is_brood) AS own_broods"))
-    )
-    shared = (
-        per_site.groupBy("locationid")
-        .agg(*exprs("count_if(location_rows > 0) AS sites", "sum(own_broods) AS all_broods"))
-        .where("sites > 1")
+        .agg(*exprs("count(*) AS location_rows"))
     )
-    return join_on(per_site.where("location_rows > 0"), shared, ["locationid"], "inner").selectExpr(
-        *box,
-        "sites",
-        "location_rows",
-        "own_broods",
-        "all_broods - own_broods AS foreign_broods",
-        "own_broods = 0 AND all_broods > 0 AS borrowed",
+    shared = filed.groupBy("locationid").agg(*exprs("count(*) AS sites")).where("sites > 1")
+    colliding = materialize(join_on(filed, shared, ["locationid"], "inner"))
+    own = broods.groupBy(*box).agg(*exprs("count(*) AS own_broods"))
+    own = join_on(own, colliding, ["locationid"], "semi")
+    total = own.groupBy("locationid").agg(*exprs("sum(own_broods) AS all_broods"))
+    return (
+        join_on(join_on(colliding, own, box), total, ["locationid"])
+        .fillna(0, ["own_broods", "all_broods"])
+        .selectExpr(
+            *box,
+            "sites",
+            "location_rows",
+            "own_broods",
+            "all_broods - own_broods AS foreign_broods",
+            "own_broods = 0 AND all_broods > 0 AS borrowed",
+        )
     )

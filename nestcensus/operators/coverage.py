@@ -34,6 +34,14 @@ def dataset_ranges(broods: DataFrame, links: DataFrame) -> DataFrame:
     return in_datasets(lay_date_range(broods, ["popid"]), links)
 
 
+def published_ranges(events: DataFrame) -> DataFrame:
+    """The laying ranges that published events state."""
+    return events.selectExpr(
+        "date(split_part(eventDate, '/', 1)) AS start_date",
+        "date(split_part(eventDate, '/', 2)) AS end_date",
+    )
+
+
 def dataset_taxa(
     broods: DataFrame, species_codes: DataFrame, candidates: DataFrame, links: DataFrame
 ) -> DataFrame:

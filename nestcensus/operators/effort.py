@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 
 from nestcensus.functions import exprs
+from nestcensus.functions.dates import first_season, last_season
 from nestcensus.operators.abundance import HAS_SITE_AND_SEASON, IS_FIRST_CLUTCH
 from nestcensus.operators.joins import join_on
 
-_BEYOND_ANY_SEASON = 2**32
-
 
 def monitoring_runs(broods: DataFrame) -> DataFrame:
     """Each site's unbroken runs of seasons with a record, and the gap before each run."""
@@ -44,11 +43,10 @@ def box_periods(locations: DataFrame) -> DataFrame:
         "max(until) OVER (PARTITION BY popid, locationid ORDER BY start"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    start = f"coalesce(startseason, -{_BEYOND_ANY_SEASON}) AS start"
     return (
         locations.where("locationtype = 'box' AND popid IS NOT NULL AND locationid IS NOT NULL")
-        .groupBy("popid", "locationid", *exprs(start))
-        .agg(*exprs(f"max(coalesce(endseason, {_BEYOND_ANY_SEASON})) AS until"))
+        .groupBy("popid", "locationid", *exprs(f"{first_season()} AS start"))
+        .agg(*exprs(f"max({last_season()}) AS until"))
         .selectExpr("popid", "locationid", f"greatest(start, {covered} + 1) AS since", "until")
         .where("since <= until")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from nestcensus.functions import exprs
-from nestcensus.functions.dates import decade
+from nestcensus.functions.dates import decade, first_season, last_season
 from nestcensus.functions.geo import valid_position
 from nestcensus.operators import proximity
 from nestcensus.operators.abundance import HAS_SITE_AND_SEASON, first_clutches
@@ -11,7 +11,7 @@ from nestcensus.operators.components import TASK_LINKS, connected_components
 from nestcensus.operators.joins import join_on
 from nestcensus.operators.proximity import CROWD, CUBE
 from nestcensus.operators.sites import BOX_OF_BOXES, BOX_OF_POINTS, with_radius
-from nestcensus.sources.workspace import materialize
+from nestcensus.sources.workspace import materialize, materialize_all
 
 BOX = ("popid", "locationid")
 POSITION = ("latitude", "longitude")
@@ -22,42 +22,42 @@ def placed_boxes(locations: DataFrame) -> DataFrame:
     return locations.where(f"popid IS NOT NULL AND locationid IS NOT NULL AND {valid_position()}")
 
 
-def _with_box_position(rows: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add ``box``, the position that the row's nest box had in its season, or null.
+def box_stays(locations: DataFrame) -> DataFrame:
+    """Where each box hung, as periods ``since``..``until`` that do not overlap.
 
-    A box's records are folded into one list with an entry per distinct pair of years, the latest
-    start first. The join then multiplies nothing, however many broods and records a box has.
+    Where records overlap, the one that starts last holds. A box's history has one entry per
+    distinct pair of years, however many records it has, and a brood meets at most one period.
     """
-    period = (
-        "struct(startseason IS NULL AS is_open, -bigint(startseason) AS age, position,"
-        " startseason, endseason)"
-    )
-    histories = (
+    record = "struct(-since AS age, position, since, until)"
+    changes = "concat(history.since, transform(history, h -> h.until + 1))"
+    stay = """named_struct(
+        'since', year,
+        'until', get(changes, i + 1) - 1,
+        'position', get(filter(history, h -> h.since <= year AND year <= h.until), 0).position)"""
+    return (
         placed_boxes(locations)
-        .groupBy(*BOX, "startseason", "endseason")
+        .groupBy(*BOX, *exprs(f"{first_season()} AS since", f"{last_season()} AS until"))
         .agg(*exprs("min(struct(latitude, longitude)) AS position"))
         .groupBy(*BOX)
-        .agg(*exprs(f"sort_array(collect_list({period})) AS history"))
-    )
-    covers = (
-        "coalesce(p.startseason, breedingseason) <= breedingseason"
-        " AND breedingseason <= coalesce(p.endseason, breedingseason)"
-    )
-    return join_on(rows, histories, BOX).selectExpr(
-        "* EXCEPT (history)", f"get(filter(history, p -> {covers}), 0).position AS box"
+        .agg(*exprs(f"sort_array(collect_list({record})) AS history"))
+        .selectExpr("*", f"sort_array(array_distinct({changes})) AS changes")
+        .selectExpr(*BOX, f"inline(transform(changes, (year, i) -> {stay}))")
+        .where("position IS NOT NULL")
+        .selectExpr(*BOX, "since", "until", "position.*")
     )
 
 
 def with_position(rows: DataFrame, locations: DataFrame, pop_codes: DataFrame) -> DataFrame:
-    """Add the position of each row's nest box, or else its site's centre, and its ``origin``."""
+    """Add the position of each row's box in its season, or else of its site, and ``origin``."""
     centres = pop_codes.where(valid_position()).selectExpr(
-        "popid", "struct(latitude, longitude) AS centre"
+        "popid", "latitude AS centre_lat", "longitude AS centre_lon"
     )
-    return join_on(_with_box_position(rows, locations), centres, ["popid"]).selectExpr(
-        "* EXCEPT (box, centre)",
-        "coalesce(box.latitude, centre.latitude) AS latitude",
-        "coalesce(box.longitude, centre.longitude) AS longitude",
-        "CASE WHEN box IS NOT NULL THEN 'box' WHEN centre IS NOT NULL THEN 'site'"
+    boxed = join_on(rows, box_stays(locations), BOX, where="breedingseason BETWEEN since AND until")
+    return join_on(boxed, centres, ["popid"]).selectExpr(
+        *rows.columns,
+        "coalesce(latitude, centre_lat) AS latitude",
+        "coalesce(longitude, centre_lon) AS longitude",
+        "CASE WHEN since IS NOT NULL THEN 'box' WHEN centre_lat IS NOT NULL THEN 'site'"
         " ELSE 'none' END AS origin",
     )
 
@@ -142,32 +142,38 @@ def nest_neighbours(
 ) -> DataFrame:
     """For each box with a first clutch, the others near it that season and the nearest's distance.
 
-    Nests at the very same position are merged into one weighted spot before they are searched.
+    Boxes hang for many years, so two boxes are measured once and then compared by their seasons.
+    Crowded ones are counted by season instead, those at the same position as one weighted spot.
     """
-    nest, season = [*BOX, "breedingseason"], ["breedingseason"]
-    occupied = _with_box_position(first_clutches(broods).select(*nest).distinct(), locations)
-    nests = materialize(occupied.selectExpr(*nest, "box.*")).where("latitude IS NOT NULL")
-    spots = nests.groupBy(*season, *POSITION).agg(*exprs("count(*) AS weight"))
-    is_another = "other.weight > 1 OR other.latitude != latitude OR other.longitude != longitude"
-
-    if not proximity.is_crowded(spots, within_m, season, crowd):
-        return (
-            proximity.pairs_within(nests, spots, within_m, season)
-            .groupBy(*nest)
-            .agg(
-                *exprs(
-                    "sum(other.weight) - 1 AS neighbours",
-                    f"min(IF({is_another}, distance_m, NULL)) AS nearest_m",
-                )
-            )
+    usage = first_clutches(broods).groupBy(*BOX).agg(*exprs("collect_set(breedingseason) AS used"))
+    boxes = materialize(
+        usage.join(box_stays(locations), list(BOX)).selectExpr(
+            *BOX, *POSITION, "filter(used, s -> since <= s AND s <= until) AS seasons"
         )
-    spots = materialize(spots)
-    nearest = proximity.nearest_within(nests, spots, within_m, season, is_another, crowd)
-    return (
-        proximity.weights_within(nests, spots, within_m, season, crowd=crowd)
-        .groupBy(*nest)
-        .agg(*exprs("sum(weight) - 1 AS neighbours"))
-        .join(nearest.selectExpr(*nest, "distance_m AS nearest_m"), nest)
+    ).where("size(seasons) > 0")
+    scattered, crowded = proximity.split_by_crowding(boxes, within_m, crowd=crowd)
+    found = proximity.pairs_within(boxes, scattered, within_m).selectExpr(
+        *BOX,
+        "explode(array_intersect(seasons, other.seasons)) AS breedingseason",
+        "1L AS weight",
+        "IF(popid = other.popid AND locationid = other.locationid, NULL, distance_m) AS distance_m",
+    )
+    if crowded is not None:
+        season, each_season = ["breedingseason"], "explode(seasons) AS breedingseason"
+        nests, spots = materialize_all(
+            proximity.in_reach(boxes, crowded, within_m).selectExpr(*BOX, *POSITION, each_season),
+            crowded.selectExpr(*POSITION, each_season)
+            .groupBy(*POSITION, *season)
+            .agg(*exprs("count(*) AS weight")),
+        )
+        is_other = "other.weight > 1 OR other.latitude != latitude OR other.longitude != longitude"
+        for more in (
+            proximity.weights_within(nests, spots, within_m, season),
+            proximity.nearest_within(nests, spots, within_m, season, is_other, crowd),
+        ):
+            found = found.unionByName(more, allowMissingColumns=True)
+    return found.groupBy(*BOX, "breedingseason").agg(
+        *exprs("sum(weight) - 1 AS neighbours", "min(distance_m) AS nearest_m")
     )
 
 
@@ -179,18 +185,25 @@ def nest_box_clusters(
     The boxes in one tight cube are all linked, so each is linked only to the least of them, and two
     cubes need a single link. The graph so stays linear in the boxes, however close they hang.
     """
+    site = ["popid"]
     points = proximity.in_tight_cubes(placed_boxes(locations).select(*BOX, *POSITION), link_m)
-    leaders = points.groupBy("popid", *CUBE).agg(*exprs("min(locationid) AS a"))
-    led = materialize(join_on(points, leaders, ["popid", *CUBE], "inner").drop(*CUBE).distinct())
+    leaders = points.groupBy(*CUBE, *site).agg(*exprs("min(locationid) AS a"))
+    led = materialize(join_on(points.distinct(), leaders, [*CUBE, *site], "inner").drop(*CUBE))
 
-    spots = led.select("popid", *POSITION, "a").distinct()
+    spots = led.select("popid", *POSITION, "a")
     targets = spots.selectExpr("popid", *POSITION, "a AS b", "1 AS weight")
-    if proximity.is_crowded(targets, link_m, ["popid"], crowd):
-        near = proximity.weights_within(spots, targets, link_m, ["popid"], ["b"], ["a"], crowd)
-    else:
-        pairs = proximity.pairs_within(spots, targets, link_m, ["popid"], "a < other.b")
-        near = pairs.selectExpr("*", "other.b")
-    links = near.select("popid", "a", "b").union(led.select("popid", "a", "locationid"))
+    scattered, crowded = proximity.split_by_crowding(targets, link_m, site, crowd)
+    links = (
+        proximity.pairs_within(spots, scattered, link_m, site, "a < other.b")
+        .select("popid", "a", "other.b")
+        .union(led.select("popid", "a", "locationid"))
+    )
+    if crowded is not None:
+        near, crowded = materialize_all(
+            proximity.in_reach(spots, crowded, link_m, site), crowded.distinct()
+        )
+        more = proximity.weights_within(near, crowded, link_m, site, ["b"], ["a"])
+        links = links.union(more.select("popid", "a", "b"))
 
     components = connected_components(links, "popid", task_links)
     boxes = materialize(

@@ -1,4 +1,4 @@
-"""The equi-join that the operators share."""
+"""The joins that the operators share, and the partitioning that keeps their work spread."""
 
 from collections.abc import Iterable
 
@@ -33,6 +33,24 @@ def join_on(
     return joined.selectExpr("l.*", f"r.{others}")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle. For exploded rows, which Spark sizes as if they were not."""
+    return rows.hint("merge")
+
+
+def task_count(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out to all tasks by key, ahead of a step that is costly for its size.
+
+    Adaptive execution merges partitions by their bytes, and would give such a step to one task.
+    """
+    return rows.repartition(task_count(rows), *key)
+
+
 def pairs_sharing(members: DataFrame, group: str, member: str, tile: int = 500) -> DataFrame:
     """Each two members of a group, as ``<member>_a`` before ``<member>_b``, with the group's value.
 
@@ -46,15 +64,15 @@ def pairs_sharing(members: DataFrame, group: str, member: str, tile: int = 500)
         "explode(sequence(0, tiles - 1)) AS other_tile",
     )
     key = [group, "tile_a", "tile_b"]
-    # The rows are few before the join and many after it, so the partitions must not be merged.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    first, second = (
+    sides = (
         tiled.selectExpr(
             group,
             f"{member} AS {member}_{own}",
             f"own_tile AS tile_{own}",
             f"other_tile AS tile_{other}",
-        ).repartition(tasks, *key)
+        )
         for own, other in ("ab", "ba")
     )
-    return first.join(second, key).where(f"{member}_a < {member}_b").drop("tile_a", "tile_b")
+    first, second = (spread(side, *key) for side in sides)
+    pairs = first.join(never_broadcast(second), key)
+    return pairs.where(f"{member}_a < {member}_b").drop("tile_a", "tile_b")

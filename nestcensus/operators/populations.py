@@ -91,7 +91,8 @@ def population_synchrony(
         .agg(*exprs("map_from_entries(collect_list(struct(breedingseason, n))) AS counts"))
         .where(f"size(counts) >= {min_seasons}")
     )
-    members = join_on(dataset_sites.select("packageid", "popid").distinct(), series, ["popid"], "semi")
+    links = dataset_sites.select("packageid", "popid").distinct()
+    members = join_on(links, series, ["popid"], "semi")
     pairs = pairs_sharing(members, "packageid", "popid").select("popid_a", "popid_b").distinct()
     for side, key in (("a", ["popid_a"]), ("b", ["popid_b", "species"])):
         of_side = series.selectExpr(f"popid AS popid_{side}", "species", f"counts AS counts_{side}")

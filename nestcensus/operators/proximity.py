@@ -1,8 +1,8 @@
 """Exact searches among points that have a valid ``latitude`` and ``longitude``.
 
 Points are put into cubes in space, where neither the poles nor the antimeridian are special, and
-meet by an equi-join on the cube. Targets should be distinct positions. Where they are *crowded*,
-listing their pairs would take quadratic work, and the searches go by smaller cubes instead.
+meet their targets by an equi-join on the cube. Where targets are *crowded*, listing the pairs would
+take quadratic work, so there, and only there, the searches go by smaller cubes instead.
 """
 
 import math
@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 
 from nestcensus.functions import exprs
 from nestcensus.functions.geo import EARTH_RADIUS_M, haversine
-from nestcensus.operators.joins import join_on
+from nestcensus.operators.joins import join_on, never_broadcast, spread
 from nestcensus.sources.workspace import materialize
 
 CUBE = ("cube_x", "cube_y", "cube_z")
-CROWD = 512
+CROWD = 256
 """The most targets in one cube that are compared one by one with a point."""
 
+_FEW = 32
 _AXES = "xyz"
 _EDGE_IN_RADII = 4
 _SMALLEST_EDGE_M = 1e-3
@@ -81,10 +82,27 @@ def in_tight_cubes(points: DataFrame, radius: float) -> DataFrame:
     return _in_own_cube(points, edge).drop(*_AXES)
 
 
-def is_crowded(targets: DataFrame, radius: float, by: Sequence[str], crowd: int = CROWD) -> bool:
-    """Whether a search of this radius would meet more than ``crowd`` targets in some cube."""
-    sizes = _in_own_cube(targets, _edge(radius)).groupBy(*by, *CUBE).count()
-    return not sizes.where(f"count > {crowd}").isEmpty()
+def split_by_crowding(
+    targets: DataFrame, radius: float, by: Sequence[str] = (), crowd: int = CROWD
+) -> tuple[DataFrame, DataFrame | None]:
+    """The scattered targets, and those with over ``crowd`` in their cube or, without any, None."""
+    keys, placed = [*CUBE, *by], _in_own_cube(targets, _edge(radius))
+    full = placed.groupBy(*keys).count().where(f"count > {crowd}")
+    if full.isEmpty():
+        return targets, None
+    full = materialize(full)
+    scattered, crowded = (join_on(placed, full, keys, how) for how in ("anti", "semi"))
+    return scattered.select(*targets.columns), crowded.select(*targets.columns)
+
+
+def in_reach(
+    points: DataFrame, targets: DataFrame, radius: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct points in the cubes around the targets; no other has one within ``radius``."""
+    keys = [*CUBE, *by]
+    around = _in_cubes_within(targets, radius).select(*keys).distinct()
+    near = join_on(_in_own_cube(points, _edge(radius)), around, keys, "semi")
+    return spread(near.select(*points.columns).distinct(), *points.columns)
 
 
 def pairs_within(
@@ -99,11 +117,11 @@ def pairs_within(
 
     For targets that are not crowded, which bounds the partners of a point.
     """
-    keys = [*by, *CUBE]
+    keys = [*CUBE, *by]
     others = _as_other(_in_cubes_within(targets, radius), targets.columns, keys)
-    pairs = join_on(
-        _in_own_cube(points, _edge(radius)), others, keys, how, f"({where}) AND {_is_within(radius)}"
-    )
+    placed = _in_own_cube(points, _edge(radius))
+    condition = f"({where}) AND {_is_within(radius)}"
+    pairs = join_on(placed, never_broadcast(others), keys, how, condition)
     return pairs.selectExpr(*points.columns, "other", f"{_DISTANCE} AS distance_m")
 
 
@@ -120,18 +138,23 @@ def nearest_within(
     Ties go to the least target by its first column. Among crowded targets a shorter search comes
     first, and only the points that it leaves without a target search at full length.
     """
-    columns, settled = points.columns, None
-    if radius > _SMALLEST_EDGE_M and is_crowded(targets, radius, by, crowd):
-        nearby = materialize(nearest_within(points, targets, radius / 8, by, where, crowd))
-        settled = nearby.where("distance_m IS NOT NULL")
-        points = nearby.where("distance_m IS NULL").select(*columns)
-    nearest = (
-        pairs_within(points, targets, radius, by, where, "left")
+    columns, found = points.columns, []
+    scattered, crowded = targets, None
+    if radius > _SMALLEST_EDGE_M:
+        scattered, crowded = split_by_crowding(targets, radius, by, crowd)
+    found.append(pairs_within(points, scattered, radius, by, where, "left"))
+    if crowded is not None:
+        crowded = materialize(crowded)
+        near = materialize(in_reach(points, crowded, radius, by))
+        close = materialize(nearest_within(near, crowded, radius / 8, by, where, _FEW))
+        unsettled = close.where("distance_m IS NULL").select(*columns)
+        found += [close, pairs_within(unsettled, crowded, radius, by, where)]
+    return (
+        reduce(DataFrame.unionByName, found)
         .groupBy(*columns)
         .agg(*exprs("min(IF(other IS NULL, NULL, struct(distance_m, other))) AS nearest"))
         .selectExpr(*columns, "nearest.other", "nearest.distance_m")
     )
-    return nearest if settled is None else nearest.unionByName(settled)
 
 
 def weights_within(
@@ -141,7 +164,6 @@ def weights_within(
     by: Sequence[str] = (),
     per: Sequence[str] = (),
     any_per: Sequence[str] | None = None,
-    crowd: int = CROWD,
 ) -> DataFrame:
     """Rows whose ``weight`` adds up, for a point, to that of the targets within ``radius`` of it.
 
@@ -156,22 +178,23 @@ def weights_within(
     least = _squared([f"greatest(min_{a} - {a}, {a} - max_{a}, 0)" for a in _AXES])
     greatest = _squared([f"greatest(max_{a} - {a}, {a} - min_{a})" for a in _AXES])
     bounds = [f"{end}({axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max")]
-    group = [*by, *per, *CUBE]
+    group = [*CUBE, *by, *per]
 
-    visits, keys, found = _in_cubes_within(points, radius), [*by, *CUBE], []
+    visits, keys, found = _in_cubes_within(points, radius), [*CUBE, *by], []
     while True:
         placed = _in_own_cube(targets, edge)
         cubes = placed.groupBy(*group).agg(
             *exprs("count(*) AS size", "sum(weight) AS cube_weight", *bounds)
         )
+        touches = f"sqrt({least}) <= {chord + _SLACK_M}D"
         visits = materialize(
-            join_on(visits, cubes, keys, "inner", f"sqrt({least}) <= {chord + _SLACK_M}D").selectExpr(
+            join_on(never_broadcast(visits), cubes, keys, "inner", touches).selectExpr(
                 *columns,
                 *_AXES,
                 *CUBE,
                 "cube_weight",
                 f"sqrt({greatest}) < {chord - _SLACK_M}D AS is_inside",
-                f"size * 8 <= {crowd} OR size = 1 OR {edge < _SMALLEST_EDGE_M} AS is_few",
+                f"size <= {_FEW} OR {edge < _SMALLEST_EDGE_M} AS is_few",
             )
         )
         inside, rim = visits.where("is_inside"), visits.where("NOT is_inside")
@@ -179,7 +202,7 @@ def weights_within(
             question = [*by, *any_per, *per]
             rim = materialize(join_on(rim, inside.select(*question).distinct(), question, "anti"))
         singly = join_on(
-            rim.where("is_few"),
+            never_broadcast(rim.where("is_few")),
             _as_other(placed, targets.columns, group),
             group,
             "inner",
@@ -188,9 +211,10 @@ def weights_within(
         found.append(inside.selectExpr(*columns, "cube_weight AS weight"))
         found.append(singly.selectExpr(*columns, "other.weight"))
 
-        visits, keys, edge = rim.where("NOT is_few").select(*columns, *_AXES, *CUBE), group, edge / 2
+        visits = rim.where("NOT is_few").select(*columns, *_AXES, *CUBE)
         if visits.isEmpty():
             return reduce(DataFrame.unionByName, found)
+        keys, edge = group, edge / 2
         for index in CUBE:
             halves = f"explode(array(2 * {index}, 2 * {index} + 1)) AS {index}"
             visits = visits.selectExpr(f"* EXCEPT ({index})", halves)

@@ -15,14 +15,15 @@ from nestcensus.operators.abundance import (
     IS_FIRST_CLUTCH,
     first_clutches,
 )
-from nestcensus.operators.joins import join_on
+from nestcensus.operators.joins import join_on, pairs_sharing
 from nestcensus.schemas import EVENT_KEY
+from nestcensus.sources.workspace import materialize
 
 _LAY_DATES = {"earliest": "laydate_min", "observed": "laydate_observed", "latest": "laydate_max"}
 
 
 def brood_problems(broods: DataFrame) -> DataFrame:
-    """Add ``problems``: why a record would be dropped, misfiled or misdated; empty if it is clean."""
+    """Add ``problems``: why a record would be dropped, misfiled or misdated, or empty text."""
     problems = findings(
         missing_key=f"NOT ({HAS_EVENT_KEY})",
         clutch_type=f"({HAS_CLUTCH_TYPE}) IS NOT TRUE",
@@ -40,11 +41,13 @@ def brood_problems(broods: DataFrame) -> DataFrame:
 
 def orphan_values(rules: Mapping[str, tuple[DataFrame, str, DataFrame]]) -> DataFrame:
     """For each named (table, column, target), the table's non-null values that the target lacks."""
+    # Spark would move an anti join ahead of the counting, and so shuffle every row of a hot value.
     orphans = (
         table.where(f"{column} IS NOT NULL")
         .groupBy(column)
         .count()
-        .join(target.select(column).distinct(), column, "anti")
+        .join(target.groupBy(column).agg(*exprs("count(*) AS found")), column, "left")
+        .where("found IS NULL")
         .selectExpr(f"'{rule}' AS rule", f"{column} AS code", "count AS row_count")
         for rule, (table, column, target) in rules.items()
     )
@@ -54,7 +57,7 @@ def orphan_values(rules: Mapping[str, tuple[DataFrame, str, DataFrame]]) -> Data
 def site_completeness(
     broods: DataFrame, locations: DataFrame, species_codes: DataFrame
 ) -> DataFrame:
-    """Per site and season, how many records have each field that the archive needs, or came late."""
+    """Per site and season, the records with each field that the archive needs, and late ones."""
     placed = (
         locations.where(f"popid IS NOT NULL AND locationid IS NOT NULL AND {valid_position()}")
         .selectExpr("popid", "locationid", "true AS is_located")
@@ -140,31 +143,39 @@ def clutch_type_audit(broods: DataFrame) -> DataFrame:
 def box_double_occupancy(broods: DataFrame, max_days: int = 14) -> DataFrame:
     """Each two broods that began in the same box at most ``max_days`` apart.
 
-    Time is cut into slots of that length and a brood meets only those of its own slot and the next.
-    The work so grows with the conflicts found, not with the square of a box's history.
+    Time is cut into slots a few times that long, and a brood near the end of one also visits the
+    next. Only broods that are close to the one before or after them in a slot are then paired, so
+    the work grows with the conflicts found, not with the square of a box's history.
     """
-    box = ["popid", "locationid"]
-    dated = (
+    slot_days = 8 * (max_days + 1)
+    own_slot, last_slot = (f"floor((unix_date(day) + {d}) / {slot_days})" for d in (0, max_days))
+    in_order = "OVER (PARTITION BY locationid, popid, slot ORDER BY day)"
+    gap = f"least(datediff(day, lag(day) {in_order}), datediff(lead(day) {in_order}, day))"
+    close = (
         broods.where("popid IS NOT NULL AND locationid IS NOT NULL")
-        .groupBy(*box, "broodid")
+        .groupBy("popid", "locationid", "broodid")
         .agg(*exprs(f"min({iso_date('laydate_observed')}) AS day"))
-        .where("day IS NOT NULL")
-    )
-    slot = f"floor(unix_date(day) / {max_days + 1})"
-    earlier = dated.selectExpr(
-        *box, f"explode(array({slot}, {slot} + 1)) AS slot", "broodid AS id_1", "day AS day_1"
-    )
-    later = dated.selectExpr(*box, f"{slot} AS slot", "broodid AS id_2", "day AS day_2")
-    follows = (
-        f"datediff(day_2, day_1) <= {max_days} AND (day_1 < day_2 OR day_1 = day_2 AND id_1 < id_2)"
+        .selectExpr("*", f"explode(sequence({own_slot}, {last_slot})) AS slot")
+        .selectExpr("*", f"{gap} AS gap")
+        .where(f"gap <= {max_days}")
+        .selectExpr(
+            "struct(popid, locationid, slot) AS box",
+            f"struct(broodid, day, slot = {own_slot} AS is_at_home) AS brood",
+        )
     )
-    return join_on(earlier, later, [*box, "slot"], "inner", follows).selectExpr(
-        *box,
-        "least(id_1, id_2) AS broodid_a",
-        "greatest(id_1, id_2) AS broodid_b",
-        "IF(id_1 < id_2, day_1, day_2) AS date_a",
-        "IF(id_1 < id_2, day_2, day_1) AS date_b",
-        "datediff(day_2, day_1) AS days_apart",
+    return (
+        pairs_sharing(materialize(close), "box", "brood")
+        .where("brood_a.is_at_home OR brood_b.is_at_home")
+        .selectExpr(
+            "box.popid",
+            "box.locationid",
+            "brood_a.broodid AS broodid_a",
+            "brood_b.broodid AS broodid_b",
+            "brood_a.day AS date_a",
+            "brood_b.day AS date_b",
+            "abs(datediff(brood_a.day, brood_b.day)) AS days_apart",
+        )
+        .where(f"days_apart <= {max_days}")
     )
 
 

@@ -12,7 +12,7 @@ from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from nestcensus.functions import exprs
@@ -24,6 +24,7 @@ TASK_POINTS = 20_000
 """The most points of one site that a single task is given."""
 
 _METRES_PER_DEGREE = math.radians(1) * EARTH_RADIUS_M
+_CIRCLE = "x double, y double, radius double, rim array<array<double>>"
 _CIRCLE_SECTORS = 1024
 _CIRCLE_TOLERANCE = 1e-10
 _MEDIAN_CELL_WIDTH = 0.05
@@ -39,7 +40,7 @@ def smallest_enclosing_circle(points: DataFrame, task_points: int = TASK_POINTS)
 
 
 def geometric_median(points: DataFrame, task_points: int = TASK_POINTS) -> DataFrame:
-    """A centre whose ``mean_distance_m`` to a site's valid positions is within 0.1% of the least."""
+    """A centre whose ``mean_distance_m`` to a site's positions is within 0.1% of the least."""
     return _fit_sites(points, task_points, _improve_medians, "mean_distance_m")
 
 
@@ -95,8 +96,8 @@ def _fit_sites(
     )
 
 
-def _in_cells(in_plane: DataFrame, sector: str, ring: str):
-    """Group a large site's points by sector and ring; in a small site each is a group of its own."""
+def _in_cells(in_plane: DataFrame, sector: str, ring: str) -> GroupedData:
+    """Group a large site's points by sector and ring; in a small site each point stays alone."""
     cell = exprs(f"IF(is_small, x, {sector}) AS sector", f"IF(is_small, y, {ring}) AS ring")
     return in_plane.groupBy("popid", "is_small", *cell)
 
@@ -109,7 +110,7 @@ def _improve_circles(in_plane: DataFrame, sites: DataFrame, _pass_no: int) -> Da
         .groupBy("popid", "is_small")
         .agg(*exprs("collect_list(array(far.x, far.y)) AS outermost", "max(far.reach) AS reach"))
     )
-    enclose = F.arrow_udf(_enclose_all, "x double, y double, radius double, rim array<array<double>>")
+    enclose = F.arrow_udf(_enclose_all, _CIRCLE)
     return (
         sites.join(outermost, "popid")
         .withColumn("circle", enclose(F.concat("rim", "outermost")))

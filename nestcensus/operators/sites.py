@@ -92,7 +92,7 @@ def extent_with_centre(extent: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def margin_distances(centred: DataFrame) -> DataFrame:
-    """Replace the centre by its distances due ``west``, ``east``, ``north``, ``south`` to the box."""
+    """Replace the centre by its distances to the box: ``west``, ``east``, ``north``, ``south``."""
     centre = ("latitude", "longitude")
     return centred.selectExpr(
         "* EXCEPT (latitude, longitude)",

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 
 from nestcensus.functions import exprs
+from nestcensus.functions.text import ascii_lower
 from nestcensus.operators.abundance import breeding_pairs
-from nestcensus.operators.joins import join_on
+from nestcensus.operators.joins import join_on, never_broadcast
 from nestcensus.operators.taxonomy import is_accepted_match
 from nestcensus.sources.workspace import materialize
 
-_LETTERS = "abcdefghijklmnopqrstuvwxyz"
-
 
 def species_match_report(
     broods: DataFrame, species_codes: DataFrame, candidates: DataFrame
@@ -58,16 +57,19 @@ def species_code_suggestions(
     allowed, so a near code holds one piece unharmed, close to its place, and joins on that piece.
     """
     pieces = max_edits + 1
-    folded = f"translate(trim(species), '{_LETTERS}', '{_LETTERS.upper()}')"
+    folded = ascii_lower("trim(species)")
     start = f"int(piece_no * size / {pieces})"
     length = f"int((piece_no + 1) * size / {pieces}) - {start}"
     each_piece = f"explode(sequence(0, {max_edits})) AS piece_no"
     each_shift = f"explode(sequence({-max_edits}, {max_edits}))"
 
     usage = broods.where("species IS NOT NULL").groupBy("species").agg(*exprs("count(*) AS uses"))
-    unknown = usage.join(species_codes, "species", "anti")
+    codes = materialize(
+        usage.join(species_codes.selectExpr("species", "true AS is_listed"), "species", "full")
+    )
+    unknown = codes.where("is_listed IS NULL")
     listed = (
-        species_codes.join(usage, "species", "left")
+        codes.where("is_listed")
         .selectExpr(
             "species AS suggestion",
             "coalesce(uses, 0) AS uses",
@@ -85,7 +87,7 @@ def species_code_suggestions(
         .selectExpr("*", f"substring(code, {start} + shift + 1, {length}) AS piece")
     )
     best = (
-        join_on(probes, listed, ["size", "piece_no", "piece"], "inner")
+        join_on(never_broadcast(probes), listed, ["size", "piece_no", "piece"], "inner")
         .selectExpr("*", "levenshtein(code, target) AS edits")
         .where(f"edits <= {max_edits}")
         .groupBy("species")

@@ -42,7 +42,8 @@ def taxon_rollup(pairs: DataFrame, taxa: DataFrame) -> DataFrame:
     ranks = ["taxon_order", "family", "genus"]
     placements = (
         taxa.where("SpeciesID IS NOT NULL")
-        .selectExpr("SpeciesID AS species", "struct(`order` AS taxon_order, family, genus) AS place")
+        .withColumnRenamed("order", "taxon_order")
+        .selectExpr("SpeciesID AS species", f"struct({', '.join(ranks)}) AS place")
         .groupBy("species")
         .agg(*exprs("IF(min(place) = max(place), min(place), NULL) AS place"))
         .selectExpr("species", "place.*")
@@ -145,7 +146,7 @@ def season_sketches(broods: DataFrame) -> DataFrame:
 
 
 def merge_sketches(sketches: DataFrame) -> DataFrame:
-    """From :func:`season_sketches`, estimates per species and decade and, at null, over all time."""
+    """From :func:`season_sketches`, estimates per species and decade; a null decade is all."""
     estimates = (
         f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS})) AS {name}"
         for name in ("boxes", "females")

@@ -48,7 +48,7 @@ CANDIDATE_COLUMNS = {
 
 @dataclass(frozen=True)
 class InputPaths:
-    """Headed CSV for the records and code lists, Parquet for the taxonomy and the overrides."""
+    """The first four are headed CSV; the last two are Parquet unless they end in ``.csv``."""
 
     broods: str
     nest_locations: str
@@ -79,10 +79,8 @@ def build_archive(
         nest_locations=csv_scan(spark, paths.nest_locations, LOCATION_COLUMNS, (), multi_line),
         pop_codes=lookup_scan(spark, paths.pop_codes, schemas.POP_CODES),
         species_codes=lookup_scan(spark, paths.species_codes, schemas.SPECIES_CODES),
-        taxon_candidates=parquet_scan(spark, paths.taxon_candidates, CANDIDATE_COLUMNS),
-        extent_overrides=(
-            parquet_scan(spark, overrides, schemas.EXTENT_OVERRIDES) if overrides else None
-        ),
+        taxon_candidates=_scan(spark, paths.taxon_candidates, CANDIDATE_COLUMNS),
+        extent_overrides=_scan(spark, overrides, schemas.EXTENT_OVERRIDES) if overrides else None,
     )
     # Several steps each need a few brood columns, and CSV can only be parsed whole.
     inputs = inputs._replace(broods=materialize(inputs.broods))
@@ -91,6 +89,10 @@ def build_archive(
     return events.join(occurrences, "eventID")
 
 
+def _scan(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
+    return (csv_scan if path.endswith(".csv") else parquet_scan)(spark, path, columns)
+
+
 def write_archive(
     inputs: ArchiveInputs,
     publisher: Publisher,
@@ -133,14 +135,22 @@ def archive_inputs(tables: Tables) -> ArchiveInputs:
 
 
 def breeding_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count breeding pairs, as first clutches per site, season and species."""
+    """How many pairs of each species bred at each site in each season.
+
+    ``n`` counts the records typed exactly ``first``, repeated ones too. A missing site, season or
+    species is a value of its own, and a season without such a record has no row.
+    """
     return abundance.breeding_pairs(Tables(spark, data_dir).broods)
 
 
 def event_core(
     spark: SparkSession, data_dir: str, publisher: Publisher = EXAMPLE_PUBLISHER
 ) -> DataFrame:
-    """Build the event table: sample size, laying dates and place per site, season and species."""
+    """The archive's event table: when, where and how widely each species was sampled.
+
+    One row per site, season and species with a first clutch. The sample is the nest boxes that held
+    one, and ``eventDate`` spans their laying dates; it is null if either end is unknown.
+    """
     inputs = archive_inputs(Tables(spark, data_dir))
     return archive.event_core(abundance.event_measures(inputs.broods), inputs.sites(), publisher)
 
@@ -148,7 +158,11 @@ def event_core(
 def occurrence_extension(
     spark: SparkSession, data_dir: str, quantity_type: str = BREEDING_PAIRS
 ) -> DataFrame:
-    """Build the occurrence table: each event's pair count with its taxonomy and a unique id."""
+    """The archive's occurrence table: the pairs of each event under their scientific name.
+
+    An event has one row per accepted taxon of its species code, each with the full count, or a
+    single row without taxonomy if the code has none.
+    """
     inputs = archive_inputs(Tables(spark, data_dir))
     pairs = abundance.breeding_pairs(inputs.broods)
     return archive.occurrence_extension(pairs, inputs.taxa(), quantity_type)
@@ -165,7 +179,11 @@ def map_to_archive(
 def taxon_information(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Resolve the species codes in use to accepted taxa, and store them for later jobs."""
+    """Store the classification of every species code that has a first clutch.
+
+    One row per accepted exact match and code, so a homonym has several and a misspelt name none. A
+    match that spells no name in use has a null ``SpeciesID``.
+    """
     taxa = archive_inputs(Tables(spark, data_dir)).taxa()
     return dimension_store(taxa, output_folder(spark, output_dir, "taxa"), "taxon_information")
 
@@ -173,7 +191,10 @@ def taxon_information(
 def location_information(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, continent: str = "Europe"
 ) -> DataFrame:
-    """Georeference every study site, and store the sites for later jobs."""
+    """Store the name, country, centre and uncertainty radius of every site with a brood.
+
+    A site that the code list lacks keeps its row, with only the continent and the datum filled in.
+    """
     sites = archive_inputs(Tables(spark, data_dir)).sites(continent)
     return dimension_store(sites, output_folder(spark, output_dir, "sites"), "location_information")
 
@@ -181,7 +202,10 @@ def location_information(
 def measurement_extension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str = PREFIX
 ) -> DataFrame:
-    """Export clutch size and breeding success per event as a further extension."""
+    """Write mean clutch size, mean fledglings and nest success per event as CSV.
+
+    One row per event and measure that has a value, with the number of first clutches behind it.
+    """
     rows = archive.measurement_extension(Tables(spark, data_dir).broods)
     path = csv_sink(rows, output_folder(spark, output_dir, "archive"), prefix, MEASUREMENT.name)
     return read_csv(spark, path, MEASUREMENT.columns)
@@ -193,7 +217,11 @@ def archive_descriptor(
     output_dir: str | None = None,
     publisher: Publisher = EXAMPLE_PUBLISHER,
 ) -> DataFrame:
-    """Export the archive, and list what its descriptor declares with the records behind it."""
+    """Write the archive from Parquet tables, and list what its descriptor declares.
+
+    One row per ``id``, ``coreid`` and ``field`` element, with its table's dialect and the number of
+    records in the files that the descriptor names.
+    """
     folder = output_folder(spark, output_dir, "archive")
     sections = write_archive(archive_inputs(Tables(spark, data_dir)), publisher, folder)
     declared = [
@@ -254,7 +282,11 @@ def archive_reconciliation(
     output_dir: str | None = None,
     publisher: Publisher = EXAMPLE_PUBLISHER,
 ) -> DataFrame:
-    """Export the archive, read it as a consumer would, and report double counts and gaps."""
+    """Write the archive, read it through its descriptor, and hold it against the records.
+
+    One row per ``eventID``, whose ``findings`` name double counts and missing terms. Fails if an
+    occurrence has no event or an ``occurrenceID`` repeats.
+    """
     folder = output_folder(spark, output_dir, "archive")
     inputs = archive_inputs(Tables(spark, data_dir))
     write_archive(inputs, publisher, folder)

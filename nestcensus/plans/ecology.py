@@ -14,7 +14,10 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zero_filled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the absences that the archive omits: watched seasons in which a species did not breed."""
+    """The pair counts, with zeros where a site was watched and one of its species did not breed.
+
+    The archive holds presences only. A season without any record of a site stays without rows.
+    """
     watched = materialize(abundance.watched_counts(Tables(spark, data_dir).broods))
     return populations.zero_filled_counts(watched).selectExpr(
         "*", "IF(n > 0, 'present', 'absent') AS occurrenceStatus"
@@ -22,27 +25,40 @@ def zero_filled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abundance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the breeding pairs by country, species and season, with every subtotal."""
+    """Pairs, sites and events by country, species and season, and by each subset of these.
+
+    ``grouped_by`` names the subset, which tells a subtotal's null from an unknown value.
+    """
     tables = Tables(spark, data_dir)
     return totals.abundance_rollup(abundance.breeding_pairs(tables.broods), tables.pop_codes)
 
 
 def taxon_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each season's pairs by order, family and genus, counting every pair once."""
+    """Each season's pairs, and their share, by order, by family and by genus.
+
+    Summing occurrences would count a homonym's pairs once per taxon. Here each pair counts once,
+    under null ranks if its code has no taxon or several that disagree.
+    """
     tables = Tables(spark, data_dir)
-    pairs = abundance.breeding_pairs(tables.broods, ["breedingseason", "species"])
+    pairs = materialize(abundance.breeding_pairs(tables.broods, ["breedingseason", "species"]))
     taxa = taxon_information(pairs, tables.species_codes, tables.taxon_candidates)
     return totals.taxon_rollup(pairs, taxa)
 
 
 def top_sites_per_species(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """Rank the most important sites of each species in each decade."""
+    """The sites with the most pairs of each species in each decade.
+
+    ``share`` is of the pairs at all sites. Ties go to the least site code.
+    """
     pop_codes = Tables(spark, data_dir).pop_codes
     return totals.top_sites_per_species(_counts(spark, data_dir), pop_codes, places)
 
 
 def dataset_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find datasets that publish the same events, which an aggregator would count twice."""
+    """Each two datasets that share events, which a portal would count twice.
+
+    ``share_a`` and ``share_b`` are the shared part of each dataset's events.
+    """
     tables = Tables(spark, data_dir)
     links = dataset_links(tables.datasets, tables.dataset_sites)
     return totals.dataset_overlap(abundance.breeding_pairs(tables.broods), links)
@@ -51,24 +67,38 @@ def dataset_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_boxes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate each species' distinct boxes and females from sketches stored per season."""
+    """About how many different boxes and females each species has had, per decade and ever.
+
+    A small sketch per species and season is stored, and the answer comes from merging those alone.
+    """
     sketches = totals.season_sketches(Tables(spark, data_dir).broods)
     folder = output_folder(spark, output_dir, "sketches")
     return totals.merge_sketches(dimension_store(sketches, folder, "season_sketches"))
 
 
 def population_trends(spark: SparkSession, data_dir: str, min_seasons: int = 5) -> DataFrame:
-    """Estimate the long-term yearly growth or decline of each species at each site."""
+    """The factor by which each species has grown per year at each site; 1 is stable.
+
+    It comes from a line through the logarithms of the counts. Seasons without a count are left out,
+    not taken as zero.
+    """
     return populations.population_trends(_counts(spark, data_dir), min_seasons)
 
 
 def community_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each site's breeding community per season, and its turnover since the year before."""
+    """Richness, Shannon diversity and the commonest species of each site and season.
+
+    ``gained`` and ``lost`` compare its species with those of the year before, if that has a count.
+    """
     return populations.community_diversity(_counts(spark, data_dir))
 
 
 def population_synchrony(spark: SparkSession, data_dir: str, min_seasons: int = 8) -> DataFrame:
-    """Measure how closely a species' counts move together at two sites of one dataset."""
+    """How alike a species' yearly counts run at two sites of a dataset, and how far apart they are.
+
+    One row per two sites and species with enough seasons in common. The correlation is null if
+    either series is constant.
+    """
     tables = Tables(spark, data_dir)
     return populations.population_synchrony(
         _counts(spark, data_dir), tables.dataset_sites, tables.pop_codes, min_seasons
@@ -76,27 +106,44 @@ def population_synchrony(spark: SparkSession, data_dir: str, min_seasons: int =
 
 
 def monitoring_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each site's unbroken runs of monitored seasons, to pick long-term series."""
+    """The stretches of consecutive seasons in which each site has records.
+
+    Each comes with its pairs and the gap before it, to help choose series for long-term studies.
+    """
     return effort.monitoring_runs(Tables(spark, data_dir).broods)
 
 
 def box_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate pair counts to effort: the share of a site's boxes that was occupied each season."""
+    """The share of each site's nest boxes that held a first clutch, season by season.
+
+    A count may rise merely because more boxes were put up. ``unlisted_boxes`` counts used ids that
+    no record makes available that season.
+    """
     tables = Tables(spark, data_dir)
     return effort.box_occupancy(tables.broods, tables.nest_locations)
 
 
 def lay_date_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe when each species starts laying, per country and season, by exact quantiles."""
+    """The mean, median and outer deciles of the laying day per country, species and season.
+
+    Days are those of the year, of first clutches whose observed date is readable and in their
+    season.
+    """
     tables = Tables(spark, data_dir)
     return phenology.lay_date_distribution(tables.broods, tables.pop_codes)
 
 
 def laying_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each species' laying window per decade across the whole network."""
+    """Per species and decade, the days of the year by which 5%, 50% and 95% had begun laying.
+
+    The days are exact, over the first clutches of the whole network.
+    """
     return phenology.laying_windows(Tables(spark, data_dir).broods)
 
 
 def phenology_trends(spark: SparkSession, data_dir: str, min_seasons: int = 5) -> DataFrame:
-    """Estimate by how many days per decade laying has moved in each population."""
+    """The shift in each population's laying day, in days per decade; negative is earlier.
+
+    Every season's mean day weighs the same, however many clutches it has.
+    """
     return phenology.phenology_trends(Tables(spark, data_dir).broods, min_seasons)

@@ -1,4 +1,4 @@
-"""Estimate what the records do not state: indices, intervals, missing values and the next season."""
+"""Estimate what the records do not state: indices, intervals, missing values, the next season."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,33 +15,54 @@ def _watched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_index(spark: SparkSession, data_dir: str, iterations: int = 25) -> DataFrame:
-    """Compute each species' yearly population index from sites watched in different years."""
+    """Each species' abundance per season against its own average, which is 1.
+
+    Sums of pairs rise and fall with the sites watched. The index separates the seasons' effects
+    from those of the sites.
+    """
     return fit_population_index(_watched(spark, data_dir), iterations)
 
 
 def abundance_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a 95% bootstrap interval on each species' yearly mean number of pairs per site."""
+    """Each species' mean pairs per site and season, with a 95% bootstrap interval.
+
+    Watched sites where the species has ever bred count, also with zero; at least five are needed.
+    """
     return bootstrap.mean_pairs_interval(zero_filled_counts(_watched(spark, data_dir)))
 
 
 def abundance_forecast(spark: SparkSession, data_dir: str, from_season: int = 2020) -> DataFrame:
-    """Forecast each population's pair count one season ahead, beside what was then counted."""
+    """What each population's recent counts would have been forecast as, a season ahead.
+
+    Beside the ``forecast`` stand the real count ``n`` and the one before, ``previous_n``, to judge
+    it by.
+    """
     return forecast.forecast_counts(zero_filled_counts(_watched(spark, data_dir)), from_season)
 
 
 def clutch_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every brood, also one without a usable type, its probability of being a first clutch."""
+    """For every brood, also one without a usable type, the probability that it is a first clutch.
+
+    Every fifth typed brood id is held out as ``test``, and the others are learnt from.
+    """
     return clutch_type.first_clutch_probability(Tables(spark, data_dir).broods)
 
 
 def lay_date_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the laying day of every first clutch from its species, place and season."""
+    """For every first clutch, also one without a date, the laying day to be expected.
+
+    Every fifth dated brood id is held out as ``test``, and the others are learnt from.
+    """
     tables = Tables(spark, data_dir)
     return lay_date.predicted_lay_days(tables.broods, tables.pop_codes)
 
 
 def species_presence_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict from a site's position which species breed there regularly."""
+    """For every site and species, how likely the species is a regular breeder there.
+
+    It is judged from the position alone, so it also serves for ``test`` sites, whose broods are
+    held out.
+    """
     tables = Tables(spark, data_dir)
     return presence.regular_breeder_probability(
         tables.broods, tables.pop_codes, tables.species_codes
@@ -49,6 +70,9 @@ def species_presence_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_community_types(spark: SparkSession, data_dir: str, groups: int = 8) -> DataFrame:
-    """Group sites into community types by the mix of species that breed there."""
+    """Sites sorted into a few types by the shares that species have of their pairs.
+
+    ``distance`` says how untypical of its ``community`` a site is.
+    """
     tables = Tables(spark, data_dir)
     return communities.community_types(tables.broods, tables.species_codes, groups)

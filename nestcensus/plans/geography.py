@@ -5,22 +5,31 @@ from pyspark.sql import DataFrame, SparkSession
 from nestcensus.operators import coordinate_checks, georeference, site_shapes, sites
 from nestcensus.schemas import EXTENT_OVERRIDES
 from nestcensus.sources.tables import Tables, dimension_store
-from nestcensus.sources.workspace import materialize, output_folder
+from nestcensus.sources.workspace import materialize, output_folder, own_output
 
 
 def site_points(spark: SparkSession, data_dir: str, site: str | None = None) -> DataFrame:
-    """List the used nest boxes of every site, or of one, so that wrong records can be found."""
+    """The coordinates of the nest boxes that broods have used, at all sites or at one.
+
+    These are the points that a site's radius is made from, so wrong and repeated ones stay in.
+    """
     tables = Tables(spark, data_dir)
     return sites.site_points(tables.broods, tables.nest_locations, site)
 
 
 def site_point_bounds(spark: SparkSession, data_dir: str, site: str | None = None) -> DataFrame:
-    """Give the uncorrected bounds of each site's used nest boxes, for checking them on a map."""
+    """The map view that shows all used nest boxes of a site, wrong ones included.
+
+    No override applies. ``points_missing`` counts the records that a map cannot show.
+    """
     return sites.site_point_bounds(site_points(spark, data_dir, site))
 
 
 def margin_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what lies behind each radius: the corrected box and its distances from the centre."""
+    """Each site's bounding box, and the metres from its centre to the four sides.
+
+    The box is the hand-corrected one where ``overridden``. The longest distance becomes the radius.
+    """
     tables = Tables(spark, data_dir)
     extent = sites.site_extent(site_points(spark, data_dir)).select("popid", *sites.MARGINS)
     corrected = sites.override_extent(extent, tables.extent_overrides)
@@ -29,7 +38,11 @@ def margin_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coordinate_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each site's uncertainty radius from its used boxes, centre and hand corrections."""
+    """The radius, in steps of 100 m, that is published around each site's centre.
+
+    One row per site with a used nest box. It is null if the centre or a side of the bounding box is
+    unknown, or if all boxes are at the centre.
+    """
     tables = Tables(spark, data_dir)
     return sites.coordinate_uncertainty(
         tables.broods, tables.nest_locations, tables.pop_codes, tables.extent_overrides
@@ -37,21 +50,50 @@ def coordinate_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each site and season its own uncertainty radius, from the boxes used that year."""
+    """The radius that each site would have from the boxes used in one season alone.
+
+    Unlike the published radius, it takes only the site's own boxes with valid positions, and no
+    overrides.
+    """
     tables = Tables(spark, data_dir)
     return georeference.seasonal_uncertainty(tables.broods, tables.nest_locations, tables.pop_codes)
 
 
 def coordinate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find missing, impossible, swapped and stray nest-box coordinates at all sites at once."""
+    """The used nest-box records whose coordinates cannot be right, and why.
+
+    A record is ``missing`` a coordinate, at ``zero``, ``out_of_range``, or ``far`` from the site's
+    other boxes; ``swapped`` if exchanging its coordinates brings it back among them.
+    """
     classified = coordinate_checks.classify_points(site_points(spark, data_dir))
     return classified.where("problem IS NOT NULL")
 
 
+def site_map_layer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, site: str | None = None
+) -> DataFrame:
+    """Export the used nest boxes, the suspect ones marked, as GeoJSON lines for any map viewer."""
+    classified = coordinate_checks.classify_points(site_points(spark, data_dir, site))
+    path = own_output(spark, output_folder(spark, output_dir, "map"), "nest_boxes.geojsonl")
+    features = coordinate_checks.map_features(classified)
+    features.write.json(path, mode="overwrite")
+    return spark.read.json(path, features.schema).selectExpr(
+        "properties.popid",
+        "properties.locationid",
+        "geometry.coordinates[1] AS latitude",
+        "geometry.coordinates[0] AS longitude",
+        "properties.problem",
+    )
+
+
 def proposed_overrides(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Propose corrected bounding boxes, and store those of sites that have no override yet."""
+    """For each site with wrong coordinates, the bounding box of its good ones.
+
+    Proposals for sites that have no override yet are stored in the layout of the overrides table,
+    to be checked and appended to it.
+    """
     classified = coordinate_checks.classify_points(site_points(spark, data_dir))
     proposals = materialize(
         coordinate_checks.proposed_overrides(classified, Tables(spark, data_dir).extent_overrides)
@@ -62,7 +104,10 @@ def proposed_overrides(
 
 
 def override_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each hand-corrected box changes, and whether the source still needs it."""
+    """Whether each hand-corrected box is still ``needed``, ``redundant`` or ``unused``.
+
+    Gives the radius with and without it, and the number of used points that it leaves outside.
+    """
     tables = Tables(spark, data_dir)
     return coordinate_checks.override_impact(
         site_points(spark, data_dir), tables.pop_codes, tables.extent_overrides
@@ -70,7 +115,11 @@ def override_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def points_outside_radius(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the used nest boxes that lie outside their site's published uncertainty circle."""
+    """The used nest boxes that their site's published circle does not cover.
+
+    The radius reaches the sides of the bounding box but not its corners, and an override may leave
+    boxes out.
+    """
     tables = Tables(spark, data_dir)
     return coordinate_checks.points_outside_radius(
         site_points(spark, data_dir), tables.pop_codes, tables.extent_overrides
@@ -78,25 +127,39 @@ def points_outside_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ids filed under several sites, by which one site's broods make another's box used."""
+    """The nest-box ids that several sites have, with the broods that use them at each.
+
+    A box is ``borrowed`` if only other sites' broods use its id: it widens its site's radius
+    although nothing bred in it.
+    """
     tables = Tables(spark, data_dir)
     return coordinate_checks.location_id_collisions(tables.broods, tables.nest_locations)
 
 
 def nearest_site(spark: SparkSession, data_dir: str, within_m: float = 10_000.0) -> DataFrame:
-    """Find the nearest site centre of every nest box, to place those with no site or a wrong one."""
+    """For each nest box with a valid position, the closest site centre within reach.
+
+    ``other_site`` marks the boxes that are filed under another site than that one, or under none.
+    """
     tables = Tables(spark, data_dir)
     return georeference.nearest_site(tables.nest_locations, tables.pop_codes, within_m)
 
 
 def brood_georeference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each brood the position that its nest box had that season, or else its site's centre."""
+    """The best known position of each brood, and whether that is its ``box`` or its ``site``.
+
+    A box that was replaced or moved has the position of the record that covers the brood's season.
+    """
     tables = Tables(spark, data_dir)
     return georeference.brood_georeference(tables.broods, tables.nest_locations, tables.pop_codes)
 
 
 def grid_atlas(spark: SparkSession, data_dir: str, cells_per_degree: int = 4) -> DataFrame:
-    """Map breeding pairs onto a grid, of quarter degrees by default, per species and decade."""
+    """A breeding atlas: pairs, sites and seasons per grid cell, species and decade.
+
+    Pairs lie where :func:`brood_georeference` puts them; ``pairs_at_centre`` counts those that only
+    have their site's position.
+    """
     tables = Tables(spark, data_dir)
     return georeference.grid_atlas(
         tables.broods, tables.nest_locations, tables.pop_codes, cells_per_degree
@@ -104,21 +167,36 @@ def grid_atlas(spark: SparkSession, data_dir: str, cells_per_degree: int = 4) ->
 
 
 def nest_neighbours(spark: SparkSession, data_dir: str, within_m: float = 100.0) -> DataFrame:
-    """Measure breeding density: the other occupied boxes near each occupied box in a season."""
+    """Breeding density: for each box with a first clutch, the other such boxes nearby.
+
+    One row per box and season, for boxes with a known position. Neighbours may be of any site and
+    species.
+    """
     tables = Tables(spark, data_dir)
     return georeference.nest_neighbours(tables.broods, tables.nest_locations, within_m)
 
 
 def nest_box_clusters(spark: SparkSession, data_dir: str, link_m: float = 150.0) -> DataFrame:
-    """Split each site's boxes into connected plots, revealing strays and scattered sites."""
+    """The plots of each site: its boxes, grouped by walking from one to the next.
+
+    A plot is named after its least box id. Plots of one box, or many plots, show that a single
+    circle suits the site badly.
+    """
     return georeference.nest_box_clusters(Tables(spark, data_dir).nest_locations, link_m)
 
 
 def smallest_enclosing_circle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the smallest circle around each site's used boxes, which the radius only estimates."""
+    """The true smallest circle around each site's used nest boxes.
+
+    It covers every valid position, strays too, and is free to leave the listed centre.
+    """
     return site_shapes.smallest_enclosing_circle(site_points(spark, data_dir))
 
 
 def robust_site_centre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive from each site's used boxes a centre that wrong coordinates barely move."""
+    """A centre for each site, from its used nest boxes, that strays hardly move.
+
+    It is the place with the least mean distance to them, for sites whose listed centre is missing
+    or in doubt.
+    """
     return site_shapes.geometric_median(site_points(spark, data_dir))

@@ -13,7 +13,7 @@ from nestcensus.session import run_together
 from nestcensus.sources.files import Storage
 from nestcensus.sources.keyed_table import KeyedTable
 from nestcensus.sources.tables import Tables, empty_table
-from nestcensus.sources.workspace import materialize, output_folder
+from nestcensus.sources.workspace import materialize, output_folder, own_output
 
 _MEASURES = {"n": "bigint", "sample_size": "bigint", "start_date": "date", "end_date": "date"}
 _SEASON_COUNTS = {
@@ -53,7 +53,7 @@ def refresh_events(spark: SparkSession, data_dir: str, output_dir: str | None =
     _, touched = run_together(
         spark,
         lambda: store.initialise(event_measures(broods)),
-        lambda: materialize(corrections.touched_events(broods, updates)),
+        lambda: corrections.touched_events(broods, updates),
     )
     current = corrections.remeasured_events(broods, updates, touched)
     changed = join_on(current, store.read_with_deleted(), store.columns, "anti")
@@ -62,7 +62,11 @@ def refresh_events(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the events that the corrections add, remove or change, for a release's change log."""
+    """The change log between the archive of the broods and that of the corrected broods.
+
+    One row per event that is ``added``, ``removed`` or ``changed``, with its measures on both
+    sides.
+    """
     tables = Tables(spark, data_dir)
     return corrections.release_diff(tables.broods, tables.brood_updates)
 
@@ -77,7 +81,8 @@ def backfill_late_seasons(
     recorded, so a restart goes on where it stopped and loads no year twice.
     """
     folder = output_folder(spark, output_dir, "backfill")
-    storage, store = Storage(spark, folder), f"{folder}/pairs_by_season"
+    storage = Storage(spark, folder)
+    store, staging = (own_output(spark, folder, name) for name in ("pairs_by_season", "loads"))
     arrivals = Tables(spark, data_dir).broods.selectExpr(
         "*", f"greatest(year({utc_date('received_at')}), {first_year}) AS load_year"
     )
@@ -85,7 +90,7 @@ def backfill_late_seasons(
     # One row per year of arrival, naming the seasons that it adds to.
     loads = counts.groupBy("load_year").agg(*exprs("collect_set(struct(breedingseason))")).collect()
     for year, seasons in sorted(loads):
-        load = f"{folder}/loads/{year}"
+        load = f"{staging}/{year}"
         if storage.exists(f"{load}/FINISHED"):
             continue
         if not storage.exists(f"{load}/STAGED"):

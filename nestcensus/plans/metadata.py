@@ -3,14 +3,20 @@
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nestcensus.functions.text import folder_name
 from nestcensus.operators import coverage, eml
 from nestcensus.operators.coverage import DATASET
+from nestcensus.operators.eml import InvalidMetadataError
+from nestcensus.operators.joins import spread
+from nestcensus.plans.archive import read_archive
+from nestcensus.schemas import DATASETS, ddl
 from nestcensus.session import run_together
+from nestcensus.sources.archive_files import attach_metadata
 from nestcensus.sources.files import Storage
 from nestcensus.sources.tables import Tables, dimension_store
-from nestcensus.sources.workspace import materialize, output_folder
+from nestcensus.sources.workspace import materialize, output_folder, own_output, scratch_path
 
 
 def _links(tables: Tables) -> DataFrame:
@@ -36,16 +42,57 @@ def rendered_metadata(tables: Tables) -> DataFrame:
     return eml.dataset_metadata(tables.datasets, _sites(tables), _ranges(tables), _taxa(tables))
 
 
-def _write_documents(documents: DataFrame, path: str) -> None:
+def _write_documents(documents: DataFrame, folder: str, name: str) -> str:
     """One file per dataset, each in a folder of its own, in place of all earlier documents."""
-    files = documents.selectExpr(f"{folder_name('packageid')} AS dataset", "eml")
-    files.write.partitionBy("dataset").options(partitionOverwriteMode="static").mode(
-        "overwrite"
-    ).text(path)
+    path = own_output(documents.sparkSession, folder, name)
+    files = spread(documents.selectExpr(f"{folder_name('packageid')} AS dataset", "eml"), "dataset")
+    files.write.save(path, "text", "overwrite", "dataset", partitionOverwriteMode="static")
+    return path
+
+
+def _shared_profile(spark: SparkSession) -> str:
+    """A copy of the library's own EML schema, where tasks can read it."""
+    path = f"{scratch_path(spark)}.xsd"
+    profile = resources.files("nestcensus.operators") / "eml_profile.xsd"
+    Storage(spark, path).write(path, profile.read_text("utf-8"))
+    return path
+
+
+def describe_archive(
+    spark: SparkSession, archive_dir: str, description: str, schema_path: str | None = None
+) -> DataFrame:
+    """Complete an archive of ``build_archive`` with its validated metadata document.
+
+    ``description`` is a JSON file with one row of the datasets table. The coverages come from the
+    archive's events and from the site and taxon tables stored beside them.
+    """
+    described = spark.read.json(description, ddl(DATASETS), multiLine=True, mode="FAILFAST")
+    ids = described.select(*DATASET).take(2)
+    if len(ids) != 1 or ids[0].packageid is None:
+        raise InvalidMetadataError(f"{description} must describe one dataset, with its packageid")
+    events, _ = read_archive(spark, archive_dir)
+    parts = (
+        spark.read.parquet(f"{archive_dir}/location_information.parquet"),
+        coverage.published_ranges(events),
+        spark.read.parquet(f"{archive_dir}/taxon_information.parquet"),
+    )
+    keyed = (part.withColumn("packageid", F.lit(ids[0].packageid)) for part in parts)
+    rendered = materialize(eml.dataset_metadata(described, *keyed))
+    verdict = eml.validate_schema(rendered, schema_path or _shared_profile(spark)).first()
+    if not verdict.valid:
+        raise InvalidMetadataError(f"The metadata lacks: {verdict.problems}")
+    if not verdict.schema_valid:
+        suspects = eml.incomplete_parts(described).first().incomplete or "none"
+        raise InvalidMetadataError(f"The metadata breaks the schema; incomplete parts: {suspects}")
+    attach_metadata(spark, archive_dir, verdict.eml)
+    return eml.summarise_documents(rendered)
 
 
 def geographic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each dataset's bounding box over its site centres, as its metadata spells it."""
+    """The box around the centres of each dataset's sites, spelt as in its metadata.
+
+    Only sites with broods count. Those without a centre are skipped, and counted apart.
+    """
     tables = Tables(spark, data_dir)
     boxes = coverage.geographic_coverage(_sites(tables), DATASET)
     every_dataset = tables.datasets.select(*DATASET).join(boxes, list(DATASET), "left")
@@ -53,19 +100,29 @@ def geographic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temporal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the first and last laying date of each dataset."""
+    """The period of each dataset, from its earliest to its latest first clutch.
+
+    An end is null if no record of the dataset's sites has a readable date for it.
+    """
     tables = Tables(spark, data_dir)
     periods = coverage.temporal_coverage(_ranges(tables), DATASET)
     return tables.datasets.select(*DATASET).join(periods, list(DATASET), "left")
 
 
 def taxonomic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the taxa that each dataset covers, one row per entry of its metadata."""
+    """The taxon entries of each dataset's metadata, one per row.
+
+    A dataset has the taxa that its own broods alone would give, homonyms and aliases included.
+    """
     return coverage.taxon_entries(_taxa(Tables(spark, data_dir)), DATASET)
 
 
 def metadata_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check, before publishing, that each dataset has the content that its document requires."""
+    """Whether each dataset can be given a metadata document, and what it lacks if not.
+
+    A document needs a title, named creators, a named contact, a description of the area, and the
+    three coverages.
+    """
     tables = Tables(spark, data_dir)
     described = coverage.with_coverage(
         tables.datasets, _sites(tables), _ranges(tables), _taxa(tables)
@@ -90,14 +147,12 @@ def dataset_metadata(
     )
     rendered = materialize(eml.dataset_metadata(tables.datasets, sites, ranges, taxa))
     invalid = rendered.where("NOT valid").select("packageid", "problems")
-    run_together(
+    _, path = run_together(
         spark,
         lambda: dimension_store(invalid, folder, "invalid_datasets"),
-        lambda: _write_documents(rendered.where("valid"), f"{folder}/documents"),
-    )
-    written = spark.read.schema("eml string, dataset string").text(
-        f"{folder}/documents", wholetext=True
+        lambda: _write_documents(rendered.where("valid"), folder, "documents"),
     )
+    written = spark.read.schema("eml string, dataset string").text(path, wholetext=True)
     return eml.summarise_documents(written)
 
 
@@ -114,16 +169,12 @@ def metadata_schema_validation(
     them are kept with their verdicts in ``schema_verdicts.parquet``.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "metadata")
-    if schema_path is None:
-        schema_path = f"{folder}/eml_profile.xsd"
-        profile = resources.files("nestcensus.operators") / "eml_profile.xsd"
-        Storage(spark, folder).write(schema_path, profile.read_text("utf-8"))
     documents = rendered_metadata(tables).where("valid").select("packageid", "eml")
-    verdicts = eml.validate_schema(documents, schema_path).join(
+    verdicts = eml.validate_schema(documents, schema_path or _shared_profile(spark)).join(
         eml.incomplete_parts(tables.datasets), "packageid"
     )
     verdicts = dimension_store(verdicts, folder, "schema_verdicts")
-    _write_documents(verdicts.where("schema_valid"), f"{folder}/released")
+    _write_documents(verdicts.where("schema_valid"), folder, "released")
     return verdicts.selectExpr(
         "packageid",
         "schema_valid",

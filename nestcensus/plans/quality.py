@@ -13,7 +13,11 @@ from nestcensus.sources.workspace import output_folder
 def brood_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the broods into a clean table and a quarantine, and list the quarantined ones."""
+    """Store the sound broods in one table and the faulty ones, with their faults, in another.
+
+    Returns the key and the ``problems`` of each faulty record: a missing key, an unknown clutch
+    type, or dates that are unreadable, absent, out of order or outside the season.
+    """
     folder = output_folder(spark, output_dir, "validation")
     checked = quality.brood_problems(Tables(spark, data_dir).broods)
     clean = checked.where("problems = ''").drop("problems")
@@ -26,7 +30,11 @@ def brood_validation(
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find codes and ids that point to nothing, and would become nulls or go unpublished."""
+    """The codes and ids that the table they should be listed in does not have.
+
+    The mapping does not fail on these: it publishes nulls, or nothing. One row per link between two
+    tables and absent value, with the number of rows that hold it.
+    """
     tables = Tables(spark, data_dir)
     return quality.orphan_values(
         {
@@ -43,26 +51,45 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile how complete and how late each site's records are, season by season."""
+    """Per site and season, how many records are typed, identified, dated, located and late.
+
+    A record is late if it arrived in a later year, by UTC, than its season.
+    """
     tables = Tables(spark, data_dir)
     return quality.site_completeness(tables.broods, tables.nest_locations, tables.species_codes)
 
 
 def pair_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which pair counts are inflated by repeated records or by a female counted twice."""
+    """The events whose published count is higher than their number of different pairs.
+
+    ``n`` is the count as published, ``distinct_broods`` takes each brood id once, and
+    ``distinct_pairs`` also each ringed female once.
+    """
     return quality.pair_count_inflation(Tables(spark, data_dir).broods)
 
 
 def clutch_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the clutches typed first are each female's earliest of the season."""
+    """The clutches whose type disagrees with the order in which their female laid.
+
+    Either a clutch is typed first although she had laid before that season, at any site, or her
+    earliest is typed otherwise.
+    """
     return quality.clutch_type_audit(Tables(spark, data_dir).broods)
 
 
 def box_double_occupancy(spark: SparkSession, data_dir: str, max_days: int = 14) -> DataFrame:
-    """Find broods that would have shared a nest box, a sign of double entry or a wrong box."""
+    """Each two broods begun in one box too close together for both to be real.
+
+    One of them is usually entered twice or under the wrong box. A brood with several records counts
+    by its earliest date.
+    """
     return quality.box_double_occupancy(Tables(spark, data_dir).broods, max_days)
 
 
 def count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag yearly pair counts that jump or collapse against a population's recent past."""
+    """The pair counts that at least double or halve against the five years before.
+
+    A count is held against the median of at least three earlier ones, and must be five pairs away
+    from it.
+    """
     return quality.count_anomalies(population_counts(Tables(spark, data_dir).broods))

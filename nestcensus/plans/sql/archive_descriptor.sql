@@ -1,9 +1,17 @@
 -- uses: event_core, occurrence_extension
 WITH sections (section, id_element, first_field, row_class, data_rows, terms) AS (
-    SELECT 'core', 'id', 0, 'Event', count(*), json_keys(to_json(any_value(e))) FROM event_core e
+    SELECT 'core', 'id', 0, 'Event', count(*), [
+        'eventID', 'samplingProtocol', 'sampleSizeValue', 'sampleSizeUnit', 'eventDate',
+        'startDayOfYear', 'endDayOfYear', 'year', 'continent', 'country', 'countryCode',
+        'decimalLatitude', 'decimalLongitude', 'geodeticDatum', 'coordinateUncertaintyInMeters',
+        'verbatimLocality', 'type', 'language', 'institutionID', 'institutionCode']
+    FROM event_core
     UNION ALL
-    SELECT 'extension', 'coreid', 1, 'Occurrence', count(*), json_keys(to_json(any_value(o)))
-    FROM occurrence_extension o
+    SELECT 'extension', 'coreid', 1, 'Occurrence', count(*), [
+        'eventID', 'occurrenceID', 'organismQuantity', 'organismQuantityType', 'occurrenceStatus',
+        'basisOfRecord', 'scientificName', 'kingdom', 'phylum', 'class', 'order', 'family', 'genus',
+        'genericName', 'specificEpithet', 'taxonRank', 'vernacularName', 'taxonomicStatus']
+    FROM occurrence_extension
 ), elements AS (
     SELECT *, id_element AS element, 0 AS column_index, NULL AS name FROM sections
     UNION ALL

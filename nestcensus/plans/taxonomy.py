@@ -7,14 +7,21 @@ from nestcensus.sources.tables import Tables
 
 
 def union_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the stored taxonomy candidates and those of all raw service answers into one table."""
+    """All taxonomy candidates in one table, the stored ones and those in raw answers.
+
+    An answer that is not wholly a JSON array of objects gives none. A key that an object lacks, or
+    has with the wrong type, is null.
+    """
     tables = Tables(spark, data_dir)
     answered = taxon_responses.response_candidates(tables.taxon_responses)
     return taxonomy.union_candidates(answered, tables.taxon_candidates)
 
 
 def species_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each species code in use why it does or does not get exactly one taxon."""
+    """For each species code with first clutches, how far it gets on its way to one taxon.
+
+    ``outcome`` is ``matched`` or names the first obstacle, and ``pairs`` says how much is at stake.
+    """
     tables = Tables(spark, data_dir)
     return species_matching.species_match_report(
         tables.broods, tables.species_codes, tables.taxon_candidates
@@ -22,13 +29,20 @@ def species_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def species_code_suggestions(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """Suggest the listed species code that each unknown or mistyped one most likely means."""
+    """For each species code that is not listed, the listed one that was probably meant.
+
+    Case and outer spaces are ignored. The suggestion is null if no code is within ``max_edits``.
+    """
     tables = Tables(spark, data_dir)
     return species_matching.species_code_suggestions(tables.broods, tables.species_codes, max_edits)
 
 
 def taxonomy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the stored taxonomy with the service's latest answers, to see what to republish."""
+    """For each named code in use, whether the taxonomy service still gives the stored taxa.
+
+    Compares the accepted exact matches of the newest usable answer with the stored ones. Where they
+    are ``changed`` or ``lost``, the code's pairs are due for republishing.
+    """
     tables = Tables(spark, data_dir)
     return taxon_responses.taxonomy_drift(
         tables.broods, tables.species_codes, tables.taxon_candidates, tables.taxon_responses
@@ -36,7 +50,11 @@ def taxonomy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synonym_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow synonym chains, so that pairs under outdated names or alias codes count together."""
+    """Breeding pairs per site, season and accepted taxon, whatever name they were recorded under.
+
+    A code goes to the accepted key that the fewest synonym steps reach. Codes that reach none are
+    counted together under a null key.
+    """
     tables = Tables(spark, data_dir)
     return species_matching.pairs_by_accepted_taxon(
         tables.broods, tables.species_codes, tables.taxon_candidates

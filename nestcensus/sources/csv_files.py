@@ -14,6 +14,7 @@ from nestcensus.functions.geo import coordinate_text
 from nestcensus.schemas import Columns, ddl, require_columns
 from nestcensus.sources.files import Storage
 from nestcensus.sources.tables import empty_table
+from nestcensus.sources.workspace import own_output
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 _COORDINATE_COLUMNS = ("decimalLatitude", "decimalLongitude")
@@ -103,7 +104,7 @@ def csv_writer(table: DataFrame) -> DataFrameWriter:
 
 
 def csv_sink(table: DataFrame, folder: str, prefix: str, name: str) -> str:
-    """Write the files of ``<prefix>_<name>``, in place of its last version; returns their folder."""
-    path = f"{folder}/{prefix}_{name}"
+    """Write the files of ``<prefix>_<name>``, in place of its last ones; returns their folder."""
+    path = own_output(table.sparkSession, folder, f"{prefix}_{name}")
     csv_writer(table).save(path, mode="overwrite")
     return path

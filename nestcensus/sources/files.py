@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 
 class Storage:
     """The Hadoop file system that holds ``path``, with the session's credentials."""
@@ -54,7 +56,7 @@ class Storage:
             reader = self._class("java.io.BufferedReader")(
                 self._class("java.io.InputStreamReader")(plain, "UTF-8")
             )
-            lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
+            lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
             return next((line for line in lines if line.strip()), None)
         finally:
             stream.close()

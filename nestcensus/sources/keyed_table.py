@@ -56,7 +56,7 @@ class KeyedTable:
             self._commit(rows, "snapshot", "initial", "false")
 
     def upsert(self, rows: DataFrame, label: str | None = None, delete_if: str = "false") -> None:
-        """Put one row per key in place of the stored ones; rows meeting ``delete_if`` remove them."""
+        """Put one row per key in place of those stored; one meeting ``delete_if`` removes them."""
         label = label or uuid4().hex
         if self.applied(label):
             return

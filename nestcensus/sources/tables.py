@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nestcensus.schemas import INPUT_TABLES, Columns, ddl, require_columns
 from nestcensus.sources.files import Storage
+from nestcensus.sources.workspace import own_output
 
 
 def _table(name: str) -> cached_property:
@@ -67,7 +68,7 @@ def parquet_scan(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 
 def dimension_store(table: DataFrame, folder: str, name: str) -> DataFrame:
     """Store a table as ``<name>.parquet``, in place of its last version, and return it reloaded."""
-    path = f"{folder}/{name}.parquet"
+    path = own_output(table.sparkSession, folder, f"{name}.parquet")
     table.write.parquet(path, mode="overwrite")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 

@@ -1,17 +1,19 @@
 """Working space on storage that the whole cluster shares, so that it outlives any executor."""
 
 import tempfile
-from functools import cache
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nestcensus.session import run_together
 from nestcensus.sources.files import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: dict[str, str] = {}
+
 
-@cache
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -19,6 +21,11 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return _folder_of_local_session()
+
+
+@cache
+def _folder_of_local_session() -> str:
     return tempfile.mkdtemp(prefix="nestcensus-")
 
 
@@ -27,11 +34,27 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return chosen or f"{shared_folder(spark)}/nestcensus-{job}-{uuid4().hex}"
 
 
-@cache
-def _scratch_folder(spark: SparkSession) -> str:
-    folder = output_folder(spark, None, "scratch")
-    Storage(spark, folder).make_temporary_folder(folder)
-    return folder
+def own_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of an output that a job may write again; fails if something else is there.
+
+    Jobs note their outputs in the folder before writing them, and replace nothing but those.
+    """
+    storage, path, note = Storage(spark, folder), f"{folder}/{name}", f"{folder}/_outputs/{name}"
+    if not storage.exists(note):
+        if storage.exists(path):
+            raise FileExistsError(f"{path} exists and is not the output of an earlier run")
+        storage.write(note)
+    return path
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in this application's own part of the shared folder, which ends with it."""
+    shared = shared_folder(spark)
+    if shared not in _scratch_folders:
+        folder = output_folder(spark, None, "scratch")
+        Storage(spark, folder).make_temporary_folder(folder)
+        _scratch_folders[shared] = folder
+    return f"{_scratch_folders[shared]}/{uuid4().hex}"
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -41,6 +64,11 @@ def materialize(table: DataFrame) -> DataFrame:
     real size instead of an estimate. The files are removed when the application ends.
     """
     spark = table.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid4().hex}"
+    path = scratch_path(spark)
     table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables at the same time."""
+    return run_together(tables[0].sparkSession, *(partial(materialize, table) for table in tables))

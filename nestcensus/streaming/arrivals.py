@@ -52,7 +52,10 @@ def stream_breeding_pairs(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep the breeding-pair counts current as brood records arrive."""
+    """Keep a table of the pair counts current, with the last arrival in each.
+
+    Only the counts that a batch changes are written.
+    """
     folder = output_folder(spark, output_dir, "live") + "/breeding_pairs"
     counts = (
         first_clutches(Tables(spark, data_dir).stream("broods", files_per_batch))
@@ -103,7 +106,10 @@ def stream_brood_dedup(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Pass each brood record on once, although senders repeat it, sometimes years later."""
+    """Append each brood record to a table once, however often and however late it is resent.
+
+    Records are the same if they differ in nothing but their arrival.
+    """
     folder = output_folder(spark, output_dir, "live") + "/distinct_broods"
     records = Tables(spark, data_dir).stream("broods", files_per_batch).selectExpr(*_RECORD)
     new = first_arrivals(records, _RECORD)
@@ -117,7 +123,11 @@ def stream_laying_weeks(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Track the weekly laying curve of each species and country, and how much of it came late."""
+    """Keep count of the first clutches begun each week, per country and species.
+
+    Weeks start on Monday and never close. A clutch is late if it arrived over 365 days after it was
+    begun.
+    """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "live") + "/laying_weeks"
     weeks = KeyedTable(spark, f"{folder}/table", _WEEKS, _WEEK_KEY)

@@ -10,7 +10,7 @@ from nestcensus.sources.files import Storage
 
 @contextmanager
 def crash_at_marker(*parts: str, written: bool = False) -> Iterator[None]:
-    """Expect the job inside to die just before, or after, writing a file whose path has the parts."""
+    """Expect the job to die just before, or after, writing a file whose path has these parts."""
     write = Storage.write
 
     def write_or_crash(storage: Storage, path: str, text: str = "") -> None:

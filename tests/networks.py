@@ -114,6 +114,7 @@ def candidate(name: str, usagekey: int, **values: object) -> dict:
 
 _SITES = ["AAA", "AAA", "AAA", "BBB", "BBB", "CCC", "POLE", "NA", "aaa", "", "Ünlisted", None]
 _CODES = ["ALBALB"] * 6 + ["ALIAS", "HOMONY", "OLDNAM", "NONAME", " albalb", "ALBAL", "NA", None]
+_TYPES = ["first"] * 12 + ["second", "replacement", "First", None]
 _BOXES = [f"L{number}" for number in range(24)] + ["", "NA", None]
 _CENTRES = {"AAA": (52.000004, 5.000006), "BBB": (-17.5, 179.9995), "POLE": (89.9995, 10.0)}
 
@@ -209,7 +210,7 @@ def _awkward_brood(rng: random.Random, broodid: int) -> dict:
         "locationid": rng.choice(_BOXES + ["unknown"]),
         "femaleid": rng.choice([None, "", *(f"F{number}" for number in range(20))]),
         "clutchtype_observed": rng.choice(["first", "second", None]),
-        "clutchtype_calculated": rng.choice(["first"] * 12 + ["second", "replacement", "First", None]),
+        "clutchtype_calculated": rng.choice(_TYPES),
         "laydate_observed": date(),
         "laydate_min": rng.choice([None, date()]),
         "laydate_max": rng.choice([None, date()]),
@@ -266,7 +267,8 @@ def _awkward_deliveries(rng: random.Random) -> list[dict]:
     }
     files = [("brood", ""), ("location", "\r\n"), ("Brood", "x"), ("brood", '""')]
     for kind in rng.choices(list(REQUIRED_COLUMNS), k=36):
-        columns = [*REQUIRED_COLUMNS[kind].items(), (rng.choice(["Note"] * 9 + ["PopID"]), "string")]
+        extra = rng.choice(["Note"] * 9 + ["PopID"])
+        columns = [*REQUIRED_COLUMNS[kind].items(), (extra, "string")]
         rng.shuffle(columns)
         lines = [",".join(name for name, _ in columns)] + [
             ",".join(rng.choice(values[type_]) for _, type_ in columns[rng.random() < 0.1 :])

@@ -52,7 +52,7 @@ def paths(tmp_path, tables):
         str(tmp_path / "broods"),
         *(write_csv(tmp_path / f"{name}.csv", TABLES[name]) for name in lists),
         f"{tables}/taxon_candidates.parquet",
-        f"{tables}/extent_overrides.parquet",
+        write_csv(tmp_path / "overrides.csv", TABLES["extent_overrides"]),
     )
 
 
@@ -92,7 +92,7 @@ def test_main_job_replaces_a_stopped_run_with_a_whole_archive(spark, tmp_path, t
     out = tmp_path / "out"
     out.mkdir()
     (out / "notes.txt").write_text("not the job's")
-    with crash_at_marker("meta.xml"):
+    with crash_at_marker("out/meta.xml"):
         archive.build_archive(spark, paths, EXAMPLE_PUBLISHER, str(out), quantity_type="old")
     result = archive.build_archive(spark, paths, EXAMPLE_PUBLISHER, str(out))
     assert_same_table(result, run_sql(statement("exported_archive"), tables))
@@ -120,6 +120,14 @@ def test_main_job_names_a_missing_column_before_it_writes(spark, tmp_path, paths
     assert not (tmp_path / "out").exists()
 
 
+def test_what_no_job_wrote_is_never_replaced(spark, tmp_path):
+    (tmp_path / "census_event").mkdir()
+    (tmp_path / "census_event" / "mine.txt").write_text("not the job's")
+    with pytest.raises(FileExistsError, match="census_event"):
+        csv_sink(spark.range(1), str(tmp_path), "census", "event")
+    assert (tmp_path / "census_event" / "mine.txt").exists()
+
+
 def test_order_holds_across_many_files(spark, tmp_path, awkward):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -152,7 +160,10 @@ def test_a_column_without_a_term_is_not_declared():
 
 @pytest.mark.parametrize(
     "rows, message",
-    [("('E', 'E_1'), ('F', 'F_1')", "F_1 has no event"), ("('E', 'x'), ('E', 'x')", "x is repeated")],
+    [
+        ("('E', 'E_1'), ('F', 'F_1')", "F_1 has no event"),
+        ("('E', 'E_1'), ('E', 'E_1')", "E_1 is repeated"),
+    ],
 )
 def test_a_broken_archive_is_refused(spark, rows, message):
     occurrences = spark.sql(f"VALUES {rows} AS t (eventID, occurrenceID)")

@@ -1,12 +1,18 @@
 """Metadata documents, read back with an independent XML parser. People and ids are made up."""
 
+import json
 from datetime import date
 from xml.etree import ElementTree
 
 import pytest
 
-from nestcensus.operators.eml import EML_NAMESPACE, TAXON_ID_PROVIDER, USER_ID_DIRECTORY
-from nestcensus.plans import metadata
+from nestcensus.operators.eml import (
+    EML_NAMESPACE,
+    TAXON_ID_PROVIDER,
+    USER_ID_DIRECTORY,
+    InvalidMetadataError,
+)
+from nestcensus.plans import archive, metadata
 from nestcensus.statements import statement
 from tests.comparing import run_sql
 from tests.networks import dataset, person, read_rows, write_tables
@@ -111,7 +117,8 @@ def test_sample_documents_hold_their_descriptions_and_coverages(spark, sample):
             root = ElementTree.fromstring(row.eml)
             descriptive = [v for k, v in description.items() if not k.startswith(("prot", "inst"))]
             assert set(texts(descriptive)) <= {node.text for node in root.iter()}
-            assert (row.title, row.title_lang, row.id_system) == (description["title"], "en", "uuid")
+            assert row.title == description["title"]
+            assert (row.title_lang, row.id_system) == ("en", "uuid")
             assert row.children == ",".join(child.tag for child in root[0])
             assert row.user_ids == len(root.findall(".//userId"))
             ids = [taxon["taxonId"] for taxon in taxa if taxon["packageid"] == row.packageid]
@@ -121,7 +128,8 @@ def test_sample_documents_hold_their_descriptions_and_coverages(spark, sample):
 def test_a_rerun_withdraws_the_document_of_a_dataset_that_became_invalid(spark, folder, tmp_path):
     out = tmp_path / "out"
     metadata.dataset_metadata(spark, folder, str(out))
-    later = network(tmp_path / "later", [dataset("full", title="New"), dataset("bare", contact=None)])
+    changed = [dataset("full", title="New"), dataset("bare", contact=None)]
+    later = network(tmp_path / "later", changed)
     rerun = metadata.dataset_metadata(spark, later, str(out))
     assert rerun.select("packageid", "title").collect() == [("full", "New")]
     files = [file for file in (out / "documents").rglob("[!._]*") if file.is_file()]
@@ -142,3 +150,24 @@ def test_documents_that_break_the_schema_are_withheld(spark, folder, tmp_path):
     files = [file for file in (tmp_path / "released").rglob("[!._]*") if file.is_file()]
     released = [ElementTree.parse(file).getroot().get("packageId") for file in files]
     assert sorted(released) == ["bare", "full"]
+
+
+def test_one_archive_is_described_from_its_stored_tables(spark, folder, documents, tmp_path):
+    out = tmp_path / "archive"
+    archive.archive_descriptor(spark, folder, str(out))
+
+    def describe(description):
+        path = tmp_path / f"{description['packageid']}.json"
+        path.write_text(json.dumps(description, indent=2))
+        return metadata.describe_archive(spark, str(out), str(path))
+
+    for faulty, message in ((DATASETS[-1], "lacks: title"), (DATASETS[2], "parts: project")):
+        with pytest.raises(InvalidMetadataError, match=message):
+            describe(faulty)
+    assert not (out / "eml.xml").exists()
+
+    row = describe(FULL).first()
+    assert (out / "eml.xml").read_text("utf-8") == row.eml
+    assert (row.children, row.north, row.taxa) == (documents["full"].children, "53", 4)
+    assert (row.beginDate, row.endDate) == (date(2020, 4, 8), date(2022, 1, 2))
+    assert ElementTree.parse(out / "meta.xml").getroot().get("metadata") == "eml.xml"

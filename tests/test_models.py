@@ -27,7 +27,9 @@ def fitted_cell_by_cell(cells, iterations):
     for margin in [site, season] * iterations:
         effect = cells.n.groupby(margin).transform("sum") / effect.groupby(margin).transform("sum")
     fitted = cells.assign(effect=effect).groupby(SEASON)
-    fitted = fitted.agg(sites=("n", "size"), pairs=("n", "sum"), abundance_index=("effect", "first"))
+    fitted = fitted.agg(
+        sites=("n", "size"), pairs=("n", "sum"), abundance_index=("effect", "first")
+    )
     fitted.abundance_index /= fitted.abundance_index.groupby("species").transform("mean")
     return fitted
 
@@ -40,7 +42,8 @@ def test_population_index_of_the_sample(spark, sample):
 
 
 def test_population_index_is_the_same_for_species_too_large_for_a_task(spark, awkward):
-    watched = watched_counts(Tables(spark, awkward).broods.where("popid = 'AAA' OR species != 'NA'"))
+    broods = Tables(spark, awkward).broods
+    watched = watched_counts(broods.where("popid = 'AAA' OR species != 'NA'"))
     cells = zero_filled_counts(watched).toPandas()
     index = population_index(watched, 3, task_cells=20).toPandas().set_index(SEASON).sort_index()
     pd.testing.assert_frame_equal(index, fitted_cell_by_cell(cells, 3), rtol=1e-10)
@@ -63,7 +66,8 @@ def test_intervals_are_the_quantiles_of_all_possible_resamples(spark, sample, aw
         counts = groups.get_group((row.species, row.breedingseason)).to_numpy()
         limits = resampled_quantiles(counts, [0.02499, 0.02501, 0.97499, 0.97501])
         assert (row.sites, row.mean_pairs) == (len(counts), pytest.approx(counts.mean()))
-        assert limits[0] <= row.lower_bound <= limits[1] <= limits[2] <= row.upper_bound <= limits[3]
+        assert limits[0] <= row.lower_bound <= limits[1]
+        assert limits[2] <= row.upper_bound <= limits[3]
 
 
 @pytest.mark.parametrize("top", [1, 10**6], ids=["transformed", "drawn"])
@@ -132,7 +136,8 @@ def test_forecasts_beat_the_previous_count(spark, sample):
     cells = frame("zero_filled_counts", sample("0.01")).sort_values(key)
     series = cells.groupby(["popid", "species"]).n
     cells = cells.assign(previous_n=series.shift(), earlier=series.cumsum() - cells.n)
-    expected, facts = cells.query("breedingseason >= 2020 and earlier > 0"), [*key, "n", "previous_n"]
+    expected = cells.query("breedingseason >= 2020 and earlier > 0")
+    facts = [*key, "n", "previous_n"]
     assert rows[facts].to_numpy().tolist() == expected[facts].to_numpy().tolist()
     errors = np.log1p(rows[["forecast", "previous_n"]]).sub(np.log1p(rows.n), axis=0).pow(2).mean()
     assert (rows.forecast >= 0).all()
@@ -162,15 +167,17 @@ def test_regular_breeders_are_predicted_at_held_out_sites(spark, sample, awkward
     rows = estimates.species_presence_model(spark, folder).toPandas()
     centres = pd.read_parquet(f"{folder}/pop_codes.parquet")
     pairs = listed_pairs(folder)
-    pairs = pairs[pairs.index.isin(centres.popid[np.isfinite(centres.latitude + centres.longitude)])]
+    located = centres.popid[np.isfinite(centres.latitude + centres.longitude)]
+    pairs = pairs[pairs.index.isin(located)]
     labels = (20 * pairs.loc[:, pairs.any()]).ge(pairs.sum(axis=1), axis=0).astype("int32")
-    pd.testing.assert_frame_equal(rows.pivot(index="popid", columns="species", values="label"), labels)
+    pd.testing.assert_frame_equal(rows.set_index(["popid", "species"]).label.unstack(), labels)
     train, test = rows[rows.subset == "train"], rows[rows.subset == "test"]
     assert set(test.popid) == set(labels.index[4::5])
     assert rows.p_regular.between(0, 1).all()
     if network == "sample":
         usual = test.species.map(train.groupby("species").label.mean())
-        assert ((test.p_regular - test.label) ** 2).mean() < 0.85 * ((usual - test.label) ** 2).mean()
+        guessing = ((usual - test.label) ** 2).mean()
+        assert ((test.p_regular - test.label) ** 2).mean() < 0.85 * guessing
 
 
 def test_sites_lie_nearest_to_their_own_community(spark, sample):

@@ -60,7 +60,9 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(cluster):
     cluster.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = cluster.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, id, NULL) AS site", "md5(string(id))")
+    rows = cluster.range(0, 60_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, id, NULL) AS site", "md5(string(id))"
+    )
     joined = join_on(rows, rows.groupBy("site").count(), ["site"])
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
@@ -72,7 +74,8 @@ def test_medians_are_exact_in_groups_far_larger_than_the_sketch(cluster):
         "IF(id % 7 = 0, NULL, hash(id) / 7) AS value",
     )
     expected = rows.groupBy("site").agg({"value": "median"}).toDF("site", "middle")
-    assert set(exact_medians(rows, ["site"], {"middle": "value"}).collect()) == set(expected.collect())
+    medians = exact_medians(rows, ["site"], {"middle": "value"})
+    assert set(medians.collect()) == set(expected.collect())
 
 
 def test_rows_are_ranked_across_partitions(cluster):

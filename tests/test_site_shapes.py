@@ -94,7 +94,10 @@ def test_medians(points, task_points):
 
 @pytest.mark.parametrize(
     "job, check",
-    [(geography.smallest_enclosing_circle, check_circles), (geography.robust_site_centre, check_medians)],
+    [
+        (geography.smallest_enclosing_circle, check_circles),
+        (geography.robust_site_centre, check_medians),
+    ],
 )
 def test_sample_sites(spark, sample, job, check):
     used = run_sql(statement("valid_points"), sample("0.01")).to_pandas()

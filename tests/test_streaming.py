@@ -22,7 +22,7 @@ STREAMED_TABLES = {
 
 
 def first_third(folder, name):
-    """Write the network with a random third of one table; returns the folder and the other thirds."""
+    """Write the network with a random third of one table; returns its folder and the rest."""
     network = awkward_network()
     rows = random.Random(4).sample(network[name], len(network[name]))
     return write_tables(folder, **{**network, name: rows[::3]}), rows[1::3], rows[2::3]

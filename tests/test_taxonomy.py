@@ -83,6 +83,7 @@ def test_synonyms_resolve_as_by_a_breadth_first_search(spark):
 
     rows = [(key, "SYNONYM", target) for key, target in steps]
     rows += [(key, "ACCEPTED", None) for key in accepted] + [(2000, "DOUBTFUL", 1070)]
-    candidates = table(spark, "taxon_candidates", records("usagekey status acceptedusagekey", *rows))
-    assert sorted(accepted_keys(candidates).collect()) == sorted((k, *v) for k, v in expected.items())
+    candidates = records("usagekey status acceptedusagekey", *rows)
+    resolved = accepted_keys(table(spark, "taxon_candidates", candidates)).collect()
+    assert sorted(resolved) == sorted((key, *answer) for key, answer in expected.items())
     assert expected[1000] == (1070, 70)
