@@ -11,7 +11,7 @@ from nestcensus.operators.components import TASK_LINKS, connected_components
 from nestcensus.operators.joins import join_on
 from nestcensus.operators.proximity import CROWD, CUBE
 from nestcensus.operators.sites import BOX_OF_BOXES, BOX_OF_POINTS, with_radius
-from nestcensus.sources.workspace import materialize, materialize_all
+from nestcensus.sources.workspace import materialize
 
 BOX = ("popid", "locationid")
 POSITION = ("latitude", "longitude")
@@ -125,53 +125,70 @@ def nearest_site(
         pop_codes.where(valid_position())
         .groupBy(*POSITION)
         .agg(*exprs("min(popid) AS popid"))
-        .select("popid", *POSITION)
+        .selectExpr("popid", *POSITION, "1 AS weight")
     )
     points = locations.where(valid_position()).select(*BOX, *POSITION).distinct()
-    return proximity.nearest_within(points, centres, within_m, crowd=crowd).selectExpr(
+    scattered, crowded = proximity.split_by_crowding(centres, within_m, crowd=crowd)
+    found = proximity.search_scattered(points, scattered, within_m, how="left")
+    if crowded is not None:
+        more = proximity.search_crowded(points, crowded, within_m)
+        found = found.unionByName(more, allowMissingColumns=True)
+    nearest = found.groupBy(*BOX, *POSITION).agg(
+        *exprs("min(IF(other IS NULL, NULL, struct(distance_m, other.popid))) AS other")
+    )
+    return nearest.selectExpr(
         *BOX,
         *POSITION,
         "other.popid AS nearest_popid",
-        "distance_m",
+        "other.distance_m",
         "other.popid IS NOT NULL AND other.popid IS DISTINCT FROM popid AS other_site",
     )
 
 
+def _occupied_boxes(broods: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each position of a box, with the ``seasons``, up to 64 to a row, of its first clutches there.
+
+    Seasons are gathered as the bits of a number, which Spark aggregates much faster than a set.
+    """
+    bit = "pmod(breedingseason, 64)"
+    usage = (
+        first_clutches(broods)
+        .groupBy(*BOX, *exprs(f"breedingseason - {bit} AS era"))
+        .agg(*exprs(f"bit_or(shiftleft(1L, {bit})) AS used"))
+    )
+    is_used_here = "bit_get(used, s - era) = 1 AND since <= s AND s <= until"
+    boxes = usage.join(box_stays(locations), list(BOX)).selectExpr(
+        *BOX, *POSITION, f"filter(sequence(era, era + 63), s -> {is_used_here}) AS seasons"
+    )
+    return materialize(boxes).where("size(seasons) > 0")
+
+
 def nest_neighbours(
     broods: DataFrame, locations: DataFrame, within_m: float = 100.0, crowd: int = CROWD
 ) -> DataFrame:
     """For each box with a first clutch, the others near it that season and the nearest's distance.
 
     Boxes hang for many years, so two boxes are measured once and then compared by their seasons.
-    Crowded ones are counted by season instead, those at the same position as one weighted spot.
+    Crowded ones are counted by season instead. Boxes that nothing tells apart are one target.
     """
-    usage = first_clutches(broods).groupBy(*BOX).agg(*exprs("collect_set(breedingseason) AS used"))
-    boxes = materialize(
-        usage.join(box_stays(locations), list(BOX)).selectExpr(
-            *BOX, *POSITION, "filter(used, s -> since <= s AND s <= until) AS seasons"
-        )
-    ).where("size(seasons) > 0")
-    scattered, crowded = proximity.split_by_crowding(boxes, within_m, crowd=crowd)
-    found = proximity.pairs_within(boxes, scattered, within_m).selectExpr(
+    boxes = _occupied_boxes(broods, locations)
+    targets = boxes.groupBy(*POSITION, "seasons").agg(*exprs("count(*) AS weight"))
+
+    scattered, crowded = proximity.split_by_crowding(targets, within_m, crowd=crowd)
+    is_self = "other.weight = 1 AND other.latitude = latitude AND other.longitude = longitude"
+    found = proximity.search_scattered(boxes, scattered, within_m).selectExpr(
         *BOX,
+        "other.weight",
+        f"IF({is_self} AND other.seasons = seasons, NULL, distance_m) AS distance_m",
         "explode(array_intersect(seasons, other.seasons)) AS breedingseason",
-        "1L AS weight",
-        "IF(popid = other.popid AND locationid = other.locationid, NULL, distance_m) AS distance_m",
     )
     if crowded is not None:
         season, each_season = ["breedingseason"], "explode(seasons) AS breedingseason"
-        nests, spots = materialize_all(
-            proximity.in_reach(boxes, crowded, within_m).selectExpr(*BOX, *POSITION, each_season),
-            crowded.selectExpr(*POSITION, each_season)
-            .groupBy(*POSITION, *season)
-            .agg(*exprs("count(*) AS weight")),
-        )
-        is_other = "other.weight > 1 OR other.latitude != latitude OR other.longitude != longitude"
-        for more in (
-            proximity.weights_within(nests, spots, within_m, season),
-            proximity.nearest_within(nests, spots, within_m, season, is_other, crowd),
-        ):
-            found = found.unionByName(more, allowMissingColumns=True)
+        nests = boxes.selectExpr(*BOX, *POSITION, each_season)
+        spots = crowded.selectExpr("*", each_season).groupBy(*POSITION, *season)
+        spots = spots.agg(*exprs("sum(weight) AS weight"))
+        more = proximity.search_crowded(nests, spots, within_m, season, skip_self=True)
+        found = found.unionByName(more, allowMissingColumns=True)
     return found.groupBy(*BOX, "breedingseason").agg(
         *exprs("sum(weight) - 1 AS neighbours", "min(distance_m) AS nearest_m")
     )
@@ -194,15 +211,12 @@ def nest_box_clusters(
     targets = spots.selectExpr("popid", *POSITION, "a AS b", "1 AS weight")
     scattered, crowded = proximity.split_by_crowding(targets, link_m, site, crowd)
     links = (
-        proximity.pairs_within(spots, scattered, link_m, site, "a < other.b")
+        proximity.search_scattered(spots, scattered, link_m, site, "a < other.b")
         .select("popid", "a", "other.b")
         .union(led.select("popid", "a", "locationid"))
     )
     if crowded is not None:
-        near, crowded = materialize_all(
-            proximity.in_reach(spots, crowded, link_m, site), crowded.distinct()
-        )
-        more = proximity.weights_within(near, crowded, link_m, site, ["b"], ["a"])
+        more = proximity.search_crowded(spots, crowded.distinct(), link_m, site, ["b"])
         links = links.union(more.select("popid", "a", "b"))
 
     components = connected_components(links, "popid", task_links)

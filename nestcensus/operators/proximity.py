@@ -2,14 +2,16 @@
 
 Points are put into cubes in space, where neither the poles nor the antimeridian are special, and
 meet their targets by an equi-join on the cube. Where targets are *crowded*, listing the pairs would
-take quadratic work, so there, and only there, the searches go by smaller cubes instead.
+take quadratic work, so there, and only there, whole blocks of points meet instead.
 """
 
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nestcensus.functions import exprs
 from nestcensus.functions.geo import EARTH_RADIUS_M, haversine
@@ -18,64 +20,17 @@ from nestcensus.sources.workspace import materialize
 
 CUBE = ("cube_x", "cube_y", "cube_z")
 CROWD = 256
-"""The most targets in one cube that are compared one by one with a point."""
+"""The most targets in one cube that are paired one by one with a point."""
 
-_FEW = 32
+_BLOCK_POINTS = 256
+_CURVE_BITS = 16
 _AXES = "xyz"
 _EDGE_IN_RADII = 4
-_SMALLEST_EDGE_M = 1e-3
 _SLACK_M = 1e-6
+_TIE_M = 1e-8
 _DISTANCE = haversine("latitude", "longitude", "other.latitude", "other.longitude")
 
 
-def _edge(radius: float) -> float:
-    return max(_EDGE_IN_RADII * radius, _SMALLEST_EDGE_M)
-
-
-def _chord(radius: float) -> float:
-    """The straight distance between two points that lie ``radius`` apart on the surface."""
-    return 2 * EARTH_RADIUS_M * math.sin(min(radius / EARTH_RADIUS_M, math.pi) / 2)
-
-
-def _squared(lengths: Sequence[str]) -> str:
-    return " + ".join(f"({length}) * ({length})" for length in lengths)
-
-
-def _in_space(points: DataFrame) -> DataFrame:
-    from_axis = f"{EARTH_RADIUS_M}D * cos(radians(latitude))"
-    return points.selectExpr(
-        "*",
-        f"{from_axis} * cos(radians(longitude)) AS x",
-        f"{from_axis} * sin(radians(longitude)) AS y",
-        f"{EARTH_RADIUS_M}D * sin(radians(latitude)) AS z",
-    )
-
-
-def _in_own_cube(points: DataFrame, edge: float) -> DataFrame:
-    cube = (f"floor({axis} / {edge}D) AS cube_{axis}" for axis in _AXES)
-    return _in_space(points).selectExpr("*", *cube)
-
-
-def _in_cubes_within(points: DataFrame, radius: float) -> DataFrame:
-    """Each point once for every cube, at most eight, that its surroundings reach into."""
-    points, reach, edge = _in_space(points), radius + _SLACK_M, _edge(radius)
-    for axis in _AXES:
-        ends = (f"floor(({axis} {sign} {reach}D) / {edge}D)" for sign in "-+")
-        points = points.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS cube_{axis}")
-    return points
-
-
-def _as_other(targets: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    position = (f"{axis} AS other_{axis}" for axis in _AXES)
-    return targets.selectExpr(*keys, *position, f"struct({', '.join(columns)}) AS other")
-
-
-def _is_within(radius: float) -> str:
-    """The exact test, behind a cheap one that spares most candidates the trigonometry."""
-    straight = _squared([f"{axis} - other_{axis}" for axis in _AXES])
-    return f"IF({straight} <= {(radius + _SLACK_M) ** 2}D, {_DISTANCE} <= {radius}D, false)"
-
-
 def in_tight_cubes(points: DataFrame, radius: float) -> DataFrame:
     """Add the columns of a ``CUBE`` so small that all points in it lie within ``radius``."""
     edge = max((_chord(radius) - _SLACK_M) / math.sqrt(3), 1e-10)
@@ -95,17 +50,7 @@ def split_by_crowding(
     return scattered.select(*targets.columns), crowded.select(*targets.columns)
 
 
-def in_reach(
-    points: DataFrame, targets: DataFrame, radius: float, by: Sequence[str] = ()
-) -> DataFrame:
-    """The distinct points in the cubes around the targets; no other has one within ``radius``."""
-    keys = [*CUBE, *by]
-    around = _in_cubes_within(targets, radius).select(*keys).distinct()
-    near = join_on(_in_own_cube(points, _edge(radius)), around, keys, "semi")
-    return spread(near.select(*points.columns).distinct(), *points.columns)
-
-
-def pairs_within(
+def search_scattered(
     points: DataFrame,
     targets: DataFrame,
     radius: float,
@@ -113,108 +58,189 @@ def pairs_within(
     where: str = "true",
     how: str = "inner",
 ) -> DataFrame:
-    """Each point with every target, ``other``, within ``radius``, and their ``distance_m``.
-
-    For targets that are not crowded, which bounds the partners of a point.
-    """
+    """Each point with every target, ``other``, within ``radius``, and their ``distance_m``."""
     keys = [*CUBE, *by]
-    others = _as_other(_in_cubes_within(targets, radius), targets.columns, keys)
+    others = _in_cubes_within(_in_space(targets), radius).selectExpr(
+        *keys,
+        *(f"{axis} AS other_{axis}" for axis in _AXES),
+        f"struct({', '.join(targets.columns)}) AS other",
+    )
+    # The straight line spares most candidates the trigonometry.
+    straight = _length(f"{axis} - other_{axis}" for axis in _AXES)
+    is_near = f"IF({straight} <= {radius + _SLACK_M}D, {_DISTANCE} <= {radius}D, false)"
     placed = _in_own_cube(points, _edge(radius))
-    condition = f"({where}) AND {_is_within(radius)}"
-    pairs = join_on(placed, never_broadcast(others), keys, how, condition)
+    pairs = join_on(placed, never_broadcast(others), keys, how, f"({where}) AND {is_near}")
     return pairs.selectExpr(*points.columns, "other", f"{_DISTANCE} AS distance_m")
 
 
-def nearest_within(
+def search_crowded(
     points: DataFrame,
     targets: DataFrame,
     radius: float,
     by: Sequence[str] = (),
-    where: str = "true",
-    crowd: int = CROWD,
+    per: Sequence[str] = (),
+    skip_self: bool = False,
 ) -> DataFrame:
-    """Each distinct point with its nearest target, ``other``, and their ``distance_m``, or nulls.
+    """A few rows per distinct point that sum up the weighted targets within ``radius`` of it.
+
+    Their ``weight`` adds up to that of those targets, apart for each value of the targets' ``per``
+    columns, and the row with the least ``distance_m`` has the nearest target as ``other``. With
+    ``skip_self``, a lone unit of weight at the point's own position is not its nearest.
 
-    Ties go to the least target by its first column. Among crowded targets a shorter search comes
-    first, and only the points that it leaves without a target search at full length.
+    Two blocks are settled by the boxes around them if these lie wholly within or beyond the radius.
+    Their points are only measured if the rim cuts through, or if a nearest target may be there.
     """
-    columns, found = points.columns, []
-    scattered, crowded = targets, None
-    if radius > _SMALLEST_EDGE_M:
-        scattered, crowded = split_by_crowding(targets, radius, by, crowd)
-    found.append(pairs_within(points, scattered, radius, by, where, "left"))
-    if crowded is not None:
-        crowded = materialize(crowded)
-        near = materialize(in_reach(points, crowded, radius, by))
-        close = materialize(nearest_within(near, crowded, radius / 8, by, where, _FEW))
-        unsettled = close.where("distance_m IS NULL").select(*columns)
-        found += [close, pairs_within(unsettled, crowded, radius, by, where)]
-    return (
-        reduce(DataFrame.unionByName, found)
-        .groupBy(*columns)
-        .agg(*exprs("min(IF(other IS NULL, NULL, struct(distance_m, other))) AS nearest"))
-        .selectExpr(*columns, "nearest.other", "nearest.distance_m")
+    keys, chord = [*CUBE, *by], _chord(radius)
+    target_blocks = _blocks(targets, radius, [*by, *per], "weight")
+    around = _in_cubes_within(target_blocks.drop(*CUBE), radius, "box.min_", "box.max_").selectExpr(
+        *keys, *per, "block AS other_block", "box AS other_box", "weight"
+    )
+    placed = _in_own_cube(points, _edge(radius))
+    in_reach = join_on(placed, around.select(*keys).distinct(), keys, "semi")
+    point_blocks = _blocks(in_reach.select(*points.columns).distinct(), radius, by, "1")
+
+    ends = [(f"box.min_{a} - other_box.max_{a}", f"other_box.min_{a} - box.max_{a}") for a in _AXES]
+    surely_reached = "min(IF(weight > 1, farthest, NULL)) OVER (PARTITION BY block)"
+    meetings = materialize(
+        join_on(point_blocks.select(*keys, "block", "box"), never_broadcast(around), keys, "inner")
+        .selectExpr(
+            "block",
+            "other_block",
+            "weight",
+            *per,
+            f"{_length(f'greatest({one}, {other}, 0)' for one, other in ends)} AS closest",
+            f"{_length(f'least({one}, {other})' for one, other in ends)} AS farthest",
+        )
+        .where(f"closest <= {chord + _SLACK_M}D")
+        .selectExpr(
+            "* EXCEPT (closest, farthest)",
+            f"(farthest < {chord - _SLACK_M}D AND closest > {surely_reached}) IS TRUE AS settled",
+        )
     )
+    members = point_blocks.select("block", "members", "numbers")
+    whole = meetings.where("settled").groupBy("block", *per).agg(*exprs("sum(weight) AS weight"))
+    counted = whole.join(members, "block").selectExpr("inline(members)", *per, "weight")
+    measured = _measure(meetings.where("NOT settled"), members, target_blocks, chord, skip_self)
+    return measured.unionByName(counted, allowMissingColumns=True)
 
 
-def weights_within(
-    points: DataFrame,
-    targets: DataFrame,
-    radius: float,
-    by: Sequence[str] = (),
-    per: Sequence[str] = (),
-    any_per: Sequence[str] | None = None,
-) -> DataFrame:
-    """Rows whose ``weight`` adds up, for a point, to that of the targets within ``radius`` of it.
+def _edge(radius: float) -> float:
+    return _EDGE_IN_RADII * (radius + _SLACK_M)
+
+
+def _chord(radius: float) -> float:
+    """The straight distance between two points that lie ``radius`` apart on the surface."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(radius / EARTH_RADIUS_M, math.pi) / 2)
+
+
+def _length(sides: Iterable[str]) -> str:
+    return f"sqrt({' + '.join(f'({side}) * ({side})' for side in sides)})"
+
+
+def _in_space(points: DataFrame) -> DataFrame:
+    from_axis = f"{EARTH_RADIUS_M}D * cos(radians(latitude))"
+    return points.selectExpr(
+        "*",
+        f"{from_axis} * cos(radians(longitude)) AS x",
+        f"{from_axis} * sin(radians(longitude)) AS y",
+        f"{EARTH_RADIUS_M}D * sin(radians(latitude)) AS z",
+    )
+
+
+def _in_own_cube(points: DataFrame, edge: float) -> DataFrame:
+    cube = (f"floor({axis} / {edge}D) AS cube_{axis}" for axis in _AXES)
+    return _in_space(points).selectExpr("*", *cube)
 
-    For crowded targets. Those of one cube, kept apart by their ``per`` columns, count as one row
-    if the box around them lies within the radius, and not at all if it lies beyond. Only a cube on
-    the rim is opened: into eight smaller ones, or into its targets once these are few.
 
-    Where it only matters whether some point with the same ``any_per`` columns has a target, a
-    cube within the radius ends the search for all those points, and the weights are incomplete.
+def _in_cubes_within(rows: DataFrame, radius: float, low: str = "", high: str = "") -> DataFrame:
+    """Each point once for every cube within the radius; for a box, prefixes name its two ends."""
+    reach, edge = radius + _SLACK_M, _edge(radius)
+    for axis in _AXES:
+        first = f"floor(({low}{axis} - {reach}D) / {edge}D)"
+        last = f"floor(({high}{axis} + {reach}D) / {edge}D)"
+        rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")
+    return rows
+
+
+def _blocks(points: DataFrame, radius: float, by: Sequence[str], weight: str) -> DataFrame:
+    """Cut each cube's points, along a Z-order curve, into compact blocks of bounded size.
+
+    A block has its ``members``, their coordinates and weights as one list of ``numbers``, their
+    total ``weight`` and the ``box`` around them.
     """
-    columns, edge, chord = [*points.columns, *per], _edge(radius), _chord(radius)
-    least = _squared([f"greatest(min_{a} - {a}, {a} - max_{a}, 0)" for a in _AXES])
-    greatest = _squared([f"greatest(max_{a} - {a}, {a} - min_{a})" for a in _AXES])
-    bounds = [f"{end}({axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max")]
-    group = [*CUBE, *by, *per]
-
-    visits, keys, found = _in_cubes_within(points, radius), [*CUBE, *by], []
-    while True:
-        placed = _in_own_cube(targets, edge)
-        cubes = placed.groupBy(*group).agg(
-            *exprs("count(*) AS size", "sum(weight) AS cube_weight", *bounds)
-        )
-        touches = f"sqrt({least}) <= {chord + _SLACK_M}D"
-        visits = materialize(
-            join_on(never_broadcast(visits), cubes, keys, "inner", touches).selectExpr(
-                *columns,
-                *_AXES,
-                *CUBE,
-                "cube_weight",
-                f"sqrt({greatest}) < {chord - _SLACK_M}D AS is_inside",
-                f"size <= {_FEW} OR {edge < _SMALLEST_EDGE_M} AS is_few",
+    edge = _edge(radius)
+    curve = " + ".join(
+        f"shiftleft(floor({axis} / {edge}D * {2**level}) & 1, {3 * (_CURVE_BITS - level) + place})"
+        for level in range(1, _CURVE_BITS + 1)
+        for place, axis in enumerate(_AXES)
+    )
+    entry = f"struct({', '.join(points.columns)}) AS member, array(x, y, z, {weight}) AS numbers"
+    box = ", ".join(f"{end}({axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max"))
+    # The order is total, so a retried task cuts the same runs.
+    return materialize(
+        _in_own_cube(points, edge)
+        .selectExpr("*", f"{curve} AS curve")
+        .orderBy(*CUBE, *by, "curve", *points.columns)
+        .selectExpr("*", f"monotonically_increasing_id() DIV {_BLOCK_POINTS} AS run")
+        .groupBy("run", *CUBE, *by)
+        .agg(
+            *exprs(
+                f"sort_array(collect_list(struct({entry}))) AS entries",
+                f"sum({weight}) AS weight",
+                f"struct({box}) AS box",
             )
         )
-        inside, rim = visits.where("is_inside"), visits.where("NOT is_inside")
-        if any_per is not None:
-            question = [*by, *any_per, *per]
-            rim = materialize(join_on(rim, inside.select(*question).distinct(), question, "anti"))
-        singly = join_on(
-            never_broadcast(rim.where("is_few")),
-            _as_other(placed, targets.columns, group),
-            group,
-            "inner",
-            _is_within(radius),
+        .selectExpr(
+            "* EXCEPT (run, entries)",
+            f"struct(run, {', '.join([*CUBE, *by])}) AS block",
+            "entries.member AS members",
+            "flatten(entries.numbers) AS numbers",
         )
-        found.append(inside.selectExpr(*columns, "cube_weight AS weight"))
-        found.append(singly.selectExpr(*columns, "other.weight"))
-
-        visits = rim.where("NOT is_few").select(*columns, *_AXES, *CUBE)
-        if visits.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        keys, edge = group, edge / 2
-        for index in CUBE:
-            halves = f"explode(array(2 * {index}, 2 * {index} + 1)) AS {index}"
-            visits = visits.selectExpr(f"* EXCEPT ({index})", halves)
+    )
+
+
+def _measure(
+    meetings: DataFrame, points: DataFrame, targets: DataFrame, chord: float, skip_self: bool
+) -> DataFrame:
+    """For each point of a meeting's first block, its weight and its nearest in the second."""
+
+    @F.arrow_udf("weight array<bigint>, nearest array<bigint>")
+    def measure(own: pa.Array, others: pa.Array) -> pa.Array:
+        found = (
+            _measure_blocks(*(b.values.to_numpy().reshape(-1, 4) for b in blocks), chord, skip_self)
+            for blocks in zip(own, others)
+        )
+        lists = [pa.array(column, pa.list_(pa.int64())) for column in zip(*found)]
+        return pa.StructArray.from_arrays(lists, ["weight", "nearest"])
+
+    others = targets.selectExpr("block AS other_block", "members AS others", "numbers AS theirs")
+    meetings = spread(meetings.drop("weight", "settled"), "block", "other_block")
+    per = meetings.drop("block", "other_block").columns
+    return (
+        meetings.join(points, "block")
+        .join(others, "other_block")
+        .withColumn("found", measure("numbers", "theirs"))
+        .selectExpr(*per, "others", "inline(arrays_zip(members, found.weight, found.nearest))")
+        .where("weight > 0")
+        .selectExpr("members.*", *per, "weight", "get(others, int(nearest)) AS other")
+        .selectExpr("*", f"{_DISTANCE} AS distance_m")
+    )
+
+
+def _measure_blocks(
+    points: np.ndarray, targets: np.ndarray, chord: float, skip_self: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per point, the weight within the chord and the first of the nearest targets in it, or -1."""
+    squares, side = np.zeros((2, len(points), len(targets)))
+    for axis in range(3):
+        np.subtract.outer(points[:, axis], targets[:, axis].copy(), out=side)
+        squares += np.square(side, out=side)
+    weights = targets[:, 3].astype(np.int64)
+    within = (squares <= chord**2) @ weights
+    if skip_self:
+        point, target = np.nonzero(squares == 0)
+        is_alone = np.bincount(point, weights[target])[point] == 1
+        squares[point[is_alone], target[is_alone]] = np.inf
+    least = squares.min(axis=1)
+    nearest = (squares <= (np.sqrt(least)[:, None] + _TIE_M) ** 2).argmax(axis=1)
+    return within, np.where(least <= chord**2, nearest, -1)

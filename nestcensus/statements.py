@@ -1,14 +1,14 @@
 """The SQL files that restate the jobs' results, assembled into whole DuckDB statements."""
 
-from importlib import resources
+from functools import cache
+from pathlib import Path
 
-_PACKAGES = ("nestcensus.plans", "nestcensus.streaming")
 _USES = "-- uses:"
 
 
-def _files() -> dict:
-    folders = (resources.files(package) / "sql" for package in _PACKAGES)
-    return {file.name.removesuffix(".sql"): file for sql in folders for file in sql.iterdir()}
+@cache
+def _files() -> dict[str, Path]:
+    return {file.stem: file for file in Path(__file__).parent.rglob("*.sql")}
 
 
 def statement_names() -> list[str]:

@@ -93,7 +93,10 @@ def stream_event_upsert(
 
     def with_terms(changed: DataFrame) -> DataFrame:
         return site_attributes(changed, tables.pop_codes).selectExpr(
-            "*", f"{event_id()} AS eventID", "popname AS verbatimLocality"
+            *changed.columns,
+            f"{event_id()} AS eventID",
+            "popname AS verbatimLocality",
+            "countrycode AS countryCode",
         )
 
     events = KeyedTable(spark, f"{folder}/table", _EVENTS, EVENT_KEY)
