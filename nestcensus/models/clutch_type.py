@@ -56,6 +56,21 @@ def first_clutch_probability(broods: DataFrame) -> DataFrame:
     )
 
 
+def expected_pairs(scored: DataFrame) -> DataFrame:
+    """From :func:`first_clutch_probability`, each event's pairs with its untyped records added."""
+    return (
+        scored.where("label IS DISTINCT FROM 0")
+        .groupBy(*EVENT_KEY)
+        .agg(
+            *exprs(
+                "count(label) AS n",
+                "count_if(label IS NULL) AS untyped",
+                "sum(coalesce(label, p_first)) AS expected_pairs",
+            )
+        )
+    )
+
+
 def _with_evidence(broods: DataFrame) -> DataFrame:
     dated, female = with_lay_day(broods), ["femaleid", "breedingseason"]
     events = dated.groupBy(*EVENT_KEY).agg(

@@ -13,6 +13,7 @@ from nestcensus.operators.ranking import rank_rows
 from nestcensus.sources.workspace import materialize
 
 _SITES_PER_PARTITION = 50_000
+_MIN_PARTITIONS = 8
 
 
 def community_types(broods: DataFrame, species_codes: DataFrame, groups: int = 8) -> DataFrame:
@@ -29,7 +30,7 @@ def community_types(broods: DataFrame, species_codes: DataFrame, groups: int = 8
         return sites.selectExpr("popid", "pairs", "0 AS community", "0D AS distance")
 
     # K-means seeds each partition, so the fit repeats only if the data alone decides the layout.
-    laid_out = sites.repartition(size // _SITES_PER_PARTITION + 1, "popid")
+    laid_out = sites.repartition(max(size // _SITES_PER_PARTITION, _MIN_PARTITIONS), "popid")
     shares = f"transform(sequence(1L, {width}L), a -> coalesce(counts[a], 0) / pairs)"
     profiles = (
         laid_out.sortWithinPartitions("popid")

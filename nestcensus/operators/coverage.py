@@ -35,8 +35,9 @@ def dataset_ranges(broods: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def published_ranges(events: DataFrame) -> DataFrame:
-    """The laying ranges that published events state."""
+    """Add to published events the ``start_date`` and ``end_date`` that they state."""
     return events.selectExpr(
+        "*",
         "date(split_part(eventDate, '/', 1)) AS start_date",
         "date(split_part(eventDate, '/', 2)) AS end_date",
     )

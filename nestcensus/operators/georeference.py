@@ -1,20 +1,15 @@
-"""Positions of broods and nest boxes, and what follows from how near they are to each other."""
+"""Where each brood was, and the maps and radii that follow from that."""
 
 from pyspark.sql import DataFrame
 
 from nestcensus.functions import exprs
 from nestcensus.functions.dates import decade, first_season, last_season
 from nestcensus.functions.geo import valid_position
-from nestcensus.operators import proximity
 from nestcensus.operators.abundance import HAS_SITE_AND_SEASON, first_clutches
-from nestcensus.operators.components import TASK_LINKS, connected_components
 from nestcensus.operators.joins import join_on
-from nestcensus.operators.proximity import CROWD, CUBE
 from nestcensus.operators.sites import BOX_OF_BOXES, BOX_OF_POINTS, with_radius
-from nestcensus.sources.workspace import materialize
 
 BOX = ("popid", "locationid")
-POSITION = ("latitude", "longitude")
 
 
 def placed_boxes(locations: DataFrame) -> DataFrame:
@@ -115,118 +110,3 @@ def seasonal_uncertainty(
     )
     measured = with_radius(extent, pop_codes.where(valid_position()), "radius_m")
     return measured.select("popid", "breedingseason", "boxes", "radius_m")
-
-
-def nearest_site(
-    locations: DataFrame, pop_codes: DataFrame, within_m: float = 10_000.0, crowd: int = CROWD
-) -> DataFrame:
-    """The nearest listed centre of each distinct location record, if one is near enough."""
-    centres = (
-        pop_codes.where(valid_position())
-        .groupBy(*POSITION)
-        .agg(*exprs("min(popid) AS popid"))
-        .selectExpr("popid", *POSITION, "1 AS weight")
-    )
-    points = locations.where(valid_position()).select(*BOX, *POSITION).distinct()
-    scattered, crowded = proximity.split_by_crowding(centres, within_m, crowd=crowd)
-    found = proximity.search_scattered(points, scattered, within_m, how="left")
-    if crowded is not None:
-        more = proximity.search_crowded(points, crowded, within_m)
-        found = found.unionByName(more, allowMissingColumns=True)
-    nearest = found.groupBy(*BOX, *POSITION).agg(
-        *exprs("min(IF(other IS NULL, NULL, struct(distance_m, other.popid))) AS other")
-    )
-    return nearest.selectExpr(
-        *BOX,
-        *POSITION,
-        "other.popid AS nearest_popid",
-        "other.distance_m",
-        "other.popid IS NOT NULL AND other.popid IS DISTINCT FROM popid AS other_site",
-    )
-
-
-def _occupied_boxes(broods: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each position of a box, with the ``seasons``, up to 64 to a row, of its first clutches there.
-
-    Seasons are gathered as the bits of a number, which Spark aggregates much faster than a set.
-    """
-    bit = "pmod(breedingseason, 64)"
-    usage = (
-        first_clutches(broods)
-        .groupBy(*BOX, *exprs(f"breedingseason - {bit} AS era"))
-        .agg(*exprs(f"bit_or(shiftleft(1L, {bit})) AS used"))
-    )
-    is_used_here = "bit_get(used, s - era) = 1 AND since <= s AND s <= until"
-    boxes = usage.join(box_stays(locations), list(BOX)).selectExpr(
-        *BOX, *POSITION, f"filter(sequence(era, era + 63), s -> {is_used_here}) AS seasons"
-    )
-    return materialize(boxes).where("size(seasons) > 0")
-
-
-def nest_neighbours(
-    broods: DataFrame, locations: DataFrame, within_m: float = 100.0, crowd: int = CROWD
-) -> DataFrame:
-    """For each box with a first clutch, the others near it that season and the nearest's distance.
-
-    Boxes hang for many years, so two boxes are measured once and then compared by their seasons.
-    Crowded ones are counted by season instead. Boxes that nothing tells apart are one target.
-    """
-    boxes = _occupied_boxes(broods, locations)
-    targets = boxes.groupBy(*POSITION, "seasons").agg(*exprs("count(*) AS weight"))
-
-    scattered, crowded = proximity.split_by_crowding(targets, within_m, crowd=crowd)
-    is_self = "other.weight = 1 AND other.latitude = latitude AND other.longitude = longitude"
-    found = proximity.search_scattered(boxes, scattered, within_m).selectExpr(
-        *BOX,
-        "other.weight",
-        f"IF({is_self} AND other.seasons = seasons, NULL, distance_m) AS distance_m",
-        "explode(array_intersect(seasons, other.seasons)) AS breedingseason",
-    )
-    if crowded is not None:
-        season, each_season = ["breedingseason"], "explode(seasons) AS breedingseason"
-        nests = boxes.selectExpr(*BOX, *POSITION, each_season)
-        spots = crowded.selectExpr("*", each_season).groupBy(*POSITION, *season)
-        spots = spots.agg(*exprs("sum(weight) AS weight"))
-        more = proximity.search_crowded(nests, spots, within_m, season, skip_self=True)
-        found = found.unionByName(more, allowMissingColumns=True)
-    return found.groupBy(*BOX, "breedingseason").agg(
-        *exprs("sum(weight) - 1 AS neighbours", "min(distance_m) AS nearest_m")
-    )
-
-
-def nest_box_clusters(
-    locations: DataFrame, link_m: float = 150.0, crowd: int = CROWD, task_links: int = TASK_LINKS
-) -> DataFrame:
-    """The plot of each box: all boxes of its site that chains of short steps lead to.
-
-    The boxes in one tight cube are all linked, so each is linked only to the least of them, and two
-    cubes need a single link. The graph so stays linear in the boxes, however close they hang.
-    """
-    site = ["popid"]
-    points = proximity.in_tight_cubes(placed_boxes(locations).select(*BOX, *POSITION), link_m)
-    leaders = points.groupBy(*CUBE, *site).agg(*exprs("min(locationid) AS a"))
-    led = materialize(join_on(points.distinct(), leaders, [*CUBE, *site], "inner").drop(*CUBE))
-
-    spots = led.select("popid", *POSITION, "a")
-    targets = spots.selectExpr("popid", *POSITION, "a AS b", "1 AS weight")
-    scattered, crowded = proximity.split_by_crowding(targets, link_m, site, crowd)
-    links = (
-        proximity.search_scattered(spots, scattered, link_m, site, "a < other.b")
-        .select("popid", "a", "other.b")
-        .union(led.select("popid", "a", "locationid"))
-    )
-    if crowded is not None:
-        more = proximity.search_crowded(spots, crowded.distinct(), link_m, site, ["b"])
-        links = links.union(more.select("popid", "a", "b"))
-
-    components = connected_components(links, "popid", task_links)
-    boxes = materialize(
-        led.select(*BOX)
-        .distinct()
-        .join(components.withColumnRenamed("node", "locationid"), list(BOX), "left")
-        .selectExpr(*BOX, "coalesce(component, locationid) AS component")
-    )
-    clusters = boxes.groupBy("popid", "component").agg(
-        *exprs("min(locationid) AS cluster_id", "count(*) AS cluster_size")
-    )
-    return join_on(boxes, clusters, ["popid", "component"], "inner").drop("component")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from nestcensus.functions import exprs
 from nestcensus.functions.dates import iso_date, utc_date
-from nestcensus.functions.geo import valid_position
 from nestcensus.functions.text import findings
 from nestcensus.operators.abundance import (
     HAS_CLUTCH_TYPE,
@@ -15,6 +14,7 @@ from nestcensus.operators.abundance import (
     IS_FIRST_CLUTCH,
     first_clutches,
 )
+from nestcensus.operators.georeference import BOX, placed_boxes
 from nestcensus.operators.joins import join_on, pairs_sharing
 from nestcensus.schemas import EVENT_KEY
 from nestcensus.sources.workspace import materialize
@@ -58,11 +58,7 @@ def site_completeness(
     broods: DataFrame, locations: DataFrame, species_codes: DataFrame
 ) -> DataFrame:
     """Per site and season, the records with each field that the archive needs, and late ones."""
-    placed = (
-        locations.where(f"popid IS NOT NULL AND locationid IS NOT NULL AND {valid_position()}")
-        .selectExpr("popid", "locationid", "true AS is_located")
-        .distinct()
-    )
+    placed = placed_boxes(locations).selectExpr(*BOX, "true AS is_located").distinct()
     listed = species_codes.selectExpr("species", "true AS is_listed")
     checked = broods.selectExpr(
         *EVENT_KEY,
@@ -72,7 +68,7 @@ def site_completeness(
         f"year({utc_date('received_at')}) > breedingseason AS is_late",
     )
     return (
-        join_on(join_on(checked, listed, ["species"]), placed, ["popid", "locationid"])
+        join_on(join_on(checked, listed, ["species"]), placed, BOX)
         .groupBy("popid", "breedingseason")
         .agg(
             *exprs(
@@ -128,7 +124,7 @@ def clutch_type_audit(broods: DataFrame) -> DataFrame:
     )
     contradicts = "l.is_first = (l.lay_date > r.earliest_date)"
     return (
-        join_on(clutches, suspects, female, "inner", contradicts)
+        join_on(clutches, materialize(suspects), female, "inner", contradicts)
         .selectExpr(
             "broodid",
             *female,

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from nestcensus.functions import exprs
+from nestcensus.functions.geo import valid_position
 from nestcensus.functions.text import event_id, findings
 from nestcensus.operators.abundance import first_clutches
+from nestcensus.operators.coverage import published_ranges
 from nestcensus.operators.joins import join_on
 
 
@@ -23,6 +25,22 @@ def check_integrity(events: DataFrame, occurrences: DataFrame) -> None:
         raise BrokenArchiveError(f"Occurrence {example.occurrenceID} {example.fault}")
 
 
+def event_term_issues(events: DataFrame, max_radius_m: int, max_days: int) -> DataFrame:
+    """The events with terms that are filled in but cannot be right, and their ``issues``."""
+    issues = findings(
+        reversed_dates="start_date > end_date",
+        other_year="year(start_date) != year OR year(end_date) != year",
+        long_period=f"datediff(end_date, start_date) > {max_days}",
+        impossible_centre=f"NOT {valid_position('decimalLatitude', 'decimalLongitude')}",
+        vast_radius=f"coordinateUncertaintyInMeters > {max_radius_m}",
+        country_code=r"countryCode NOT RLIKE r'\A[A-Z]{2}\z'",
+    )
+    checked = published_ranges(events).selectExpr(
+        "eventID", "eventDate", "coordinateUncertaintyInMeters", f"{issues} AS issues"
+    )
+    return checked.where("issues != ''")
+
+
 def reconcile(events: DataFrame, occurrences: DataFrame, broods: DataFrame) -> DataFrame:
     """Per published ``eventID``: the pairs at the source, those published, and what is amiss."""
     source = first_clutches(broods).selectExpr(f"{event_id()} AS eventID", "true AS is_source")

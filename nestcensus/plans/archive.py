@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nestcensus import schemas
 from nestcensus.functions import exprs
-from nestcensus.operators import abundance, archive
+from nestcensus.operators import abundance, archive, reconciliation
 from nestcensus.operators.archive import BREEDING_PAIRS, ArchiveInputs, Publisher
 from nestcensus.operators.ranking import number_rows
-from nestcensus.operators.reconciliation import check_integrity, reconcile
 from nestcensus.schemas import EVENT, MEASUREMENT, OCCURRENCE
 from nestcensus.session import run_together
 from nestcensus.sources.archive_files import Section, archive_sink, read_descriptor
@@ -291,5 +290,16 @@ def archive_reconciliation(
     inputs = archive_inputs(Tables(spark, data_dir))
     write_archive(inputs, publisher, folder)
     events, occurrences = read_archive(spark, folder)
-    check_integrity(events, occurrences)
-    return reconcile(events, occurrences, inputs.broods)
+    reconciliation.check_integrity(events, occurrences)
+    return reconciliation.reconcile(events, occurrences, inputs.broods)
+
+
+def event_term_issues(
+    spark: SparkSession, data_dir: str, max_radius_m: int = 500_000, max_days: int = 183
+) -> DataFrame:
+    """The events that would be published with terms that no user could believe.
+
+    One wrong record is enough: it stretches an event's dates into another year, or a site's radius
+    across a continent. ``issues`` names what is off with the dates, centre, radius or country code.
+    """
+    return reconciliation.event_term_issues(event_core(spark, data_dir), max_radius_m, max_days)

@@ -48,6 +48,15 @@ def clutch_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return clutch_type.first_clutch_probability(Tables(spark, data_dir).broods)
 
 
+def expected_breeding_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pair counts as they would be if every record had a usable clutch type.
+
+    The archive's ``n`` leaves out ``untyped`` records, and so whole sites that do not type them.
+    ``expected_pairs`` adds each of those with its probability of being a first clutch.
+    """
+    return clutch_type.expected_pairs(clutch_type_model(spark, data_dir))
+
+
 def lay_date_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every first clutch, also one without a date, the laying day to be expected.
 

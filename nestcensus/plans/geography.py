@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nestcensus.operators import coordinate_checks, georeference, site_shapes, sites
+from nestcensus.operators import coordinate_checks, georeference, neighbourhoods, site_shapes, sites
 from nestcensus.schemas import EXTENT_OVERRIDES
 from nestcensus.sources.tables import Tables, dimension_store
 from nestcensus.sources.workspace import materialize, output_folder, own_output
@@ -142,7 +142,7 @@ def nearest_site(spark: SparkSession, data_dir: str, within_m: float = 10_000.0)
     ``other_site`` marks the boxes that are filed under another site than that one, or under none.
     """
     tables = Tables(spark, data_dir)
-    return georeference.nearest_site(tables.nest_locations, tables.pop_codes, within_m)
+    return neighbourhoods.nearest_site(tables.nest_locations, tables.pop_codes, within_m)
 
 
 def brood_georeference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def nest_neighbours(spark: SparkSession, data_dir: str, within_m: float = 100.0)
     species.
     """
     tables = Tables(spark, data_dir)
-    return georeference.nest_neighbours(tables.broods, tables.nest_locations, within_m)
+    return neighbourhoods.nest_neighbours(tables.broods, tables.nest_locations, within_m)
 
 
 def nest_box_clusters(spark: SparkSession, data_dir: str, link_m: float = 150.0) -> DataFrame:
@@ -182,7 +182,7 @@ def nest_box_clusters(spark: SparkSession, data_dir: str, link_m: float = 150.0)
     A plot is named after its least box id. Plots of one box, or many plots, show that a single
     circle suits the site badly.
     """
-    return georeference.nest_box_clusters(Tables(spark, data_dir).nest_locations, link_m)
+    return neighbourhoods.nest_box_clusters(Tables(spark, data_dir).nest_locations, link_m)
 
 
 def smallest_enclosing_circle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ FROM (
     SELECT popid, c.breedingseason, species, c.n,
            CAST(count(*) AS INTEGER) AS history_seasons, median(past.n) AS baseline
     FROM population_counts c JOIN population_counts past USING (popid, species)
-    WHERE c.breedingseason - past.breedingseason BETWEEN 1 AND 5
+    WHERE CAST(c.breedingseason AS BIGINT) - past.breedingseason BETWEEN 1 AND 5
     GROUP BY ALL
 )
 WHERE history_seasons >= 3 AND abs(n - baseline) >= 5 AND direction IS NOT NULL

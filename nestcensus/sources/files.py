@@ -1,5 +1,7 @@
 """Listings and small files, on any file system that the Spark session can reach."""
 
+from functools import cache, cached_property, partial
+
 from pyspark.sql import SparkSession
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -9,13 +11,14 @@ class Storage:
     """The Hadoop file system that holds ``path``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
+        self._class = cache(partial(getattr, spark._jvm))
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._class("org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(self._conf)
 
-    def _class(self, name: str):
-        return getattr(self._jvm, name)
+    @cached_property
+    def _codecs(self):
+        return self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._conf)
 
     def qualified(self, path: str) -> str:
         """The path with scheme and host, which means the same on every machine."""
@@ -28,8 +31,12 @@ class Storage:
         """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
         if not self.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        listing = self._fs.listStatus(self._path(folder))
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        # As one text, the listing takes a single call to the JVM instead of several per file.
+        joined = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def write(self, path: str, text: str = "") -> None:
         stream = self._fs.create(self._path(path), True)
@@ -48,8 +55,7 @@ class Storage:
     def first_line(self, uri: str) -> str | None:
         """The first line that is not blank of a possibly compressed UTF-8 file, given by URI."""
         path = self._path(self._class("java.net.URI")(uri))
-        codecs = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._conf)
-        codec = codecs.getCodec(path)
+        codec = self._codecs.getCodec(path)
         stream = self._fs.open(path)
         try:
             plain = codec.createInputStream(stream) if codec else stream

@@ -10,7 +10,7 @@ from nestcensus.operators.sites import site_attributes, with_country_code
 from nestcensus.schemas import BROODS, EVENT_KEY, ddl
 from nestcensus.sources.keyed_table import KeyedTable
 from nestcensus.sources.tables import Tables
-from nestcensus.sources.workspace import materialize, output_folder
+from nestcensus.sources.workspace import output_folder
 from nestcensus.streaming.batches import (
     FILES_PER_BATCH,
     accumulate,
@@ -147,7 +147,7 @@ def stream_laying_weeks(
     )
 
     def add(batch: DataFrame, label: str) -> None:
-        per_site = materialize(
+        per_site = (
             batch.where("week_start IS NOT NULL")
             .groupBy("popid", "species", "week_start")
             .agg(*exprs("count(*) AS clutches", "count_if(is_late) AS late_clutches"))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from nestcensus.functions import exprs
 from nestcensus.operators.joins import join_on
 from nestcensus.sources.keyed_table import KeyedTable
+from nestcensus.sources.workspace import materialize
 
 FILES_PER_BATCH = 1000
 
@@ -56,6 +57,7 @@ def accumulate(
 
 def combined(table: KeyedTable, partial: DataFrame, *totals: str) -> DataFrame:
     """The ``totals``, per key of ``partial``, over its rows and the stored ones."""
+    partial = materialize(partial)
     stored = join_on(table.read(), partial, table.key, "semi").selectExpr(*partial.columns)
     return stored.unionByName(partial).groupBy(*table.key).agg(*exprs(*totals))
 

@@ -62,7 +62,7 @@ def stream_corrected_pairs(
             updates.where("is_pair").selectExpr(*EVENT_KEY, "1 AS n")
         )
         net = moves.groupBy(*EVENT_KEY).agg(*exprs("sum(n) AS n")).where("n != 0")
-        accumulate(counts, materialize(net), label, "sum(n) AS n", delete_if="n = 0")
+        accumulate(counts, net, label, "sum(n) AS n", delete_if="n = 0")
         counted.upsert(updates, label, delete_if="NOT is_pair")
 
     feed = tables.stream("brood_updates", files_per_batch).selectExpr(
@@ -119,7 +119,7 @@ def stream_site_radius(
 
     def widen(batch: DataFrame, label: str) -> None:
         added = sites.site_extent(sites.used_locations(batch, used_ids)).drop("points_missing")
-        extent = combined(radii, materialize(added), *sites.BOX_OF_BOXES, "sum(points) AS points")
+        extent = combined(radii, added, *sites.BOX_OF_BOXES, "sum(points) AS points")
         remembered = extent.selectExpr("*", f"struct({', '.join(sites.MARGINS)}) AS uncorrected")
         corrected = sites.override_extent(remembered, tables.extent_overrides)
         measured = sites.with_radius(corrected, tables.pop_codes)

@@ -7,9 +7,11 @@ import pytest
 from nestcensus.models import bootstrap, clutch_type, forecast, lay_date
 from nestcensus.models.population_index import population_index
 from nestcensus.operators import totals
-from nestcensus.operators.abundance import watched_counts
+from nestcensus.operators.abundance import HAS_CLUTCH_TYPE, breeding_pairs, watched_counts
+from nestcensus.operators.joins import join_on
 from nestcensus.operators.populations import zero_filled_counts
 from nestcensus.plans import ecology, estimates
+from nestcensus.schemas import EVENT_KEY
 from nestcensus.sources.tables import Tables
 from nestcensus.statements import statement
 from tests.comparing import assert_same_table, run_sql
@@ -105,6 +107,23 @@ def test_clutch_type_model_never_sees_a_test_label(spark, awkward):
     assert all(0 <= row.p_first <= 1 for row in before)
 
 
+def test_pair_counts_are_recovered_where_the_types_are_hidden(spark, sample):
+    broods, is_hidden = Tables(spark, sample("0.01")).broods, "breedingseason % 4 = 0"
+    masked = broods.selectExpr(
+        "* EXCEPT (clutchtype_calculated)",
+        f"IF({is_hidden}, NULL, clutchtype_calculated) AS clutchtype_calculated",
+        f"{HAS_CLUTCH_TYPE} AS was_typed",
+    ).where("was_typed")
+    expected = clutch_type.expected_pairs(clutch_type.first_clutch_probability(masked))
+    truth = breeding_pairs(broods).withColumnRenamed("n", "truth")
+    rows = join_on(expected, truth, EVENT_KEY, "full").fillna(0, "truth").toPandas()
+    typed, hidden = rows[rows.untyped == 0], rows[rows.untyped != 0]
+    assert (typed.n == typed.truth).all() and (typed.expected_pairs == typed.truth).all()
+    assert hidden.expected_pairs.sum() == pytest.approx(hidden.truth.sum(), rel=0.01)
+    counting_all = (hidden.untyped - hidden.truth).abs().mean()
+    assert (hidden.expected_pairs - hidden.truth).abs().mean(skipna=False) < 0.25 * counting_all
+
+
 def test_lay_days_are_estimated_for_held_out_records(spark, sample):
     rows = estimates.lay_date_model(spark, sample("0.01")).toPandas()
     train, test = rows[rows.subset == "train"], rows[rows.subset == "test"]
