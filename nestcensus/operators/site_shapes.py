@@ -103,12 +103,15 @@ def _in_cells(in_plane: DataFrame, sector: str, ring: str) -> GroupedData:
 
 
 def _improve_circles(in_plane: DataFrame, sites: DataFrame, _pass_no: int) -> DataFrame:
-    """Enclose the points that fixed the last circle and the farthest point in every direction."""
+    """Enclose the ``rim`` points of the earlier circles and the farthest point in every direction.
+
+    The rim gains the farthest point of all in each pass, so the passes come to an end.
+    """
     outermost = (
         _in_cells(in_plane, f"floor({_BEARING} * {_CIRCLE_SECTORS / math.tau}D)", "0")
         .agg(*exprs(f"max(struct({_REACH} AS reach, x, y)) AS far"))
         .groupBy("popid", "is_small")
-        .agg(*exprs("collect_list(array(far.x, far.y)) AS outermost", "max(far.reach) AS reach"))
+        .agg(*exprs("collect_list(array(far.x, far.y)) AS outermost", "max(far) AS far"))
     )
     enclose = F.arrow_udf(_enclose_all, _CIRCLE)
     return (
@@ -120,8 +123,8 @@ def _improve_circles(in_plane: DataFrame, sites: DataFrame, _pass_no: int) -> Da
             "circle.x AS centre_x",
             "circle.y AS centre_y",
             "circle.radius AS measure",
-            "circle.rim",
-            f"is_small OR reach <= measure * {1 + 10 * _CIRCLE_TOLERANCE}D AS proven",
+            "array_union(rim, array_append(circle.rim, array(far.x, far.y))) AS rim",
+            f"is_small OR far.reach <= measure * {1 + 10 * _CIRCLE_TOLERANCE}D AS proven",
         )
     )
 

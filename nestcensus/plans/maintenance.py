@@ -50,12 +50,11 @@ def refresh_events(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "events")
     broods, updates = tables.broods, tables.brood_updates
     store = KeyedTable(spark, f"{folder}/event_measures", {**EVENT_KEY, **_MEASURES}, EVENT_KEY)
-    _, touched = run_together(
+    _, current = run_together(
         spark,
         lambda: store.initialise(event_measures(broods)),
-        lambda: corrections.touched_events(broods, updates),
+        lambda: materialize(corrections.remeasured_events(broods, updates)),
     )
-    current = corrections.remeasured_events(broods, updates, touched)
     changed = join_on(current, store.read_with_deleted(), store.columns, "anti")
     store.upsert(changed, delete_if="n IS NULL")
     return store.read()

@@ -37,11 +37,6 @@ def _taxa(tables: Tables) -> DataFrame:
     )
 
 
-def rendered_metadata(tables: Tables) -> DataFrame:
-    """Each dataset's verdict and, if it is valid, its document; nothing is stored."""
-    return eml.dataset_metadata(tables.datasets, _sites(tables), _ranges(tables), _taxa(tables))
-
-
 def _write_documents(documents: DataFrame, folder: str, name: str) -> str:
     """One file per dataset, each in a folder of its own, in place of all earlier documents."""
     path = own_output(documents.sparkSession, folder, name)
@@ -169,7 +164,8 @@ def metadata_schema_validation(
     them are kept with their verdicts in ``schema_verdicts.parquet``.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "metadata")
-    documents = rendered_metadata(tables).where("valid").select("packageid", "eml")
+    rendered = eml.dataset_metadata(tables.datasets, _sites(tables), _ranges(tables), _taxa(tables))
+    documents = rendered.where("valid").select("packageid", "eml")
     verdicts = eml.validate_schema(documents, schema_path or _shared_profile(spark)).join(
         eml.incomplete_parts(tables.datasets), "packageid"
     )

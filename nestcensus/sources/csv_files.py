@@ -103,8 +103,8 @@ def csv_writer(table: DataFrame) -> DataFrameWriter:
     )
 
 
-def csv_sink(table: DataFrame, folder: str, prefix: str, name: str) -> str:
+def csv_sink(table: DataFrame, folder: str, prefix: str, name: str, null_value: str = "") -> str:
     """Write the files of ``<prefix>_<name>``, in place of its last ones; returns their folder."""
     path = own_output(table.sparkSession, folder, f"{prefix}_{name}")
-    csv_writer(table).save(path, mode="overwrite")
+    csv_writer(table).save(path, mode="overwrite", nullValue=null_value)
     return path

@@ -58,6 +58,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, label: str | None = None, delete_if: str = "false") -> None:
         """Put one row per key in place of those stored; one meeting ``delete_if`` removes them."""
         label = label or uuid4().hex
+        if not label.replace("-", "").isalnum():
+            raise ValueError(f"A label has only letters, digits and hyphens: {label!r}")
         if self.applied(label):
             return
         self._commit(rows, "changes", label, delete_if)
@@ -86,8 +88,13 @@ class KeyedTable:
 
     def _current(self) -> tuple[list[_Commit], list[_Commit]]:
         """The last snapshot, if there is one, and the changes after it."""
-        snapshot = [commit for commit in self._commits if commit.kind == "snapshot"][-1:]
-        return snapshot, [commit for commit in self._commits if [commit] > snapshot]
+        snapshot, changes = [], []
+        for commit in self._commits:
+            if commit.kind == "snapshot":
+                snapshot, changes = [commit], []
+            else:
+                changes.append(commit)
+        return snapshot, changes
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         columns = {**self.columns, "deleted": "boolean", "commit_no": "bigint"}

@@ -66,6 +66,12 @@ def test_awkward_text_survives_a_trip_through_several_files(spark, tmp_path):
     assert sorted(read_by_python) == sorted([t or "", str(i)] for i, t in enumerate(texts))
 
 
+def test_null_can_be_written_as_na(spark, tmp_path):
+    row = spark.sql("SELECT 1 AS id, string(NULL) AS note")
+    (file,) = Path(csv_sink(row, str(tmp_path), "test", "notes", null_value="NA")).glob("*.csv")
+    assert file.read_text() == "id,note\n1,NA\n"
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a [1] 100%.csv").write_text("\N{BYTE ORDER MARK}Year,Site\r\n2020,A\r\n", "utf-8")
     (tmp_path / "b.csv").write_text('\n"site",note,note,year\nB,x,y,late\n"NA",,,NA\n')
