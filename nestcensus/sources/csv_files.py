@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from nestcensus.functions.delimited import null_if_missing
 from nestcensus.functions.geo import coordinate_text
-from nestcensus.schemas import Columns, ddl, require_columns
+from nestcensus.schemas import Columns, MissingColumnError, ddl, require_columns
 from nestcensus.sources.files import Storage
-from nestcensus.sources.tables import empty_table
 from nestcensus.sources.workspace import own_output
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
@@ -45,7 +44,9 @@ def csv_scan(
         layout = [name if name in wanted else f"_unused_{i}" for i, name in enumerate(header)]
         text = read_csv(spark, files, dict.fromkeys(layout, "string"), multiLine=multi_line)
         scans.append(text.selectExpr(*values))
-    return reduce(DataFrame.unionByName, scans) if scans else empty_table(spark, columns)
+    if not scans:
+        raise MissingColumnError(f"{path} has no header line to name {', '.join(columns)}")
+    return reduce(DataFrame.unionByName, scans)
 
 
 def lookup_scan(spark: SparkSession, path: str, columns: Columns) -> DataFrame:

@@ -81,6 +81,12 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert sorted(rows, key=str) == [("A", 2020), ("B", None), ("C", 2021), (None, None)]
 
 
+def test_an_input_without_any_header_is_refused(spark, tmp_path):
+    (tmp_path / "empty.csv").write_text("\n")
+    with pytest.raises(MissingColumnError, match="no header line to name site"):
+        csv_scan(spark, str(tmp_path), {"site": "string"})
+
+
 def test_a_repeated_required_column_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Site,site\nA,B\n")
     with pytest.raises(ValueError, match="repeats required columns: site"):
