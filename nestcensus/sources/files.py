@@ -73,3 +73,6 @@ class Storage:
             raise FileExistsError(path)
         self._fs.mkdirs(self._path(path))
         self._fs.deleteOnExit(self._path(path))
+
+    def remove_folder(self, path: str) -> None:
+        self._fs.delete(self._path(path), True)

@@ -3,6 +3,7 @@
 import tempfile
 from functools import cache, partial
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from nestcensus.sources.files import Storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_folders: dict[str, str] = {}
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,12 +63,21 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, into shared storage, and return it without its lineage.
 
     Later steps read only the columns they need, and Spark chooses their joins from the table's
-    real size instead of an estimate. The files are removed when the application ends.
+    real size instead of an estimate. The files last until ``release`` or the application's end.
     """
     spark = table.sparkSession
     path = scratch_path(spark)
     table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    stored = spark.read.schema(table.schema).parquet(path)
+    _scratch_tables[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files that ``materialize`` wrote for these tables; other tables are left alone."""
+    for table in tables:
+        if path := _scratch_tables.pop(table, None):
+            Storage(table.sparkSession, path).remove_folder(path)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
