@@ -29,11 +29,17 @@ def mix_plan(
 
 
 def mix_documents(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    share: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
+    length_column: str = "",
 ) -> DataFrame:
     """The rows of ``docs``, each as often as ``mix_plan`` takes it.
 
     The document at which a source's budget ends appears once more, cut after the last word taken.
+    If ``docs`` has the ``length_column``, it then holds the characters that are left.
     """
     identity = "struct(source, doc) AS identity"
     takings = (
@@ -43,7 +49,7 @@ def mix_documents(
         .where("taken > 0")
         .selectExpr("identity", "repeats", "taken DIV size AS whole", "taken % size AS part")
     )
-    rows, restore = carry_columns(docs, "doc_id", "text", "source")
+    rows, restore = carry_columns(docs, "doc_id", "text", "source", length_column)
     # Repeated rows share an identity, and take turns in supplying its copies.
     copies = (
         rows.selectExpr("*", f"{DOC_KEY} AS doc", identity)
@@ -57,7 +63,10 @@ def mix_documents(
         .selectExpr("*", "explode(sequence(turn, copies, repeats)) AS copy")
     )
     head = r"regexp_extract(text, concat(r'^(?:\s*+\S++){', part, '}+'), 0)"
-    return restore(copies.selectExpr("* EXCEPT (text)", f"if(copy > whole, {head}, text) AS text"))
+    for column, if_cut in (("text", head), (length_column, "length(text)")):
+        if column in rows.columns:
+            copies = copies.withColumn(column, *exprs(f"if(copy > whole, {if_cut}, {column})"))
+    return restore(copies)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nestcensus.llm.corpus import read_documents
+from nestcensus.llm.corpus import read_documents, read_labels, single_spaced
 from nestcensus.llm.exact_dedup import exact_duplicate_groups
 from nestcensus.llm.language_id import identify_languages, learn_profiles
+from nestcensus.llm.line_dedup import deduplicate_lines
 from nestcensus.llm.mixing import cyclic_weights, mix_plan
 from nestcensus.llm.packing import pack_documents
+from nestcensus.llm.quality_classifier import score_quality, train_quality_model
+from nestcensus.llm.quality_rules import judge_documents, train_line_model
 from nestcensus.llm.simhash import near_duplicate_groups
+from nestcensus.llm.substring_dedup import remove_repeated_spans
 from nestcensus.llm.token_counts import count_tokens
 
 SEQUENCE_TOKENS = 1024
@@ -16,12 +20,7 @@ SOURCE_WEIGHTS = (1, 2, 3)
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
-    return piece_manifest(pack_documents(read_documents(spark, data_dir), SEQUENCE_TOKENS))
-
-
-def piece_manifest(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their token ids."""
-    return pieces.selectExpr(
+    return pack_documents(read_documents(spark, data_dir), SEQUENCE_TOKENS).selectExpr(
         "doc_id",
         "start",
         "length",
@@ -33,6 +32,48 @@ def piece_manifest(pieces: DataFrame) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that an earlier one reaches by steps of up to two edits."""
+    return deduplicate_lines(read_documents(spark, data_dir), max_edits=2)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every passage of 35 words that stands twice is removed."""
+    return remove_repeated_spans(read_documents(spark, data_dir), min_words=35).selectExpr(
+        "doc_id", "n_words", "n_removed", f"sha2(trim({single_spaced('text')}), 256) AS kept_sha256"
+    )
+
+
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT
+        row_number() OVER () AS doc,
+        doc_id,
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS position FROM texts
+), passages AS (
+    SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS passage
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc ORDER BY position ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+), judged AS (
+    SELECT doc, word, position, count(passage) OVER (PARTITION BY passage) > 1 AS repeated
+    FROM passages
+), marked AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc ORDER BY position ROWS 34 PRECEDING) AS gone
+    FROM judged
+)
+SELECT
+    doc_id,
+    count(word) AS n_words,
+    count(word) FILTER (gone) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY position) FILTER (NOT gone), '')) AS kept_sha256
+FROM texts LEFT JOIN marked USING (doc)
+GROUP BY doc, doc_id
+"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles from which a quarter of the documents is held out."""
     docs, held_out = read_documents(spark, data_dir), _fold(2, of=4)
@@ -84,6 +125,21 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.selectExpr("*", f"n_tokens > {SEQUENCE_TOKENS} AS over_limit")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a classifier from which a third of the labels is held out."""
+    docs, held_out = read_documents(spark, data_dir), _fold(1, of=3)
+    model = train_quality_model(docs, read_labels(spark, data_dir).where(f"NOT {held_out}"))
+    return score_quality(docs, model).selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted"
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, and whether the base rules and its share of content keep it."""
+    docs = read_documents(spark, data_dir)
+    return judge_documents(docs, train_line_model(docs))
+
+
 def _fold(number: int, of: int) -> str:
     """SQL for whether a document is in this fold. One without an id is in none."""
     return f"(crc32(string(doc_id)) % {of} <=> {number})"
