@@ -1,7 +1,5 @@
 """Bootstrap intervals for the mean number of pairs per site."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,8 +9,6 @@ from nestcensus.functions import exprs
 from nestcensus.operators.joins import spread
 
 _LEVELS = (0.025, 0.975)
-_LOG_TAIL_ODDS = math.log(1e9)
-_MAX_SUMS = 2**20
 _RESAMPLES = 4000
 
 
@@ -48,24 +44,10 @@ def _intervals(histograms: pa.Array) -> pa.Array:
 
 
 def resampled_mean_bounds(values: np.ndarray, frequencies: np.ndarray) -> list[float]:
-    """The 2.5% and 97.5% quantiles of the mean of a resample of whole numbers, given ascending.
+    """The 2.5% and 97.5% quantiles of the means of seeded resamples of a histogram.
 
-    The resample's sum is a repeated convolution, which one Fourier transform gives exactly, over
-    the range outside which Bernstein's inequality leaves less than one chance in a billion. Where
-    that range is too wide for it, resamples are drawn instead.
+    A resample is one multinomial draw, which costs the same for any number of sites.
     """
     size = int(frequencies.sum())
-    shares = frequencies / size
-    mean = shares @ values
-    variance, span = shares @ (values - mean) ** 2, int(values[-1] - values[0])
-    reach = math.sqrt(2 * size * variance * _LOG_TAIL_ODDS) + 2 / 3 * span * _LOG_TAIL_ODDS
-    lowest = max(size * int(values[0]), math.floor(size * mean - reach))
-    highest = min(size * int(values[-1]), math.ceil(size * mean + reach))
-    width = 2 ** max((highest - lowest).bit_length(), 1)
-    if width > _MAX_SUMS:
-        random = np.random.default_rng(0)
-        sums = [random.multinomial(size, shares) @ values for _ in range(_RESAMPLES)]
-        return (np.quantile(sums, _LEVELS, method="inverted_cdf") / size).tolist()
-    spectrum = np.fft.rfft(np.bincount(values % width, shares, width))
-    chances = np.roll(np.fft.irfft(spectrum**size), -(lowest % width))
-    return ((lowest + np.searchsorted(chances.cumsum(), _LEVELS)) / size).tolist()
+    sums = np.random.default_rng(0).multinomial(size, frequencies / size, _RESAMPLES) @ values
+    return (np.quantile(sums, _LEVELS, method="inverted_cdf") / size).tolist()

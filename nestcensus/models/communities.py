@@ -38,7 +38,8 @@ def community_types(broods: DataFrame, species_codes: DataFrame, groups: int = 8
         .withColumn("features", array_to_vector("shares"))
     )
     if groups > 1:
-        k_means = KMeans(k=groups, seed=1, maxIter=100, predictionCol="community")
+        # Lloyd's iteration always comes to rest, and only then is every site at its nearest mean.
+        k_means = KMeans(k=groups, seed=1, maxIter=2**31 - 1, tol=1e-12, predictionCol="community")
         assigned = k_means.fit(profiles).transform(profiles)
     else:
         assigned = profiles.selectExpr("*", "0 AS community")

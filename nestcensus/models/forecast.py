@@ -8,21 +8,20 @@ from nestcensus.sources.workspace import materialize
 _DECAYS = (0.6, 0.4, 0.8, 0.2)
 """What a season may weigh against the next; the first serves if there is no past to learn from."""
 
-_MEMORY_SEASONS = 12
-
 
 def forecast_counts(counts: DataFrame, from_season: int) -> DataFrame:
     """From zero-filled counts, the ``forecast`` of each season from ``from_season`` on.
 
-    A forecast is an exponentially weighted mean of the population's earlier log counts. How fast
+    A forecast is an exponentially weighted mean of all the population's past log counts. How fast
     the weights decay is chosen by the error of such forecasts before ``from_season``, so nothing
     about a season or a later one goes into its forecast.
     """
-    earlier = "PARTITION BY popid, species ORDER BY breedingseason ROWS BETWEEN {} AND 1 PRECEDING"
+    earlier = (
+        "OVER (PARTITION BY popid, species ORDER BY breedingseason"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
     histories = counts.selectExpr(
-        "*",
-        f"collect_list(n) OVER ({earlier.format(f'{_MEMORY_SEASONS} PRECEDING')}) AS past",
-        f"max(n) OVER ({earlier.format('UNBOUNDED PRECEDING')}) > 0 AS has_bred",
+        "*", f"collect_list(n) {earlier} AS past", f"max(n) {earlier} > 0 AS has_bred"
     )
     histories = materialize(histories.where("has_bred"))
     errors = (
@@ -41,8 +40,5 @@ def forecast_counts(counts: DataFrame, from_season: int) -> DataFrame:
 
 
 def _smoothed(decay: float) -> str:
-    terms = (
-        f"coalesce({decay**age}D * log1p(get(past, size(past) - {age + 1})), 0)"
-        for age in range(_MEMORY_SEASONS)
-    )
-    return f"(({' + '.join(terms)}) * {1 - decay}D / (1 - pow({decay}D, size(past))))"
+    total = f"aggregate(past, 0D, (older, count) -> {decay}D * older + log1p(count))"
+    return f"({total} * {1 - decay}D / (1 - pow({decay}D, size(past))))"

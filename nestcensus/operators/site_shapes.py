@@ -1,8 +1,8 @@
 """The smallest enclosing circle and the geometric median of each site's nest boxes.
 
-Both are found in a plane laid on the site. A site with few points is solved from the points
-themselves. A larger one is reduced, in parallel, to a bounded summary around the current answer;
-the summary is solved, and the next pass over the points proves that answer or improves on it.
+Both are found in a plane laid on the site. Whatever its size, a site is reduced in parallel to a
+bounded summary around the current answer; the summary is solved, and the next pass over the points
+proves that answer or improves on it.
 """
 
 import math
@@ -20,9 +20,6 @@ from nestcensus.functions.geo import EARTH_RADIUS_M, valid_position
 from nestcensus.operators.joins import join_on
 from nestcensus.sources.workspace import materialize
 
-TASK_POINTS = 20_000
-"""The most points of one site that a single task is given."""
-
 _METRES_PER_DEGREE = math.radians(1) * EARTH_RADIUS_M
 _CIRCLE = "x double, y double, radius double, rim array<array<double>>"
 _CIRCLE_SECTORS = 1024
@@ -34,21 +31,18 @@ _REACH = "hypot(x - centre_x, y - centre_y)"
 _BEARING = "atan2(y - centre_y, x - centre_x)"
 
 
-def smallest_enclosing_circle(points: DataFrame, task_points: int = TASK_POINTS) -> DataFrame:
+def smallest_enclosing_circle(points: DataFrame) -> DataFrame:
     """The centre and ``radius_m`` of the smallest circle around each site's valid positions."""
-    return _fit_sites(points, task_points, _improve_circles, "radius_m")
+    return _fit_sites(points, _improve_circles, "radius_m")
 
 
-def geometric_median(points: DataFrame, task_points: int = TASK_POINTS) -> DataFrame:
+def geometric_median(points: DataFrame) -> DataFrame:
     """A centre whose ``mean_distance_m`` to a site's positions is within 0.1% of the least."""
-    return _fit_sites(points, task_points, _improve_medians, "mean_distance_m")
+    return _fit_sites(points, _improve_medians, "mean_distance_m")
 
 
 def _fit_sites(
-    points: DataFrame,
-    task_points: int,
-    improve: Callable[[DataFrame, DataFrame, int], DataFrame],
-    measure: str,
+    points: DataFrame, improve: Callable[[DataFrame, DataFrame, int], DataFrame], measure: str
 ) -> DataFrame:
     """Improve each site's ``centre_x``, ``centre_y`` and ``measure`` until they are ``proven``."""
     positions = materialize(
@@ -80,7 +74,6 @@ def _fit_sites(
             f"(latitude - plane.lat) * {_METRES_PER_DEGREE}D AS y",
             "centre_x",
             "centre_y",
-            f"plane.points <= {task_points} AS is_small",
         )
         sites = materialize(improve(in_plane, sites, pass_no))
         finished.append(sites.where("proven"))
@@ -97,9 +90,7 @@ def _fit_sites(
 
 
 def _in_cells(in_plane: DataFrame, sector: str, ring: str) -> GroupedData:
-    """Group a large site's points by sector and ring; in a small site each point stays alone."""
-    cell = exprs(f"IF(is_small, x, {sector}) AS sector", f"IF(is_small, y, {ring}) AS ring")
-    return in_plane.groupBy("popid", "is_small", *cell)
+    return in_plane.groupBy("popid", *exprs(f"{sector} AS sector", f"{ring} AS ring"))
 
 
 def _improve_circles(in_plane: DataFrame, sites: DataFrame, _pass_no: int) -> DataFrame:
@@ -110,7 +101,7 @@ def _improve_circles(in_plane: DataFrame, sites: DataFrame, _pass_no: int) -> Da
     outermost = (
         _in_cells(in_plane, f"floor({_BEARING} * {_CIRCLE_SECTORS / math.tau}D)", "0")
         .agg(*exprs(f"max(struct({_REACH} AS reach, x, y)) AS far"))
-        .groupBy("popid", "is_small")
+        .groupBy("popid")
         .agg(*exprs("collect_list(array(far.x, far.y)) AS outermost", "max(far) AS far"))
     )
     enclose = F.arrow_udf(_enclose_all, _CIRCLE)
@@ -124,7 +115,7 @@ def _improve_circles(in_plane: DataFrame, sites: DataFrame, _pass_no: int) -> Da
             "circle.y AS centre_y",
             "circle.radius AS measure",
             "array_union(rim, array_append(circle.rim, array(far.x, far.y))) AS rim",
-            f"is_small OR far.reach <= measure * {1 + 10 * _CIRCLE_TOLERANCE}D AS proven",
+            f"far.reach <= measure * {1 + 10 * _CIRCLE_TOLERANCE}D AS proven",
         )
     )
 
@@ -168,23 +159,21 @@ def _improve_medians(in_plane: DataFrame, sites: DataFrame, pass_no: int) -> Dat
     cells = (
         _in_cells(in_plane, f"floor({_BEARING} / {width})", f"floor(ln({_REACH}) / {width})")
         .agg(*exprs("array(avg(x), avg(y), count(*)) AS cell", f"sum({_REACH}) AS reach"))
-        .groupBy("popid", "is_small")
+        .groupBy("popid")
         .agg(*exprs("sort_array(collect_list(cell)) AS cells", "sum(reach) / sum(cell[2]) AS mean"))
     )
     solve = F.arrow_udf(_weiszfeld, "x double, y double, mean double, bound double")
     return (
         sites.join(cells, "popid")
         .withColumn("solved", solve("cells"))
-        .selectExpr(
-            "*", f"NOT is_small AND mean <= solved.bound * {1 + 0.9 * _MEDIAN_TOLERANCE}D AS stands"
-        )
+        .selectExpr("*", f"mean <= solved.bound * {1 + 0.9 * _MEDIAN_TOLERANCE}D AS stands")
         .selectExpr(
             "popid",
             "plane",
             "IF(stands, centre_x, solved.x) AS centre_x",
             "IF(stands, centre_y, solved.y) AS centre_y",
             "IF(stands, mean, solved.mean) AS measure",
-            "is_small OR stands AS proven",
+            "stands AS proven",
         )
     )
 

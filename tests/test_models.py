@@ -59,20 +59,20 @@ def resampled_quantiles(counts, levels):
 
 
 @pytest.mark.parametrize("network", ["sample", "awkward"])
-def test_intervals_are_the_quantiles_of_all_possible_resamples(spark, sample, awkward, network):
+def test_intervals_lie_near_the_quantiles_of_all_possible_resamples(spark, sample, awkward, network):
     folder = sample("0.01") if network == "sample" else awkward
     groups = frame("zero_filled_counts", folder).groupby(SEASON).n
     rows = estimates.abundance_confidence(spark, folder).collect()
     assert len(rows) == (groups.size() >= 5).sum() > 0
     for row in rows:
         counts = groups.get_group((row.species, row.breedingseason)).to_numpy()
-        limits = resampled_quantiles(counts, [0.02499, 0.02501, 0.97499, 0.97501])
+        limits = resampled_quantiles(counts, [0.015, 0.036, 0.964, 0.985])
         assert (row.sites, row.mean_pairs) == (len(counts), pytest.approx(counts.mean()))
         assert limits[0] <= row.lower_bound <= limits[1]
         assert limits[2] <= row.upper_bound <= limits[3]
 
 
-@pytest.mark.parametrize("top", [1, 10**6], ids=["transformed", "drawn"])
+@pytest.mark.parametrize("top", [1, 10**6])
 def test_interval_of_a_great_many_sites_is_the_normal_one(top):
     sites = 10**9
     lower, upper = bootstrap.resampled_mean_bounds(np.array([0, top]), np.array([sites // 2] * 2))
@@ -173,6 +173,19 @@ def test_a_forecast_ignores_its_own_season_and_later_ones(spark, awkward):
     assert_same_table(before, after)
 
 
+def test_a_count_of_long_ago_still_moves_a_forecast(spark):
+    rows = [
+        (site, "ALBALB", season, first if season == 1990 else 5)
+        for site, first in (("LOW", 5), ("HIGH", 500))
+        for season in range(1990, 2021)
+    ]
+    counts = spark.createDataFrame(rows, "popid string, species string, breedingseason int, n long")
+    found = forecast.forecast_counts(counts, 1991).where("breedingseason = 2010")
+    forecasts = dict(found.select("popid", "forecast").collect())
+    assert forecasts["LOW"] == pytest.approx(5)
+    assert forecasts["HIGH"] > 5.0001
+
+
 def listed_pairs(folder):
     """First clutches by site, in rows, and listed species, in columns."""
     pairs = frame("breeding_pairs", folder)

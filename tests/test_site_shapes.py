@@ -10,10 +10,6 @@ from nestcensus.statements import statement
 from tests.comparing import run_sql
 from tests.networks import NAN, records, table
 
-WHOLE_AND_SUMMARISED = pytest.mark.parametrize(
-    "task_points", [10_000, 0], ids=["whole", "summarised"]
-)
-
 
 def _shapes():
     rng, turn = np.random.default_rng(10), np.linspace(0, 2 * np.pi, 1500, endpoint=False)
@@ -78,16 +74,14 @@ def check_medians(rows, shapes):
         assert row.mean_distance_m <= 1.001 * least_mean_distance(around) + 1e-9, row.popid
 
 
-@WHOLE_AND_SUMMARISED
-def test_circles(points, task_points):
-    rows = smallest_enclosing_circle(points, task_points).collect()
+def test_circles(points):
+    rows = smallest_enclosing_circle(points).collect()
     check_circles(rows, SHAPES)
     assert ("one", 1, 52.1, 5.1, 0.0) in rows
 
 
-@WHOLE_AND_SUMMARISED
-def test_medians(points, task_points):
-    rows = geometric_median(points, task_points).collect()
+def test_medians(points):
+    rows = geometric_median(points).collect()
     check_medians(rows, SHAPES)
     assert ("one", 1, 52.1, 5.1, 0.0) in rows
 
