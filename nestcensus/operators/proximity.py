@@ -27,7 +27,6 @@ _CURVE_BITS = 16
 _AXES = "xyz"
 _EDGE_IN_RADII = 4
 _SLACK_M = 1e-6
-_TIE_M = 1e-8
 _DISTANCE = haversine("latitude", "longitude", "other.latitude", "other.longitude")
 
 
@@ -89,6 +88,8 @@ def search_crowded(
 
     Two blocks are settled by the boxes around them if these lie wholly within or beyond the radius.
     Their points are only measured if the rim cuts through, or if a nearest target may be there.
+    Targets on the rim or about as near as the nearest get rows of their own, so that the same
+    distance decides on them as in :func:`search_scattered`.
     """
     keys, chord = [*CUBE, *by], _chord(radius)
     target_blocks = _blocks(targets, radius, [*by, *per], "weight")
@@ -100,7 +101,7 @@ def search_crowded(
     point_blocks = _blocks(in_reach.select(*points.columns).distinct(), radius, by, "1")
 
     ends = [(f"box.min_{a} - other_box.max_{a}", f"other_box.min_{a} - box.max_{a}") for a in _AXES]
-    surely_reached = "min(IF(weight > 1, farthest, NULL)) OVER (PARTITION BY block)"
+    surely_reached = f"min(IF(weight > 1, farthest, NULL)) OVER (PARTITION BY block) + {_SLACK_M}D"
     meetings = materialize(
         join_on(point_blocks.select(*keys, "block", "box"), never_broadcast(around), keys, "inner")
         .selectExpr(
@@ -120,7 +121,7 @@ def search_crowded(
     members = point_blocks.select("block", "members", "numbers")
     whole = meetings.where("settled").groupBy("block", *per).agg(*exprs("sum(weight) AS weight"))
     counted = whole.join(members, "block").selectExpr("inline(members)", *per, "weight")
-    measured = _measure(meetings.where("NOT settled"), members, target_blocks, chord, skip_self)
+    measured = _measure(meetings.where("NOT settled"), members, target_blocks, radius, skip_self)
     return measured.unionByName(counted, allowMissingColumns=True)
 
 
@@ -200,18 +201,19 @@ def _blocks(points: DataFrame, radius: float, by: Sequence[str], weight: str) ->
 
 
 def _measure(
-    meetings: DataFrame, points: DataFrame, targets: DataFrame, chord: float, skip_self: bool
+    meetings: DataFrame, points: DataFrame, targets: DataFrame, radius: float, skip_self: bool
 ) -> DataFrame:
-    """For each point of a meeting's first block, its weight and its nearest in the second."""
+    """For each point of a meeting's first block, the weight and the nearest in the second."""
+    chord = _chord(radius)
 
-    @F.arrow_udf("weight array<bigint>, nearest array<bigint>")
+    @F.arrow_udf("array<struct<point: bigint, target: bigint, weight: bigint>>")
     def measure(own: pa.Array, others: pa.Array) -> pa.Array:
-        found = (
+        found = [
             _measure_blocks(*(b.values.to_numpy().reshape(-1, 4) for b in blocks), chord, skip_self)
             for blocks in zip(own, others)
-        )
-        lists = [pa.array(column, pa.list_(pa.int64())) for column in zip(*found)]
-        return pa.StructArray.from_arrays(lists, ["weight", "nearest"])
+        ]
+        entries = pa.StructArray.from_arrays(list(np.hstack(found)), ["point", "target", "weight"])
+        return pa.ListArray.from_arrays(np.cumsum([0, *(f.shape[1] for f in found)]), entries)
 
     others = targets.selectExpr("block AS other_block", "members AS others", "numbers AS theirs")
     meetings = spread(meetings.drop("weight", "settled"), "block", "other_block")
@@ -220,27 +222,31 @@ def _measure(
         meetings.join(points, "block")
         .join(others, "other_block")
         .withColumn("found", measure("numbers", "theirs"))
-        .selectExpr(*per, "others", "inline(arrays_zip(members, found.weight, found.nearest))")
-        .where("weight > 0")
-        .selectExpr("members.*", *per, "weight", "get(others, int(nearest)) AS other")
+        .selectExpr(*per, "members", "others", "inline(found)")
+        .selectExpr(*per, "weight", "members[point] AS member", "get(others, int(target)) AS other")
+        .selectExpr("member.*", *per, "weight", "other")
         .selectExpr("*", f"{_DISTANCE} AS distance_m")
+        .where(f"other IS NULL OR distance_m <= {radius}D")
     )
 
 
 def _measure_blocks(
     points: np.ndarray, targets: np.ndarray, chord: float, skip_self: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per point, the weight within the chord and the first of the nearest targets in it, or -1."""
+) -> np.ndarray:
+    """Points, targets and weights: one by one where it is a close call, and else summed under -1."""
     squares, side = np.zeros((2, len(points), len(targets)))
     for axis in range(3):
         np.subtract.outer(points[:, axis], targets[:, axis].copy(), out=side)
         squares += np.square(side, out=side)
     weights = targets[:, 3].astype(np.int64)
-    within = (squares <= chord**2) @ weights
+    surely = squares <= max(chord - _SLACK_M, 0) ** 2
     if skip_self:
         point, target = np.nonzero(squares == 0)
         is_alone = np.bincount(point, weights[target])[point] == 1
         squares[point[is_alone], target[is_alone]] = np.inf
-    least = squares.min(axis=1)
-    nearest = (squares <= (np.sqrt(least)[:, None] + _TIE_M) ** 2).argmax(axis=1)
-    return within, np.where(least <= chord**2, nearest, -1)
+    is_nearest = squares <= (np.sqrt(squares.min(axis=1))[:, None] + _SLACK_M) ** 2
+    close_call = (is_nearest | ~surely) & (squares <= (chord + _SLACK_M) ** 2)
+    point, target = np.nonzero(close_call)
+    rest = (surely & ~close_call) @ weights
+    summed = np.flatnonzero(rest)
+    return np.hstack([[point, target, weights[target]], [summed, -np.ones_like(summed), rest[summed]]])

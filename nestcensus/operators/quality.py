@@ -140,24 +140,30 @@ def box_double_occupancy(broods: DataFrame, max_days: int = 14) -> DataFrame:
     """Each two broods that began in the same box at most ``max_days`` apart.
 
     Time is cut into slots a few times that long, and a brood near the end of one also visits the
-    next. Only broods that are close to the one before or after them in a slot are then paired, so
+    next. Only broods whose day is shared or close to another in its slot are then paired, so
     the work grows with the conflicts found, not with the square of a box's history.
     """
     slot_days = 8 * (max_days + 1)
     own_slot, last_slot = (f"floor((unix_date(day) + {d}) / {slot_days})" for d in (0, max_days))
     in_order = "OVER (PARTITION BY locationid, popid, slot ORDER BY day)"
     gap = f"least(datediff(day, lag(day) {in_order}), datediff(lead(day) {in_order}, day))"
-    close = (
+    box = ["popid", "locationid"]
+    dated = materialize(
         broods.where("popid IS NOT NULL AND locationid IS NOT NULL")
-        .groupBy("popid", "locationid", "broodid")
+        .groupBy(*box, "broodid")
         .agg(*exprs(f"min({iso_date('laydate_observed')}) AS day"))
+    )
+    # A window holds a row per day of a slot, however many broods share a placeholder box.
+    close_days = (
+        dated.groupBy(*box, "day")
+        .count()
         .selectExpr("*", f"explode(sequence({own_slot}, {last_slot})) AS slot")
         .selectExpr("*", f"{gap} AS gap")
-        .where(f"gap <= {max_days}")
-        .selectExpr(
-            "struct(popid, locationid, slot) AS box",
-            f"struct(broodid, day, slot = {own_slot} AS is_at_home) AS brood",
-        )
+        .where(f"count > 1 OR gap <= {max_days}")
+    )
+    close = join_on(dated, close_days, [*box, "day"], "inner").selectExpr(
+        "struct(popid, locationid, slot) AS box",
+        f"struct(broodid, day, slot = {own_slot} AS is_at_home) AS brood",
     )
     return (
         pairs_sharing(materialize(close), "box", "brood")
