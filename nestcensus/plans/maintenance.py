@@ -1,5 +1,8 @@
 """Keep stored records and counts right as corrections and late records come in."""
 
+import json
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nestcensus.functions import exprs
@@ -75,9 +78,10 @@ def backfill_late_seasons(
 ) -> DataFrame:
     """Add each year's arrivals, late records of old seasons included, to counts stored by season.
 
-    The load of ``first_year`` takes everything received up to its end. A load stages the new
-    contents of the seasons that it adds to, and only then replaces these seasons. Both steps are
-    recorded, so a restart goes on where it stopped and loads no year twice.
+    The load of ``first_year`` takes everything received up to its end. A load stages its own counts,
+    and then replaces the seasons that it changes by the sum of all staged loads. Its marker keeps a
+    checksum per season. So a restart skips what is done and counts nothing twice, and records that
+    join a finished year later are still loaded. Records are expected to be added, never removed.
     """
     folder = output_folder(spark, output_dir, "backfill")
     storage = Storage(spark, folder)
@@ -86,44 +90,53 @@ def backfill_late_seasons(
         "*", f"greatest(year({utc_date('received_at')}), {first_year}) AS load_year"
     )
     counts = materialize(breeding_pairs(arrivals, ["load_year", *EVENT_KEY]))
-    # One row per year of arrival, naming the seasons that it adds to.
-    loads = counts.groupBy("load_year").agg(*exprs("collect_set(struct(breedingseason))")).collect()
-    for year, seasons in sorted(loads):
-        load = f"{staging}/{year}"
-        if storage.exists(f"{load}/FINISHED"):
-            continue
-        if not storage.exists(f"{load}/STAGED"):
-            stored = _stored_counts(spark, storage, store).where(_is_among(seasons))
-            added = _add_load(stored, counts.where(f"load_year = {year}"))
-            added.write.parquet(f"{load}/seasons", mode="overwrite")
-            storage.write(f"{load}/STAGED")
-        staged = spark.read.schema(ddl(_SEASON_COUNTS)).parquet(f"{load}/seasons")
-        staged.hint("rebalance", "breedingseason").write.save(
-            store, "parquet", "overwrite", "breedingseason", partitionOverwriteMode="dynamic"
-        )
-        storage.write(f"{load}/FINISHED")
+    checksum = "bit_xor(xxhash64(to_json(struct(popid, species, n)))) AS checksum"
+    # One row per year of arrival, with an entry for each season that it adds to.
+    loads = (
+        counts.groupBy("load_year", "breedingseason")
+        .agg(*exprs(checksum))
+        .groupBy("load_year")
+        .agg(*exprs("collect_list(array(breedingseason, checksum))"))
+        .collect()
+    )
+    for year, checksums in sorted(loads):
+        marker = f"{staging}/{year}/FINISHED"
+        loaded = json.loads(storage.read(marker) or "[]") if storage.exists(marker) else []
+        if seasons := [season for season, value in checksums if [season, value] not in loaded]:
+            attempt = f"{year}/counts-{uuid4().hex}"
+            counts.where(f"load_year = {year}").write.parquet(f"{staging}/{attempt}")
+            storage.write(f"{staging}/{year}/STAGED", attempt)
+            staged = spark.read.schema(counts.schema).parquet(*_staged_loads(storage, staging))
+            _sum_loads(staged.where(_is_among(seasons))).write.save(
+                store, "parquet", "overwrite", "breedingseason", partitionOverwriteMode="dynamic"
+            )
+            storage.write(marker, json.dumps(checksums))
     return _stored_counts(spark, storage, store)
 
 
+def _staged_loads(storage: Storage, staging: str) -> list[str]:
+    markers = (f"{staging}/{year}/STAGED" for year in storage.names(staging))
+    return [f"{staging}/{storage.read(m).decode()}" for m in markers if storage.exists(m)]
+
+
 def _stored_counts(spark: SparkSession, storage: Storage, store: str) -> DataFrame:
     if not storage.exists(store):
         return empty_table(spark, _SEASON_COUNTS)
     return spark.read.schema(ddl(_SEASON_COUNTS)).parquet(store).selectExpr(*_SEASON_COUNTS)
 
 
-def _is_among(seasons: list[tuple[int | None]]) -> str:
+def _is_among(seasons: list[int | None]) -> str:
     """A filter by which Spark reads only the folders of these seasons."""
-    values = ", ".join("NULL" if season is None else str(season) for (season,) in seasons)
-    unknown = " OR breedingseason IS NULL" if (None,) in seasons else ""
+    values = ", ".join("NULL" if season is None else str(season) for season in seasons)
+    unknown = " OR breedingseason IS NULL" if None in seasons else ""
     return f"breedingseason IN ({values}){unknown}"
 
 
-def _add_load(stored: DataFrame, load: DataFrame) -> DataFrame:
-    arrived = load.selectExpr(*EVENT_KEY, "n AS arrived", "load_year")
-    return join_on(stored, arrived, EVENT_KEY, "full").selectExpr(
-        *EVENT_KEY,
-        "coalesce(n, 0) + coalesce(arrived, 0) AS n",
-        "coalesce(first_round, load_year) AS first_round",
-        "coalesce(load_year, last_round) AS last_round",
-        "coalesce(added_later + coalesce(arrived, 0), 0) AS added_later",
+def _sum_loads(loads: DataFrame) -> DataFrame:
+    totals = exprs(
+        "sum(n) AS n",
+        "min(load_year) AS first_round",
+        "max(load_year) AS last_round",
+        "sum(n) - min_by(n, load_year) AS added_later",
     )
+    return loads.groupBy(*EVENT_KEY).agg(*totals).hint("rebalance", "breedingseason")

@@ -96,6 +96,23 @@ def test_a_stopped_backfill_counts_nothing_twice_and_spares_other_seasons(spark,
     assert sorted(tmp_path.glob("pairs_by_season/breedingseason=2019/*")) == untouched != []
 
 
+def test_records_that_join_a_finished_year_are_loaded(spark, tmp_path):
+    def arriving(*arrivals):
+        return [
+            brood(1, breedingseason=season, received_at=NEW_YEAR + timedelta(days))
+            for season, days in arrivals
+        ]
+
+    folder = write_tables(tmp_path / "in", broods=arriving((2019, -1), (2019, 800), (2020, 800)))
+    maintenance.backfill_late_seasons(spark, folder, str(tmp_path))
+    untouched = sorted(tmp_path.glob("pairs_by_season/breedingseason=2019/*"))
+    add_file(folder, "broods", arriving((2020, 980), (2020, 1100), (2021, -5), (None, 980)))
+    stored = maintenance.backfill_late_seasons(spark, folder, str(tmp_path))
+    assert_same_table(stored, run_sql(statement("backfill_late_seasons"), folder))
+    assert stored.where("breedingseason = 2020").first()[3:] == (3, 2025, 2026, 1)
+    assert sorted(tmp_path.glob("pairs_by_season/breedingseason=2019/*")) == untouched != []
+
+
 def test_clean_and_quarantined_broods_together_are_the_input(spark, awkward, tmp_path):
     quality.brood_validation(spark, awkward, str(tmp_path))
     clean, quarantined = (
