@@ -1,7 +1,7 @@
 """A stored result that takes upserts and deletes, kept as plain Parquet folders."""
 
-from collections.abc import Iterable
-from typing import NamedTuple
+import json
+from collections.abc import Collection, Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +11,8 @@ from nestcensus.schemas import Columns, ddl
 from nestcensus.sources.files import Storage
 from nestcensus.sources.tables import empty_table
 
-
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    label: str
-    attempt: str
-
-    @property
-    def name(self) -> str:
-        return ".".join(self)
+Parts = Collection[str] | None
+"""Some partitions of a table by name, or None for all."""
 
 
 class KeyedTable:
@@ -29,6 +21,9 @@ class KeyedTable:
     An upsert writes only the changed rows, to a new folder that counts once its marker exists, so
     a stopped write is never seen. Each write has a label, and a label is applied once: repeating
     a step after a restart changes nothing. One job writes to a table at a time.
+
+    ``partition`` is SQL that gives each key one of a moderate number of integers. Partitions are
+    read and compacted apart, so a change costs what the partitions that it touches hold.
     """
 
     def __init__(
@@ -37,6 +32,7 @@ class KeyedTable:
         path: str,
         columns: Columns,
         key: Iterable[str],
+        partition: str | None = None,
         compact_after: int = 16,
     ):
         self.spark = spark
@@ -45,10 +41,22 @@ class KeyedTable:
         self.key = tuple(key)
         self._compact_after = compact_after
         self._storage = Storage(spark, path)
-        self._commits = [_Commit(*m.split(".")) for m in self._storage.names(f"{path}/commits")]
+        self._partition = partition and f"coalesce(string({partition}), 'none')"
+        self._commits = self._storage.names(f"{path}/commits")
+        # Each commit lists, for every partition, its snapshot and the changes after it.
+        self._current: dict[str, list[str]] = {}
+        if self._commits:
+            listing = self._storage.read(f"{path}/data/{self._commits[-1]}/_current.json")
+            self._current = json.loads(listing)
 
     def applied(self, label: str) -> bool:
-        return any(commit.label == label for commit in self._commits)
+        return any(commit.split(".")[2] == label for commit in self._commits)
+
+    def parts_of(self, rows: DataFrame) -> Parts:
+        """The partitions in which the keys of these rows belong."""
+        if self._partition:
+            return [part for (part,) in rows.selectExpr(self._partition).distinct().collect()]
+        return None
 
     def initialise(self, rows: DataFrame) -> None:
         """Store the first contents, in which a key may repeat, unless the table exists already."""
@@ -63,53 +71,59 @@ class KeyedTable:
         if self.applied(label):
             return
         self._commit(rows, "changes", label, delete_if)
-        if len(self._current()[1]) >= self._compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot, which keeps reading cheap."""
-        self._commit(self.read_with_deleted(), "snapshot", "compaction", "deleted")
+        due = [p for p in self._current if len(self._folders("changes", [p])) >= self._compact_after]
+        if due:
+            self._commit(self.read_with_deleted(due), "snapshot", "compaction", "deleted")
 
-    def read(self) -> DataFrame:
-        return self.read_with_deleted().where("NOT deleted").drop("deleted")
+    def read(self, parts: Parts = None) -> DataFrame:
+        return self.read_with_deleted(parts).where("NOT deleted").drop("deleted")
 
-    def read_with_deleted(self) -> DataFrame:
+    def read_with_deleted(self, parts: Parts = None) -> DataFrame:
         """The current rows and the last row of each removed key, told apart by ``deleted``."""
-        snapshot, changes = self._current()
+        snapshot, changes = self._folders("snapshot", parts), self._folders("changes", parts)
         if not changes:
             return self._scan(snapshot).drop("commit_no")
         latest = changed = self._scan(changes)
-        if len(changes) > 1:
+        if len({folder.partition("/")[0] for folder in changes}) > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit_no DESC)"
             latest = changed.selectExpr("*", f"{age} AS age").where("age = 1").drop("age")
         if snapshot:
             latest = join_on(self._scan(snapshot), changed, self.key, "anti").unionByName(latest)
         return latest.drop("commit_no")
 
-    def _current(self) -> tuple[list[_Commit], list[_Commit]]:
-        """The last snapshot, if there is one, and the changes after it."""
-        snapshot, changes = [], []
-        for commit in self._commits:
-            if commit.kind == "snapshot":
-                snapshot, changes = [commit], []
-            else:
-                changes.append(commit)
-        return snapshot, changes
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def _folders(self, kind: str, parts: Parts) -> list[str]:
+        return [
+            f"{commit}/part={part}" if part else commit
+            for part in (self._current if parts is None else parts)
+            for commit in self._current.get(part, ())
+            if commit.split(".")[1] == kind
+        ]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         columns = {**self.columns, "deleted": "boolean", "commit_no": "bigint"}
-        if not commits:
+        if not folders:
             return empty_table(self.spark, columns)
-        folders = (f"{self.path}/data/{commit.name}" for commit in commits)
-        return self.spark.read.schema(ddl(columns)).parquet(*folders)
+        paths = (f"{self.path}/data/{folder}" for folder in folders)
+        return self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
 
     def _commit(self, rows: DataFrame, kind: str, label: str, deleted: str) -> None:
         number = len(self._commits)
-        commit = _Commit(f"{number:010d}", kind, label, uuid4().hex)
-        rows.selectExpr(
+        commit = f"{number:010d}.{kind}.{label}.{uuid4().hex}"
+        folder, parts = f"{self.path}/data/{commit}", [""]
+        rows = rows.selectExpr(
             *(f"cast(`{name}` AS {type_}) AS `{name}`" for name, type_ in self.columns.items()),
             f"({deleted}) IS TRUE AS deleted",
             f"{number}L AS commit_no",
-        ).write.parquet(f"{self.path}/data/{commit.name}")
-        self._storage.write(f"{self.path}/commits/{commit.name}")
+        )
+        if self._partition:
+            placed = rows.selectExpr("*", f"{self._partition} AS part").hint("rebalance", "part")
+            placed.write.parquet(folder, partitionBy="part")
+            parts = [name.removeprefix("part=") for name in self._storage.names(folder)]
+        else:
+            rows.write.parquet(folder)
+        earlier = self._current if kind == "changes" else {}
+        current = self._current | {part: [*earlier.get(part, ()), commit] for part in parts}
+        self._storage.write(f"{folder}/_current.json", json.dumps(current))
+        self._storage.write(f"{self.path}/commits/{commit}")
         self._commits.append(commit)
+        self._current = current

@@ -62,7 +62,8 @@ def stream_breeding_pairs(
         .groupBy(*EVENT_KEY)
         .agg(*exprs("count(*) AS n", "max(received_at) AS last_received"))
     )
-    return store_updates(counts, folder, KeyedTable(spark, f"{folder}/table", _PAIRS, EVENT_KEY))
+    pairs = KeyedTable(spark, f"{folder}/table", _PAIRS, EVENT_KEY, "breedingseason")
+    return store_updates(counts, folder, pairs)
 
 
 def stream_event_upsert(
@@ -99,7 +100,7 @@ def stream_event_upsert(
             "countrycode AS countryCode",
         )
 
-    events = KeyedTable(spark, f"{folder}/table", _EVENTS, EVENT_KEY)
+    events = KeyedTable(spark, f"{folder}/table", _EVENTS, EVENT_KEY, "breedingseason")
     return store_updates(measures, folder, events, with_terms)
 
 
@@ -133,7 +134,7 @@ def stream_laying_weeks(
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "live") + "/laying_weeks"
-    weeks = KeyedTable(spark, f"{folder}/table", _WEEKS, _WEEK_KEY)
+    weeks = KeyedTable(spark, f"{folder}/table", _WEEKS, _WEEK_KEY, "year(week_start)")
     totals = ("sum(clutches) AS clutches", "sum(late_clutches) AS late_clutches")
     clutches = (
         first_clutches(tables.stream("broods", files_per_batch))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from nestcensus.functions import exprs
 from nestcensus.operators.joins import join_on
 from nestcensus.sources.keyed_table import KeyedTable
-from nestcensus.sources.workspace import materialize
+from nestcensus.sources.workspace import materialize, release
 
 FILES_PER_BATCH = 1000
 
@@ -49,24 +49,29 @@ def store_updates(
 
 
 def accumulate(
-    table: KeyedTable, partial: DataFrame, label: str, *totals: str, delete_if: str = "false"
+    table: KeyedTable,
+    partial: DataFrame,
+    label: str,
+    *totals: str,
+    delete_if: str = "false",
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Combine a batch's partial results with the stored rows of the same keys by ``totals``."""
-    table.upsert(combined(table, partial, *totals), label, delete_if)
+    """Combine a batch's partial results with the stored rows of the same keys by ``totals``.
 
-
-def combined(table: KeyedTable, partial: DataFrame, *totals: str) -> DataFrame:
-    """The ``totals``, per key of ``partial``, over its rows and the stored ones."""
+    Only the table's partitions that hold those keys are read.
+    """
     partial = materialize(partial)
-    stored = join_on(table.read(), partial, table.key, "semi").selectExpr(*partial.columns)
-    return stored.unionByName(partial).groupBy(*table.key).agg(*exprs(*totals))
+    stored = join_on(table.read(table.parts_of(partial)), partial, table.key, "semi")
+    both = stored.selectExpr(*partial.columns).unionByName(partial)
+    table.upsert(finish(both.groupBy(*table.key).agg(*exprs(*totals))), label, delete_if)
+    release(partial)
 
 
 def first_arrivals(stream: DataFrame, columns: Iterable[str]) -> DataFrame:
     """One row for each distinct value of ``columns``, however far apart the repeats arrive.
 
-    The state holds a 32-byte digest per value, not the value. Each task drops the repeats that it
-    sees before the shuffle, so a record that is sent a great many times is no hot spot.
+    The state holds a 32-byte digest per value, not the value. Repeats within a batch of some ten
+    thousand rows are dropped before the shuffle, so a record sent a great many times is no hot spot.
     """
     digest = f"unhex(sha2(to_json(struct({', '.join(columns)})), 256))"
     keyed = stream.selectExpr("*", f"{digest} AS digest")

@@ -11,14 +11,8 @@ from nestcensus.schemas import EVENT_KEY, EXTENT_OVERRIDES
 from nestcensus.session import run_together
 from nestcensus.sources.keyed_table import KeyedTable
 from nestcensus.sources.tables import Tables
-from nestcensus.sources.workspace import materialize, output_folder
-from nestcensus.streaming.batches import (
-    FILES_PER_BATCH,
-    accumulate,
-    combined,
-    first_arrivals,
-    for_each_batch,
-)
+from nestcensus.sources.workspace import materialize, output_folder, release
+from nestcensus.streaming.batches import FILES_PER_BATCH, accumulate, first_arrivals, for_each_batch
 
 _COUNTS = {**EVENT_KEY, "n": "bigint"}
 _COUNTED_BROODS = {"broodid": "bigint", **EVENT_KEY, **VERSION}
@@ -31,6 +25,11 @@ _REFUSALS = {
 }
 _SITE_RADII = {**EXTENT_OVERRIDES, "points": "bigint", sites.RADIUS: "bigint"}
 
+# Corrections mostly concern recent records, so neighbouring ids share a partition.
+_BY_BROOD = "pmod(broodid DIV 1000000, 1024)"
+_BY_SEASON = "breedingseason"
+_BY_SITE = "pmod(hash(popid), 16)"
+
 
 def stream_corrected_pairs(
     spark: SparkSession,
@@ -46,8 +45,8 @@ def stream_corrected_pairs(
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "live") + "/corrected_pairs"
-    counts = KeyedTable(spark, f"{folder}/table", _COUNTS, EVENT_KEY)
-    counted = KeyedTable(spark, f"{folder}/counted_broods", _COUNTED_BROODS, ["broodid"])
+    counts = KeyedTable(spark, f"{folder}/table", _COUNTS, EVENT_KEY, _BY_SEASON)
+    counted = KeyedTable(spark, f"{folder}/counted_broods", _COUNTED_BROODS, ["broodid"], _BY_BROOD)
     originals = first_clutches(tables.broods).selectExpr("*", *(f"NULL AS {c}" for c in VERSION))
     run_together(
         spark,
@@ -56,14 +55,18 @@ def stream_corrected_pairs(
     )
 
     def correct(batch: DataFrame, label: str) -> None:
-        updates = materialize(unapplied_updates(batch, counted.read_with_deleted()))
-        leaving = join_on(counted.read(), updates, ["broodid"], "semi")
+        batch = materialize(batch)
+        stored = counted.read_with_deleted(counted.parts_of(batch))
+        stored = materialize(join_on(stored, batch, ["broodid"], "semi"))
+        updates = materialize(unapplied_updates(batch, stored))
+        leaving = join_on(stored.where("NOT deleted"), updates, ["broodid"], "semi")
         moves = leaving.selectExpr(*EVENT_KEY, "-1 AS n").unionByName(
             updates.where("is_pair").selectExpr(*EVENT_KEY, "1 AS n")
         )
         net = moves.groupBy(*EVENT_KEY).agg(*exprs("sum(n) AS n")).where("n != 0")
         accumulate(counts, net, label, "sum(n) AS n", delete_if="n = 0")
         counted.upsert(updates, label, delete_if="NOT is_pair")
+        release(batch, stored, updates)
 
     feed = tables.stream("brood_updates", files_per_batch).selectExpr(
         *_COUNTED_BROODS, f"({IS_FIRST_CLUTCH} AND NOT {IS_DELETE}) IS TRUE AS is_pair"
@@ -83,7 +86,8 @@ def stream_file_intake(
     Refused files and ragged records go to a quarantine table, and the stream goes on.
     """
     folder = output_folder(spark, output_dir, "live") + "/file_intake"
-    counts = KeyedTable(spark, f"{folder}/table", {**_COUNTS, "files": "bigint"}, EVENT_KEY)
+    columns = {**_COUNTS, "files": "bigint"}
+    counts = KeyedTable(spark, f"{folder}/table", columns, EVENT_KEY, _BY_SEASON)
     quarantine = KeyedTable(spark, f"{folder}/quarantine", _REFUSALS, ["file_id", "record_no"])
 
     def load(files: DataFrame, label: str) -> None:
@@ -95,6 +99,7 @@ def stream_file_intake(
         )
         quarantine.upsert(deliveries.refusals(records), label)
         accumulate(counts, added, label, "sum(n) AS n", "sum(files) AS files")
+        release(records)
 
     arriving = Tables(spark, data_dir).stream("csv_deliveries", files_per_batch)
     brood_files = arriving.where("kind = 'brood'").select("file_id", "kind", "content")
@@ -114,16 +119,19 @@ def stream_site_radius(
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "live") + "/site_radius"
-    radii = KeyedTable(spark, f"{folder}/table", _SITE_RADII, ["popid"])
+    radii = KeyedTable(spark, f"{folder}/table", _SITE_RADII, ["popid"], _BY_SITE)
     used_ids = materialize(tables.broods.select("locationid").distinct())
 
-    def widen(batch: DataFrame, label: str) -> None:
-        added = sites.site_extent(sites.used_locations(batch, used_ids)).drop("points_missing")
-        extent = combined(radii, added, *sites.BOX_OF_BOXES, "sum(points) AS points")
+    def with_radius(extent: DataFrame) -> DataFrame:
         remembered = extent.selectExpr("*", f"struct({', '.join(sites.MARGINS)}) AS uncorrected")
         corrected = sites.override_extent(remembered, tables.extent_overrides)
         measured = sites.with_radius(corrected, tables.pop_codes)
-        radii.upsert(measured.selectExpr("popid", "uncorrected.*", "points", sites.RADIUS), label)
+        return measured.selectExpr("popid", "uncorrected.*", "points", sites.RADIUS)
+
+    def widen(batch: DataFrame, label: str) -> None:
+        added = sites.site_extent(sites.used_locations(batch, used_ids)).drop("points_missing")
+        totals = (*sites.BOX_OF_BOXES, "sum(points) AS points")
+        accumulate(radii, added, label, *totals, finish=with_radius)
 
     arriving = tables.stream("nest_locations", files_per_batch)
     for_each_batch(arriving.select("popid", "locationid", "latitude", "longitude"), folder, widen)

@@ -5,7 +5,9 @@ import random
 import pytest
 
 from nestcensus.catalog import JOBS
+from nestcensus.sources.keyed_table import KeyedTable
 from nestcensus.statements import statement
+from nestcensus.streaming.batches import accumulate
 from tests.comparing import assert_same_table, run_sql
 from tests.faults import crash_at_marker
 from tests.networks import add_file, awkward_network, write_tables
@@ -65,3 +67,20 @@ def test_refused_files_are_quarantined_while_the_stream_goes_on(spark, awkward,
     quarantine = spark.read.parquet(str(tmp_path / "file_intake/quarantine/data/*"))
     reasons = {row.reason for row in quarantine.collect()}
     assert reasons == {"empty", "bad_header", "bad_quoting", "ragged_record"}
+
+
+def test_a_batch_reads_and_compacts_only_the_partition_that_it_changes(spark, tmp_path):
+    def reopen():
+        columns = {"season": "int", "n": "bigint"}
+        return KeyedTable(spark, str(tmp_path), columns, ["season"], "season", compact_after=2)
+
+    reopen().initialise(spark.sql("VALUES (2019, 5), (2020, 7), (NULL, 1) AS t (season, n)"))
+    (other,) = tmp_path.glob("data/*/part=2019/*.parquet")
+    content = other.read_bytes()
+    # Made-up damage, which would fail any job that read this season.
+    other.write_bytes(b"unreadable")
+    for label in ("batch-0", "batch-1"):
+        accumulate(reopen(), spark.sql("SELECT 2020 AS season, 1L AS n"), label, "sum(n) AS n")
+    other.write_bytes(content)
+    assert [part.name for part in tmp_path.glob("data/*.compaction.*/part=*")] == ["part=2020"]
+    assert dict(reopen().read().collect()) == {2019: 5, 2020: 9, None: 1}
