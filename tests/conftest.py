@@ -30,7 +30,9 @@ def spark():
 @pytest.fixture(scope="session")
 def sample():
     """The folder of the sample network at a scale."""
-    return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], f"sf{scale}"))
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return lambda scale: str(Path(folder, f"sf{scale}"))
 
 
 @pytest.fixture(scope="session")
