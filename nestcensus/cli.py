@@ -12,12 +12,23 @@ from nestcensus.catalog import JOBS
 from nestcensus.operators.eml import InvalidMetadataError
 from nestcensus.operators.reconciliation import BrokenArchiveError
 from nestcensus.plans.archive import build_archive
+from nestcensus.plans.harvest import harvest_archives
 from nestcensus.plans.metadata import describe_archive
+from nestcensus.plans.publishing import publish_next_release
 from nestcensus.schemas import MissingColumnError
 from nestcensus.session import build_session
+from nestcensus.sources.csv_input import MalformedCsvError
 from nestcensus.sources.tables import Tables
 
-_COMMANDS = {"build_archive": build_archive, "describe_archive": describe_archive, **JOBS}
+_ARCHIVE_JOBS = (build_archive, describe_archive, publish_next_release, harvest_archives)
+_COMMANDS = {**{job.__name__: job for job in _ARCHIVE_JOBS}, **JOBS}
+_REFUSALS = (
+    MissingColumnError,
+    MalformedCsvError,
+    InvalidMetadataError,
+    BrokenArchiveError,
+    FileExistsError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -30,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             logging.warning("%s is missing and will be read as null", column)
     try:
         result = job(spark, **{p.name: _value(p, options) for p in _parameters(job)})
-    except (MissingColumnError, InvalidMetadataError, BrokenArchiveError, FileExistsError) as error:
+    except _REFUSALS as error:
         parser.exit(1, f"{error}\n")
     if options["result"]:
         result.write.parquet(options["result"])

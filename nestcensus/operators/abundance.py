@@ -16,6 +16,7 @@ IS_FIRST_CLUTCH = "clutchtype_calculated = 'first'"
 HAS_CLUTCH_TYPE = "clutchtype_calculated IN ('first', 'second', 'replacement')"
 HAS_SITE_AND_SEASON = "popid IS NOT NULL AND breedingseason IS NOT NULL"
 HAS_EVENT_KEY = f"{HAS_SITE_AND_SEASON} AND species IS NOT NULL"
+LAYING_RANGE = ("min(start_date) AS start_date", "max(end_date) AS end_date")
 
 
 def first_clutches(broods: DataFrame) -> DataFrame:
@@ -65,8 +66,7 @@ def event_measures(broods: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             *exprs(
                 "count(*) AS n",
                 "count(DISTINCT locationid) + max(int(locationid IS NULL)) AS sample_size",
-                "min(start_date) AS start_date",
-                "max(end_date) AS end_date",
+                *LAYING_RANGE,
             )
         )
     )
@@ -79,11 +79,7 @@ def sample_size(broods: DataFrame) -> DataFrame:
 
 def lay_date_range(broods: DataFrame, key: Sequence[str] = tuple(EVENT_KEY)) -> DataFrame:
     """The earliest and latest laying date of every event, skipping unreadable dates."""
-    return (
-        laying_spans(broods, *key)
-        .groupBy(*key)
-        .agg(*exprs("min(start_date) AS start_date", "max(end_date) AS end_date"))
-    )
+    return laying_spans(broods, *key).groupBy(*key).agg(*exprs(*LAYING_RANGE))
 
 
 def event_with_sample_size(ranges: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -11,15 +11,20 @@ from nestcensus.functions import exprs
 from nestcensus.functions.dates import day_of_year, event_date
 from nestcensus.functions.text import event_id
 from nestcensus.operators.abundance import event_measures, first_clutches
-from nestcensus.operators.joins import join_on
+from nestcensus.operators.joins import join_on, task_count
 from nestcensus.operators.sites import location_information
 from nestcensus.operators.taxonomy import taxon_information
 from nestcensus.schemas import EVENT, OCCURRENCE, TAXON_TERMS, RowType
+from nestcensus.session import run_together
+from nestcensus.sources.workspace import materialize
 
 BREEDING_PAIRS = "breeding pairs"
 EVENT_ORDER = ("popid", "species", "year")
 OCCURRENCE_ORDER = ("popid", "breedingseason", "species", "occurrence_no")
 
+# Spark numbers its files with five digits, so more of them would not sort by name.
+_MAX_ORDERED_FILES = 100_000
+
 
 @dataclass(frozen=True)
 class Publisher:
@@ -41,13 +46,16 @@ class ArchiveInputs(NamedTuple):
     taxon_candidates: DataFrame
     extent_overrides: DataFrame | None = None
 
-    def taxa(self) -> DataFrame:
-        pairs = first_clutches(self.broods)
-        return taxon_information(pairs, self.species_codes, self.taxon_candidates)
+    def taxa(self, pairs: DataFrame | None = None) -> DataFrame:
+        """The taxa that breed. Pair counts that are at hand spare a scan of the broods."""
+        breeding = first_clutches(self.broods) if pairs is None else pairs
+        return taxon_information(breeding, self.species_codes, self.taxon_candidates)
 
     def sites(self, continent: str = "Europe") -> DataFrame:
+        """The sites with broods. One scan, made now, finds both them and the used nest boxes."""
+        boxes = materialize(self.broods.select("popid", "locationid").distinct())
         return location_information(
-            self.broods, self.nest_locations, self.pop_codes, self.extent_overrides, continent
+            boxes, self.nest_locations, self.pop_codes, self.extent_overrides, continent
         )
 
 
@@ -66,8 +74,11 @@ def select_terms(rows: DataFrame, table: RowType, by: Sequence[str] = ()) -> Dat
 
 
 def output_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort ascending across all partitions, missing values last."""
-    return rows.orderBy(*(F.asc_nulls_last(key) for key in keys))
+    """Sort ascending, missing values last, into partitions whose files keep that order by name."""
+    order = [F.asc_nulls_last(key) for key in keys]
+    if task_count(rows) > _MAX_ORDERED_FILES:
+        return rows.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
+    return rows.orderBy(*order)
 
 
 def pairs_with_event_id(pairs: DataFrame) -> DataFrame:
@@ -201,8 +212,13 @@ def map_to_archive(
     quantity_type: str = BREEDING_PAIRS,
     continent: str = "Europe",
 ) -> Archive:
-    """The whole mapping as lazy DataFrames; nothing is read or written until one is used."""
-    measures, taxa, sites = event_measures(inputs.broods), inputs.taxa(), inputs.sites(continent)
+    """The whole mapping, from two scans of the broods: for the events and for the used boxes."""
+    measures, sites = run_together(
+        inputs.broods.sparkSession,
+        lambda: materialize(event_measures(inputs.broods)),
+        lambda: inputs.sites(continent),
+    )
+    taxa = inputs.taxa(measures)
     return Archive(
         event=event_core(measures, sites, publisher),
         occurrence=occurrence_extension(measures, taxa, quantity_type),

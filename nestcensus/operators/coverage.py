@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from nestcensus.functions import exprs
+from nestcensus.functions.dates import lay_end, lay_start
 from nestcensus.functions.geo import coordinate_text
-from nestcensus.operators.abundance import first_clutches, lay_date_range
+from nestcensus.operators.abundance import IS_FIRST_CLUTCH, LAYING_RANGE
 from nestcensus.operators.joins import join_on
 from nestcensus.operators.sites import distinct_sites, round_coordinates, site_attributes
 from nestcensus.operators.taxonomy import taxon_information
@@ -24,14 +25,30 @@ def in_datasets(rows: DataFrame, links: DataFrame) -> DataFrame:
     return join_on(rows, links, ["popid"], "inner")
 
 
-def dataset_centres(broods: DataFrame, pop_codes: DataFrame, links: DataFrame) -> DataFrame:
+def site_summary(broods: DataFrame) -> DataFrame:
+    """All that the three coverages need of the broods, from one scan.
+
+    Per site and species, the laying range of the first clutches (``is_pair``) and of the rest.
+    """
+    spans = broods.selectExpr(
+        "popid",
+        "species",
+        f"{IS_FIRST_CLUTCH} AS is_pair",
+        f"{lay_start()} AS start_date",
+        f"{lay_end()} AS end_date",
+    )
+    return spans.groupBy("popid", "species", "is_pair").agg(*exprs(*LAYING_RANGE))
+
+
+def dataset_centres(summary: DataFrame, pop_codes: DataFrame, links: DataFrame) -> DataFrame:
     """Each dataset's sites that have broods, with their published centres."""
-    return round_coordinates(site_attributes(in_datasets(distinct_sites(broods), links), pop_codes))
+    sites = in_datasets(distinct_sites(summary), links)
+    return round_coordinates(site_attributes(sites, pop_codes))
 
 
-def dataset_ranges(broods: DataFrame, links: DataFrame) -> DataFrame:
-    """The first and last laying date at each of a dataset's sites."""
-    return in_datasets(lay_date_range(broods, ["popid"]), links)
+def dataset_ranges(summary: DataFrame, links: DataFrame) -> DataFrame:
+    """The first and last laying date of each species at each of a dataset's sites."""
+    return in_datasets(summary.where("is_pair"), links)
 
 
 def published_ranges(events: DataFrame) -> DataFrame:
@@ -44,11 +61,10 @@ def published_ranges(events: DataFrame) -> DataFrame:
 
 
 def dataset_taxa(
-    broods: DataFrame, species_codes: DataFrame, candidates: DataFrame, links: DataFrame
+    summary: DataFrame, species_codes: DataFrame, candidates: DataFrame, links: DataFrame
 ) -> DataFrame:
     """The accepted taxa of the species that breed at a dataset's sites."""
-    breeding = first_clutches(broods).select("popid", "species").distinct()
-    return taxon_information(in_datasets(breeding, links), species_codes, candidates, DATASET)
+    return taxon_information(dataset_ranges(summary, links), species_codes, candidates, DATASET)
 
 
 def geographic_coverage(sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,8 @@ from nestcensus.operators.ranking import number_rows
 from nestcensus.schemas import EVENT, MEASUREMENT, OCCURRENCE
 from nestcensus.session import run_together
 from nestcensus.sources.archive_files import Section, archive_sink, read_descriptor
-from nestcensus.sources.csv_files import csv_scan, csv_sink, lookup_scan, read_csv
+from nestcensus.sources.csv_files import csv_sink, read_csv
+from nestcensus.sources.csv_input import csv_scan, lookup_scan
 from nestcensus.sources.tables import Tables, dimension_store, parquet_scan
 from nestcensus.sources.workspace import materialize, output_folder
 
@@ -65,24 +66,24 @@ def build_archive(
     prefix: str = PREFIX,
     quantity_type: str = BREEDING_PAIRS,
     continent: str = "Europe",
-    multi_line: bool = True,
 ) -> DataFrame:
     """The main job: from CSV records to an archive in ``output_dir``, replacing an earlier one.
 
-    Every input is checked for its columns before anything is written. Returns the written events,
-    each with its occurrences.
+    Every input is checked for its columns, its quoting and the width of its records before anything
+    is written. Returns the written events, each with its occurrences.
     """
     overrides = paths.extent_overrides
     inputs = ArchiveInputs(
-        broods=csv_scan(spark, paths.broods, BROOD_COLUMNS, multi_line=multi_line),
-        nest_locations=csv_scan(spark, paths.nest_locations, LOCATION_COLUMNS, (), multi_line),
-        pop_codes=lookup_scan(spark, paths.pop_codes, schemas.POP_CODES),
-        species_codes=lookup_scan(spark, paths.species_codes, schemas.SPECIES_CODES),
-        taxon_candidates=_scan(spark, paths.taxon_candidates, CANDIDATE_COLUMNS),
-        extent_overrides=_scan(spark, overrides, schemas.EXTENT_OVERRIDES) if overrides else None,
+        *run_together(
+            spark,
+            lambda: csv_scan(spark, paths.broods, BROOD_COLUMNS),
+            lambda: csv_scan(spark, paths.nest_locations, LOCATION_COLUMNS),
+            lambda: lookup_scan(spark, paths.pop_codes, schemas.POP_CODES),
+            lambda: lookup_scan(spark, paths.species_codes, schemas.SPECIES_CODES),
+            lambda: _scan(spark, paths.taxon_candidates, CANDIDATE_COLUMNS),
+            lambda: _scan(spark, overrides, schemas.EXTENT_OVERRIDES) if overrides else None,
+        )
     )
-    # Several steps each need a few brood columns, and CSV can only be parsed whole.
-    inputs = inputs._replace(broods=materialize(inputs.broods))
     sections = write_archive(inputs, publisher, output_dir, prefix, quantity_type, continent)
     events, occurrences = _events_and_occurrences(spark, sections)
     return events.join(occurrences, "eventID")
@@ -101,12 +102,19 @@ def write_archive(
     continent: str = "Europe",
     ordered: bool = False,
 ) -> list[Section]:
-    """Store the taxon and site tables, then write events, occurrences and their descriptor."""
-    measures, taxa, sites = run_together(
-        inputs.broods.sparkSession,
+    """Store the taxa, sites and laying ranges, then write events, occurrences and descriptor."""
+    spark = inputs.broods.sparkSession
+    measures, located = run_together(
+        spark,
         lambda: materialize(abundance.event_measures(inputs.broods)),
-        lambda: dimension_store(inputs.taxa(), folder, "taxon_information"),
-        lambda: dimension_store(inputs.sites(continent), folder, "location_information"),
+        lambda: inputs.sites(continent),
+    )
+    ranges = measures.groupBy("popid").agg(*exprs(*abundance.LAYING_RANGE))
+    taxa, sites, _ = run_together(
+        spark,
+        lambda: dimension_store(inputs.taxa(measures), folder, "taxon_information"),
+        lambda: dimension_store(located, folder, "location_information"),
+        lambda: dimension_store(ranges, folder, "laying_ranges"),
     )
     events = archive.event_core(measures, sites, publisher, ordered=ordered)
     occurrences = archive.occurrence_extension(measures, taxa, quantity_type, ordered=ordered)

@@ -1,86 +1,132 @@
 """Describe each dataset of the network: its coverages and its metadata document."""
 
+import logging
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestcensus.functions.text import folder_name
 from nestcensus.operators import coverage, eml
 from nestcensus.operators.coverage import DATASET
 from nestcensus.operators.eml import InvalidMetadataError
 from nestcensus.operators.joins import spread
-from nestcensus.plans.archive import read_archive
 from nestcensus.schemas import DATASETS, ddl
 from nestcensus.session import run_together
-from nestcensus.sources.archive_files import attach_metadata
+from nestcensus.sources.archive_files import METADATA_FILE, attach_metadata
+from nestcensus.sources.csv_files import literal_path
+from nestcensus.sources.documents import read_documents, retire_folders, write_documents
 from nestcensus.sources.files import Storage
+from nestcensus.sources.release_folder import DATASET_FOLDER, dataset_folders
 from nestcensus.sources.tables import Tables, dimension_store
 from nestcensus.sources.workspace import materialize, output_folder, own_output, scratch_path
 
+BUNDLED_SCHEMA = "bundled profile of EML 2.2.0"
 
-def _links(tables: Tables) -> DataFrame:
-    return coverage.dataset_links(tables.datasets, tables.dataset_sites)
 
+class _Coverages:
+    """The rows from which each dataset's coverages follow.
 
-def _sites(tables: Tables) -> DataFrame:
-    return coverage.dataset_centres(tables.broods, tables.pop_codes, _links(tables))
+    With ``shared``, the broods are summarised once, now, instead of whenever one of these is used.
+    """
 
+    def __init__(self, tables: Tables, shared: bool = False):
+        summary = coverage.site_summary(tables.broods)
+        summary = materialize(summary) if shared else summary
+        links = coverage.dataset_links(tables.datasets, tables.dataset_sites)
+        self._tables, self._summary, self._links = tables, summary, links
 
-def _ranges(tables: Tables) -> DataFrame:
-    return coverage.dataset_ranges(tables.broods, tables.dataset_sites)
+    def sites(self) -> DataFrame:
+        return coverage.dataset_centres(self._summary, self._tables.pop_codes, self._links)
 
+    def ranges(self) -> DataFrame:
+        return coverage.dataset_ranges(self._summary, self._links)
+
+    def taxa(self) -> DataFrame:
+        codes, candidates = self._tables.species_codes, self._tables.taxon_candidates
+        return coverage.dataset_taxa(self._summary, codes, candidates, self._links)
 
-def _taxa(tables: Tables) -> DataFrame:
-    return coverage.dataset_taxa(
-        tables.broods, tables.species_codes, tables.taxon_candidates, _links(tables)
-    )
 
+def with_schema_verdict(documents: DataFrame, schema_path: str | None) -> DataFrame:
+    """Add ``schema_valid``, and the ``schema`` that judged: the XSD given, or the library's own."""
+    spark, path = documents.sparkSession, schema_path
+    if not path:
+        path = f"{scratch_path(spark)}.xsd"
+        profile = resources.files("nestcensus.operators") / "eml_profile.xsd"
+        Storage(spark, path).write(path, profile.read_text("utf-8"))
+    judged = eml.validate_schema(documents, path)
+    return judged.withColumn("schema", F.lit(schema_path or BUNDLED_SCHEMA))
 
-def _write_documents(documents: DataFrame, folder: str, name: str) -> str:
-    """One file per dataset, each in a folder of its own, in place of all earlier documents."""
-    path = own_output(documents.sparkSession, folder, name)
-    files = spread(documents.selectExpr(f"{folder_name('packageid')} AS dataset", "eml"), "dataset")
-    files.write.save(path, "text", "overwrite", "dataset", partitionOverwriteMode="static")
-    return path
 
+def _replace_documents(documents: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write an ``eml.xml`` per dataset and retire all others; returns the documents as written."""
+    spark = documents.sparkSession
+    root = own_output(spark, folder, name)
+    files = documents.selectExpr("packageid", "eml", DATASET_FOLDER, f"'{METADATA_FILE}' AS name")
+    files = spread(files, "folder")
+    retire_folders(dataset_folders(spark, root).join(files, "folder", "anti"), root)
+    write_documents(files.selectExpr("folder", "map(name, eml) AS documents"), root)
+    return read_documents(files.drop("eml"), root).selectExpr("packageid", "text AS eml")
 
-def _shared_profile(spark: SparkSession) -> str:
-    """A copy of the library's own EML schema, where tasks can read it."""
-    path = f"{scratch_path(spark)}.xsd"
-    profile = resources.files("nestcensus.operators") / "eml_profile.xsd"
-    Storage(spark, path).write(path, profile.read_text("utf-8"))
-    return path
+
+def _write_metadata(tables: Tables, folder: str) -> DataFrame:
+    spark, parts = tables.spark, _Coverages(tables, shared=True)
+    sites, taxa = run_together(
+        spark,
+        lambda: dimension_store(parts.sites(), folder, "dataset_centres"),
+        lambda: dimension_store(parts.taxa(), folder, "dataset_taxa"),
+    )
+    rendered = materialize(eml.dataset_metadata(tables.datasets, sites, parts.ranges(), taxa))
+    invalid = rendered.where("NOT valid").select("packageid", "problems")
+    _, written = run_together(
+        spark,
+        lambda: dimension_store(invalid, folder, "invalid_datasets"),
+        lambda: _replace_documents(rendered.where("valid"), folder, "documents"),
+    )
+    return written
 
 
 def describe_archive(
-    spark: SparkSession, archive_dir: str, description: str, schema_path: str | None = None
+    spark: SparkSession,
+    archive_dir: str,
+    description: str | DataFrame,
+    schema_path: str | None = None,
+    strict: bool = True,
 ) -> DataFrame:
-    """Complete an archive of ``build_archive`` with its validated metadata document.
+    """Complete an archive of ``build_archive`` with its validated metadata document, ``eml.xml``.
 
-    ``description`` is a JSON file with one row of the datasets table. The coverages come from the
-    archive's events and from the site and taxon tables stored beside them.
+    ``description`` is one row of the datasets table, or a JSON file that holds one. The coverages
+    come from the sites, laying ranges and taxa stored with the archive. Returns what the written
+    document says, in a row per taxon. The verdict, and the schema behind it, are stored in
+    ``metadata_verdict.parquet``. An invalid document is not written; that is an error or, without
+    ``strict``, a warning and a result without rows.
     """
-    described = spark.read.json(description, ddl(DATASETS), multiLine=True, mode="FAILFAST")
-    ids = described.select(*DATASET).take(2)
+    if isinstance(description, str):
+        description = spark.read.json(description, ddl(DATASETS), multiLine=True, mode="FAILFAST")
+    ids = description.select(*DATASET).take(2)
     if len(ids) != 1 or ids[0].packageid is None:
-        raise InvalidMetadataError(f"{description} must describe one dataset, with its packageid")
-    events, _ = read_archive(spark, archive_dir)
+        raise InvalidMetadataError("The description must be of one dataset, with its packageid")
     parts = (
-        spark.read.parquet(f"{archive_dir}/location_information.parquet"),
-        coverage.published_ranges(events),
-        spark.read.parquet(f"{archive_dir}/taxon_information.parquet"),
+        spark.read.parquet(f"{archive_dir}/{name}.parquet").withColumn("packageid", F.lit(ids[0][0]))
+        for name in ("location_information", "laying_ranges", "taxon_information")
     )
-    keyed = (part.withColumn("packageid", F.lit(ids[0].packageid)) for part in parts)
-    rendered = materialize(eml.dataset_metadata(described, *keyed))
-    verdict = eml.validate_schema(rendered, schema_path or _shared_profile(spark)).first()
-    if not verdict.valid:
-        raise InvalidMetadataError(f"The metadata lacks: {verdict.problems}")
-    if not verdict.schema_valid:
-        suspects = eml.incomplete_parts(described).first().incomplete or "none"
-        raise InvalidMetadataError(f"The metadata breaks the schema; incomplete parts: {suspects}")
-    attach_metadata(spark, archive_dir, verdict.eml)
-    return eml.summarise_documents(rendered)
+    judged = with_schema_verdict(eml.dataset_metadata(description, *parts), schema_path)
+    judged = judged.join(eml.incomplete_parts(description), "packageid")
+    verdicts = dimension_store(judged, archive_dir, "metadata_verdict")
+    verdict, written = verdicts.first(), verdicts.limit(0)
+    if verdict.schema_valid:
+        attach_metadata(spark, archive_dir, verdict.eml)
+        path = literal_path(f"{archive_dir}/{METADATA_FILE}")
+        written = spark.read.schema("eml string").text(path, wholetext=True)
+    else:
+        reason = f"The metadata lacks: {verdict.problems}"
+        if verdict.valid:
+            suspects = verdict.incomplete or "none"
+            reason = f"The metadata breaks the {verdict.schema}; incomplete parts: {suspects}"
+        if strict:
+            raise InvalidMetadataError(reason)
+        logging.warning(reason)
+    facts = ("packageid", "title", "west", "east", "north", "south", "beginDate", "endDate", "eml")
+    return eml.stated_taxa(eml.summarise_documents(written).select(*facts))
 
 
 def geographic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +135,7 @@ def geographic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Only sites with broods count. Those without a centre are skipped, and counted apart.
     """
     tables = Tables(spark, data_dir)
-    boxes = coverage.geographic_coverage(_sites(tables), DATASET)
+    boxes = coverage.geographic_coverage(_Coverages(tables).sites(), DATASET)
     every_dataset = tables.datasets.select(*DATASET).join(boxes, list(DATASET), "left")
     return every_dataset.fillna(0, ["sites", "sites_missing_centre"])
 
@@ -100,7 +146,7 @@ def temporal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     An end is null if no record of the dataset's sites has a readable date for it.
     """
     tables = Tables(spark, data_dir)
-    periods = coverage.temporal_coverage(_ranges(tables), DATASET)
+    periods = coverage.temporal_coverage(_Coverages(tables).ranges(), DATASET)
     return tables.datasets.select(*DATASET).join(periods, list(DATASET), "left")
 
 
@@ -109,7 +155,7 @@ def taxonomic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A dataset has the taxa that its own broods alone would give, homonyms and aliases included.
     """
-    return coverage.taxon_entries(_taxa(Tables(spark, data_dir)), DATASET)
+    return coverage.taxon_entries(_Coverages(Tables(spark, data_dir)).taxa(), DATASET)
 
 
 def metadata_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,9 +165,8 @@ def metadata_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     three coverages.
     """
     tables = Tables(spark, data_dir)
-    described = coverage.with_coverage(
-        tables.datasets, _sites(tables), _ranges(tables), _taxa(tables)
-    )
+    parts = _Coverages(tables, shared=True)
+    described = coverage.with_coverage(tables.datasets, parts.sites(), parts.ranges(), parts.taxa())
     return eml.validate_metadata(described).select("packageid", "valid", "problems")
 
 
@@ -130,25 +175,12 @@ def dataset_metadata(
 ) -> DataFrame:
     """Write the EML document of each valid dataset, and return what the written documents say.
 
-    Invalid datasets get no document and are listed in ``invalid_datasets.parquet``. The site and
-    taxon rows behind the coverages are stored too. A rerun replaces all of it.
+    It is ``documents/dataset=<packageid>/eml.xml``. Invalid datasets get none and are listed in
+    ``invalid_datasets.parquet``. The site and taxon rows behind the coverages are stored too. A
+    rerun replaces all of it.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "metadata")
-    sites, ranges, taxa = run_together(
-        spark,
-        lambda: dimension_store(_sites(tables), folder, "dataset_centres"),
-        lambda: materialize(_ranges(tables)),
-        lambda: dimension_store(_taxa(tables), folder, "dataset_taxa"),
-    )
-    rendered = materialize(eml.dataset_metadata(tables.datasets, sites, ranges, taxa))
-    invalid = rendered.where("NOT valid").select("packageid", "problems")
-    _, path = run_together(
-        spark,
-        lambda: dimension_store(invalid, folder, "invalid_datasets"),
-        lambda: _write_documents(rendered.where("valid"), folder, "documents"),
-    )
-    written = spark.read.schema("eml string, dataset string").text(path, wholetext=True)
-    return eml.summarise_documents(written)
+    return eml.summarise_documents(_write_metadata(tables, folder))
 
 
 def metadata_schema_validation(
@@ -157,23 +189,23 @@ def metadata_schema_validation(
     output_dir: str | None = None,
     schema_path: str | None = None,
 ) -> DataFrame:
-    """Validate every metadata document against an XML schema and release only those that pass.
+    """Validate every written metadata file against an XML schema, and release those that pass.
 
-    ``schema_path`` names an XSD on shared storage, such as the official one; by default the rules
-    of EML for the elements written here apply. Passing documents go to ``released/``, and all of
-    them are kept with their verdicts in ``schema_verdicts.parquet``.
+    The files are those of ``dataset_metadata``. ``schema_path`` names an XSD on shared storage, such
+    as the official one; by default the rules of EML for the elements written here apply, and
+    ``schema`` says which. Passing documents go to ``released/``, and all of them are kept with
+    their verdicts in ``schema_verdicts.parquet``.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "metadata")
-    rendered = eml.dataset_metadata(tables.datasets, _sites(tables), _ranges(tables), _taxa(tables))
-    documents = rendered.where("valid").select("packageid", "eml")
-    verdicts = eml.validate_schema(documents, schema_path or _shared_profile(spark)).join(
+    verdicts = with_schema_verdict(_write_metadata(tables, folder), schema_path).join(
         eml.incomplete_parts(tables.datasets), "packageid"
     )
     verdicts = dimension_store(verdicts, folder, "schema_verdicts")
-    _write_documents(verdicts.where("schema_valid"), folder, "released")
+    _replace_documents(verdicts.where("schema_valid"), folder, "released")
     return verdicts.selectExpr(
         "packageid",
         "schema_valid",
         "IF(schema_valid, 'released', 'withheld') AS status",
         "incomplete",
+        "schema",
     )

@@ -1,74 +1,16 @@
-"""Headed CSV files, in and out. Commas, quotes, line breaks and outer spaces survive both ways."""
+"""The library's own headed CSV. Commas, quotes, line breaks and outer spaces survive in it."""
 
-import csv
-from collections import defaultdict
-from collections.abc import Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from nestcensus.functions.delimited import null_if_missing
+from nestcensus.functions.delimited import quote
 from nestcensus.functions.geo import coordinate_text
-from nestcensus.schemas import Columns, MissingColumnError, ddl, require_columns
-from nestcensus.sources.files import Storage
+from nestcensus.schemas import Columns, ddl
 from nestcensus.sources.workspace import own_output
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 _COORDINATE_COLUMNS = ("decimalLatitude", "decimalLongitude")
-_HEADER_READERS = 32
-
-
-def csv_scan(
-    spark: SparkSession,
-    path: str,
-    columns: Columns,
-    na_is_text: Collection[str] = (),
-    multi_line: bool = True,
-) -> DataFrame:
-    """Read the named columns of a CSV file, folder or pattern by header name, with declared types.
-
-    Each file may order its columns in its own way and have others. Empty fields, unreadable values
-    and, outside ``na_is_text``, ``NA`` are null. A missing column fails at once, by name.
-    Files without line breaks inside quotes can be split among tasks: pass ``multi_line=False``.
-    """
-    texts = {c: f"nullif({c}, '')" if c in na_is_text else null_if_missing(c) for c in columns}
-    values = [f"try_cast({texts[name]} AS {kind}) AS {name}" for name, kind in columns.items()]
-    scans = []
-    for header, files in _files_by_header(spark, path).items():
-        require_columns(header, columns, files[0])
-        if repeated := [name for name in columns if header.count(name.lower()) > 1]:
-            raise ValueError(f"{files[0]} repeats required columns: {', '.join(repeated)}")
-        wanted = {name.lower() for name in columns}
-        layout = [name if name in wanted else f"_unused_{i}" for i, name in enumerate(header)]
-        text = read_csv(spark, files, dict.fromkeys(layout, "string"), multiLine=multi_line)
-        scans.append(text.selectExpr(*values))
-    if not scans:
-        raise MissingColumnError(f"{path} has no header line to name {', '.join(columns)}")
-    return reduce(DataFrame.unionByName, scans)
-
-
-def lookup_scan(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read a site or species code list, whose code is the first of ``columns``.
-
-    The country code ``NA`` is Namibia, not a missing value. A row without a code, as spreadsheets
-    leave at the end, is skipped: it would otherwise match every record whose code is missing.
-    """
-    rows = csv_scan(spark, path, columns, na_is_text=("countrycode",))
-    return rows.where(f"{next(iter(columns))} IS NOT NULL")
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Group files by layout, because Spark binds all files of one scan to one column order."""
-    uris = sorted(spark.read.text(path).inputFiles())
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        first_lines = list(pool.map(Storage(spark, path).first_line, uris))
-    layouts = defaultdict(list)
-    for uri, line in zip(uris, first_lines):
-        if line is not None:
-            layouts[tuple(next(csv.reader([line.lower()])))].append(literal_path(unquote(uri)))
-    return layouts
 
 
 def literal_path(path: str) -> str:
@@ -84,28 +26,32 @@ def read_csv(
     return reader.csv(paths if isinstance(paths, str) else list(paths))
 
 
-def csv_writer(table: DataFrame) -> DataFrameWriter:
-    """A writer for published CSV: a header in each file, null as an empty field, plain degrees."""
-    values = (
-        f"{coordinate_text(name)} AS {name}" if name in _COORDINATE_COLUMNS else f"`{name}`"
-        for name in table.columns
-    )
-    return (
-        table.selectExpr(*values)
-        .write.format("csv")
-        .options(
-            **_DIALECT,
-            lineSep="\n",
-            emptyValue="",
-            timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
-    )
-
-
 def csv_sink(table: DataFrame, folder: str, prefix: str, name: str, null_value: str = "") -> str:
-    """Write the files of ``<prefix>_<name>``, in place of its last ones; returns their folder."""
+    """Write the files of ``<prefix>_<name>``, in place of its last ones; returns their folder.
+
+    Each file has a header, and coordinates are plain degrees.
+    """
     path = own_output(table.sparkSession, folder, f"{prefix}_{name}")
-    csv_writer(table).save(path, mode="overwrite", nullValue=null_value)
+    table.selectExpr(*(f"{_spelt(column)} AS `{column}`" for column in table.columns)).write.csv(
+        path,
+        mode="overwrite",
+        **_DIALECT,
+        lineSep="\n",
+        nullValue=null_value,
+        emptyValue="",
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
     return path
+
+
+def csv_record(columns: Columns) -> str:
+    """SQL for the record of a row's texts and numbers, for files that a task writes itself."""
+    values = (f"coalesce(string({_spelt(column)}), '')" for column in columns)
+    fields = (quote(v) if kind == "string" else v for v, kind in zip(values, columns.values()))
+    return f"concat_ws(',', {', '.join(fields)})"
+
+
+def _spelt(column: str) -> str:
+    return coordinate_text(column) if column in _COORDINATE_COLUMNS else f"`{column}`"

@@ -13,7 +13,8 @@ from nestcensus.plans import archive
 from nestcensus.plans.archive import EXAMPLE_PUBLISHER, InputPaths
 from nestcensus.schemas import EVENT, MEASUREMENT, OCCURRENCE, MissingColumnError
 from nestcensus.sources.archive_files import DESCRIPTOR_NAMESPACE, descriptor, read_descriptor
-from nestcensus.sources.csv_files import csv_scan, csv_sink, lookup_scan
+from nestcensus.sources.csv_files import csv_sink
+from nestcensus.sources.csv_input import csv_scan, lookup_scan
 from nestcensus.statements import statement
 from tests.comparing import assert_same_table, run_sql
 from tests.faults import crash_at_marker

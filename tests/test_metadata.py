@@ -15,7 +15,7 @@ from nestcensus.operators.eml import (
 from nestcensus.plans import archive, metadata
 from nestcensus.statements import statement
 from tests.comparing import run_sql
-from tests.networks import dataset, person, read_rows, write_tables
+from tests.networks import brood, dataset, person, read_rows, table, write_tables
 from tests.worked_example import TABLES
 
 # Deliberately awkward text, with a control character that XML cannot carry.
@@ -166,8 +166,40 @@ def test_one_archive_is_described_from_its_stored_tables(spark, folder, document
             describe(faulty)
     assert not (out / "eml.xml").exists()
 
-    row = describe(FULL).first()
-    assert (out / "eml.xml").read_text("utf-8") == row.eml
-    assert (row.children, row.north, row.taxa) == (documents["full"].children, "53", 4)
-    assert (row.beginDate, row.endDate) == (date(2020, 4, 8), date(2022, 1, 2))
+    rows = describe(FULL).collect()
+    written = ElementTree.parse(out / "eml.xml").getroot()
+    assert ",".join(child.tag for child in written[0]) == documents["full"].children
+    assert [row.taxonId for row in rows] == [int(node.text) for node in written.iter("taxonId")]
+    facts = [(row.north, row.beginDate, row.endDate) for row in rows]
+    assert facts == [("53", date(2020, 4, 8), date(2022, 1, 2))] * 4
     assert ElementTree.parse(out / "meta.xml").getroot().get("metadata") == "eml.xml"
+
+
+def test_events_with_one_end_count_towards_the_period_of_an_archive(spark, tmp_path, caplog):
+    one_ended = [
+        brood(98, breedingseason=1990, laydate_observed=None, laydate_min="1990-04-01"),
+        brood(99, popid=None, laydate_observed=None, laydate_max="2030-05-01"),
+    ]
+    folder = write_tables(tmp_path / "in", **{**TABLES, "broods": TABLES["broods"] + one_ended})
+    out = str(tmp_path / "archive")
+    archive.archive_descriptor(spark, folder, out)
+    untitled, bare = (table(spark, "datasets", [DATASETS[index]]) for index in (-1, 1))
+    assert metadata.describe_archive(spark, out, untitled, strict=False).collect() == []
+    assert "lacks: title" in caplog.text
+    row = metadata.describe_archive(spark, out, bare).first()
+    assert (row.beginDate, row.endDate) == (date(1990, 4, 1), date(2030, 5, 1))
+
+
+def test_a_given_schema_may_import_others_and_is_named_in_the_verdict(spark, tmp_path):
+    schema = '<schema xmlns="http://www.w3.org/2001/XMLSchema" {}</schema>'
+    parts = 'targetNamespace="urn:parts"><element name="count" type="int"/>'
+    main = (
+        'xmlns:p="urn:parts"><import namespace="urn:parts" schemaLocation="parts.xsd"/>'
+        '<element name="doc"><complexType><sequence><element ref="p:count"/></sequence>'
+        "</complexType></element>"
+    )
+    (tmp_path / "parts.xsd").write_text(schema.format(parts))
+    (path := tmp_path / "main.xsd").write_text(schema.format(main))
+    texts = [f'<doc><count xmlns="urn:parts">{value}</count></doc>' for value in (7, "seven")]
+    judged = metadata.with_schema_verdict(spark.createDataFrame(zip(texts), ["eml"]), str(path))
+    assert judged.collect() == [(texts[0], True, str(path)), (texts[1], False, str(path))]

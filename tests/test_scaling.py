@@ -2,15 +2,18 @@
 
 import re
 from itertools import combinations
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from nestcensus.catalog import JOBS
 from nestcensus.operators.joins import join_on, pairs_sharing
 from nestcensus.operators.ranking import exact_medians, rank_rows
-from nestcensus.sources.workspace import materialize, shared_folder
+from nestcensus.sources.tables import Tables
+from nestcensus.sources.workspace import materialize, release, shared_folder
 from tests.comparing import assert_same_table
 
 
@@ -99,3 +102,34 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     session.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        ("event_core", 2),
+        ("map_to_archive", 2),
+        ("archive_descriptor", 2),
+        ("dataset_metadata", 1),
+        ("metadata_validation", 1),
+    ],
+)
+def test_the_broods_are_scanned_no_more_often_than_needed(spark, awkward, monkeypatch, job, scans):
+    rows_read, read = spark.sparkContext.accumulator(0), Tables.read
+    tally = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    broods = Tables(spark, awkward).broods.count()
+
+    def read_and_tally(tables, name):
+        return read(tables, name).where(tally()) if name == "broods" else read(tables, name)
+
+    monkeypatch.setattr(Tables, "read", read_and_tally)
+    JOBS[job](spark, awkward).collect()
+    assert rows_read.value == scans * broods
+
+
+def test_only_scratch_tables_are_released(spark, awkward):
+    broods = Tables(spark, awkward).broods
+    copy = materialize(broods)
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (broods, copy)]
+    release(broods, copy)
+    assert [file.exists() for file in files] == [True, False]
