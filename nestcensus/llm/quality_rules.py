@@ -22,11 +22,13 @@ _FEATURES: dict[str, tuple[float, Callable[[Lines], np.ndarray]]] = {
     "sentence end": (1.0, lambda lines: lines.ends_sentence),
     "duplicate": (-3.0, lambda lines: lines.is_duplicate),
     "echoes": (-3.0, lambda lines: lines.echo_words / lines.words),
-    "symbols": (-6.0, lambda lines: np.minimum(lines.symbols / lines.words, 1)),
+    "symbols": (-6.0, lambda lines: np.minimum(2 * lines.symbols / lines.words, 1)),
     "capitals": (-4.0, lambda lines: lines.capitals / np.maximum(lines.letters, 10)),
     "digits": (-1.0, lambda lines: lines.digits / lines.characters),
     "non-letters": (-3.0, lambda lines: 1 - lines.letters / lines.characters),
 }
+# The values beyond which a line is surely no prose.
+_NOISE_LIMITS = {"echoes": 0.7, "symbols": 0.7, "capitals": 0.7, "non-letters": 0.6}
 _CHAIN_LINES = 16
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
@@ -95,9 +97,9 @@ def line_features(lines: Lines) -> np.ndarray:
 def seed_labels(lines: Lines) -> np.ndarray:
     """1 for plain sentences; 0 for menus, markup, shouting and repetition; else ``UNKNOWN``."""
     value = dict(zip(_FEATURES, line_features(lines).T))
-    noise = np.max([value[name] for name in ("echoes", "symbols", "capitals", "non-letters")], 0)
-    boilerplate = (noise > 0.7) | lines.is_duplicate | (lines.words < 3) & ~lines.ends_sentence
-    content = (noise < 0.2) & (lines.words >= 8) & lines.ends_sentence
+    noise = np.max([value[name] / limit for name, limit in _NOISE_LIMITS.items()], axis=0)
+    boilerplate = (noise > 1) | lines.is_duplicate | (lines.words < 3) & ~lines.ends_sentence
+    content = (noise < 0.3) & (lines.words >= 8) & lines.ends_sentence
     return np.select([boilerplate, content], [0, 1], UNKNOWN)
 
 

@@ -75,7 +75,10 @@ def test_fingerprints_and_components(spark):
 
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     kept = simhash.drop_near_duplicates(documents(spark, ROWS)).collect()
-    assert Counter(row.doc_id for row in kept) == Counter({row[2] for row in expected_rows()})
+    name = {value: component_id for _, value, component_id in expected_rows()}
+    group = connected(name, close_pairs(name))
+    components = {(name[value], min(group[value])) for value in name}
+    assert Counter((r.doc_id, min(group[fingerprint(r.text)])) for r in kept) == Counter(components)
     assert all(list(row[5:]) == CLASHING for row in kept)
 
 
