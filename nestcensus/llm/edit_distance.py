@@ -1,38 +1,48 @@
 """Finding and verifying strings within a few edits of each other, as Spark SQL expressions."""
 
+from collections.abc import Iterator
+from itertools import product
 
-def segment_keys(text: str, edits: int) -> str:
-    """The keys under which a string is indexed: its ``edits + 1`` segments, with its length.
 
-    That many edits leave one segment whole, so every close string contains one of them.
+def substring_keys(text: str, edits: int) -> str:
+    """The ``edits + 1`` keys that index a string, and then the other keys that it probes.
+
+    A string is indexed under its length and each of ``edits + 1`` segments, since that many edits
+    leave one whole. It probes for close strings that are not longer than itself.
     """
-    return _keys(text, edits, [(0, segment, 0) for segment in range(edits + 1)])
+    keys = (
+        f"xxhash64({length}, {segment}, substr({text}, {start}, {size}))"
+        for length, segment, start, size in _substrings(text, edits)
+    )
+    return f"array({', '.join(keys)})"
+
+
+def remainder(text: str, position: str, edits: int) -> str:
+    """The string without the substring behind its key at ``position``.
+
+    Two close strings have a key for which their remainders are close too. It is null, for all
+    strings with that key alike, if too little is left to be cut into segments again.
+    """
+    cases = (
+        f"WHEN {number} THEN if({length} - {size} > {2 * edits + 1},"
+        f" overlay({text} PLACING '' FROM {start} FOR {size}), NULL)"
+        for number, (length, _, start, size) in enumerate(_substrings(text, edits))
+    )
+    return f"CASE {position} {' '.join(cases)} END"
 
 
-def probe_keys(text: str, edits: int) -> str:
-    """The keys, besides its own, under which a string may find a close one that is not longer.
+def _substrings(text: str, edits: int) -> Iterator[tuple[str, int, str, str]]:
+    """Where in a string the segments of a close one can be: its length, segment, start and size.
 
     Some whole segment ``i`` has at most ``i`` edits before it and ``edits - i`` after it, which for
     each difference in length bounds how far it can have shifted (Li, Deng, Wang and Feng, 2011).
     """
-    probes = [
-        (shorter, segment, shift)
-        for shorter in range(edits + 1)
-        for segment in range(edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter - shift) <= edits - segment and (shorter or shift)
-    ]
-    return _keys(text, edits, probes)
-
-
-def _keys(text: str, edits: int, substrings: list[tuple[int, int, int]]) -> str:
-    keys = []
-    for shorter, segment, shift in substrings:
-        length = f"(length({text}) - {shorter})"
-        start, stop = (f"int({length} * {i}L DIV {edits + 1})" for i in (segment, segment + 1))
-        substring = f"substr({text}, {start} + {shift + 1}, {stop} - {start})"
-        keys.append(f"xxhash64({length}, {segment}, {substring})")
-    return f"cast(array({', '.join(keys)}) AS array<bigint>)"
+    shifts = sorted(range(-edits, edits + 1), key=abs)
+    for shorter, shift, segment in product(range(edits + 1), shifts, range(edits + 1)):
+        if abs(shift) <= segment and abs(shorter - shift) <= edits - segment:
+            length = f"(length({text}) - {shorter})"
+            start, stop = (f"int({length} * {i}L DIV {edits + 1})" for i in (segment, segment + 1))
+            yield length, segment, f"({start} + {shift + 1})", f"({stop} - {start})"
 
 
 def parity_signature(characters: str, width: int) -> str:

@@ -26,7 +26,7 @@ def deduplicate_lines(
     ``repeated_lines``: for each line that is not alone in its class, its ``line_no`` from 0, the
     class's first line (``class_doc_id``, ``class_line_no``), its ``n_links`` to different lines,
     and whether it was ``removed``. A null text is empty. Rows that repeat both id and text are one
-    document, and all get its result. No link is missed; ``tile`` only divides crowded buckets.
+    document, and all get its result. No link is missed; ``tile`` is when a key is crowded.
     """
     if min_length <= max_edits:
         raise ValueError("min_length must be greater than max_edits")
@@ -65,9 +65,8 @@ def deduplicate_lines(
 
 
 def _occurrences(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Each line's place, a digest that finds its copies, and its segment keys, then probe keys."""
-    segments = edit_distance.segment_keys("content", max_edits)
-    probes = edit_distance.probe_keys("content", max_edits)
+    """Each line's place, a digest that finds its copies, and the keys that find close lines."""
+    keys = edit_distance.substring_keys("content", max_edits)
     return (
         texts.selectExpr("doc", f"posexplode({_LINES}) AS (line_no, content)")
         .where(r"content RLIKE r'\S'")
@@ -75,14 +74,15 @@ def _occurrences(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame
             "doc",
             "line_no",
             "unhex(left(sha2(content, 256), 32)) AS digest",
-            f"concat({segments}, {probes}, if(length(content) < {min_length}, NULL, array())) AS keys",
+            f"if(length(content) < {min_length}, NULL, {keys}) AS keys",
         )
     )
 
 
 def _links(texts: DataFrame, lines: DataFrame, max_edits: int, tile: int) -> DataFrame:
     """The pairs ``a`` < ``b`` of distinct lines that are within ``max_edits``."""
-    entries = store(_shared_keys(lines, max_edits, tile))
+    keyed = lines.selectExpr("line", "posexplode(keys) AS (position, key)")
+    entries = _shared_keys(keyed.selectExpr("*", f"position <= {max_edits} AS indexed"), tile)
     wanted = store(
         lines.join(entries, "line", "semi")
         .groupBy("doc")
@@ -100,27 +100,48 @@ def _links(texts: DataFrame, lines: DataFrame, max_edits: int, tile: int) -> Dat
             *(f"{edit_distance.parity_signature('characters', n)} AS parity_{n}" for n in (1, 2)),
         )
     )
+    entries = _refine(entries.join(contents.select("line", "content"), "line"), max_edits, tile)
     pairs = _candidates(entries.join(contents.drop("content"), "line"), max_edits)
     for end in "ab":
         pairs = pairs.join(contents.selectExpr(f"line AS {end}", f"content AS text_{end}"), end)
     return within_distance(pairs, "text_a", "text_b", max_edits).select("a", "b")
 
 
-def _shared_keys(lines: DataFrame, max_edits: int, tile: int) -> DataFrame:
+def _shared_keys(entries: DataFrame, tile: int) -> DataFrame:
     """The index entries and probes whose key is that of another line too, with its ``tiles``."""
-    entries = lines.selectExpr("line", "posexplode(keys) AS (position, key)").selectExpr(
-        "key", "line", f"position <= {max_edits} AS indexed"
-    )
     shared = (
         entries.groupBy("key")
         .agg(*exprs("count(*) AS n", f"ceil(count_if(indexed) / {tile}) AS tiles"))
         .where("n > 1 AND tiles > 0")
     )
-    return fetch(entries, store(shared.drop("n")), "key")
+    return store(fetch(entries, store(shared.drop("n")), "key"))
+
+
+def _refine(entries: DataFrame, max_edits: int, tile: int) -> DataFrame:
+    """Give lines that crowd under one key, as those of a template do, keys from the rest of them.
+
+    The shared substring is taken out and the remainder is partitioned and probed in the same way,
+    until no bucket is crowded or its lines are used up.
+    """
+    rest = edit_distance.remainder("content", "position", max_edits)
+    columns = ("key", "line", "indexed", "tiles", f"if(tiles > 1, {rest}, NULL) AS rest")
+    entries = store(entries.selectExpr(*columns))
+    crowded = entries.where("rest IS NOT NULL")
+    if crowded.isEmpty():
+        return entries
+    keys = edit_distance.substring_keys("rest", max_edits)
+    finer = crowded.selectExpr("*", f"posexplode({keys}) AS (position, own)").selectExpr(
+        "xxhash64(key, own) AS key",
+        "line",
+        "position",
+        f"indexed AND position <= {max_edits} AS indexed",
+        "rest AS content",
+    )
+    return entries.where("rest IS NULL").union(_refine(_shared_keys(finer, tile), max_edits, tile))
 
 
 def _candidates(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Probe the index, in which a key of many lines is divided into tiles that lie in many tasks."""
+    """Probe the index, in which a key that is still crowded is cut into tiles for many tasks."""
     index = entries.where("indexed").selectExpr("*", "pmod(xxhash64(line), tiles) AS tile")
     probes = entries.selectExpr("*", "explode(sequence(0L, tiles - 1)) AS tile")
     possible = [f"bit_count(l.parity_{n} ^ r.parity_{n}) <= {2 * n * max_edits}" for n in (1, 2)]
