@@ -1,15 +1,15 @@
 """Exact deduplication of a growing folder of documents, as a stateful stream."""
 
-import re
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nestcensus.functions import exprs
-from nestcensus.llm.corpus import carry_columns, fetch, single_spaced, store
+from nestcensus.llm.corpus import DOC_ID, carry_columns, fetch, single_spaced, store
 from nestcensus.operators.joins import join_on
 from nestcensus.session import settings
+from nestcensus.sources.csv_files import literal_path
 from nestcensus.sources.files import Storage
 from nestcensus.sources.workspace import release, scratch_path
 from nestcensus.streaming.batches import FILES_PER_BATCH, for_each_batch
@@ -56,9 +56,10 @@ class DedupStream:
         arrival = "struct(now() AS arrived, doc_id IS NULL AS unnamed, doc_id, locator) AS arrival"
         # Each file is a key too, which is how a batch learns what has arrived. Tasks reduce their
         # rows to one per key, so a text with a great many copies is no hot spot.
+        keys = f"stack(2, {self._digest}, NULL, NULL, locator.file) AS (digest, file)"
         state = (
             _located(files)
-            .selectExpr(arrival, f"stack(2, {self._digest}, NULL, NULL, locator.file) AS (digest, file)")
+            .selectExpr(arrival, keys)
             .groupBy("digest", "file")
             .agg(*exprs("min(arrival) AS first", "count(*) AS copies"))
         )
@@ -67,7 +68,7 @@ class DedupStream:
         return self
 
     def verdicts(self) -> DataFrame:
-        """Per document judged so far, whether it ``is_hit`` on the digest that ``first_id`` brought.
+        """Per document so far, whether it ``is_hit`` on the digest that ``first_id`` brought.
 
         ``other_text`` is null unless the comparison showed that the hit was a collision.
         """
@@ -103,7 +104,8 @@ class DedupStream:
         stored = store(changed)
         if not any(attempt.startswith(f"{label}.") for attempt in self._finished()):
             # The stream's own session plans without adaptive execution, which splits hot keys.
-            changed = self._spark.read.schema(stored.schema).parquet(*map(_path, stored.inputFiles()))
+            paths = map(_path, stored.inputFiles())
+            changed = self._spark.read.schema(stored.schema).parquet(*paths)
             arrivals = self._read(changed.where("file IS NOT NULL").select("file"))
             firsts = changed.where("file IS NULL").selectExpr(
                 "digest", "first.doc_id AS first_id", "first.locator", "copies"
@@ -160,9 +162,9 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _located(files: DataFrame) -> DataFrame:
-    return files.selectExpr("bigint(doc_id) AS doc_id", f"{single_spaced('text')} AS text", _LOCATOR)
+    return files.selectExpr(DOC_ID, f"{single_spaced('text')} AS text", _LOCATOR)
 
 
 def _path(uri: str) -> str:
     """A file's URI as a pattern that matches only that file."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
+    return literal_path(unquote(uri))

@@ -108,5 +108,5 @@ def gram_counts(text: bytes, is_letter: np.ndarray) -> tuple[np.ndarray, np.ndar
     pairs, letters = triples[pair_bounds[:-1]] >> _BITS, triples[letter_bounds[:-1]] >> 2 * _BITS
     middle = triples >> _BITS & (1 << _BITS) - 1
     in_word = np.concatenate([letters != _GAP, pairs != _GAP << _BITS | _GAP, middle != _GAP])
-    counts = [edges[1:] - edges[:-1] for edges in (bounds[letter_bounds], bounds[pair_bounds], bounds)]
+    counts = [np.diff(edges) for edges in (bounds[letter_bounds], bounds[pair_bounds], bounds)]
     return np.concatenate([letters, pairs, triples])[in_word], np.concatenate(counts)[in_word]

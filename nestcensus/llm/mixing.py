@@ -12,7 +12,7 @@ from nestcensus.operators.joins import join_on
 def mix_plan(
     docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0
 ) -> DataFrame:
-    """Per row, ``doc_id``, its ``size``, its source's ``source_size`` and ``target``, and ``taken``.
+    """Per row, ``doc_id``, ``size``, its source's ``source_size`` and ``target``, and ``taken``.
 
     The mix has ``share`` of all words, divided among the sources by the ``weight`` that ``weights``
     gives each ``source``. No source gives more than ``max_epochs`` times its size; what it cannot
@@ -91,7 +91,8 @@ def source_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFra
         left = f"{share * total}D - {max_epochs} * size_before"
         levels = f"max(({left}) / greatest({weight}D - weight_before, weight))"
         level = with_sums_before(weighted, ["depth", "source"], sums).selectExpr(levels).first()[0]
-    return sources.selectExpr("*", f"least({max_epochs} * source_size, {level}D * weight) AS target")
+    target = f"least({max_epochs} * source_size, {level}D * weight) AS target"
+    return sources.selectExpr("*", target)
 
 
 def with_sums_before(
@@ -108,8 +109,8 @@ def with_sums_before(
 
     def before(value: str, partition: Sequence[str], ordering: Sequence[str]) -> str:
         window = f"PARTITION BY {', '.join(partition)}" if partition else ""
-        window += f" ORDER BY {', '.join(ordering)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"coalesce(sum({value}) OVER ({window}), 0)"
+        earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"coalesce(sum({value}) OVER ({window} ORDER BY {', '.join(ordering)} {earlier}), 0)"
 
     totals = ranged.groupBy(*block).agg(*exprs(*(f"sum({v}) AS {n}" for n, v in sums.items())))
     starts = totals.selectExpr(*block, *(f"{before(n, within, ['part'])} AS {n}" for n in sums))

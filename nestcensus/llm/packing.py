@@ -37,8 +37,8 @@ def pack_documents(
 
     With attention confined to a piece, ``n`` tokens cost ``n + attention_weight * n ** 2``. Long
     documents are cut at ``capacity``, the pieces are dealt by hash into pools of about
-    ``pool_bytes`` of text, and ``balance`` fills each pool's sequences. A pool is a random sample of
-    the corpus, so neither a large source nor a long document can swell one.
+    ``pool_bytes`` of text, and ``balance`` fills each pool's sequences. A pool is a random sample
+    of the corpus, so neither a large source nor a long document can swell one.
     """
     texts = docs.selectExpr(DOC_ID, f"xxhash64({DOC_KEY}) AS doc_hash", TEXT)
     size = texts.selectExpr("sum(octet_length(text) + 64L)").first()[0] or 1

@@ -77,8 +77,8 @@ def judge_documents(docs: DataFrame, model: ChainCrf, min_content: float = 0.5)
 
     A text has ``base_failed`` if it has under 50 words, or if over half of them lie in three
     consecutive words that it has twice. Any other is kept if its ``content_share``, the share of
-    its words' characters in lines that the model labels content, is at least ``min_content``. A null
-    or blank text measures 0 throughout and fails. Each row is judged by its own text alone.
+    its words' characters in lines that the model labels content, is at least ``min_content``.
+    A null or blank text measures 0 throughout and fails. Each row is judged by its own text alone.
     """
     return _judged(docs.selectExpr(DOC_ID, TEXT), model, min_content)
 

@@ -157,7 +157,8 @@ def _remove_spans(slab: pa.RecordBatch) -> list:
     ends = [start - words.bounds[row], stop - words.bounds[row]]
     spans = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(ends, ["start", "stop"]))
 
-    cuts = np.column_stack([words.starts[start], words.stops[stop - 1]]) - words.text_bounds[row, None]
+    cuts = np.column_stack([words.starts[start], words.stops[stop - 1]])
+    cuts -= words.text_bounds[row, None]
     kept = []
     for text, (a, b) in zip(texts, pairwise(bounds)):
         edges = [0, *cuts[a:b].flat, len(text)]

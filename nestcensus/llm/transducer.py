@@ -39,7 +39,8 @@ class CountingTransducer:
 
     def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)
-        self._split, self._merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._merge = tokenizer.model.tokenize
         vocabulary = json.loads(definition)["model"]["vocab"]
         self._token_prefixes = {token[:n] for token in vocabulary for n in range(1, len(token))}
         self._token_ends = lru_cache(1 << 16)(self._token_ends)

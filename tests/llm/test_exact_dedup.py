@@ -38,7 +38,9 @@ def test_late_copies_and_colliding_digests_across_a_crash(spark, tmp_path):
     groups = stream().catch_up().groups().collect()
     assert Counter(row[:4] for row in groups) == Counter(grouped(early + late))
     verdicts = {row.doc_id: row[3:] for row in stream().verdicts().collect()}
-    assert [verdicts[n] for n in (3, 4, 7)] == [(50, True, None), (50, True, "x y"), (7, False, None)]
+    assert verdicts[3] == (50, True, None)
+    assert verdicts[4] == (50, True, "x y")
+    assert verdicts[7] == (7, False, None)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

@@ -61,7 +61,7 @@ def test_classes_links_and_texts_are_those_of_all_pairs(spark):
     docs = documents(spark, [(n, "\n".join(lines)) for n, lines in enumerate(texts)])
     rows = sorted(deduplicate_lines(docs, tile=3).collect())
     for (doc_id, lines), row in zip(enumerate(texts), rows, strict=True):
-        classes = [sorted(p for other in group.get(line, ()) for p in places[other]) for line in lines]
+        classes = [sorted(p for x in group.get(line, ()) for p in places[x]) for line in lines]
         assert row.repeated_lines == [
             (number, *members[0], degree[lines[number]], members[0] != (doc_id, number))
             for number, members in enumerate(classes)

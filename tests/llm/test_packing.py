@@ -60,7 +60,8 @@ def test_each_token_of_each_row_lies_in_one_piece(pieces, encode):
 def test_sequences_are_gapless_padded_and_nearly_full(pieces):
     filled = defaultdict(bytes)
     for piece in pieces.orderBy("offset").collect():
-        assert (4 * piece.offset, 4 * piece.length) == (len(filled[piece.sequence_id]), len(piece.ids))
+        assert 4 * piece.offset == len(filled[piece.sequence_id])
+        assert 4 * piece.length == len(piece.ids)
         filled[piece.sequence_id] += piece.ids
     sequences = {row.sequence_id: row.ids for row in training_sequences(pieces, 256).collect()}
     assert sequences == {number: ids.ljust(1024, b"\0") for number, ids in filled.items()}

@@ -30,7 +30,7 @@ def measures(text):
     own, text = words(text), text or ""
     triples = list(zip(own, own[1:], own[2:]))
     counts, lines = Counter(triples), [line for line in text.split("\n") if words(line)]
-    repeats = len({i + j for i, triple in enumerate(triples) if counts[triple] > 1 for j in range(3)})
+    repeats = len({i + j for i, t in enumerate(triples) if counts[t] > 1 for j in range(3)})
     symbols, duplicates = sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
     failed = len(own) < 50 or 2 * repeats > len(own)
     return len(own), sum(map(len, own)), symbols, duplicates, repeats, failed
