@@ -233,7 +233,7 @@ def _measure(
 def _measure_blocks(
     points: np.ndarray, targets: np.ndarray, chord: float, skip_self: bool
 ) -> np.ndarray:
-    """Points, targets and weights: one by one where it is a close call, and else summed under -1."""
+    """Points, targets and weights: singly where it is a close call, and else summed under -1."""
     squares, side = np.zeros((2, len(points), len(targets)))
     for axis in range(3):
         np.subtract.outer(points[:, axis], targets[:, axis].copy(), out=side)
@@ -249,4 +249,5 @@ def _measure_blocks(
     point, target = np.nonzero(close_call)
     rest = (surely & ~close_call) @ weights
     summed = np.flatnonzero(rest)
-    return np.hstack([[point, target, weights[target]], [summed, -np.ones_like(summed), rest[summed]]])
+    sums = [summed, np.full_like(summed, -1), rest[summed]]
+    return np.hstack([[point, target, weights[target]], sums])

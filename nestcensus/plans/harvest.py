@@ -71,7 +71,7 @@ def harvest_archives(
 
 
 def _open_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Per ``folder``, its ``packageid``, ``licence`` and data ``files``, or else its ``problem``."""
+    """Per ``folder``, its ``packageid``, ``licence`` and data ``files``, or its ``problem``."""
     names = f"'{FINISHED_FILE}', '{DESCRIPTOR_FILE}', '{METADATA_FILE}'"
     wanted = list_folders(spark, root).selectExpr("folder", f"explode(array({names})) AS name")
     layout = to_arrow_type(DataType.fromDDL(_FILES))
@@ -108,7 +108,7 @@ def _described_files(descriptor: str | None) -> list[dict] | None:
     None if the descriptor is broken, or does not declare both as quoted, comma-separated UTF-8.
     """
     try:
-        sections = {section.row_type: section for section in parse_descriptor(descriptor or "", ".")}
+        sections = {table.row_type: table for table in parse_descriptor(descriptor or "", ".")}
         tables = [sections[EVENT.iri], sections[OCCURRENCE.iri]]
     except (ParseError, KeyError, ValueError):
         return None

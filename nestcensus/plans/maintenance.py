@@ -78,7 +78,7 @@ def backfill_late_seasons(
 ) -> DataFrame:
     """Add each year's arrivals, late records of old seasons included, to counts stored by season.
 
-    The load of ``first_year`` takes everything received up to its end. A load stages its own counts,
+    The load of ``first_year`` takes everything received up to its end. A load stages its counts,
     and then replaces the seasons that it changes by the sum of all staged loads. Its marker keeps a
     checksum per season. So a restart skips what is done and counts nothing twice, and records that
     join a finished year later are still loaded. Records are expected to be added, never removed.

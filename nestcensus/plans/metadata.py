@@ -105,8 +105,9 @@ def describe_archive(
     ids = description.select(*DATASET).take(2)
     if len(ids) != 1 or ids[0].packageid is None:
         raise InvalidMetadataError("The description must be of one dataset, with its packageid")
+    packageid = F.lit(ids[0].packageid)
     parts = (
-        spark.read.parquet(f"{archive_dir}/{name}.parquet").withColumn("packageid", F.lit(ids[0][0]))
+        spark.read.parquet(f"{archive_dir}/{name}.parquet").withColumn("packageid", packageid)
         for name in ("location_information", "laying_ranges", "taxon_information")
     )
     judged = with_schema_verdict(eml.dataset_metadata(description, *parts), schema_path)
@@ -191,8 +192,8 @@ def metadata_schema_validation(
 ) -> DataFrame:
     """Validate every written metadata file against an XML schema, and release those that pass.
 
-    The files are those of ``dataset_metadata``. ``schema_path`` names an XSD on shared storage, such
-    as the official one; by default the rules of EML for the elements written here apply, and
+    The files are those of ``dataset_metadata``. ``schema_path`` names an XSD on shared storage,
+    such as the official one; by default the rules of EML for the elements written here apply, and
     ``schema`` says which. Passing documents go to ``released/``, and all of them are kept with
     their verdicts in ``schema_verdicts.parquet``.
     """

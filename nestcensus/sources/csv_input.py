@@ -102,10 +102,9 @@ def _wrapped_records(spark: SparkSession, uris: list[str]) -> DataFrame:
     counts its own, and only the blocks' totals are summed along the file.
     """
     lines = materialize(_lines(spark, _paths(uris)))
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(*exprs("sum(odd) AS odd"))
-        .selectExpr("file", "block", "sum(odd) OVER (PARTITION BY file ORDER BY block) - odd AS base")
+    totals = lines.groupBy("file", "block").agg(*exprs("sum(odd) AS odd"))
+    blocks = totals.selectExpr(
+        "file", "block", "sum(odd) OVER (PARTITION BY file ORDER BY block) - odd AS base"
     )
     running = "sum(odd) OVER (PARTITION BY file, block ORDER BY line ROWS UNBOUNDED PRECEDING)"
     counted = join_on(lines, blocks, ["file", "block"], "inner").selectExpr(
@@ -136,7 +135,7 @@ def _parse(
     records: DataFrame, header: str, names: list[str], columns: Columns, na_is_text: Collection[str]
 ) -> DataFrame:
     """The typed columns of each record, and its ``_fault`` if it has one."""
-    layout = ", ".join(f"{field} string" for field in [*(f"c{i}" for i in range(len(names))), "bad"])
+    layout = "".join(f"c{index} string, " for index in range(len(names))) + "bad string"
     fields = F.from_csv("text", layout, {"escape": '"', "columnNameOfCorruptRecord": "bad"})
     values = []
     for name, kind in columns.items():

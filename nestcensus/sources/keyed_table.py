@@ -71,8 +71,8 @@ class KeyedTable:
         if self.applied(label):
             return
         self._commit(rows, "changes", label, delete_if)
-        due = [p for p in self._current if len(self._folders("changes", [p])) >= self._compact_after]
-        if due:
+        changes = {part: len(self._folders("changes", [part])) for part in self._current}
+        if due := [part for part, count in changes.items() if count >= self._compact_after]:
             self._commit(self.read_with_deleted(due), "snapshot", "compaction", "deleted")
 
     def read(self, parts: Parts = None) -> DataFrame:

@@ -71,7 +71,7 @@ def first_arrivals(stream: DataFrame, columns: Iterable[str]) -> DataFrame:
     """One row for each distinct value of ``columns``, however far apart the repeats arrive.
 
     The state holds a 32-byte digest per value, not the value. Repeats within a batch of some ten
-    thousand rows are dropped before the shuffle, so a record sent a great many times is no hot spot.
+    thousand rows are dropped before the shuffle, so a much repeated record is no hot spot.
     """
     digest = f"unhex(sha2(to_json(struct({', '.join(columns)})), 256))"
     keyed = stream.selectExpr("*", f"{digest} AS digest")

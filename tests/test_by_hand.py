@@ -1,4 +1,4 @@
-"""Jobs on a few made-up rows at their boundaries, ties and null keys, with results worked by hand."""
+"""Jobs on a few made-up rows at their boundaries, ties and null keys, worked by hand."""
 
 import json
 from concurrent.futures import ThreadPoolExecutor
@@ -23,7 +23,8 @@ def nests(number=1, **values):
 
 def series(counts, first=2011, **values):
     """First clutches with these counts in consecutive seasons."""
-    return [r for year, n in enumerate(counts, first) for r in nests(n, breedingseason=year, **values)]
+    seasons = enumerate(counts, first)
+    return [row for year, n in seasons for row in nests(n, breedingseason=year, **values)]
 
 
 def laid(*days, **values):
@@ -220,7 +221,11 @@ CASES = {
     ),
     "monitoring_runs": (
         {"broods": series([2, 1, 0, 1]) + nests(**SECOND) + nests(breedingseason=None)},
-        [("AAA", 2011, 2012, 2, None, 3), ("AAA", 2014, 2014, 1, 1, 1), ("AAA", 2020, 2020, 1, 5, 0)],
+        [
+            ("AAA", 2011, 2012, 2, None, 3),
+            ("AAA", 2014, 2014, 1, 1, 1),
+            ("AAA", 2020, 2020, 1, 5, 0),
+        ],
     ),
     "orphan_references": (
         {
@@ -416,7 +421,11 @@ CASES = {
             + nests(species=B, **SECOND)
             + nests(breedingseason=None, species="C")
         },
-        [("AAA", 2011, A, 2, "present"), ("AAA", 2013, A, 0, "absent"), ("AAA", 2020, A, 0, "absent")],
+        [
+            ("AAA", 2011, A, 2, "present"),
+            ("AAA", 2013, A, 0, "absent"),
+            ("AAA", 2020, A, 0, "absent"),
+        ],
     ),
 }
 
@@ -425,7 +434,8 @@ CASES = {
 def results(request, spark, tmp_path_factory):
     """The selected jobs, started several at a time because one alone leaves most cores idle."""
     shared = {"pop_codes": SITES, "species_codes": CODES, "taxon_candidates": TAXA}
-    jobs = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    jobs = [item.callspec.params["job"] for item in selected]
 
     def run(job, folder):
         return JOBS[job](spark, write_tables(folder, **shared | CASES[job][0])).collect()

@@ -59,7 +59,7 @@ def resampled_quantiles(counts, levels):
 
 
 @pytest.mark.parametrize("network", ["sample", "awkward"])
-def test_intervals_lie_near_the_quantiles_of_all_possible_resamples(spark, sample, awkward, network):
+def test_intervals_lie_near_the_quantiles_of_all_resamples(spark, sample, awkward, network):
     folder = sample("0.01") if network == "sample" else awkward
     groups = frame("zero_filled_counts", folder).groupby(SEASON).n
     rows = estimates.abundance_confidence(spark, folder).collect()
