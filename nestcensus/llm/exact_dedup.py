@@ -50,9 +50,12 @@ class DedupStream:
     def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> "DedupStream":
         """Judge the files that are new since the last call, each exactly once."""
         parent, _, name = self._source.rstrip("/").rpartition("/")
-        reader = self._spark.readStream.schema(self._schema)
+        # By default a stream would pass over a file that arrives with an old modification time.
+        reader = self._spark.readStream.schema(self._schema).options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True
+        )
         # A file stream accepts a single file only by way of a pattern.
-        files = reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{parent}/{{{name}}}")
+        files = reader.parquet(f"{parent}/{{{name}}}")
         arrival = "struct(now() AS arrived, doc_id IS NULL AS unnamed, doc_id, locator) AS arrival"
         # Each file is a key too, which is how a batch learns what has arrived. Tasks reduce their
         # rows to one per key, so a text with a great many copies is no hot spot.

@@ -1,5 +1,6 @@
 """Streamed deduplication gives the groups of equal texts, whatever the batches and digests."""
 
+import os
 import re
 from collections import Counter, defaultdict
 
@@ -33,6 +34,7 @@ def test_late_copies_and_colliding_digests_across_a_crash(spark, tmp_path):
     pq.write_table(arrow_table(early), source / "first [1] 100%.parquet")
     stream().catch_up()
     pq.write_table(arrow_table(late), source / "second.parquet")
+    os.utime(source / "second.parquet", (1e9, 1e9))
     with crash_at_marker("finished/batch-1"):
         stream().catch_up()
     groups = stream().catch_up().groups().collect()
