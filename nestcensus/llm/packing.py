@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from nestcensus.functions import exprs
 from nestcensus.llm.byte_bpe import FragmentEncoder, read_definition
 from nestcensus.llm.corpus import DOC_ID, DOC_KEY, TEXT
 from nestcensus.llm.slabs import map_slabs, per_worker, run_bounds, slices, unroll, utf8
@@ -119,8 +120,7 @@ def training_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
     parts = pieces.selectExpr("sequence_id", "struct(offset, length, ids) AS part")
     return (
         parts.groupBy("sequence_id")
-        .agg({"part": "collect_list"})
-        .selectExpr("sequence_id", "sort_array(`collect_list(part)`) AS parts")
+        .agg(*exprs("sort_array(collect_list(part)) AS parts"))
         .selectExpr(
             "sequence_id",
             "parts.length AS lengths",

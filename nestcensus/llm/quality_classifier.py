@@ -1,7 +1,6 @@
 """A quality classifier: support vectors over naive Bayes features (Wang and Manning, 2012)."""
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -62,9 +61,9 @@ def train_quality_model(
         ratios = _log_count_ratios(examples)
         rate = min(max_examples / count, max_indicators / max(size, 1))
         sample = examples.where(f"(draw & {2**40 - 1}) < {rate * 2**40}D")
-        fit = partial(_fit, ratios=ratios, penalty=penalty)
-        fitted = sample.groupBy().applyInArrow(lambda rows: fit(rows), "weight double").toArrow()
-        solution[: len(fitted)] = fitted["weight"].to_numpy()
+        fitted = sample.groupBy().applyInArrow(lambda rows: _fit(rows, ratios, penalty), "w double")
+        weights = fitted.toArrow()["w"].to_numpy()
+        solution[: len(weights)] = weights
     release(examples)
     return QualityModel(ratios, solution[:-1], solution[-1])
 
