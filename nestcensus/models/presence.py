@@ -7,11 +7,11 @@ from nestcensus.operators.abundance import breeding_pairs
 from nestcensus.operators.joins import join_on, never_broadcast, spread, task_count
 from nestcensus.operators.ranking import rank_rows
 from nestcensus.operators.sites import site_centres
-from nestcensus.sources.workspace import materialize
+from nestcensus.sources.workspace import materialize, materialize_all
 
 # Ranges follow latitude more closely than longitude, so grid cells are 1° high and 8° wide.
 _CELL_COLUMNS = 45
-_KERNEL_ROWS, _KERNEL_COLUMNS = 2, 1
+_KERNEL_HEIGHTS = (1, 2, 4)
 _PRIOR_SITES = 2
 _CELL = ["cell_row", "cell_col"]
 
@@ -23,7 +23,8 @@ def regular_breeder_probability(
 
     A species is regular where it has a twentieth of the pairs. Its probability is its share of the
     train sites around, weighted by nearness on a grid, so that sites are never compared in pairs.
-    Every fifth site is held out for testing.
+    Every fifth site is held out for testing. The kernel's height is the one that best predicts each
+    train site from the others.
     """
     cells = (
         site_centres(pop_codes)
@@ -51,9 +52,13 @@ def regular_breeder_probability(
     species = labelled.groupBy("species").agg(
         *exprs(f"count_if({train} AND label = 1) / {train_sites} AS overall_share")
     )
-    around = _smoothed(sites.where(train), [], "sites_around")
-    regular = _smoothed(labelled.where(f"{train} AND label = 1"), ["species"], "regular_around")
-    rows = _with_every_species(join_on(sites, around, _CELL), species)
+    around, regular = materialize_all(
+        _smoothed(sites.where(train), [], "sites"),
+        _smoothed(labelled.where(f"{train} AND label = 1"), ["species"], "regular"),
+    )
+    chosen = f"height = {_best_height(around, regular, species)}"
+    around, regular = (table.where(chosen).drop("height") for table in (around, regular))
+    rows = _with_every_species(join_on(sites, around, _CELL), species, "popid")
     rows = join_on(rows, labelled.select("popid", "species", "label"), ["popid", "species"])
     return join_on(rows, regular, [*_CELL, "species"]).selectExpr(
         "popid",
@@ -66,20 +71,42 @@ def regular_breeder_probability(
 
 
 def _smoothed(rows: DataFrame, by: list[str], name: str) -> DataFrame:
-    """The rows per grid cell, spread over the cells around by a Gaussian kernel."""
-    shares = rows.groupBy(*by, *_CELL).count()
-    for offset, width in (("north", _KERNEL_ROWS), ("east", _KERNEL_COLUMNS)):
-        shares = shares.selectExpr("*", f"explode(sequence({-2 * width}, {2 * width})) AS {offset}")
-    weight = f"exp(-(pow(north / {_KERNEL_ROWS}, 2) + pow(east / {_KERNEL_COLUMNS}, 2)) / 2)"
+    """The rows in each grid cell, and those around it under a Gaussian kernel of each height."""
+    shares = (
+        rows.groupBy(*by, *_CELL)
+        .count()
+        .selectExpr("*", f"explode(array{_KERNEL_HEIGHTS}) AS height")
+        .selectExpr("*", "explode(sequence(-2 * height, 2 * height)) AS north")
+        .selectExpr("*", "explode(sequence(-2, 2)) AS east")
+    )
     cell = exprs(
         "cell_row + north AS cell_row", f"pmod(cell_col + east, {_CELL_COLUMNS}) AS cell_col"
     )
-    return shares.groupBy(*by, *cell).agg(*exprs(f"sum(count * {weight}) AS {name}"))
+    return shares.groupBy("height", *by, *cell).agg(
+        *exprs(
+            f"sum(IF(north = 0 AND east = 0, count, 0)) AS {name}_here",
+            f"sum(count * exp(-(pow(north / height, 2) + pow(east, 2)) / 2)) AS {name}_around",
+        )
+    )
+
+
+def _best_height(around: DataFrame, regular: DataFrame, species: DataFrame) -> int:
+    """The height with the least squared error when each train site is left out of its estimate."""
+    cells = _with_every_species(around.where("sites_here > 0"), species, *_CELL)
+    cells = join_on(cells, regular, ["height", *_CELL, "species"]).fillna(0)
+    others = f"(sites_around - 1 + {_PRIOR_SITES})"
+    if_not = f"((regular_around + {_PRIOR_SITES} * overall_share) / {others})"
+    error = (
+        f"regular_here * pow(1 - {if_not} + 1 / {others}, 2)"
+        f" + (sites_here - regular_here) * pow({if_not}, 2)"
+    )
+    errors = cells.groupBy("height").agg(*exprs(f"round(sum({error}), 6) AS error"))
+    return min(errors.select("error", "height").collect(), default=(0, _KERNEL_HEIGHTS[0]))[1]
 
 
-def _with_every_species(sites: DataFrame, species: DataFrame) -> DataFrame:
-    """Sites are dealt into shards, and each shard is joined with its own copy of the checklist."""
-    shards = 4 * task_count(sites)
+def _with_every_species(rows: DataFrame, species: DataFrame, *key: str) -> DataFrame:
+    """Rows are dealt into shards, and each shard is joined with its own copy of the checklist."""
+    shards = 4 * task_count(rows)
     copies = species.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
-    dealt = sites.selectExpr("*", f"pmod(hash(popid), {shards}) AS shard")
+    dealt = rows.selectExpr("*", f"pmod(hash({', '.join(key)}), {shards}) AS shard")
     return spread(dealt, "shard").join(never_broadcast(copies), "shard").drop("shard")

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from nestcensus.models import bootstrap, clutch_type, forecast, lay_date
+from nestcensus.models import bootstrap, clutch_type, forecast, lay_date, presence
 from nestcensus.models.population_index import population_index
 from nestcensus.operators import totals
 from nestcensus.operators.abundance import HAS_CLUTCH_TYPE, breeding_pairs, watched_counts
@@ -212,6 +212,22 @@ def test_regular_breeders_are_predicted_at_held_out_sites(spark, sample, awkward
         assert ((test.p_regular - test.label) ** 2).mean() < 0.85 * guessing
 
 
+def test_the_broods_of_held_out_sites_change_no_probability(spark, sample):
+    tables = Tables(spark, sample("0.001"))
+
+    def predict(broods):
+        return presence.regular_breeder_probability(broods, tables.pop_codes, tables.species_codes)
+
+    before = predict(tables.broods)
+    held_out = before.where("subset = 'test'").select("popid")
+    extra = join_on(tables.broods, held_out, ["popid"], "semi").selectExpr(
+        "* EXCEPT (species)", f"'{before.first().species}' AS species"
+    )
+    after = predict(tables.broods.unionByName(extra))
+    assert_same_table(before.drop("label"), after.drop("label"))
+    assert not before.exceptAll(after).isEmpty()
+
+
 def test_sites_lie_nearest_to_their_own_community(spark, sample):
     rows = estimates.site_community_types(spark, sample("0.01")).toPandas().set_index("popid")
     pairs = listed_pairs(sample("0.01"))
