@@ -98,13 +98,23 @@ def population_synchrony(
         of_side = series.selectExpr(f"popid AS popid_{side}", "species", f"counts AS counts_{side}")
         pairs = join_on(pairs, of_side, key, "inner")
 
-    pearson = "try_divide(regr_sxy(n_a, n_b), sqrt(regr_sxx(n_a, n_b) * regr_syy(n_a, n_b)))"
+    def total(term: str) -> str:
+        return f"aggregate(common, 0D, (total, n) -> total + {term})"
+
+    both = "map_zip_with(counts_a, counts_b, (season, a, b) -> named_struct('a', a, 'b', b))"
+    ab, aa, bb = (total(f"(n.{x} - mean_{x}) * (n.{y} - mean_{y})") for x, y in ("ab", "aa", "bb"))
     correlated = (
-        pairs.selectExpr("*", "explode(counts_a) AS (breedingseason, n_a)")
-        .selectExpr("*", "try_element_at(counts_b, breedingseason) AS n_b")
-        .groupBy("popid_a", "popid_b", "species")
-        .agg(*exprs("count(n_b) AS seasons", f"{without_noise(pearson)} AS correlation"))
-        .where(f"seasons >= {min_seasons}")
+        pairs.selectExpr("*", f"filter(map_values({both}), n -> n.a + n.b IS NOT NULL) AS common")
+        .where(f"size(common) >= {min_seasons}")
+        .selectExpr("*", *(f"{total(f'n.{x}')} / size(common) AS mean_{x}" for x in "ab"))
+        .selectExpr("*", f"try_divide({ab}, sqrt({aa} * {bb})) AS pearson")
+        .selectExpr(
+            "popid_a",
+            "popid_b",
+            "species",
+            "bigint(size(common)) AS seasons",
+            f"{without_noise('pearson')} AS correlation",
+        )
     )
     for side in "ab":
         centres = pop_codes.selectExpr(
