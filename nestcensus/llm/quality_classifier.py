@@ -61,8 +61,10 @@ def train_quality_model(
         ratios = _log_count_ratios(examples)
         rate = min(max_examples / count, max_indicators / max(size, 1))
         sample = examples.where(f"(draw & {2**40 - 1}) < {rate * 2**40}D")
-        fitted = sample.groupBy().applyInArrow(lambda rows: _fit(rows, ratios, penalty), "w double")
-        weights = fitted.toArrow()["w"].to_numpy()
+        fitted = sample.groupBy().applyInArrow(
+            lambda rows: _fit(rows, ratios, penalty), "weight double"
+        )
+        weights = fitted.toArrow()["weight"].to_numpy()
         solution[: len(weights)] = weights
     release(examples)
     return QualityModel(ratios, solution[:-1], solution[-1])
