@@ -24,6 +24,8 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "256",
+    # Each state partition would otherwise reserve megabytes of disk, however little it holds.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 _LOCATOR = "named_struct('file', _metadata.file_path, 'row', _metadata.row_index) AS locator"
 _VERDICTS = (
