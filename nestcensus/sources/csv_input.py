@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from nestcensus.functions import exprs
 from nestcensus.functions.delimited import is_well_quoted, null_if_missing
-from nestcensus.operators.joins import join_on
 from nestcensus.schemas import Columns, MissingColumnError, require_columns
 from nestcensus.sources.csv_files import literal_path
 from nestcensus.sources.workspace import materialize
@@ -98,26 +97,30 @@ def _layouts(spark: SparkSession, path: str) -> list[tuple[str, bool, list[str]]
 def _wrapped_records(spark: SparkSession, uris: list[str]) -> DataFrame:
     """The lines of these files, with those of one record joined again.
 
-    A line starts inside quotes if an odd number of odd lines precede it. Each block of a file
-    counts its own, and only the blocks' totals are summed along the file.
+    Its odd lines cut a block of a file into stretches that lie inside and outside quotes in turn.
+    Only the blocks' counts of them are summed along the file, to tell which stretches are which.
     """
-    lines = materialize(_lines(spark, _paths(uris)))
-    totals = lines.groupBy("file", "block").agg(*exprs("sum(odd) AS odd"))
-    blocks = totals.selectExpr(
-        "file", "block", "sum(odd) OVER (PARTITION BY file ORDER BY block) - odd AS base"
+    lines, block = materialize(_lines(spark, _paths(uris))), ["file", "block"]
+    cuts = "sort_array(collect_list(IF(odd = 1, line, NULL))) AS cuts"
+    blocks = lines.groupBy(*block).agg(*exprs(cuts, "min(line) AS first", "max(line) AS last"))
+    before = "sum(size(cuts)) OVER (PARTITION BY file ORDER BY block) - size(cuts) AS before"
+    stretches = """transform(sequence(0, size(cuts)), i -> struct(
+        before + i AS number,
+        coalesce(get(cuts, i - 1), first) AS start,
+        coalesce(get(cuts, i), last) AS end))"""
+    wrapped = materialize(
+        blocks.join(blocks.selectExpr(*block, before), block)
+        .selectExpr(f"inline({stretches})")
+        .where("number % 2 = 1")
+        .selectExpr("number", "explode(sequence(start, end)) AS line")
     )
-    running = "sum(odd) OVER (PARTITION BY file, block ORDER BY line ROWS UNBOUNDED PRECEDING)"
-    counted = join_on(lines, blocks, ["file", "block"], "inner").selectExpr(
-        "*", f"base + {running} - odd AS before"
-    )
-    is_whole = "odd = 0 AND before % 2 = 0"
     joined = (
-        counted.where(f"NOT ({is_whole})")
-        .groupBy("file", *exprs("before DIV 2 AS record"))
+        lines.join(wrapped, "line")
+        .groupBy("file", "number")
         .agg(*exprs("sort_array(collect_list(struct(block, line, text))) AS parts"))
         .selectExpr("file", "parts[0].block", "parts[0].line", r"array_join(parts.text, '\n')")
     )
-    return counted.where(is_whole).select("file", "block", "line", "text").union(joined)
+    return lines.join(wrapped, "line", "anti").select(*block, "line", "text").union(joined)
 
 
 def _column_names(header: str, columns: Columns, file: str) -> list[str]:
