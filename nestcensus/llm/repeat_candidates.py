@@ -55,8 +55,9 @@ def likely_sources(regions: DataFrame, window: int) -> DataFrame:
     They are among its windows ``first`` to ``last``. Windows are compared by 64-bit hash only.
     """
     schema = "hash long, region long, source long, first short, last short"
+    texts = regions.select("region", "text")
     return (
-        map_slabs(regions.select("region", "text"), partial(_windows, window=window), schema, _SLAB_BYTES)
+        map_slabs(texts, partial(_windows, window=window), schema, _SLAB_BYTES)
         .selectExpr("*", "min(region) OVER (PARTITION BY hash) AS earliest")
         .where("source IS NOT NULL OR earliest < region")
         .groupBy("region", *exprs("coalesce(source, earliest) AS source"))
@@ -87,8 +88,8 @@ def _anchors(slab: pa.RecordBatch, window: int) -> list:
     keys = np.append(anchors[first], anchors[run_start] ^ (run_start + 1))
     start, stop = start[np.append(first, run_start)], stop[np.append(first, run_stop - 1)]
     row = words.owner[start]
-    is_run = np.arange(len(keys)) >= len(first)
-    return [keys, slab["doc"].take(row), start - words.bounds[row], stop - words.bounds[row], is_run]
+    origin, is_run = words.bounds[row], np.arange(len(keys)) >= len(first)
+    return [keys, slab["doc"].take(row), start - origin, stop - origin, is_run]
 
 
 def _leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -123,11 +124,11 @@ def _windows(slab: pa.RecordBatch, window: int) -> list:
     row = words.owner[starts]
     position = starts - words.bounds[row]
 
-    # Codes are given out in order of appearance, so each first window raises their maximum.
-    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
-    is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    order, earliest = np.argsort(hashes), np.empty(len(hashes), np.int64)
+    equal = run_bounds(hashes[order])
+    earliest[order] = np.repeat(np.minimum.reduceat(order, equal[:-1]), np.diff(equal))
+    is_first, source = earliest == np.arange(len(hashes)), row[earliest]
     first, later = np.flatnonzero(is_first), np.flatnonzero(~is_first)
-    source = row[first[codes]]
     later = later[np.argsort(row[later] * len(regions) + source[later], kind="stable")]
     bounds = run_bounds(row[later], source[later])
     opening, closing = later[bounds[:-1]], later[bounds[1:] - 1]

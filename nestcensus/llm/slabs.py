@@ -17,6 +17,8 @@ SLAB_BYTES = 1 << 20
 # An odd 64-bit multiplier, 2^64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def map_slabs(
     rows: DataFrame,
@@ -76,7 +78,7 @@ def slices(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def offsets(lengths: Iterable[int]) -> np.ndarray:
-    """Where each of these stretches starts when they are laid end to end, and where the last ends."""
+    """Where each stretch starts when they are laid end to end, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
@@ -112,12 +114,20 @@ def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     done = 1
     while done < width:
         step = min(done, width - done)
-        mixed = hashes[:-step] * GOLDEN
-        hashes = (mixed ^ mixed >> np.uint64(29)) * GOLDEN + hashes[step:]
+        hashes = _mixed(hashes[:-step]) + hashes[step:]
         done += step
     return hashes
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """A permutation of the 64-bit integers that spreads each bit over all the others."""
+    values = values ^ values >> np.uint64(32)
+    values *= GOLDEN
+    values ^= values >> np.uint64(29)
+    values *= GOLDEN
+    return values
+
+
 class Words:
     """The words of some texts: their runs of bytes other than ASCII white space.
 
@@ -150,14 +160,26 @@ class Words:
         return slices(*self.spaced()).dictionary_encode()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word that is the same in every task."""
-        words = self.encoded()
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, utf8(words.dictionary)), np.uint64)
-        return distinct[words.indices.to_numpy()]
+        """A 64-bit hash of each word that is the same in every task.
+
+        Nearly all words have at most 16 bytes, and are read as two integers without a loop.
+        """
+        padded = self.data.tobytes() + bytes(7)
+        eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        lengths = self.stops - self.starts
+        head = eight_from[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+        hashes = _mixed(_mixed(head) + lengths.view(np.uint64))
+        longer = np.flatnonzero(lengths > 8)
+        hashes[longer] = _mixed(hashes[longer] + eight_from[self.stops[longer] - 8])
+        longest = np.flatnonzero(lengths > 16)
+        spans = zip(self.starts[longest].tolist(), self.stops[longest].tolist())
+        hashes[longest] = [xxhash.xxh3_64_intdigest(padded[start:stop]) for start, stop in spans]
+        return hashes
 
     def windows(self, width: int) -> np.ndarray:
         """The words at which ``width`` consecutive words of one text begin."""
-        return np.flatnonzero(self.owner[: max(len(self) - width + 1, 0)] == self.owner[width - 1 :])
+        of_last = self.owner[width - 1 :]
+        return np.flatnonzero(self.owner[: len(of_last)] == of_last)
 
 
 def is_blank(data: np.ndarray) -> np.ndarray:
