@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from nestcensus.functions import exprs
-from nestcensus.llm.corpus import DOC_KEY, DOC_KEY_TYPE, TEXT, carry_columns, store
+from nestcensus.llm.corpus import DOC_KEY, DOC_KEY_TYPE, TEXT, carry_columns, fetch, store, without
 from nestcensus.llm.slabs import Words, map_slabs, unroll, utf8
 from nestcensus.operators.components import connected_components
 from nestcensus.operators.joins import join_on, spread
@@ -40,11 +40,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each component of ``near_duplicate_groups``: one that has its smallest id."""
     grouped = _with_keepers(docs, shingle_words, max_distance, tile)
+    doubtful = store(grouped.groupBy("doc", "keeper").count().where("doc != keeper OR count > 1"))
     rows, restore = carry_columns(docs, "doc_id", "text")
-    keepers = grouped.where("doc = keeper").select("doc")
-    kept = rows.selectExpr("*", f"{DOC_KEY} AS doc").join(keepers, "doc", "semi")
-    repeat_number = "row_number() OVER (PARTITION BY doc ORDER BY doc) AS repeat"
-    return restore(kept.selectExpr("*", repeat_number).where("repeat = 1"))
+    keyed = rows.selectExpr("*", f"{DOC_KEY} AS doc")
+    kept = restore(without(keyed, doubtful, "doc"))
+    repeated_keepers = doubtful.where("doc = keeper").select("doc")
+    if repeated_keepers.isEmpty():
+        return kept
+    return kept.union(restore(fetch(keyed, repeated_keepers, "doc").dropDuplicates(["doc"])))
 
 
 def fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
