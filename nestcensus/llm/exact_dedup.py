@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from nestcensus.functions import exprs
-from nestcensus.llm.corpus import DOC_ID, carry_columns, fetch, single_spaced, store
+from nestcensus.llm.corpus import DOC_ID, carry_columns, fetch, single_spaced, store, without
 from nestcensus.operators.joins import join_on
 from nestcensus.session import settings
 from nestcensus.sources.csv_files import literal_path
@@ -156,14 +156,32 @@ def exact_duplicate_groups(spark: SparkSession, source: str, digest: str = SHA25
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows that ``DedupStream`` keeps. They are first written out, to give them locators."""
-    spark = docs.sparkSession
-    rows, restore = carry_columns(docs, "doc_id", "text")
-    source = scratch_path(spark)
-    rows.write.parquet(source)
-    dropped = store(exact_duplicate_groups(spark, source).where("NOT kept").select("locator"))
-    located = spark.read.schema(rows.schema).parquet(source).selectExpr("*", _LOCATOR)
-    return restore(located.join(dropped, "locator", "anti"))
+    """The rows that ``DedupStream`` keeps.
+
+    Unless ``docs`` is simply a Parquet folder, it is first written out, to give its rows locators.
+    """
+    spark, (rows, restore) = docs.sparkSession, carry_columns(docs, "doc_id", "text")
+    files, source = docs, _parquet_folder(docs)
+    if not source:
+        rows.write.parquet(source := scratch_path(spark))
+        files = spark.read.schema(rows.schema).parquet(source)
+    place = "named_struct('file', xxhash64({}), 'row', {}) AS place".format
+    dropped = exact_duplicate_groups(spark, source).where("NOT kept")
+    dropped = store(dropped.selectExpr(place("locator.file", "locator.row")))
+    located = files.select("*", files.metadataColumn("_metadata")).toDF(*rows.columns, "origin")
+    located = located.selectExpr("*", place("origin.file_path", "origin.row_index"))
+    return restore(without(located, dropped, "place"))
+
+
+def _parquet_folder(docs: DataFrame) -> str | None:
+    """The folder of Parquet files that ``docs`` reads as it is, if it does no more than that."""
+    spark, files = docs.sparkSession, docs.inputFiles()
+    if files and files[0].endswith(".parquet"):
+        folder = _path(files[0]).rpartition("/")[0]
+        for spelling in (folder, folder.removeprefix("file://")):
+            if docs.sameSemantics(spark.read.schema(docs.schema).parquet(spelling)):
+                return folder
+    return None
 
 
 def _located(files: DataFrame) -> DataFrame:

@@ -51,6 +51,15 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert all(row[:4] in odd_rows() and list(row[5:]) == CLASHING for row in kept)
 
 
+def test_a_parquet_folder_is_streamed_in_place_but_a_selection_is_not(spark, tmp_path):
+    pq.write_table(arrow_table([(1, "a"), (2, "a"), (3, "a")]), tmp_path / "part.parquet")
+    docs = spark.read.parquet(str(tmp_path))
+    kept = drop_exact_duplicates(docs)
+    assert set(docs.inputFiles()) <= set(kept.inputFiles())
+    assert [row.doc_id for row in kept.collect()] == [1]
+    assert [row.doc_id for row in drop_exact_duplicates(docs.where("doc_id > 1")).collect()] == [2]
+
+
 def test_the_job_matches_its_sql(spark, sample):
     expected = run_sql(queries.EXACT_DUPLICATES_SQL, sample("0.01"))
     assert_same_table(queries.exact_duplicates(spark, sample("0.01")), expected)
