@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from nestcensus.functions import exprs
-from nestcensus.llm.corpus import DOC_KEY, carry_columns, store, word_count
+from nestcensus.llm.corpus import DOC_KEY, carry_columns, fetch, store, word_count
 from nestcensus.operators.joins import join_on
 
 
@@ -40,20 +40,29 @@ def mix_documents(
 
     The document at which a source's budget ends appears once more, cut after the last word taken.
     If ``docs`` has the ``length_column``, it then holds the characters that are left.
+    Any other row's copies follow from comparing its draw with that one's, so it is not shuffled.
     """
+    plan = store(_plan(docs, weights, share, max_epochs, seed))
+    last_taken = "max(if(taken > epochs * size, draw, NULL)) AS cut"
+    cuts = store(plan.groupBy("source", "epochs").agg(*exprs(last_taken)))
+    rows, restore = carry_columns(docs, "doc_id", "text", "source", length_column)
     identity = "struct(source, doc) AS identity"
+    keyed = rows.selectExpr("*", f"{DOC_KEY} AS doc", _draw(seed), identity)
+    others = (
+        join_on(keyed, cuts, ["source"], "inner")
+        .where(r"draw IS DISTINCT FROM cut AND text RLIKE r'\S'")
+        .selectExpr("*", "explode(array_repeat(0, int(epochs + if(draw < cut, 1, 0)))) AS copy")
+    )
+
     takings = (
-        _plan(docs, weights, share, max_epochs, seed)
+        join_on(plan, cuts, ["source"], "semi", "draw = cut")
         .groupBy(*exprs(identity), "size")
         .agg(*exprs("sum(taken) AS taken", "count(*) AS repeats"))
-        .where("taken > 0")
         .selectExpr("identity", "repeats", "taken DIV size AS whole", "taken % size AS part")
     )
-    rows, restore = carry_columns(docs, "doc_id", "text", "source", length_column)
     # Repeated rows share an identity, and take turns in supplying its copies.
     copies = (
-        rows.selectExpr("*", f"{DOC_KEY} AS doc", identity)
-        .join(store(takings), "identity")
+        fetch(keyed, store(takings), "identity")
         .selectExpr(
             "*",
             "row_number() OVER (PARTITION BY identity ORDER BY identity) AS turn",
@@ -66,7 +75,7 @@ def mix_documents(
     for column, if_cut in (("text", head), (length_column, "length(text)")):
         if column in rows.columns:
             copies = copies.withColumn(column, *exprs(f"if(copy > whole, {if_cut}, {column})"))
-    return restore(copies)
+    return restore(others).union(restore(copies))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -119,6 +128,10 @@ def with_sums_before(
     )
 
 
+def _draw(seed: int) -> str:
+    return f"xxhash64({seed}, doc) AS draw"
+
+
 def _plan(
     docs: DataFrame, weights: DataFrame, share: float, max_epochs: int, seed: int
 ) -> DataFrame:
@@ -133,7 +146,7 @@ def _plan(
         "bigint(round(target)) DIV greatest(source_size, 1) AS epochs",
         "bigint(round(target)) % greatest(source_size, 1) AS rest",
     )
-    drawn = sized.selectExpr("*", f"xxhash64({seed}, doc) AS draw")
+    drawn = sized.selectExpr("*", _draw(seed))
     ordered = with_sums_before(drawn, ["draw", "doc"], {"words_before": "size"}, ["source"])
     return join_on(ordered, budgets, ["source"], "inner").selectExpr(
         "*", "epochs * size + least(size, greatest(rest - words_before, 0)) AS taken"
