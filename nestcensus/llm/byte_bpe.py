@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from nestcensus.llm.slabs import is_blank, offsets, slices, utf8
 
-_CACHED_FRAGMENTS = 400_000
+_CACHED_FRAGMENTS = 150_000
 _LONGEST_CACHED = 64
 
 

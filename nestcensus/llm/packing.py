@@ -77,7 +77,7 @@ def pack_documents(
         )
 
     pool = f"pmod(xxhash64(doc_hash, copy, start), {ceil(size / pool_bytes)}) AS pool"
-    pieces = map_slabs(texts, cut, _PIECES, slab_bytes=4 << 20)
+    pieces = map_slabs(texts, cut, _PIECES, slab_bytes=2 << 20)
     return pieces.selectExpr("*", pool).groupBy("pool").applyInArrow(place, _PLACED)
 
 

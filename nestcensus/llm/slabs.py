@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLAB_BYTES = 1 << 20
+_BATCH_BYTES = 4 << 20
 
 # An odd 64-bit multiplier, 2^64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -29,8 +30,10 @@ def map_slabs(
     """Turn each slab of rows into the columns of ``schema``, given in order as arrays or lists.
 
     A slab ends with the row that takes its ``text`` to ``slab_bytes``, so a task's memory depends
-    on the longest text but not on the size of its partition.
+    on the longest text but not on the size of its partition. The session's Arrow batches are made
+    no larger than the largest slabs, as each is held several times over outside the heap.
     """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
     layout = arrow_schema(schema)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,6 +41,7 @@ def map_slabs(
             lengths = pc.binary_length(batch["text"]).to_numpy()
             for start, stop in pairwise(run_bounds(offsets(lengths)[:-1] // slab_bytes)):
                 yield pa.record_batch(list(columns_of(batch[start:stop])), layout)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(convert, schema)
 
