@@ -2,16 +2,24 @@
 
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from nestcensus.llm.slabs import is_blank, offsets, slices, utf8
+from nestcensus.llm.slabs import code_points, offsets, slices
 
-_CACHED_FRAGMENTS = 150_000
-_LONGEST_CACHED = 64
+LETTER, DIGIT, OTHER, SPACE = range(1, 5)
+
+# The English contractions that the standard byte-level split pattern makes pieces of their own.
+CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
+
+# Merging side by side takes time quadratic in a fragment's bytes; the library's own does not.
+_LONGEST_IN_STEP = 48
 
 
 def read_definition(path: str | None = None) -> str:
@@ -41,43 +49,153 @@ def _is_plain_marker(token: dict) -> bool:
     return not binds_context and token["content"].split() == [token["content"]]
 
 
+def special_strings(definition: str) -> re.Pattern:
+    """Finds the strings that are one token wherever they stand, the longest first."""
+    markers = (token["content"] for token in json.loads(definition)["added_tokens"])
+    return re.compile("|".join(map(re.escape, sorted(markers, key=len, reverse=True))) or "(?!)")
+
+
+def character_kind(tokenizer: Tokenizer, character: str) -> int:
+    """What a character is to the split pattern, by the tokenizer's own Unicode tables."""
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    examples = {LETTER: "a", DIGIT: "1", OTHER: "!"}
+    kinds = (kind for kind, like in examples.items() if len(split(like + character)) == 1)
+    return next(kinds, SPACE)
+
+
 class FragmentEncoder:
-    """Gives the ids that the tokenizer gives, but asks it only once about each distinct word.
+    """Gives the ids that the tokenizer gives, working on the words of many texts side by side.
 
-    No token runs from a word into the white space after it, so a text can be cut there and the
-    fragments encoded apart.
+    No token runs across a cut of the split pattern, so each distinct fragment between two cuts is
+    merged once. No words are remembered between calls, so a rich vocabulary costs no memory.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._special = special_strings(definition)
+        self._kinds = np.zeros(0x110000, np.uint8)
+        id_of = self._tokenizer.token_to_id
+
+        # A printable byte is spelt as itself, and the others in turn by the characters from 256.
+        alphabet, spare = set(ByteLevel.alphabet()), map(chr, range(256, 512))
+        spellings = (own if own in alphabet else next(spare) for own in map(chr, range(256)))
+        self._byte_ids = np.array(list(map(id_of, spellings)), "<u4")
+
+        merges = json.loads(definition)["model"]["merges"]
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
+        left, right, merged = np.array([(id_of(a), id_of(b), id_of(a + b)) for a, b in pairs]).T
+        keys = pd.Index(left << 32 | right)
+        in_force = ~keys.duplicated("last")
+        self._pairs, self._merged = keys[in_force], merged[in_force]
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' bounds among them."""
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        text_bounds = offsets(list(map(len, texts)))
-        blank = is_blank(data)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = blank[1:] & ~blank[:-1]
-        # The character before may be Unicode white space if its first byte is C2, E1, E2 or E3.
-        cut[2:] &= data[:-1] != 0xC2
-        cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-        cut[text_bounds] = True
-        cuts = np.flatnonzero(cut)
-
-        fragments = slices(data, cuts).dictionary_encode()
-        distinct = [self._known.get(f) or self._ask(f) for f in utf8(fragments.dictionary)]
-        bounds = offsets([len(ids) // 4 for ids in distinct])
-        table = pa.LargeListArray.from_arrays(bounds, np.frombuffer(b"".join(distinct), "<u4"))
-        encoded = table.take(fragments.indices)
+        decoded = [text.decode(errors="replace") for text in texts]
+        joined, text_bounds = "".join(decoded), offsets(list(map(len, decoded)))
+        found = [
+            (start + match.start(), start + match.end())
+            for start, text in zip(text_bounds.tolist(), decoded)
+            for match in self._special.finditer(text)
+        ]
+        specials = np.array(found, np.int64).reshape(-1, 2)
+        cuts = self._cuts(code_points(joined), text_bounds, specials)
+
+        data = np.frombuffer(joined.encode() + b" ", np.uint8)
+        character_starts = np.flatnonzero(data & 0xC0 != 0x80)
+        fragments = slices(data, character_starts[cuts]).dictionary_encode()
+        markers = fragments.indices.to_numpy()[np.searchsorted(cuts, specials[:, 0])]
+        encoded = self._encode_each(fragments.dictionary, markers).take(fragments.indices)
         text_starts = np.searchsorted(cuts, text_bounds)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[text_starts]
 
-    def _ask(self, fragment: bytes) -> bytes:
-        text = fragment.decode(errors="replace")
-        ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self._known) >= _CACHED_FRAGMENTS:
-            self._known.clear()
-        if len(fragment) <= _LONGEST_CACHED:
-            self._known[fragment] = ids
-        return ids
+    def _cuts(self, points: np.ndarray, bounds: np.ndarray, specials: np.ndarray) -> np.ndarray:
+        """Where the split pattern cuts. It sees across neither a text's nor a special's ends."""
+        kind = self._kinds_of(points)
+        wall = np.zeros(len(points) + 1, bool)
+        wall[bounds] = wall[specials] = True
+        cut = wall.copy()
+        cut[1:-1] |= kind[1:] != kind[:-1]
+        # The last character of white space is split off, and a space then joins what follows.
+        last_blank = (kind[:-1] == SPACE) & (kind[1:] != SPACE) & ~wall[1:-1]
+        cut[:-2] |= last_blank
+        cut[1:-1] &= ~(last_blank & (points[:-1] == ord(" ")))
+
+        apostrophes = np.flatnonzero((points == ord("'")) & cut[:-1])
+        for contraction in CONTRACTIONS:
+            at = apostrophes
+            for step, letter in enumerate(contraction[1:], 1):
+                at = at[~wall[at + step]]
+                at = at[points[at + step] == ord(letter)]
+            cut[at + 1], cut[at + len(contraction)] = False, True
+        for start, stop in specials:
+            cut[start + 1 : stop] = False
+        return np.flatnonzero(cut)
+
+    def _kinds_of(self, points: np.ndarray) -> np.ndarray:
+        kind = self._kinds.take(points)
+        new = np.flatnonzero(kind == 0)
+        for point in np.unique(points[new]).tolist():
+            self._kinds[point] = character_kind(self._tokenizer, chr(point))
+        kind[new] = self._kinds[points[new]]
+        return kind
+
+    def _encode_each(self, fragments: pa.Array, markers: np.ndarray) -> pa.LargeListArray:
+        """The ids of each fragment; those numbered in ``markers`` are special strings.
+
+        Fragments of equal length form a matrix. Each merges its best pair and joins the matrix
+        that is one narrower, or is finished if it has no pair left to merge.
+        """
+        _, bounds, data = fragments.buffers()
+        bounds = np.frombuffer(bounds, np.int64, len(fragments) + 1)
+        symbols = self._byte_ids[np.frombuffer(data or b"", np.uint8, bounds[-1])]
+        lengths = np.diff(bounds)
+        apart = lengths > _LONGEST_IN_STEP
+        apart[markers] = True
+        finished = [([n], self._ask(fragments[n].as_py())) for n in np.flatnonzero(apart).tolist()]
+        lengths[apart] = 0
+
+        longest = lengths.max(initial=0)
+        rows, (ids, ranks) = np.empty(0, np.int64), np.empty((2, 0, longest), "<u4")
+        first_ranks = self._ranks(symbols, np.roll(symbols, -1))
+        first_ranks[bounds[1:] - 1] = len(self._merged)
+        for width in range(longest, 0, -1):
+            joining = np.flatnonzero(lengths == width)
+            cells = bounds[joining, None] + np.arange(width)
+            rows = np.append(rows, joining)
+            ids, ranks = np.vstack([ids, symbols[cells]]), np.vstack([ranks, first_ranks[cells]])
+            best = ranks.argmin(axis=1)
+            going = ranks[np.arange(len(rows)), best] < len(self._merged)
+            finished.append((rows[~going], ids[~going]))
+            rows, (ids, ranks) = rows[going], self._merge(ids[going], ranks[going], best[going])
+        return _in_order(finished, len(fragments))
+
+    def _merge(self, ids: np.ndarray, ranks: np.ndarray, column: np.ndarray) -> list[np.ndarray]:
+        """Merge each row's id in ``column`` with the next; ``ranks`` rate each id with its next."""
+        count, width = len(ids), ids.shape[1] - 1
+        at = np.arange(count) * width + column
+        gone = at + np.arange(count)
+        merged = self._merged[ranks.ravel()[gone]]
+        ids, ranks = np.delete(ids, gone), np.delete(ranks, gone)
+        ids[at] = merged
+        changed = np.append(at[column > 0] - 1, at[column < width - 1])
+        ranks[changed] = self._ranks(ids[changed], ids[changed + 1])
+        return [ids.reshape(count, width), ranks.reshape(count, width)]
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Each pair's place among the merge rules, or a number beyond them if it has none."""
+        return self._pairs.get_indexer(left.astype(np.int64) << 32 | right).astype("<u4")
+
+    def _ask(self, fragment: bytes) -> np.ndarray:
+        return np.array([self._tokenizer.encode(fragment.decode(), add_special_tokens=False).ids])
+
+
+def _in_order(blocks: list[tuple], count: int) -> pa.LargeListArray:
+    """The rows of several matrices as one list, each at the place given beside its matrix."""
+    lengths = np.zeros(count, np.int64)
+    for places, matrix in blocks:
+        lengths[places] = matrix.shape[1]
+    bounds = offsets(lengths)
+    values = np.empty(bounds[-1], "<u4")
+    for places, matrix in blocks:
+        values[bounds[places, None] + np.arange(matrix.shape[1])] = matrix
+    return pa.LargeListArray.from_arrays(bounds, values)

@@ -1,13 +1,10 @@
 """Counting tokens with a finite-state transducer, without producing the tokens."""
 
-import json
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from nestcensus.llm.byte_bpe import read_definition
+from nestcensus.llm.byte_bpe import read_definition, special_strings
 from nestcensus.llm.corpus import DOC_ID, TEXT
 from nestcensus.llm.slabs import code_points, map_slabs, offsets, per_worker, unroll, utf8
 from nestcensus.llm.transducer import END_OF_TEXT, SPECIAL_TOKEN, START, CountingTransducer
@@ -24,8 +21,7 @@ def count_tokens(
     counts as one. A null or empty text has no tokens. Nothing is shuffled.
     """
     definition = read_definition(tokenizer_path)
-    markers = [token["content"] for token in json.loads(definition)["added_tokens"]]
-    special = re.compile("|".join(map(re.escape, sorted(markers, key=len, reverse=True))) or "(?!)")
+    special = special_strings(definition)
     transducer = per_worker(docs.sparkSession, definition, CountingTransducer)
 
     def count(slab: pa.RecordBatch) -> list:

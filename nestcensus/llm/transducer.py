@@ -6,6 +6,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+from nestcensus.llm.byte_bpe import CONTRACTIONS, OTHER, SPACE, character_kind
 from nestcensus.llm.slabs import GOLDEN
 
 START = 0
@@ -14,10 +15,7 @@ START = 0
 END_OF_TEXT = "\ud800"
 SPECIAL_TOKEN = "\ud801"
 
-# The English contractions that the standard byte-level split pattern makes pieces of their own.
-_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-
-_IDLE, _LETTER, _DIGIT, _OTHER, _SPACE, _APOSTROPHE = range(6)
+_IDLE, _APOSTROPHE = 0, SPACE + 1
 _INITIAL = (_IDLE, "", "")
 _SLOT_BITS = 21
 _MAX_STATES = 400_000
@@ -38,7 +36,7 @@ class CountingTransducer:
     MAX_LANES = 1 << 15
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge = tokenizer.model.tokenize
         vocabulary = json.loads(definition)["model"]["vocab"]
@@ -95,11 +93,11 @@ class CountingTransducer:
             return _INITIAL, self._count(rest) + (character == SPECIAL_TOKEN)
 
         kind, spelt = self._classify(character)
-        if piece == _SPACE:
+        if piece == SPACE:
             # The last character of white space is split off, and a space then joins what follows.
             last = self._classify(held)[1]
-            if kind == _SPACE:
-                return self._settle(_SPACE, pending + last, character)
+            if kind == SPACE:
+                return self._settle(SPACE, pending + last, character)
             if held == " ":
                 return self._settle(kind, last + spelt, emitted=self._count(pending))
             emitted = self._count(pending) + self._count(last)
@@ -108,18 +106,18 @@ class CountingTransducer:
         else:
             emitted = self._count(pending)
 
-        if kind == _SPACE:
-            return (_SPACE, "", character), emitted
+        if kind == SPACE:
+            return (SPACE, "", character), emitted
         if character == "'":
             return (_APOSTROPHE, "", character), emitted
         return self._settle(kind, spelt, emitted=emitted)
 
     def _read_after_apostrophe(self, seen: str) -> tuple[State, int]:
-        if seen in _CONTRACTIONS:
+        if seen in CONTRACTIONS:
             return _INITIAL, self._count(seen)
-        if any(contraction.startswith(seen) for contraction in _CONTRACTIONS):
+        if any(contraction.startswith(seen) for contraction in CONTRACTIONS):
             return (_APOSTROPHE, "", seen), 0
-        state, total = (_OTHER, "'", ""), 0
+        state, total = (OTHER, "'", ""), 0
         for character in seen[1:]:
             state, emitted = self._read(state, character)
             total += emitted
@@ -150,7 +148,5 @@ class CountingTransducer:
         return ends
 
     def _classify(self, character: str) -> tuple[int, str]:
-        """A character's kind by the tokenizer's own Unicode tables, and its spelling in bytes."""
-        examples = {_LETTER: "a", _DIGIT: "1", _OTHER: "!"}
-        kinds = (kind for kind, like in examples.items() if len(self._split(like + character)) == 1)
-        return next(kinds, _SPACE), self._split(character)[0][0]
+        """A character's kind, and its spelling in bytes."""
+        return character_kind(self._tokenizer, character), self._split(character)[0][0]

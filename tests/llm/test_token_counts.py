@@ -57,6 +57,22 @@ def test_fragments_encode_as_the_whole_text_does(encoder, encode, texts):
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == list(map(encode, texts))
 
 
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [""],
+        ["it'", "s", "we'l", "l ", "", "go", "'s't''d 's\n's'llama"],
+        ["a  <|endoftext|>'s<|endoftext|><|endoftext\n\n<|endoftext|> !", "<|endof", "text|>"],
+        [f"x {unit * n} y" for unit in ("a", "=", " ", "0", "é", "🐣") for n in (47, 48, 49, 5001)],
+        [prose(seed, 2000, lang) for seed, lang in enumerate(("aa", "bb", "cc"))],
+    ],
+    ids=["empty", "contractions", "special strings", "long runs", "prose"],
+)
+def test_fragments_at_the_ends_of_texts_and_of_any_length(encoder, encode, texts):
+    ids, bounds = encoder.encode([text.encode() for text in texts])
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == list(map(encode, texts))
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="not a plain byte-level BPE"):
         read_definition(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
