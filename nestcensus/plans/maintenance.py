@@ -16,7 +16,7 @@ from nestcensus.session import run_together
 from nestcensus.sources.files import Storage
 from nestcensus.sources.keyed_table import KeyedTable
 from nestcensus.sources.tables import Tables, empty_table
-from nestcensus.sources.workspace import materialize, output_folder, own_output
+from nestcensus.sources.workspace import materialize, output_folder, own_output, release
 
 _MEASURES = {"n": "bigint", "sample_size": "bigint", "start_date": "date", "end_date": "date"}
 _SEASON_COUNTS = {
@@ -47,19 +47,25 @@ def merge_brood_updates(
 def refresh_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored event measures up to date with the corrections.
 
-    The first run stores the measures of the uncorrected broods. After that only the events that an
-    update touches are measured again, and only those that then differ are written.
+    The first run stores the measures of the uncorrected broods. After that only the events that a
+    new update touches are measured again, and only those that then differ are written. Updates are
+    noted as absorbed last, so a stopped run is made up for. The feed is expected only to grow.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "events")
     broods, updates = tables.broods, tables.brood_updates
     store = KeyedTable(spark, f"{folder}/event_measures", {**EVENT_KEY, **_MEASURES}, EVENT_KEY)
+    absorbed = KeyedTable(spark, f"{folder}/absorbed", {"update_id": "bigint"}, ["update_id"])
+    arrived = updates.select("update_id", "broodid").distinct()
+    new = materialize(join_on(arrived, absorbed.read(), absorbed.key, "anti"))
     _, current = run_together(
         spark,
         lambda: store.initialise(event_measures(broods)),
-        lambda: materialize(corrections.remeasured_events(broods, updates)),
+        lambda: materialize(corrections.remeasured_events(broods, updates, new)),
     )
     changed = join_on(current, store.read_with_deleted(), store.columns, "anti")
     store.upsert(changed, delete_if="n IS NULL")
+    absorbed.upsert(new)
+    release(new, current)
     return store.read()
 
 

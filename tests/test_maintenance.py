@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from nestcensus.operators import corrections
 from nestcensus.plans import maintenance, quality
 from nestcensus.sources.keyed_table import KeyedTable
 from nestcensus.sources.tables import Tables
@@ -77,6 +78,27 @@ def test_a_refresh_writes_only_the_events_that_change(spark, tmp_path):
     assert refresh() == {"VIA": True, "AAA": False}
 
 
+def test_a_refresh_measures_only_what_unabsorbed_updates_touch(spark, tmp_path, monkeypatch):
+    broods = [brood(1, popid="ONE"), brood(2, popid="TWO")]
+    updates = [update(5, 1, brood(1), "delete"), update(6, 1, brood(2, popid="VIA"))]
+    folder = write_tables(tmp_path / "in", broods=broods, brood_updates=updates)
+    measured, touched_events = [], corrections.touched_events
+
+    def noting_sites(*tables):
+        events = touched_events(*tables)
+        measured.append({row.popid for row in events.collect()})
+        return events
+
+    monkeypatch.setattr(corrections, "touched_events", noting_sites)
+    with crash_at_marker("absorbed/commits"):
+        maintenance.refresh_events(spark, folder, str(tmp_path))
+    maintenance.refresh_events(spark, folder, str(tmp_path))
+    add_file(folder, "brood_updates", [updates[0], update(2, 2, brood(2, popid="END"))])
+    stored = maintenance.refresh_events(spark, folder, str(tmp_path))
+    assert measured == [{"ONE", "TWO", "VIA"}, {"ONE", "TWO", "VIA"}, {"TWO", "VIA", "END"}]
+    assert_same_table(stored, run_sql(statement("corrected_events"), folder))
+
+
 @pytest.mark.parametrize("marker", ["2024/STAGED", "2024/FINISHED"])
 def test_a_stopped_backfill_counts_nothing_twice_and_spares_other_seasons(spark, tmp_path, marker):
     arrivals = [(2019, -400), (2020, -1), (None, -1), (2020, 400), (None, 400), (2024, 400)]
