@@ -13,6 +13,7 @@ from nestcensus.llm.byte_bpe import FragmentEncoder, read_definition
 from nestcensus.llm.corpus import DOC_ID, DOC_KEY, TEXT
 from nestcensus.llm.slabs import map_slabs, per_worker, run_bounds, slices, unroll, utf8
 
+_FEW_COPIES = 4
 _PIECES = "doc_id long, doc_hash long, copy long, doc_tokens long, start long, ids binary"
 _PLACED = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
@@ -39,7 +40,9 @@ def pack_documents(
     With attention confined to a piece, ``n`` tokens cost ``n + attention_weight * n ** 2``. Long
     documents are cut at ``capacity``, the pieces are dealt by hash into pools of about
     ``pool_bytes`` of text, and ``balance`` fills each pool's sequences. A pool is a random sample
-    of the corpus, so neither a large source nor a long document can swell one.
+    of the corpus, so neither a large source nor a long document can swell one. Repeated rows are
+    told apart by their position: if they come out of a shuffle, store them first, so that a task
+    that is run again meets them in the same order.
     """
     texts = docs.selectExpr(DOC_ID, f"xxhash64({DOC_KEY}) AS doc_hash", TEXT)
     size = texts.selectExpr("sum(octet_length(text) + 64L)").first()[0] or 1
@@ -52,7 +55,7 @@ def pack_documents(
         start = number * capacity
         pieces = slices(ids, 4 * np.append(bounds[row] + row + start, len(ids)))
         doc_hash = slab["doc_hash"].to_numpy()
-        copy = _copy_numbers(doc_hash)
+        copy = _copy_numbers(doc_hash, slab["serial"].to_numpy())
         return [slab["doc_id"].take(row), doc_hash[row], copy[row], tokens[row], start, pieces]
 
     def cost(length: int) -> float:
@@ -77,7 +80,8 @@ def pack_documents(
         )
 
     pool = f"pmod(xxhash64(doc_hash, copy, start), {ceil(size / pool_bytes)}) AS pool"
-    pieces = map_slabs(texts, cut, _PIECES, slab_bytes=2 << 20)
+    numbered = texts.selectExpr("*", "monotonically_increasing_id() AS serial")
+    pieces = map_slabs(numbered, cut, _PIECES, slab_bytes=2 << 20)
     return pieces.selectExpr("*", pool).groupBy("pool").applyInArrow(place, _PLACED)
 
 
@@ -130,8 +134,13 @@ def training_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
     )
 
 
-def _copy_numbers(keys: np.ndarray) -> np.ndarray:
-    """Number the rows that share a key, so that repeated rows go to different pools."""
+def _copy_numbers(keys: np.ndarray, serials: np.ndarray) -> np.ndarray:
+    """Number the rows that share a key, so that repeated rows go to different pools.
+
+    Many copies take their table-wide ``serials``, or every slab would fill the same few pools.
+    """
     order, numbers = np.argsort(keys, kind="stable"), np.empty(len(keys), np.int64)
-    numbers[order] = unroll(np.diff(run_bounds(keys[order])))[1]
+    copies = np.diff(run_bounds(keys[order]))
+    key, number = unroll(copies)
+    numbers[order] = np.where(copies[key] > _FEW_COPIES, serials[order], number)
     return numbers

@@ -70,3 +70,13 @@ def test_sequences_are_gapless_padded_and_nearly_full(pieces):
 
 def test_no_rows(spark):
     assert pack_documents(documents(spark, [])).collect() == []
+
+
+def test_a_row_repeated_in_every_partition_is_spread_over_all_pools(spark):
+    docs = spark.range(0, 400, 1, 20).selectExpr("7L AS doc_id", "'the same row' AS text")
+    pieces = pack_documents(docs, pool_bytes=300)
+    pools = pieces.selectExpr("shiftright(sequence_id, 28) AS pool", "length", "doc_tokens")
+    loads = pools.groupBy("pool", "doc_tokens").sum("length").collect()
+    copies = [tokens / doc_tokens for _, doc_tokens, tokens in loads]
+    assert sum(copies) == 400
+    assert max(copies) < 20
