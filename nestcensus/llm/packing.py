@@ -13,6 +13,7 @@ from nestcensus.llm.byte_bpe import FragmentEncoder, read_definition
 from nestcensus.llm.corpus import DOC_ID, DOC_KEY, TEXT
 from nestcensus.llm.slabs import map_slabs, per_worker, run_bounds, slices, unroll, utf8
 
+_SLAB_BYTES = 512 << 10
 _FEW_COPIES = 4
 _PIECES = "doc_id long, doc_hash long, copy long, doc_tokens long, start long, ids binary"
 _PLACED = (
@@ -81,7 +82,7 @@ def pack_documents(
 
     pool = f"pmod(xxhash64(doc_hash, copy, start), {ceil(size / pool_bytes)}) AS pool"
     numbered = texts.selectExpr("*", "monotonically_increasing_id() AS serial")
-    pieces = map_slabs(numbered, cut, _PIECES, slab_bytes=2 << 20)
+    pieces = map_slabs(numbered, cut, _PIECES, _SLAB_BYTES)
     return pieces.selectExpr("*", pool).groupBy("pool").applyInArrow(place, _PLACED)
 
 

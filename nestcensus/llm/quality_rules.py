@@ -30,6 +30,7 @@ _FEATURES: dict[str, tuple[float, Callable[[Lines], np.ndarray]]] = {
 # The values beyond which a line is surely no prose.
 _NOISE_LIMITS = {"echoes": 0.7, "symbols": 0.7, "capitals": 0.7, "non-letters": 0.6}
 _CHAIN_LINES = 16
+_SLAB_BYTES = 256 << 10
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
     " content_chars long"
@@ -116,7 +117,7 @@ def _judged(
         totals = (np.bincount(lines.text, count, len(slab)).astype(np.int64) for count in counts)
         return [*slab.select(carried.names).columns, *totals]
 
-    return map_slabs(rows, measure, f"{carried.toDDL()}, {_MEASURES}").selectExpr(
+    return map_slabs(rows, measure, f"{carried.toDDL()}, {_MEASURES}", _SLAB_BYTES).selectExpr(
         "* EXCEPT (content_chars)",
         f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
         " AS base_failed",

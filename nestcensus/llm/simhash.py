@@ -18,6 +18,7 @@ from nestcensus.operators.joins import join_on, spread
 
 _SEED = 42
 _MAX_TABLES = 256
+_SLAB_BYTES = 256 << 10
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
 
 
@@ -121,6 +122,7 @@ def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int, tile:
             docs.selectExpr(f"{DOC_KEY} AS doc", TEXT),
             lambda slab: [slab["doc"], fingerprints(utf8(slab["text"]), shingle_words)],
             f"doc {DOC_KEY_TYPE}, fingerprint long",
+            _SLAB_BYTES,
         )
     )
     distinct = store(signed.groupBy("fingerprint").agg(*exprs("min(doc) AS first")))
