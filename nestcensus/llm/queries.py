@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nestcensus.llm.corpus import read_documents, read_labels, single_spaced
+from nestcensus.llm.corpus import read_documents, read_labels, single_spaced, store
 from nestcensus.llm.exact_dedup import exact_duplicate_groups
+from nestcensus.llm.filter_audit import audit_filters
 from nestcensus.llm.language_id import identify_languages, learn_profiles
 from nestcensus.llm.line_dedup import deduplicate_lines
+from nestcensus.llm.manifest import Manifest, folded_root, hash_leaves, siblings
 from nestcensus.llm.mixing import cyclic_weights, mix_plan
 from nestcensus.llm.packing import pack_documents
 from nestcensus.llm.quality_classifier import score_quality, train_quality_model
@@ -140,6 +142,87 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_documents(docs, train_line_model(docs))
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, at each step of each of their orders."""
+    return audit_filters(read_documents(spark, data_dir), read_labels(spark, data_dir))
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+    SELECT
+        doc_id,
+        coalesce(source, '') AS part,
+        coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT
+        part,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+        concat(
+            if(len(words) < 50, 'A', ''),
+            if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+            if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+            if(rank() OVER (PARTITION BY body ORDER BY doc_id) > 1, 'E', '')
+        ) AS failed
+    FROM texts
+), kinds AS (
+    SELECT *, count(*) AS n FROM judged GROUP BY ALL
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x
+), steps AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order, unnest([1, 2, 3, 4, 5]) AS step
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+), fates AS (
+    SELECT
+        *,
+        filter_order[step] AS letter,
+        list_min([i FOR i IN range(1, 7) IF i = 6 OR contains(failed, filter_order[i])]) AS leaves
+    FROM kinds, steps
+), counted AS (
+    SELECT
+        part,
+        filter_order,
+        step,
+        sum(if(leaves > step, n, 0))::BIGINT AS kept,
+        sum(if(leaves = step, n, 0))::BIGINT AS removed,
+        sum(if(leaves < step AND contains(failed, letter), n, 0))::BIGINT AS redundant,
+        sum(if(failed = letter, n, 0))::BIGINT AS unique_fails,
+        sum(if(leaves = step AND good, n, 0))::BIGINT AS good_lost,
+        sum(if(leaves = step AND toxic, n, 0))::BIGINT AS toxic_lost,
+        letter
+    FROM fates GROUP BY ALL
+)
+SELECT
+    * EXCLUDE (letter),
+    (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley,
+    letter AS "filter"
+FROM counted
+"""
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the manifest, and whether its proof holds in a tampering drill.
+
+    In the drill, every other document by checksum of its id loses the line feeds of its text.
+    """
+    tampered = rf"IF({_fold(0, of=2)}, replace(text, '\n', ''), text)"
+    leaves = store(hash_leaves(read_documents(spark, data_dir), {"text": tampered}))
+    proofs = Manifest(leaves, arity=3).versions(leaves)
+    folded = f"coalesce(version_root, {folded_root('leaf', 'ancestors')})"
+    return proofs.selectExpr(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        f"sha2(concat_ws('', {siblings('ancestors')}), 256) AS proof_sha256",
+        f"{folded} AS folded_root",
+    ).selectExpr("*", "folded_root = root AS verified")
+
+
 def _fold(number: int, of: int) -> str:
     """SQL for whether a document is in this fold. One without an id is in none."""
     return f"(crc32(string(doc_id)) % {of} <=> {number})"

@@ -2,9 +2,11 @@
 
 import random
 import re
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMA = pa.schema(
@@ -16,6 +18,7 @@ SCHEMA = pa.schema(
         "n_chars": pa.int64(),
     }
 )
+LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
 SYLLABLES = {
     "aa": "th er on an re he in ed nd ha at en".split(),
     "bb": "sch ung ber keit ä ö zu pf tz ge lich".split(),
@@ -25,7 +28,7 @@ SYLLABLES = {
 # Names that the operators use for working columns or results.
 CLASHING = (
     "doc size kept n_words locator digest identity part copy repeat fingerprint start score"
-    " _metadata carried_2 a.b"
+    " _metadata carried_2 a.b words hash failed salt leaf root tree toxic gains"
 ).split()
 
 
@@ -79,11 +82,27 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows)).repartition(3).selectExpr("*", *extra)
 
 
+def label_table(rows: list[tuple]) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(LABELS.names, row)) for row in rows], LABELS)
+
+
+def write_corpus(folder: Path, rows: list[tuple], labels: list[tuple] = ()) -> str:
+    """A folder with these documents, further columns under clashing names included, and labels."""
+    table = arrow_table(rows)
+    for name in CLASHING:
+        table = table.append_column(name, pa.array([name] * len(rows), pa.string()))
+    folder.mkdir(exist_ok=True)
+    pq.write_table(table, folder / "documents.parquet")
+    pq.write_table(label_table(labels), folder / "labels.parquet")
+    return str(folder)
+
+
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+        for name in ("documents", "labels"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
