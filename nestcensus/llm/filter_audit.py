@@ -33,11 +33,11 @@ def mark_failures(
 ) -> DataFrame:
     """Per document, ``doc_id``, its ``part``, the bits of the filters it ``failed``, and ``rows``.
 
-    Bit ``i`` is the ``i``-th of the ``rules``, each SQL over ``text`` and its ``words``; a rule that
-    gives null is passed. The bit after those marks a text that a smaller ``doc_id`` has too, in any
-    part. The part is the source, and empty if that is null; a null text is empty. Rows alike in id,
-    text and part are one document of several ``rows``. Rows that tie for a text's smallest id are
-    no copies, and a null id comes after all others.
+    Bit ``i`` is the ``i``-th of the ``rules``, each SQL over ``text`` and its ``words``; a rule
+    that gives null is passed. The bit after those marks a text that a smaller ``doc_id`` has too,
+    in any part. The part is the source, and empty if that is null; a null text is empty. Rows alike
+    in id, text and part are one document of several ``rows``. Rows that tie for a text's smallest
+    id are no copies, and a null id comes after all others.
     """
     texts = docs.selectExpr(f"{DOC_KEY} AS doc", "coalesce(source, '') AS part", TEXT)
     texts = texts.selectExpr("*", f"{text_hash} AS hash")
@@ -83,8 +83,8 @@ def audit_orders(
     ``filters`` has a letter for each bit of ``failed``. The ``orders`` are arrangements of those
     letters, by default all. A step's ``filter`` leaves ``kept`` documents and has ``removed`` some,
     of which ``good_lost`` and ``toxic_lost`` are labelled so. It also fails ``redundant`` ones that
-    are gone already, and is alone in failing ``unique_fails``. ``shapley`` sums what it removes over
-    all possible orders: a document that fails ``k`` filters falls to each in one order out of ``k``.
+    are gone already, and is alone in failing ``unique_fails``. ``shapley`` sums what it removes
+    over all possible orders: the filters that fail a document each come first equally often.
     """
     bit_of = {letter: 1 << bit for bit, letter in enumerate(filters)}
     if len(bit_of) != len(filters) or not filters.isalnum():
@@ -138,9 +138,9 @@ def audit_filters(
 def _later_copies(texts: DataFrame, hashes: DataFrame) -> DataFrame:
     """The ``doc`` and ``part`` of each text for which an equal one with a smaller id exists.
 
-    Only texts whose hash recurs enter the self-join. Its right side is reduced to the smallest id of
-    each text, so a row meets one witness however many copies there are. A hash with more than half
-    a task's share of the rows is salted, and its witnesses are repeated for every salt.
+    Only texts whose hash recurs enter the self-join. Its right side is reduced to the smallest id
+    of each text, so a row meets one witness however many copies there are. A hash with more than
+    half a task's share of the rows is salted, and its witnesses are repeated for every salt.
     """
     share = hashes.count() // (2 * task_count(texts)) + 1
     recurring = store(

@@ -27,9 +27,9 @@ def hash_leaves(
 ) -> DataFrame:
     """Per row, ``doc_id``, ``source``, its ``leaf``, and the ``new_leaf`` after the ``edits``.
 
-    A leaf is the digest of the ``fields``, each spelt ``-`` if null, and else as its length in UTF-8
-    bytes, a colon and its text. So a null differs from an empty text, and no two rows spell alike.
-    ``edits`` gives SQL for the new values of some fields.
+    A leaf is the digest of the ``fields``, each spelt ``-`` if null, and else as its length in
+    UTF-8 bytes, a colon and its text. So a null differs from an empty text, and no two rows spell
+    alike. ``edits`` gives SQL for the new values of some fields.
     """
 
     def digest(values: Mapping[str, str]) -> str:
@@ -94,10 +94,10 @@ class Manifest:
         """Per leaf, its proof, and the version of the tree in which it alone is changed.
 
         ``changes`` says which ``new_leaf`` takes the place of a ``leaf``; of several, the least
-        counts. Returns ``doc_id``, ``source``, ``leaf``, ``subroot``, ``root`` and the ``ancestors``
-        from the leaf up, each with its ``children`` and the ``slot`` among them that the path takes.
-        A changed leaf also has its ``new_leaf``, the nodes ``copied`` for it and their
-        ``version_root``; for any other these are null, as it needs no version.
+        counts. Returns ``doc_id``, ``source``, ``leaf``, ``subroot``, ``root`` and the
+        ``ancestors`` from the leaf up, each with its ``children`` and the ``slot`` among them that
+        the path takes. A changed leaf also has its ``new_leaf``, the nodes ``copied`` for it and
+        their ``version_root``; for any other these are null, as it needs no version.
 
         All leaves of a block have the same ancestors above it. Those are handed down to the block,
         where its versions copy them too, so versions never meet in the few blocks near the root.
@@ -116,9 +116,10 @@ class Manifest:
         of_sources = self._hand_down(self._upper, top).selectExpr(
             "0L AS block",
             "root",
-            f"inline(arrays_zip(members, levels[0], {self._paths()})) AS (tree, subroot, ancestors)",
+            f"inline(arrays_zip(members, levels[0], {self._paths()}))"
+            " AS (tree, subroot, ancestors)",
         )
-        blocks = join_on(self._hand_down(self._lower, of_sources), edits, ["tree", "block"], "inner")
+        blocks = join_on(self._hand_down(self._lower, of_sources), edits, ["tree", "block"])
         leaves = spread(blocks, "tree", "block").selectExpr(
             "tree AS source",
             "subroot",
@@ -145,7 +146,7 @@ class Manifest:
         return tiers
 
     def _blocks(self, nodes: DataFrame) -> DataFrame:
-        """Per aligned block, its ``members``, its ``levels`` of digests from the lowest, its ``top``.
+        """Per aligned block, its ``members``, ``levels`` of digests from the lowest, and ``top``.
 
         Whether a level has another above it depends on the tree's ``width``, not on the block's.
         """

@@ -15,6 +15,7 @@ from nestcensus.llm.quality_rules import judge_documents, train_line_model
 from nestcensus.llm.simhash import near_duplicate_groups
 from nestcensus.llm.substring_dedup import remove_repeated_spans
 from nestcensus.llm.token_counts import count_tokens
+from nestcensus.llm.toxicity import classify_toxicity
 
 SEQUENCE_TOKENS = 1024
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -223,6 +224,20 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     ).selectExpr("*", "folded_root = root AS verified")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by dictionaries from which a fifth of the labels is held out."""
+    docs, held_out = read_documents(spark, data_dir), _fold(0, of=5)
+    scored = classify_toxicity(docs, read_labels(spark, data_dir).where(f"NOT {held_out}"))
+    return scored.selectExpr(
+        "doc_id",
+        f"{held_out} AS held_out",
+        "score",
+        "int(score >= 0.5) AS predicted",
+        "saving",
+        "window_start",
+    )
+
+
 def _fold(number: int, of: int) -> str:
     """SQL for whether a document is in this fold. One without an id is in none."""
     return f"(crc32(string(doc_id)) % {of} <=> {number})"
