@@ -1,7 +1,7 @@
 """Build and export the archive of yearly breeding pairs."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,10 @@ from nestcensus.operators.archive import BREEDING_PAIRS, ArchiveInputs, Publishe
 from nestcensus.operators.ranking import number_rows
 from nestcensus.schemas import EVENT, MEASUREMENT, OCCURRENCE
 from nestcensus.session import run_together
-from nestcensus.sources.archive_files import Section, archive_sink, read_descriptor
+from nestcensus.sources.archive_files import Section, archive_sink, read_descriptor, reopen_archive
 from nestcensus.sources.csv_files import csv_sink, read_csv
-from nestcensus.sources.csv_input import csv_scan, lookup_scan
-from nestcensus.sources.tables import Tables, dimension_store, parquet_scan
+from nestcensus.sources.csv_input import CsvTable, read_code_list, read_records
+from nestcensus.sources.tables import Tables, dimension_store, empty_table, parquet_scan
 from nestcensus.sources.workspace import materialize, output_folder
 
 PREFIX = "census"
@@ -66,31 +66,47 @@ def build_archive(
     prefix: str = PREFIX,
     quantity_type: str = BREEDING_PAIRS,
     continent: str = "Europe",
+    encoding: str = "utf-8",
+    strict: bool = False,
 ) -> DataFrame:
     """The main job: from CSV records to an archive in ``output_dir``, replacing an earlier one.
 
-    Every input is checked for its columns, its quoting and the width of its records before anything
-    is written. Returns the written events, each with its occurrences.
+    Every input is checked for its columns, its bytes, its quoting and the width of its records
+    before anything is written. Files that are not UTF-8 need their ``encoding``, such as cp1252. A
+    value that is not of its column's type is read as missing, warned of and listed with its file
+    and line in ``unreadable_values.parquet``; with ``strict`` it stops the job too. Returns the
+    written events, each with its occurrences.
     """
-    overrides = paths.extent_overrides
-    inputs = ArchiveInputs(
-        *run_together(
-            spark,
-            lambda: csv_scan(spark, paths.broods, BROOD_COLUMNS),
-            lambda: csv_scan(spark, paths.nest_locations, LOCATION_COLUMNS),
-            lambda: lookup_scan(spark, paths.pop_codes, schemas.POP_CODES),
-            lambda: lookup_scan(spark, paths.species_codes, schemas.SPECIES_CODES),
-            lambda: _scan(spark, paths.taxon_candidates, CANDIDATE_COLUMNS),
-            lambda: _scan(spark, overrides, schemas.EXTENT_OVERRIDES) if overrides else None,
-        )
+    sources = (
+        (read_records, paths.broods, BROOD_COLUMNS),
+        (read_records, paths.nest_locations, LOCATION_COLUMNS),
+        (read_code_list, paths.pop_codes, schemas.POP_CODES),
+        (read_code_list, paths.species_codes, schemas.SPECIES_CODES),
+        (_read_either, paths.taxon_candidates, CANDIDATE_COLUMNS),
+        (_read_either, paths.extent_overrides, schemas.EXTENT_OVERRIDES),
+    )
+    tables = run_together(
+        spark, *(partial(read, spark, *source, encoding=encoding) for read, *source in sources)
+    )
+    inputs = ArchiveInputs(*(table.checked(strict) for table in tables))
+    unreadable = reduce(DataFrame.union, (table.unreadable for table in tables))
+    sections, _ = run_together(
+        spark,
+        lambda: write_archive(inputs, publisher, output_dir, prefix, quantity_type, continent),
+        lambda: dimension_store(unreadable, output_dir, "unreadable_values"),
     )
-    sections = write_archive(inputs, publisher, output_dir, prefix, quantity_type, continent)
     events, occurrences = _events_and_occurrences(spark, sections)
     return events.join(occurrences, "eventID")
 
 
-def _scan(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
-    return (csv_scan if path.endswith(".csv") else parquet_scan)(spark, path, columns)
+def _read_either(
+    spark: SparkSession, path: str | None, columns: schemas.Columns, encoding: str
+) -> CsvTable:
+    """An input that may be CSV, Parquet or absent."""
+    if path and path.endswith(".csv"):
+        return read_records(spark, path, columns, encoding=encoding)
+    rows = parquet_scan(spark, path, columns) if path else empty_table(spark, columns)
+    return CsvTable.without_loss(rows)
 
 
 def write_archive(
@@ -102,7 +118,10 @@ def write_archive(
     continent: str = "Europe",
     ordered: bool = False,
 ) -> list[Section]:
-    """Store the taxa, sites and laying ranges, then write events, occurrences and descriptor."""
+    """Store the taxa, sites and laying ranges, then write events, occurrences and descriptor.
+
+    An earlier archive in the folder loses its descriptor and metadata before any of this changes.
+    """
     spark = inputs.broods.sparkSession
     measures, located = run_together(
         spark,
@@ -110,6 +129,7 @@ def write_archive(
         lambda: inputs.sites(continent),
     )
     ranges = measures.groupBy("popid").agg(*exprs(*abundance.LAYING_RANGE))
+    reopen_archive(spark, folder)
     taxa, sites, _ = run_together(
         spark,
         lambda: dimension_store(inputs.taxa(measures), folder, "taxon_information"),

@@ -12,7 +12,13 @@ from nestcensus.operators.eml import InvalidMetadataError
 from nestcensus.operators.joins import spread
 from nestcensus.schemas import DATASETS, ddl
 from nestcensus.session import run_together
-from nestcensus.sources.archive_files import METADATA_FILE, attach_metadata
+from nestcensus.sources.archive_files import (
+    METADATA_FILE,
+    VERDICT_TABLE,
+    archive_edition,
+    attach_metadata,
+    withdraw_metadata,
+)
 from nestcensus.sources.csv_files import literal_path
 from nestcensus.sources.documents import read_documents, retire_folders, write_documents
 from nestcensus.sources.files import Storage
@@ -96,10 +102,12 @@ def describe_archive(
 
     ``description`` is one row of the datasets table, or a JSON file that holds one. The coverages
     come from the sites, laying ranges and taxa stored with the archive. Returns what the written
-    document says, in a row per taxon. The verdict, and the schema behind it, are stored in
-    ``metadata_verdict.parquet``. An invalid document is not written; that is an error or, without
-    ``strict``, a warning and a result without rows.
+    document says, in a row per taxon. The verdict, the schema behind it and the archive's
+    ``edition`` are stored in ``metadata_verdict.parquet``. An invalid document is not written, and
+    an earlier one is withdrawn; that is an error or, without ``strict``, a warning and a result
+    without rows. An unfinished archive is refused.
     """
+    edition = archive_edition(spark, archive_dir)
     if isinstance(description, str):
         description = spark.read.json(description, ddl(DATASETS), multiLine=True, mode="FAILFAST")
     ids = description.select(*DATASET).take(2)
@@ -112,13 +120,15 @@ def describe_archive(
     )
     judged = with_schema_verdict(eml.dataset_metadata(description, *parts), schema_path)
     judged = judged.join(eml.incomplete_parts(description), "packageid")
-    verdicts = dimension_store(judged, archive_dir, "metadata_verdict")
+    judged = judged.withColumn("edition", F.lit(edition))
+    verdicts = dimension_store(judged, archive_dir, VERDICT_TABLE)
     verdict, written = verdicts.first(), verdicts.limit(0)
     if verdict.schema_valid:
-        attach_metadata(spark, archive_dir, verdict.eml)
+        attach_metadata(spark, archive_dir, verdict.eml, edition)
         path = literal_path(f"{archive_dir}/{METADATA_FILE}")
         written = spark.read.schema("eml string").text(path, wholetext=True)
     else:
+        withdraw_metadata(spark, archive_dir)
         reason = f"The metadata lacks: {verdict.problems}"
         if verdict.valid:
             suspects = verdict.incomplete or "none"

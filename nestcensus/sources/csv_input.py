@@ -1,159 +1,298 @@
-"""Reading headed CSV of unknown origin: in parallel, by column name, and whole or not at all."""
+"""Reading headed CSV of unknown origin: in parallel, by column name, and whole or not at all.
 
-import csv
+Files are split among tasks at line ends, although a quoted field may hold one. A task cannot know
+whether a line lies inside quotes, so it parses each line that is a whole record on its own, and
+keeps the text of the others only. Those few are then joined into records by counting their quotes.
+"""
+
+import logging
 from collections.abc import Collection
 from functools import reduce
-from urllib.parse import unquote
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestcensus.functions import exprs
-from nestcensus.functions.delimited import is_well_quoted, null_if_missing
-from nestcensus.schemas import Columns, MissingColumnError, require_columns
-from nestcensus.sources.csv_files import literal_path
-from nestcensus.sources.workspace import materialize
+from nestcensus.functions import delimited, exprs
+from nestcensus.schemas import Columns
+from nestcensus.sources.csv_layouts import (
+    UNDEFINED_BYTE,
+    CodePage,
+    Layout,
+    MalformedCsvError,
+    file_path,
+    find_layouts,
+    raw_lines,
+)
+from nestcensus.sources.tables import empty_table
+from nestcensus.sources.workspace import materialize, release
 
-_IS_FILLED = r"text RLIKE r'\S'"
+FILES_PER_SCAN = 10_000
+"""The most files whose layouts are broadcast together."""
 
+RECORD_LINES = 100_000
+"""A quote that is still open after this many lines is refused as never closed."""
 
-class MalformedCsvError(ValueError):
-    """A CSV file cannot be read without losing or inventing values."""
+UNREADABLE_VALUES = {
+    "file": "string",
+    "line": "bigint",
+    "column": "string",
+    "type": "string",
+    "value": "string",
+}
 
+_LAYOUT = "file string, is_utf8 boolean, header string, width int, positions array<int>"
+_LOST = "array<struct<column: string, type: string, value: string>>"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-def csv_scan(
-    spark: SparkSession, path: str, columns: Columns, na_is_text: Collection[str] = ()
-) -> DataFrame:
+
+class CsvTable(NamedTuple):
+    """The typed ``rows``, and the ``unreadable`` values that are null in them, ``lost`` in all.
+
+    Each of those has its ``file``, its record's first ``line``, its ``column``, that column's
+    ``type``, and the ``value`` as written.
+    """
+
+    rows: DataFrame
+    unreadable: DataFrame
+    lost: int
+
+    @classmethod
+    def without_loss(cls, rows: DataFrame) -> "CsvTable":
+        return cls(rows, empty_table(rows.sparkSession, UNREADABLE_VALUES), 0)
+
+    def checked(self, strict: bool = False) -> DataFrame:
+        """The rows, after a warning or, with ``strict``, an error that counts the lost values."""
+        if self.lost:
+            totals = exprs("count(*)", "min(struct(file, line, left(value, 50)))")
+            columns = self.unreadable.groupBy("column", "type").agg(*totals).collect()
+            account = "Unreadable values: " + "; ".join(
+                f"{count} of {column} ({kind}), such as {value!r} in line {line} of {file}"
+                for column, kind, count, (file, line, value) in sorted(columns)
+            )
+            if strict:
+                raise MalformedCsvError(account)
+            logging.warning(account)
+        return self.rows
+
+
+def read_records(
+    spark: SparkSession,
+    path: str,
+    columns: Columns,
+    na_is_text: Collection[str] = (),
+    encoding: str = "utf-8",
+) -> CsvTable:
     """Read the named columns of a CSV file, folder or pattern by header name, with declared types.
 
     Each file may order its columns in its own way and have others, and each line may end in LF or
-    CRLF. Empty fields, unreadable values and, outside ``na_is_text``, ``NA`` are null. Blank lines
-    and repeats of the header are skipped. A missing column, bad quoting or a record of the wrong
-    width fails at once, naming the file. Large files are split among tasks, also where quoted
-    fields hold line breaks.
+    CRLF. A file that is valid UTF-8 is read as such, and any other in the single-byte ``encoding``.
+    Empty fields and, outside ``na_is_text``, ``NA`` are null. A whole number may be spelt
+    ``2020.0`` or ``1e+05``. Blank lines and repeats of the header are skipped. A missing column,
+    undecodable bytes, bad quoting or a record of the wrong width fail at once, naming the file.
     """
-    scans = []
-    for header, is_wrapped, files in _layouts(spark, path):
-        names = _column_names(header, columns, files[0])
-        records = _wrapped_records(spark, files) if is_wrapped else _lines(spark, _paths(files))
-        scans.append(_parse(records, header, names, columns, na_is_text))
-    if not scans:
-        raise MissingColumnError(f"{path} has no header line to name {', '.join(columns)}")
-    parsed = materialize(reduce(DataFrame.unionByName, scans))
-    if faulty := parsed.where("_fault IS NOT NULL").select("_fault").first():
-        raise MalformedCsvError(faulty[0])
-    return parsed.drop("_fault")
-
-
-def lookup_scan(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    code_page = CodePage(encoding)
+    layouts = find_layouts(spark, path, columns, code_page)
+    scans = (
+        _Scan(spark, layouts[start : start + FILES_PER_SCAN], columns, na_is_text, code_page)
+        for start in range(0, len(layouts), FILES_PER_SCAN)
+    )
+    rows, unreadable, lost = zip(*(scan.read() for scan in scans))
+    return CsvTable(reduce(DataFrame.union, rows), reduce(DataFrame.union, unreadable), sum(lost))
+
+
+def read_code_list(
+    spark: SparkSession, path: str, columns: Columns, encoding: str = "utf-8"
+) -> CsvTable:
     """Read a site or species code list, whose code is the first of ``columns``.
 
     The country code ``NA`` is Namibia, not a missing value. A row without a code, as spreadsheets
     leave at the end, is skipped: it would otherwise match every record whose code is missing.
     """
-    rows = csv_scan(spark, path, columns, na_is_text=("countrycode",))
-    return rows.where(f"{next(iter(columns))} IS NOT NULL")
-
-
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each line with its place. One with an odd number of quotes opens or closes a quoted field."""
-    return spark.read.text(paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-        "value AS text",
-        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS odd""",
-    )
+    table = read_records(spark, path, columns, ("countrycode",), encoding)
+    return table._replace(rows=table.rows.where(f"`{next(iter(columns))}` IS NOT NULL"))
 
 
-def _paths(uris: list[str]) -> list[str]:
-    return [literal_path(unquote(uri)) for uri in uris]
+def csv_scan(
+    spark: SparkSession, path: str, columns: Columns, encoding: str = "utf-8", strict: bool = False
+) -> DataFrame:
+    """The rows of :func:`read_records`. Lost values are warned of, or refused if ``strict``."""
+    return read_records(spark, path, columns, encoding=encoding).checked(strict)
 
 
-def _layouts(spark: SparkSession, path: str) -> list[tuple[str, bool, list[str]]]:
-    """The files, grouped by their header and by whether any record is wrapped over lines."""
-    first = f"min_by(text, struct(block, line)) FILTER (WHERE {_IS_FILLED}) AS header"
-    files = "sort_array(collect_list(file)) AS files"
-    found = (
-        _lines(spark, [path])
-        .groupBy("file")
-        .agg(*exprs(first, "array_max(collect_set(odd)) AS wrapped", "sum(odd) % 2 AS unclosed"))
-        .where("header IS NOT NULL")
-        .groupBy("header", "wrapped", "unclosed")
-        .agg(*exprs(files))
-    )
-    layouts = []
-    for header, wrapped, unclosed, uris in found.collect():
-        if unclosed:
-            raise MalformedCsvError(f"{uris[0]} has a quote that is never closed")
-        headers = [(header, uris)]
-        if header.count('"') % 2:
-            whole = _wrapped_records(spark, uris).groupBy("file").agg(*exprs(first))
-            headers = whole.groupBy("header").agg(*exprs(files)).collect()
-        layouts += [(text.removesuffix("\r"), bool(wrapped), own) for text, own in headers]
-    return sorted(layouts, key=lambda layout: layout[2])
-
-
-def _wrapped_records(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """The lines of these files, with those of one record joined again.
-
-    Its odd lines cut a block of a file into stretches that lie inside and outside quotes in turn.
-    Only the blocks' counts of them are summed along the file, to tell which stretches are which.
-    """
-    lines, block = materialize(_lines(spark, _paths(uris))), ["file", "block"]
-    cuts = "sort_array(collect_list(IF(odd = 1, line, NULL))) AS cuts"
-    blocks = lines.groupBy(*block).agg(*exprs(cuts, "min(line) AS first", "max(line) AS last"))
-    before = "sum(size(cuts)) OVER (PARTITION BY file ORDER BY block) - size(cuts) AS before"
-    stretches = """transform(sequence(0, size(cuts)), i -> struct(
-        before + i AS number,
-        coalesce(get(cuts, i - 1), first) AS start,
-        coalesce(get(cuts, i), last) AS end))"""
-    wrapped = materialize(
-        blocks.join(blocks.selectExpr(*block, before), block)
-        .selectExpr(f"inline({stretches})")
-        .where("number % 2 = 1")
-        .selectExpr("number", "explode(sequence(start, end)) AS line")
-    )
-    joined = (
-        lines.join(wrapped, "line")
-        .groupBy("file", "number")
-        .agg(*exprs("sort_array(collect_list(struct(block, line, text))) AS parts"))
-        .selectExpr("file", "parts[0].block", "parts[0].line", r"array_join(parts.text, '\n')")
-    )
-    return lines.join(wrapped, "line", "anti").select(*block, "line", "text").union(joined)
+def lookup_scan(
+    spark: SparkSession, path: str, columns: Columns, encoding: str = "utf-8", strict: bool = False
+) -> DataFrame:
+    """The rows of :func:`read_code_list`, checked like those of :func:`csv_scan`."""
+    return read_code_list(spark, path, columns, encoding).checked(strict)
 
 
-def _column_names(header: str, columns: Columns, file: str) -> list[str]:
-    try:
-        names = next(csv.reader([header.lower()], strict=True))
-    except csv.Error as error:
-        raise MalformedCsvError(f"{file} has an unreadable header: {error}") from error
-    require_columns(names, columns, file)
-    if repeated := [name for name in columns if names.count(name.lower()) > 1]:
-        raise MalformedCsvError(f"{file} repeats required columns: {', '.join(repeated)}")
-    return names
+class _Scan:
+    """One pass over some files, however their layouts differ."""
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        layouts: list[Layout],
+        columns: Columns,
+        na_is_text: Collection[str],
+        code_page: CodePage,
+    ):
+        self._spark, self._columns, self._na_is_text = spark, columns, na_is_text
+        self._code_page, self._files = code_page, [layout.file for layout in layouts]
+        table = pa.Table.from_pylist([layout._asdict() for layout in layouts])
+        self._layouts = F.broadcast(spark.createDataFrame(table, _LAYOUT))
+        self._values = [f"value_{index}" for index in range(len(columns))]
 
-def _parse(
-    records: DataFrame, header: str, names: list[str], columns: Columns, na_is_text: Collection[str]
-) -> DataFrame:
-    """The typed columns of each record, and its ``_fault`` if it has one."""
-    layout = "".join(f"c{index} string, " for index in range(len(names))) + "bad string"
-    fields = F.from_csv("text", layout, {"escape": '"', "columnNameOfCorruptRecord": "bad"})
-    values = []
-    for name, kind in columns.items():
-        field = f"fields.c{names.index(name.lower())}"
-        text = f"nullif({field}, '')" if name in na_is_text else null_if_missing(field)
-        values.append(f"try_cast({text} AS {kind}) AS {name}")
-    fault = f"""CASE
-        WHEN contains(text, '"') AND NOT {is_well_quoted("text")} THEN 'bad quoting'
-        WHEN fields.bad IS NOT NULL THEN 'a record without the {len(names)} fields of its header'
-    END"""
-    without_return = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS text"
+    def read(self) -> CsvTable:
+        lines = materialize(self._parse(self._lines(self._files), "block", "id", "checksum"))
+        broken, lost = lines.selectExpr("count(fault)", "count(unreadable)").first()
+        if not broken and not lost:
+            return CsvTable.without_loss(self._rows(lines))
+
+        blocks = _blocks(lines)
+        numbered = _numbered(lines, blocks)
+        fragments = numbered.where("text IS NOT NULL")
+        records, gaps, lost_later = self._join_lines(fragments)
+        if gaps:
+            inner = self._inner_lines(numbered, records.where("has_gap"))
+            release(records)
+            records, _, lost_later = self._join_lines(fragments.unionByName(inner))
+            lines = lines.join(inner, "id", "anti")
+        rows = self._rows(lines).union(self._rows(records))
+        if not lost and not lost_later:
+            return CsvTable.without_loss(rows)
+
+        first, later = (
+            part.where("unreadable IS NOT NULL").selectExpr("file", "line", "inline(unreadable)")
+            for part in (_numbered(lines, blocks), records)
+        )
+        unreadable = materialize(first.union(later).toDF(*UNREADABLE_VALUES).dropna())
+        return CsvTable(rows, unreadable, unreadable.count())
+
+    def _rows(self, parsed: DataFrame) -> DataFrame:
+        return parsed.where("text IS NULL").selectExpr(*self._values).toDF(*self._columns)
+
+    def _lines(self, files: list[str]) -> DataFrame:
+        lines = raw_lines(self._spark, map(file_path, files)).join(self._layouts, "file")
+        text = f"IF(is_utf8, text, {self._code_page.decoded('text')}) AS text"
+        return lines.selectExpr("* EXCEPT (text)", "xxhash64(text) AS checksum", text)
+
+    def _parse(self, texts: DataFrame, *carried: str) -> DataFrame:
+        """Each record's values and the ``unreadable`` ones; or else its ``text`` and ``fault``."""
+        cells, values, lost = [], [], {}
+        for index, (name, kind) in enumerate(self._columns.items()):
+            cell, value = f"cell_{index}", self._values[index]
+            cells.append(f"{delimited.unquote(f'get(cells, positions[{index}])')} AS {cell}")
+            is_text = name in self._na_is_text
+            given = f"nullif({cell}, '')" if is_text else delimited.null_if_missing(cell)
+            values.append(f"{delimited.lenient_value(given, kind)} AS {value}")
+            if kind != "string":
+                test = f"{value} IS NULL AND trim({cell}) NOT IN ('', 'NA')"
+                lost[test] = f"IF({test}, struct({name!r}, '{kind}', {cell} AS value), NULL)"
+        unreadable = f"IF({' OR '.join(lost) or 'false'}, array({', '.join(lost.values())}), NULL)"
+
+        record = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"
+        fields = f"""CASE
+            WHEN NOT contains(record, '"') THEN split(record, ',')
+            WHEN {delimited.is_well_quoted("record")} THEN {delimited.fields("record")}
+        END"""
+        skipped = r"record = header OR size(fields) <=> 1 AND record NOT RLIKE r'\S'"
+        fault = f"""CASE
+            WHEN NOT is_utf8 AND contains(record, '{UNDEFINED_BYTE}')
+                THEN 'bytes that are not {self._code_page.name}'
+            WHEN {skipped} THEN NULL
+            WHEN fields IS NULL THEN 'bad quoting'
+            WHEN size(fields) != width
+                THEN concat('a record without the ', width, ' fields of its header')
+        END"""
+        return (
+            texts.selectExpr("*", f"{record} AS record")
+            .selectExpr("*", f"{fields} AS fields")
+            .selectExpr("*", f"{fault} AS fault")
+            .selectExpr("*", f"IF(fault IS NOT NULL OR {skipped}, NULL, fields) AS cells")
+            .selectExpr("*", *cells)
+            .selectExpr("*", *values)
+            .selectExpr(
+                "file",
+                *carried,
+                "IF(cells IS NULL, text, NULL) AS text",
+                "fault",
+                f"cast({unreadable} AS {_LOST}) AS unreadable",
+                *self._values,
+            )
+        )
+
+    def _join_lines(self, fragments: DataFrame) -> tuple[DataFrame, int, int]:
+        """The parsed records of these lines, how many lack a line, and how many lose a value."""
+        earlier = f"OVER (PARTITION BY file, block ORDER BY line {_EARLIER})"
+        inside = f"(cuts + coalesce(sum(odd) {earlier}, 0)) % 2 = 1"
+        opening = f"coalesce(max(IF(odd = 1, line, NULL)) {earlier}, last_cut)"
+        joined = (
+            fragments.selectExpr("*", f"{delimited.odd_quotes('text')} AS odd")
+            .selectExpr("file", "line", "text", "odd", f"IF({inside}, {opening}, line) AS start")
+            .where(f"line - start < {RECORD_LINES}")
+            .groupBy("file", "start")
+            .agg(
+                *exprs(
+                    r"array_join(sort_array(collect_list(struct(line, text))).text, '\n') AS text",
+                    "max(line) AS last_line",
+                    "count(*) <= max(line) - start AS has_gap",
+                    "sum(odd) = 1 AS is_open",
+                )
+            )
+            .join(self._layouts, "file")
+        )
+        carried = ("start AS line", "last_line", "has_gap", "is_open")
+        records = materialize(self._parse(joined, *carried))
+        # The lines of a gap may add fields to a record, but cannot mend its quotes.
+        fault = """CASE
+            WHEN is_open THEN 'a quote that is never closed'
+            WHEN NOT has_gap OR fault = 'bad quoting' THEN fault
+        END"""
+        faulty, gaps, lost = records.selectExpr(
+            f"min(struct(file, line, {fault}, left(text, 200))) FILTER (WHERE {fault} IS NOT NULL)",
+            "count_if(has_gap)",
+            "count(unreadable)",
+        ).first()
+        if faulty:
+            raise MalformedCsvError("{0} has {2} in line {1}: {3}".format(*faulty))
+        return records, gaps, lost
+
+    def _inner_lines(self, numbered: DataFrame, gapped: DataFrame) -> DataFrame:
+        """The lines that looked like whole records but lie inside quotes, with their text again."""
+        spanned = gapped.selectExpr("file", "explode(sequence(line, last_line)) AS line")
+        inner = numbered.where("text IS NULL").join(spanned, ["file", "line"], "semi")
+        inner, key = materialize(inner.drop("text")), ["file", "checksum"]
+        files = [row.file for row in gapped.select("file").distinct().collect()]
+        texts = self._lines(files).join(inner, key, "semi").select(*key, "text").distinct()
+        restored = materialize(inner.join(texts, key))
+        if restored.count() != inner.count():
+            raise MalformedCsvError(f"{files[0]} or a file beside it changed while it was read")
+        release(inner)
+        return restored
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block, what turns its ids into line numbers, and the ``cuts`` in the blocks before it.
+
+    A cut is a line that opens or closes a quoted field. Only block totals are summed along a file.
+    """
+    odd = delimited.odd_quotes("text")
+    earlier = f"OVER (PARTITION BY file ORDER BY block {_EARLIER})"
     return (
-        records.where(_IS_FILLED)
-        .selectExpr("file", without_return)
-        .where(F.col("text") != header)
-        .withColumn("fields", fields)
-        .selectExpr(*values, f"concat(file, ' has ', {fault}, ': ', left(text, 200)) AS _fault")
+        lines.groupBy("file", "block")
+        .agg(
+            *exprs(
+                f"coalesce(sum(count(*)) {earlier}, 0) - min(id) + 1 AS shift",
+                f"coalesce(sum(sum({odd})) {earlier}, 0) AS cuts",
+                f"max(IF({odd} = 1, id, NULL)) AS own_cut",
+            )
+        )
+        .selectExpr("file", "block", "shift", "cuts", f"max(own_cut + shift) {earlier} AS last_cut")
     )
+
+
+def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    return lines.join(blocks, ["file", "block"]).selectExpr("*", "id + shift AS line")

@@ -46,6 +46,12 @@ class Storage:
         finally:
             stream.close()
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new path, at which nothing exists yet."""
+        self._fs.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"{source} could not be moved to {target}")
+
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that is removed when this application ends."""
         if self.exists(path):

@@ -3,6 +3,7 @@
 import csv
 import gzip
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -133,6 +134,33 @@ def test_main_job_names_a_missing_column_before_it_writes(spark, tmp_path, paths
     assert not (tmp_path / "out").exists()
 
 
+def test_main_job_decodes_a_code_page_and_lists_the_values_it_lost(spark, tmp_path, paths):
+    seasons = ["2020.0", "2.02e3", "late"]
+    broods = [TABLES["broods"][0] | {"popid": "LIE", "breedingseason": s} for s in seasons]
+    sites = "PopID,PopName,Country,CountryCode,Latitude,Longitude\nLIE,Liège,,BE,50°38,5.5\n"
+    (tmp_path / "sites.csv").write_bytes(sites.encode("latin-1"))
+    paths = replace(
+        paths,
+        broods=write_csv(tmp_path / "seasons.csv", broods),
+        pop_codes=str(tmp_path / "sites.csv"),
+        extent_overrides=None,
+    )
+    build = partial(archive.build_archive, spark, paths, EXAMPLE_PUBLISHER, str(tmp_path / "out"))
+    with pytest.raises(ValueError, match="sites.csv has bytes that are not UTF-8"):
+        build()
+    with pytest.raises(ValueError, match="1 of breedingseason"):
+        build(encoding="latin-1", strict=True)
+    assert not (tmp_path / "out").exists()
+
+    events = build(encoding="latin-1").select("year", "verbatimLocality", "organismQuantity")
+    assert set(events.collect()) == {(2020, "Liège", 2), (None, "Liège", 1)}
+    lost = spark.read.parquet(str(tmp_path / "out" / "unreadable_values.parquet")).collect()
+    assert sorted((Path(row.file).name, *row[1:]) for row in lost) == [
+        ("seasons.csv", 4, "breedingseason", "int", "late"),
+        ("sites.csv", 2, "latitude", "double", "50°38"),
+    ]
+
+
 def test_what_no_job_wrote_is_never_replaced(spark, tmp_path):
     (tmp_path / "census_event").mkdir()
     (tmp_path / "census_event" / "mine.txt").write_text("not the job's")

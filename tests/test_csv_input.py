@@ -1,16 +1,22 @@
 """CSV that the library did not write. The files, faulty ones too, are made up."""
 
+import csv
+import random
+
 import pytest
 
 from nestcensus.session import settings
-from nestcensus.sources.csv_input import MalformedCsvError, csv_scan
+from nestcensus.sources import csv_input
+from nestcensus.sources.csv_input import csv_scan, lookup_scan, read_records
+from nestcensus.sources.csv_layouts import MalformedCsvError
 
 COLUMNS = {"id": "int", "name": "string"}
+TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "200"}
 
 
-def scan(spark, folder, content):
+def scan(spark, folder, content, **options):
     (folder / "field team.csv").write_bytes(content)
-    return csv_scan(spark, str(folder), COLUMNS)
+    return csv_scan(spark, str(folder), COLUMNS, **options)
 
 
 @pytest.mark.parametrize(
@@ -55,3 +61,114 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path, name):
         rows = scan(spark, tmp_path, content.encode())
     assert sorted(rows.collect()) == [(number, name) for number in range(2000)]
     assert len(rows.inputFiles()) >= 8
+
+
+@pytest.mark.parametrize("files_per_scan", [3, 100])
+def test_random_files_in_many_layouts_come_back(spark, tmp_path, monkeypatch, files_per_scan):
+    rng, expected = random.Random(files_per_scan), []
+
+    def text():
+        pieces = ["a", "é", ",", '"', "\n", "\r\n", " ", "\n1,2,3\n", "\nid,name,text\n"]
+        return "".join(rng.choices(pieces, k=rng.choice([0, 1, 2, 5, 60])))
+
+    for number in range(5):
+        rows = [{"id": 100 * number + n, "name": text(), "text": text()} for n in range(25)]
+        encoding = ["utf-8", "cp1252", "utf-8-sig"][number % 3]
+        with (tmp_path / f"{number}.csv").open("w", newline="", encoding=encoding) as file:
+            writer = csv.DictWriter(
+                file,
+                rng.sample([*rows[0], "extra"][: 3 + number % 2], 3 + number % 2),
+                lineterminator=rng.choice(["\n", "\r\n"]),
+                quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+            )
+            writer.writeheader()
+            writer.writerows(rows)
+        expected += [(row["id"], row["name"] or None, row["text"] or None) for row in rows]
+    monkeypatch.setattr(csv_input, "FILES_PER_SCAN", files_per_scan)
+    with settings(spark, TINY_BLOCKS):
+        rows = csv_scan(spark, str(tmp_path), COLUMNS | {"text": "string"}, "cp1252", strict=True)
+    assert sorted(rows.collect()) == expected
+
+
+def test_only_the_lines_of_wrapped_records_are_stored_as_text(spark, tmp_path, monkeypatch):
+    stored, materialize = [], csv_input.materialize
+
+    def noting(table):
+        table = materialize(table)
+        stored.extend(map(str, table.collect()))
+        return table
+
+    monkeypatch.setattr(csv_input, "materialize", noting)
+    plain = "".join(f"{number},a,unwanted remark\n" for number in range(500))
+    content = f'id,name,remarks\n{plain}500,"b\n7,c,d\ne",f\n{plain}'
+    rows = scan(spark, tmp_path, content.encode()).collect()
+    assert len(rows) == 1001 and (500, "b\n7,c,d\ne") in rows
+    assert not any("unwanted" in row for row in stored)
+
+
+def test_a_fault_is_named_with_its_line_across_blocks(spark, tmp_path):
+    content = b"id,name\n" + b'1,"a\nb"\n\n' * 100 + b"2,too,long\n3\n"
+    with settings(spark, TINY_BLOCKS), pytest.raises(ValueError, match="line 302: 2,too,long"):
+        scan(spark, tmp_path, content)
+
+
+def test_the_lines_between_two_distant_quotes_are_not_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_input, "RECORD_LINES", 3)
+    with pytest.raises(MalformedCsvError, match='never closed in line 2: 1,"a\nb\nb$'):
+        scan(spark, tmp_path, b'id,name\n1,"a\n' + b"b\n" * 50 + b'c"\n')
+
+
+@pytest.mark.parametrize(
+    ("content", "encoding", "fault"),
+    [
+        (b"id,name\n1,Li\xe8ge\n", "utf-8", r"team.csv has bytes that are not UTF-8.*Li\\xe8ge"),
+        (b"id,name,note\n1,a,\xc3", "UTF8", "team.csv has bytes that are not UTF-8"),
+        (b"id,name\n1,\x81\n", "cp1252", "team.csv has bytes that are not cp1252 in line 2"),
+        ("id,name\n1,a\n".encode("utf-16"), "cp1252", "team.csv has zero bytes, as UTF-16 does"),
+        (b"id,name\n", "shift_jis", "neither UTF-8 nor a single-byte code page"),
+    ],
+    ids=["Latin-1", "cut inside a character", "undefined byte", "UTF-16", "several bytes"],
+)
+def test_bytes_that_cannot_be_decoded_are_refused(spark, tmp_path, content, encoding, fault):
+    with pytest.raises(MalformedCsvError, match=fault):
+        scan(spark, tmp_path, content, encoding=encoding)
+
+
+@pytest.mark.parametrize(
+    ("encoding", "names"),
+    [("latin-1", ["Liège", "Liége"]), ("cp1252", ["Cœur – 5 €", "’t Zand"]), ("cp1250", ["Łódź"])],
+)
+def test_code_lists_in_a_code_page_and_in_utf8_are_read_together(spark, tmp_path, encoding, names):
+    content = "PopID,PopName,Höhe\r\n" + "".join(f'A,"{name}",1\r\n' for name in names)
+    (tmp_path / "old.csv").write_bytes(content.encode(encoding))
+    (tmp_path / "new.csv").write_bytes(content.encode())
+    sites = lookup_scan(spark, str(tmp_path), {"popid": "string", "popname": "string"}, encoding)
+    assert sorted(row.popname for row in sites.collect()) == sorted(2 * names)
+
+
+def test_every_value_is_read_or_accounted_for(spark, tmp_path):
+    whole = {"2020.0": 2020, "1e+05": 100_000, "-7.": -7, " 12 ": 12, '"3"': 3, "2.5E1": 25}
+    missing, refused = ["", "NA", " NA", " "], ["2020.5", "3e9", "1e999", "late", "1.2.3", "0x10"]
+    lines = [f"{n},{value},1.5," for n, value in enumerate([*whole, *missing, *refused], 2)]
+    lines += ['18,x,52d,"wrapped', "19,inside,quotes,", '"', "21,,north,"]
+    (tmp_path / "a.csv").write_text("\n".join(["line,year,latitude,remarks", *lines]))
+    with settings(spark, TINY_BLOCKS):
+        columns = {"line": "bigint", "year": "int", "latitude": "double"}
+        table = read_records(spark, str(tmp_path), columns)
+    assert [row.year for row in sorted(table.rows.collect())] == [*whole.values()] + [None] * 12
+    assert sorted(table.unreadable.drop("file").collect()) == [
+        *((line, "year", "int", value) for line, value in enumerate(refused, 12)),
+        (18, "latitude", "double", "52d"),
+        (18, "year", "int", "x"),
+        (21, "latitude", "double", "north"),
+    ]
+    assert table.lost == 9
+
+
+def test_lost_values_are_warned_of_or_refused(spark, tmp_path, caplog):
+    content, account = b"id,name\n1,a\nx,b\ny,c\n", "2 of id (int), such as 'x' in line 3 of file:"
+    assert scan(spark, tmp_path, content).count() == 3
+    assert account in caplog.text
+    with pytest.raises(MalformedCsvError) as refusal:
+        scan(spark, tmp_path, content, strict=True)
+    assert account in str(refusal.value)

@@ -14,6 +14,13 @@ from nestcensus.operators.eml import (
 )
 from nestcensus.plans import archive, metadata
 from nestcensus.statements import statement
+from nestcensus.schemas import EVENT
+from nestcensus.sources.archive_files import (
+    UnfinishedArchiveError,
+    archive_edition,
+    archive_sink,
+    attach_metadata,
+)
 from tests.comparing import run_sql
 from tests.networks import brood, dataset, person, read_rows, table, write_tables
 from tests.worked_example import TABLES
@@ -175,6 +182,67 @@ def test_one_archive_is_described_from_its_stored_tables(spark, folder, document
     assert ElementTree.parse(out / "meta.xml").getroot().get("metadata") == "eml.xml"
 
 
+@pytest.fixture
+def described(spark, folder, tmp_path):
+    """An archive with its metadata document."""
+    out = tmp_path / "archive"
+    archive.archive_descriptor(spark, folder, str(out))
+    metadata.describe_archive(spark, str(out), table(spark, "datasets", [FULL]))
+    assert has_metadata(out)
+    return out
+
+
+def has_metadata(out):
+    named = ElementTree.parse(out / "meta.xml").getroot().get("metadata")
+    documents = [file for file in out.rglob("eml.xml") if file.parent.name != "_outputs"]
+    assert documents == ([out / named] if named else [])
+    return bool(named)
+
+
+def test_an_invalid_description_withdraws_the_earlier_document(spark, described):
+    data = {file: file.stat().st_mtime_ns for file in described.rglob("*.csv")}
+    untitled, bare = (table(spark, "datasets", [DATASETS[index]]) for index in (-1, 1))
+    assert metadata.describe_archive(spark, str(described), untitled, strict=False).isEmpty()
+    assert not has_metadata(described)
+    for _ in range(2):
+        metadata.describe_archive(spark, str(described), bare)
+    assert has_metadata(described)
+    assert ElementTree.parse(described / "eml.xml").getroot().get("packageId") == "bare"
+    assert {file: file.stat().st_mtime_ns for file in described.rglob("*.csv")} == data
+
+
+def test_a_rewritten_archive_holds_no_metadata_of_the_earlier_data(spark, folder, described):
+    document = (described / "eml.xml").read_bytes()
+    events = archive.event_core(spark, folder).where("year > 2020")
+    archive_sink((EVENT, events), [], str(described), "census")
+    assert not has_metadata(described)
+    assert not (described / "metadata_verdict.parquet").exists()
+    assert [file.read_bytes() for file in described.glob("_withdrawn/eml.xml.*")] == [document]
+
+
+def test_a_stopped_rebuild_is_unfinished_and_cannot_be_described(spark, folder, described):
+    edition = archive_edition(spark, str(described))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(archive, "archive_sink", lambda *_: 1 / 0)
+        archive.archive_descriptor(spark, folder, str(described))
+    assert not list(described.glob("*.xml"))
+    with pytest.raises(UnfinishedArchiveError, match="lacks meta.xml"):
+        metadata.describe_archive(spark, str(described), table(spark, "datasets", [FULL]))
+
+    archive.archive_descriptor(spark, folder, str(described))
+    with pytest.raises(UnfinishedArchiveError, match="written again"):
+        attach_metadata(spark, str(described), "<about-the-earlier-data/>", edition)
+    assert not has_metadata(described)
+
+
+def test_a_document_that_no_job_wrote_stops_a_rebuild_untouched(spark, folder, tmp_path):
+    archive.archive_descriptor(spark, folder, str(tmp_path))
+    (tmp_path / "eml.xml").write_text("<written-by-hand/>")
+    with pytest.raises(FileExistsError, match="eml.xml"):
+        archive.archive_descriptor(spark, folder, str(tmp_path))
+    assert sorted(file.name for file in tmp_path.glob("*.xml")) == ["eml.xml", "meta.xml"]
+
+
 def test_events_with_one_end_count_towards_the_period_of_an_archive(spark, tmp_path, caplog):
     one_ended = [
         brood(98, breedingseason=1990, laydate_observed=None, laydate_min="1990-04-01"),
