@@ -14,20 +14,30 @@ from nestcensus.operators.reconciliation import BrokenArchiveError
 from nestcensus.plans.archive import build_archive
 from nestcensus.plans.harvest import harvest_archives
 from nestcensus.plans.metadata import describe_archive
+from nestcensus.plans.packaging import package_archives
 from nestcensus.plans.publishing import publish_next_release
 from nestcensus.schemas import MissingColumnError
 from nestcensus.session import build_session
-from nestcensus.sources.csv_input import MalformedCsvError
+from nestcensus.sources.archive_files import UnfinishedArchiveError
+from nestcensus.sources.csv_layouts import MalformedCsvError
 from nestcensus.sources.tables import Tables
 
-_ARCHIVE_JOBS = (build_archive, describe_archive, publish_next_release, harvest_archives)
+_ARCHIVE_JOBS = (
+    build_archive,
+    describe_archive,
+    publish_next_release,
+    harvest_archives,
+    package_archives,
+)
 _COMMANDS = {**{job.__name__: job for job in _ARCHIVE_JOBS}, **JOBS}
 _REFUSALS = (
     MissingColumnError,
     MalformedCsvError,
     InvalidMetadataError,
     BrokenArchiveError,
+    UnfinishedArchiveError,
     FileExistsError,
+    FileNotFoundError,
 )
 
 

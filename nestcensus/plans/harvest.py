@@ -1,21 +1,13 @@
 """Combine the published archives of a network into one table of occurrences."""
 
-from xml.etree.ElementTree import ParseError
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from nestcensus.functions import delimited, exprs
-from nestcensus.operators.joins import join_on, spread
-from nestcensus.schemas import EVENT, OCCURRENCE, RowType
-from nestcensus.sources.archive_files import DESCRIPTOR_FILE, METADATA_FILE, parse_descriptor
-from nestcensus.sources.documents import list_folders, read_documents
-from nestcensus.sources.release_folder import FINISHED_FILE
+from nestcensus.functions import exprs
+from nestcensus.operators.joins import join_on
+from nestcensus.schemas import EVENT, OCCURRENCE
+from nestcensus.sources.archive_reader import archives_folder, read_archives
 from nestcensus.sources.tables import dimension_store
-from nestcensus.sources.workspace import materialize, output_folder
+from nestcensus.sources.workspace import output_folder
 
 _EVENT_TERMS = (
     "year",
@@ -31,9 +23,6 @@ _EVENT_TERMS = (
 )
 _OCCURRENCE_TERMS = ("scientificName", "vernacularName", "organismQuantity")
 _TERMS = ("eventID", "occurrenceID", *_EVENT_TERMS, *_OCCURRENCE_TERMS)
-_TYPES = {**EVENT.columns, **OCCURRENCE.columns}
-_FILES = "array<struct<name: string, row_type: string, header_lines: int, positions: array<int>>>"
-_SOURCE = "_packageId string, dataset struct<licensed: struct<identifier: string>>"
 
 
 def harvest_archives(
@@ -41,108 +30,25 @@ def harvest_archives(
 ) -> DataFrame:
     """Combine all finished archives in a folder into one table, with each row's source and licence.
 
-    Files and columns are found through each archive's own descriptor. An event that several
-    archives share is taken from the one with the least ``packageid``, and ``copies`` counts them.
-    An unfinished or unreadable archive is left out whole, and listed with its ``problem`` in
-    ``skipped_archives.parquet``. A rerun replaces that and ``network_occurrences.parquet``.
+    An archive may be a folder or a ZIP file. Its files, their dialect and their columns are found
+    through its own descriptor. An event that several archives share is taken from the one with the
+    least ``packageid``, and ``copies`` counts them. An archive that is unfinished or cannot be read
+    whole is left out, and listed with each ``problem`` in ``skipped_archives.parquet``. A rerun
+    replaces that and ``network_occurrences.parquet``.
     """
     folder = output_folder(spark, output_dir, "harvest")
-    archives = materialize(_open_archives(spark, archives_dir))
-    records = materialize(_records(archives.where("problem IS NULL"), archives_dir))
-    problems = archives.select("folder", "problem").union(records.select("folder", "problem"))
-    skipped = dimension_store(problems.dropna().distinct(), folder, "skipped_archives")
-
-    def rows_of(table: RowType, *terms: str) -> DataFrame:
-        own = records.where(f"row_type = '{table.iri}'").select("folder", "eventID", *terms)
-        return own.join(skipped, "folder", "anti")
+    archives = read_archives(spark, archives_folder(spark, archives_dir))
+    dimension_store(archives.problems, folder, "skipped_archives")
 
-    sources = archives.select("folder", "packageid", "licence")
-    events = join_on(rows_of(EVENT, *_EVENT_TERMS), sources, ["folder"], "inner")
+    sources = archives.whole.select("folder", "packageid", "licence")
+    events = join_on(archives.rows(EVENT, *_EVENT_TERMS), sources, ["folder"], "inner")
     chosen = (
         events.select("eventID", "packageid", "folder")
         .distinct()
         .groupBy("eventID")
         .agg(*exprs("min(struct(packageid, folder)).folder AS folder", "count(*) AS copies"))
     )
-    occurrences = rows_of(OCCURRENCE, "occurrenceID", *_OCCURRENCE_TERMS)
+    occurrences = archives.rows(OCCURRENCE, "occurrenceID", *_OCCURRENCE_TERMS)
     combined = events.join(chosen, ["folder", "eventID"]).join(occurrences, ["folder", "eventID"])
     table = combined.select("packageid", "licence", "copies", *_TERMS)
     return dimension_store(table, folder, "network_occurrences")
-
-
-def _open_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Per ``folder``, its ``packageid``, ``licence`` and data ``files``, or its ``problem``."""
-    names = f"'{FINISHED_FILE}', '{DESCRIPTOR_FILE}', '{METADATA_FILE}'"
-    wanted = list_folders(spark, root).selectExpr("folder", f"explode(array({names})) AS name")
-    layout = to_arrow_type(DataType.fromDDL(_FILES))
-
-    @F.arrow_udf(_FILES)
-    def described(descriptors: pa.Array) -> pa.Array:
-        return pa.array([_described_files(text) for text in descriptors.to_pylist()], layout)
-
-    options = "map('ignoreSurroundingSpaces', 'false')"
-    return (
-        read_documents(wanted, root)
-        .groupBy("folder")
-        .agg(*exprs("map_from_entries(collect_list(struct(name, text))) AS texts"))
-        .withColumn("files", described(F.col("texts")[DESCRIPTOR_FILE]))
-        .selectExpr("*", f"from_xml(texts['{METADATA_FILE}'], '{_SOURCE}', {options}) AS source")
-        .selectExpr(
-            "folder",
-            "nullif(source._packageId, '') AS packageid",
-            "nullif(source.dataset.licensed.identifier, '') AS licence",
-            "files",
-            f"""CASE
-                WHEN texts['{FINISHED_FILE}'] IS NULL THEN 'unfinished'
-                WHEN files IS NULL THEN 'unreadable {DESCRIPTOR_FILE}'
-                WHEN source._packageId IS NULL AND source.dataset IS NULL
-                    THEN 'unreadable {METADATA_FILE}'
-            END AS problem""",
-        )
-    )
-
-
-def _described_files(descriptor: str | None) -> list[dict] | None:
-    """An archive's event and occurrence files, each with the ``positions`` of the wanted terms.
-
-    None if the descriptor is broken, or does not declare both as quoted, comma-separated UTF-8.
-    """
-    try:
-        sections = {table.row_type: table for table in parse_descriptor(descriptor or "", ".")}
-        tables = [sections[EVENT.iri], sections[OCCURRENCE.iri]]
-    except (ParseError, KeyError, ValueError):
-        return None
-    files = []
-    for table in tables:
-        if (table.encoding.upper(), table.separator, table.enclosure) != ("UTF-8", ",", '"'):
-            return None
-        if any(".." in name.split("/") for name in table.files):
-            return None
-        index = {field.column if field.term else "eventID": field.index for field in table.fields}
-        layout = {
-            "row_type": table.row_type,
-            "header_lines": table.header_lines,
-            "positions": [index.get(term) for term in _TERMS],
-        }
-        files += [{"name": name, **layout} for name in table.files]
-    return files
-
-
-def _records(archives: DataFrame, root: str) -> DataFrame:
-    """The terms of each record of the archives' files, or the ``problem`` that spoils its file."""
-    files = spread(archives.selectExpr("folder", "inline(files)"), "folder", "name")
-    lines = f"IF({delimited.is_well_quoted('text')}, {delimited.lines('text')}, array(NULL))"
-    cell = f"nullif({delimited.unquote('get(fields, position)')}, '')"
-    return (
-        read_documents(files, root)
-        .selectExpr("* EXCEPT (text)", f"posexplode({lines}) AS (number, line)")
-        .where("line IS NULL OR number >= header_lines")
-        .selectExpr("*", f"explode(array({delimited.fields('line')})) AS fields")
-        .selectExpr("*", f"transform(positions, position -> {cell}) AS cells")
-        .selectExpr(
-            "folder",
-            "row_type",
-            *(f"try_cast(cells[{i}] AS {_TYPES[term]}) AS {term}" for i, term in enumerate(_TERMS)),
-            "IF(size(fields) > array_max(positions), NULL, 'unreadable ' || name) AS problem",
-        )
-    )
