@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nestcensus.models import bootstrap, clutch_type, communities, forecast, lay_date, presence
+from nestcensus.models import (
+    bootstrap,
+    clutch_type,
+    communities,
+    forecast,
+    lay_date,
+    presence,
+    survival,
+)
 from nestcensus.models.population_index import population_index as fit_population_index
 from nestcensus.operators.abundance import watched_counts
 from nestcensus.operators.populations import zero_filled_counts
@@ -40,6 +48,16 @@ def abundance_forecast(spark: SparkSession, data_dir: str, from_season: int = 20
     return forecast.forecast_counts(zero_filled_counts(_watched(spark, data_dir)), from_season)
 
 
+def adult_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of a population's ringed females, and of its males, that stays another year.
+
+    ``survival`` allows for birds that were missed, with probability one less ``detection``, and for
+    seasons in which the site has no record at all. Leaving counts as dying. Both are maximum
+    likelihood estimates, and null where no bird was seen in a second season.
+    """
+    return survival.adult_survival(Tables(spark, data_dir).broods)
+
+
 def clutch_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every brood, also one without a usable type, the probability that it is a first clutch.
 
