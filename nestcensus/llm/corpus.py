@@ -60,16 +60,6 @@ def fetch(wide: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return wide.join(wanted, key)
 
 
-def without(wide: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key``, of at most 64 bytes, is not in a stored table.
-
-    That is broadcast if it is no larger than ``BROADCAST_KEYS`` allow, which spares the texts a
-    shuffle. The rows are the same either way.
-    """
-    keys = unwanted.select(key)
-    return wide.join(F.broadcast(keys) if 8 * keys.count() <= BROADCAST_KEYS else keys, key, "anti")
-
-
 def carry_columns(
     docs: DataFrame, *used: str
 ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:

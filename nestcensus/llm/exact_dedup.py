@@ -1,15 +1,16 @@
 """Exact deduplication of a growing folder of documents, as a stateful stream."""
 
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nestcensus.functions import exprs
-from nestcensus.llm.corpus import DOC_ID, carry_columns, fetch, single_spaced, store, without
+from nestcensus.llm.corpus import DOC_ID, single_spaced, store
+from nestcensus.llm.locators import LOCATOR, LOCATOR_TYPE, LocatedDocuments, rows_at
 from nestcensus.operators.joins import join_on
 from nestcensus.session import settings
 from nestcensus.sources.csv_files import literal_path
+from nestcensus.sources.csv_layouts import file_path
 from nestcensus.sources.files import Storage
 from nestcensus.sources.workspace import release, scratch_path
 from nestcensus.streaming.batches import FILES_PER_BATCH, for_each_batch
@@ -27,31 +28,45 @@ _STATE_ON_DISK = {
     # Each state partition would otherwise reserve megabytes of disk, however little it holds.
     f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
-_LOCATOR = "named_struct('file', _metadata.file_path, 'row', _metadata.row_index) AS locator"
-_VERDICTS = (
-    "doc_id long, locator struct<file: string, row: long>, digest binary, first_id long,"
-    " is_hit boolean, other_text string"
-)
+_SPACED = f"{single_spaced('text')} AS text"
+_LOGS = {
+    "arrivals": f"doc_id long, locator {LOCATOR_TYPE}, digest binary",
+    "hit": f"digest binary, locator {LOCATOR_TYPE}",
+    "originals": "first_id long, digest binary, original string",
+    "verdicts": (
+        f"doc_id long, locator {LOCATOR_TYPE}, digest binary, first_id long, is_hit boolean,"
+        " other_text string"
+    ),
+}
 
 
 class DedupStream:
-    """Deduplicates the Parquet documents at ``source``, keeping its state and log in ``folder``.
+    """Deduplicates the Parquet file or folder ``source``, keeping its state and logs in ``folder``.
 
     Texts are equal if they are identical once each run of ASCII white space is a single space; a
     null text is empty. For each digest, state in RocksDB holds the id and the locator (file and
     row) of the document that brought it, and never expires. When a later document hits a digest,
     both texts are read by their locators and compared in full, so a colliding ``digest`` (SQL over
     ``text``) merges nothing. Files must stay in place once they have arrived.
+
+    Batches only log their hits, and a call compares them all at its end. An original that has been
+    hit is kept beside the state. So a call reads an earlier file at most once however many batches
+    it has, and only if a text in it is hit for the first time.
     """
 
     def __init__(self, spark: SparkSession, source: str, folder: str, digest: str = SHA256):
-        self._spark, self._source, self._folder, self._digest = spark, source, folder, digest
+        self._spark, self._folder, self._digest = spark, folder, digest
+        self._source = literal_path(Storage(spark, source).qualified(source))
         self._storage = Storage(spark, folder)
-        self._schema = spark.read.parquet(source).select("doc_id", "text").schema
+        self._schema = self.documents().select("doc_id", "text").schema
+
+    def documents(self) -> DataFrame:
+        """All documents that are in the source now, judged or not."""
+        return self._spark.read.parquet(self._source, recursiveFileLookup=True)
 
     def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> "DedupStream":
         """Judge the files that are new since the last call, each exactly once."""
-        parent, _, name = self._source.rstrip("/").rpartition("/")
+        parent, _, name = self._source.replace(",", "\\,").rpartition("/")
         # By default a stream would pass over a file that arrives with an old modification time.
         reader = self._spark.readStream.schema(self._schema).options(
             maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True
@@ -63,13 +78,14 @@ class DedupStream:
         # rows to one per key, so a text with a great many copies is no hot spot.
         keys = f"stack(2, {self._digest}, NULL, NULL, locator.file) AS (digest, file)"
         state = (
-            _located(files)
+            files.selectExpr(DOC_ID, _SPACED, LOCATOR)
             .selectExpr(arrival, keys)
             .groupBy("digest", "file")
             .agg(*exprs("min(arrival) AS first", "count(*) AS copies"))
         )
         with settings(self._spark, _STATE_ON_DISK):
-            for_each_batch(state, self._folder, self._judge)
+            for_each_batch(state, self._folder, self._log)
+        self._verify()
         return self
 
     def verdicts(self) -> DataFrame:
@@ -77,8 +93,7 @@ class DedupStream:
 
         ``other_text`` is null unless the comparison showed that the hit was a collision.
         """
-        folders = (f"{self._folder}/verdicts/{attempt}" for attempt in self._finished())
-        return self._spark.read.schema(_VERDICTS).parquet(*folders)
+        return self._read("verdicts", self._marked("verified"))
 
     def groups(self) -> DataFrame:
         """Per document, ``keep_id``, ``group_size``, ``kept``, ``digest`` and ``locator``.
@@ -100,94 +115,82 @@ class DedupStream:
             "locator",
         )
 
-    def _finished(self) -> list[str]:
-        return self._storage.names(f"{self._folder}/finished")
+    def _marked(self, step: str) -> list[str]:
+        """The attempts that completed a step, each named after its batch, in the batches' order."""
+        return sorted(self._storage.names(f"{self._folder}/{step}"), key=_batch_number)
+
+    def _read(self, log: str, attempts: list[str]) -> DataFrame:
+        folders = (literal_path(f"{self._folder}/{log}/{attempt}") for attempt in attempts)
+        return self._spark.read.schema(_LOGS[log]).parquet(*folders)
 
-    def _judge(self, changed: DataFrame, label: str) -> None:
-        """Log a verdict on each document of a batch, from the state that the batch changed."""
+    def _log(self, changed: DataFrame, label: str) -> None:
+        """Log a batch's documents, each with the digest that it brought, and the digests hit."""
         # Spark saves a batch's state only as its rows are computed, so a replay must store it too.
         stored = store(changed)
-        if not any(attempt.startswith(f"{label}.") for attempt in self._finished()):
+        if not any(attempt.startswith(f"{label}.") for attempt in self._marked("finished")):
             # The stream's own session plans without adaptive execution, which splits hot keys.
-            paths = map(_path, stored.inputFiles())
+            paths = map(file_path, stored.inputFiles())
             changed = self._spark.read.schema(stored.schema).parquet(*paths)
-            arrivals = self._read(changed.where("file IS NOT NULL").select("file"))
-            firsts = changed.where("file IS NULL").selectExpr(
-                "digest", "first.doc_id AS first_id", "first.locator", "copies"
-            )
-            placed = store(arrivals.drop("text").join(firsts, "locator", "left"))
-            new = placed.where("digest IS NOT NULL").selectExpr(
-                "doc_id", "locator", "digest", "first_id", "false AS is_hit"
-            )
-            hits = fetch(arrivals, placed.where("digest IS NULL").select("locator"), "locator")
-            verified = self._verify(hits, firsts.where("copies > 1"))
+            paths = (file_path(row.file) for row in changed.where("file IS NOT NULL").collect())
+            arrivals = self._spark.read.schema(self._schema).parquet(*paths)
+            firsts = changed.where("file IS NULL").select("digest", "first.locator", "copies")
+            placed = arrivals.selectExpr(DOC_ID, LOCATOR).join(firsts, "locator", "left")
 
             attempt = f"{label}.{uuid4().hex}"
-            verdicts = verified.unionByName(new, allowMissingColumns=True)
-            verdicts.write.parquet(f"{self._folder}/verdicts/{attempt}")
+            placed.drop("copies").write.parquet(f"{self._folder}/arrivals/{attempt}")
+            firsts.where("copies > 1").write.parquet(f"{self._folder}/hit/{attempt}")
             self._storage.write(f"{self._folder}/finished/{attempt}")
-            release(placed)
         release(stored)
 
-    def _verify(self, hits: DataFrame, firsts: DataFrame) -> DataFrame:
-        earlier = self._read(firsts.select("locator.file").distinct())
-        originals = fetch(earlier, firsts, "locator").selectExpr(
-            "digest", "first_id", "text AS original"
+    def _verify(self) -> None:
+        """Compare the hits of all batches that have no verdicts yet with their originals."""
+        earlier = self._marked("verified")
+        done = max(map(_batch_number, earlier), default=-1)
+        if not (batches := [b for b in self._marked("finished") if _batch_number(b) > done]):
+            return
+        attempt = f"{batches[-1]}.{uuid4().hex}"
+        hit, kept = self._read("hit", batches), self._read("originals", earlier)
+        fresh = self._texts_at(hit.join(kept, "digest", "anti")).selectExpr(
+            "doc_id AS first_id", "digest", "text AS original"
         )
-        hits = hits.selectExpr("*", f"{self._digest} AS digest")
-        return hits.join(originals.hint("merge"), "digest", "left").selectExpr(
-            "doc_id",
-            "locator",
-            "digest",
-            "first_id",
-            "true AS is_hit",
-            "nullif(text, original) AS other_text",
+        fresh.write.parquet(f"{self._folder}/originals/{attempt}")
+        known = rows_at(kept.selectExpr("digest", LOCATOR).join(hit, "digest", "semi"), kept.schema)
+        originals = self._read("originals", [attempt]).union(known.drop("origin"))
+
+        arrivals = self._read("arrivals", batches)
+        new = arrivals.where("digest IS NOT NULL").selectExpr(
+            "*", "doc_id AS first_id", "false AS is_hit", "string(NULL) AS other_text"
         )
+        hits = (
+            self._texts_at(arrivals.where("digest IS NULL"))
+            .join(originals.hint("merge"), "digest", "left")
+            .selectExpr("doc_id", "origin", "digest", "first_id", "true", "nullif(text, original)")
+        )
+        new.union(hits).write.parquet(f"{self._folder}/verdicts/{attempt}")
+        self._storage.write(f"{self._folder}/verified/{attempt}")
 
-    def _read(self, files: DataFrame) -> DataFrame:
-        """The documents in some of the source's files, whose names Spark has listed already."""
-        paths = (_path(row.file) for row in files.collect())
-        return _located(self._spark.read.schema(self._schema).parquet(*paths))
+    def _texts_at(self, chosen: DataFrame) -> DataFrame:
+        texts = rows_at(chosen, self._schema).selectExpr(DOC_ID, _SPACED, "origin")
+        return texts.selectExpr("*", f"{self._digest} AS digest")
 
 
 def exact_duplicate_groups(spark: SparkSession, source: str, digest: str = SHA256) -> DataFrame:
-    """``DedupStream.groups`` for a Parquet file or folder that is streamed once."""
-    return DedupStream(spark, source, scratch_path(spark), digest).catch_up().groups()
+    """``DedupStream.groups`` for a Parquet file or folder that is streamed once, and whole."""
+    stream = DedupStream(spark, source, scratch_path(spark), digest).catch_up()
+    judged, present = stream.verdicts().count(), stream.documents().count()
+    if judged != present:
+        raise RuntimeError(f"{judged} documents were judged, but {source} has {present}")
+    return stream.groups()
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows that ``DedupStream`` keeps.
+    """The rows that ``DedupStream`` keeps. Only texts that have a copy are ever shuffled.
 
     Unless ``docs`` is simply a Parquet folder, it is first written out, to give its rows locators.
     """
-    spark, (rows, restore) = docs.sparkSession, carry_columns(docs, "doc_id", "text")
-    files, source = docs, _parquet_folder(docs)
-    if not source:
-        rows.write.parquet(source := scratch_path(spark))
-        files = spark.read.schema(rows.schema).parquet(source)
-    place = "named_struct('file', xxhash64({}), 'row', {}) AS place".format
-    dropped = exact_duplicate_groups(spark, source).where("NOT kept")
-    dropped = store(dropped.selectExpr(place("locator.file", "locator.row")))
-    located = files.select("*", files.metadataColumn("_metadata")).toDF(*rows.columns, "origin")
-    located = located.selectExpr("*", place("origin.file_path", "origin.row_index"))
-    return restore(without(located, dropped, "place"))
-
-
-def _parquet_folder(docs: DataFrame) -> str | None:
-    """The folder of Parquet files that ``docs`` reads as it is, if it does no more than that."""
-    spark, files = docs.sparkSession, docs.inputFiles()
-    if files and files[0].endswith(".parquet"):
-        folder = _path(files[0]).rpartition("/")[0]
-        for spelling in (folder, folder.removeprefix("file://")):
-            if docs.sameSemantics(spark.read.schema(docs.schema).parquet(spelling)):
-                return folder
-    return None
-
-
-def _located(files: DataFrame) -> DataFrame:
-    return files.selectExpr(DOC_ID, f"{single_spaced('text')} AS text", _LOCATOR)
-
-
-def _path(uri: str) -> str:
-    """A file's URI as a pattern that matches only that file."""
-    return literal_path(unquote(uri))
+    located = LocatedDocuments(docs)
+    return located.at(exact_duplicate_groups(docs.sparkSession, located.folder).where("kept"))
+
+
+def _batch_number(attempt: str) -> int:
+    return int(attempt.partition(".")[0].removeprefix("batch-"))

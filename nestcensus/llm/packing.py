@@ -15,10 +15,12 @@ from nestcensus.llm.slabs import map_slabs, per_worker, run_bounds, slices, unro
 
 _SLAB_BYTES = 512 << 10
 _FEW_COPIES = 4
-_PIECES = "doc_id long, doc_hash long, copy long, doc_tokens long, start long, ids binary"
+_PIECES = (
+    "doc_id long, serial long, doc_hash long, copy long, doc_tokens long, start long, ids binary"
+)
 _PLACED = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
-    " cost double, ids binary"
+    " cost double, ids binary, serial long"
 )
 
 
@@ -36,7 +38,8 @@ def pack_documents(
     Returns a row per piece: ``doc_id``, the piece's ``start`` in its document, its ``length``,
     ``doc_tokens``, ``sequence_id``, its ``offset`` there, its ``cost``, and its ``ids`` as
     little-endian unsigned 32-bit integers. A document ends with ``end_id``, so a null or empty text
-    is one token. Each of several repeated rows is packed in full.
+    is one token. Each of several repeated rows is packed in full, and the pieces of one row share a
+    ``serial`` number.
 
     With attention confined to a piece, ``n`` tokens cost ``n + attention_weight * n ** 2``. Long
     documents are cut at ``capacity``, the pieces are dealt by hash into pools of about
@@ -57,13 +60,15 @@ def pack_documents(
         pieces = slices(ids, 4 * np.append(bounds[row] + row + start, len(ids)))
         doc_hash = slab["doc_hash"].to_numpy()
         copy = _copy_numbers(doc_hash, slab["serial"].to_numpy())
-        return [slab["doc_id"].take(row), doc_hash[row], copy[row], tokens[row], start, pieces]
+        named = slab.select(["doc_id", "serial"]).take(row).columns
+        return [*named, doc_hash[row], copy[row], tokens[row], start, pieces]
 
     def cost(length: int) -> float:
         return length + attention_weight * length**2
 
     def place(pool: tuple[pa.Scalar], pieces: pa.Table) -> pa.Table:
-        pieces = pieces.sort_by([(key, "ascending") for key in ("doc_hash", "copy", "start")])
+        order = ("doc_hash", "copy", "start", "serial")
+        pieces = pieces.sort_by([(key, "ascending") for key in order])
         ids = pieces["ids"].to_pylist()
         parts = list(balance([len(piece) // 4 for piece in ids], capacity, cost, min_cut))
         piece, skipped, length, sequence, offset = np.array(parts).T
@@ -77,6 +82,7 @@ def pack_documents(
                 "offset": offset,
                 "cost": cost(length.astype(float)),
                 "ids": [ids[p][4 * skip : 4 * (skip + n)] for p, skip, n, _, _ in parts],
+                "serial": pieces["serial"].take(piece),
             }
         )
 

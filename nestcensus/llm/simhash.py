@@ -11,10 +11,12 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from nestcensus.functions import exprs
-from nestcensus.llm.corpus import DOC_KEY, DOC_KEY_TYPE, TEXT, carry_columns, fetch, store, without
+from nestcensus.llm.corpus import DOC_KEY, TEXT, store
+from nestcensus.llm.locators import LOCATOR, LocatedDocuments
 from nestcensus.llm.slabs import Words, map_slabs, unroll, utf8
 from nestcensus.operators.components import connected_components
 from nestcensus.operators.joins import join_on, spread
+from nestcensus.sources.workspace import release
 
 _SEED = 42
 _MAX_TABLES = 256
@@ -32,23 +34,24 @@ def near_duplicate_groups(
     ``shingle_words`` words is one shingle. Null and blank texts have fingerprint zero, which links
     like any other. No link is missed; ``tile`` only sets how crowded buckets are divided.
     """
-    grouped = _with_keepers(docs, shingle_words, max_distance, tile)
+    texts = docs.selectExpr(f"{DOC_KEY} AS doc", TEXT)
+    grouped = _with_keepers(texts, shingle_words, max_distance, tile)
     return grouped.selectExpr("doc.doc_id", "fingerprint", "keeper.doc_id AS component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile: int = 2000
 ) -> DataFrame:
-    """One row of each component of ``near_duplicate_groups``: one that has its smallest id."""
-    grouped = _with_keepers(docs, shingle_words, max_distance, tile)
-    doubtful = store(grouped.groupBy("doc", "keeper").count().where("doc != keeper OR count > 1"))
-    rows, restore = carry_columns(docs, "doc_id", "text")
-    keyed = rows.selectExpr("*", f"{DOC_KEY} AS doc")
-    kept = restore(without(keyed, doubtful, "doc"))
-    repeated_keepers = doubtful.where("doc = keeper").select("doc")
-    if repeated_keepers.isEmpty():
-        return kept
-    return kept.union(restore(fetch(keyed, repeated_keepers, "doc").dropDuplicates(["doc"])))
+    """One row of each component of ``near_duplicate_groups``: one that has its smallest id.
+
+    No text is shuffled. Unless ``docs`` is simply a Parquet folder, it is first written out.
+    """
+    located = LocatedDocuments(docs)
+    texts = located.files.selectExpr(f"struct({DOC_KEY} AS key, {LOCATOR}) AS doc", TEXT)
+    grouped = _with_keepers(texts, shingle_words, max_distance, tile)
+    kept = located.at(grouped.select("keeper.locator"))
+    release(grouped)
+    return kept
 
 
 def fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
@@ -116,12 +119,13 @@ def spanning_links(distinct: DataFrame, max_distance: int, tile: int) -> DataFra
     return spread(cells, "cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long")
 
 
-def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int, tile: int) -> DataFrame:
+def _with_keepers(texts: DataFrame, shingle_words: int, max_distance: int, tile: int) -> DataFrame:
+    """Each ``doc``, its ``fingerprint`` and the least doc of its component, as a stored table."""
     signed = store(
         map_slabs(
-            docs.selectExpr(f"{DOC_KEY} AS doc", TEXT),
+            texts,
             lambda slab: [slab["doc"], fingerprints(utf8(slab["text"]), shingle_words)],
-            f"doc {DOC_KEY_TYPE}, fingerprint long",
+            f"doc {texts.schema['doc'].dataType.simpleString()}, fingerprint long",
             _SLAB_BYTES,
         )
     )
@@ -136,7 +140,10 @@ def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int, tile:
         )
     )
     keepers = members.groupBy("component").agg(*exprs("min(first) AS keeper"))
-    return join_on(signed, join_on(members, keepers, ["component"], "inner"), ["fingerprint"])
+    grouped = join_on(signed, join_on(members, keepers, ["component"], "inner"), ["fingerprint"])
+    grouped = store(grouped.select("doc", "fingerprint", "keeper"))
+    release(signed, distinct, members)
+    return grouped
 
 
 def _link_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

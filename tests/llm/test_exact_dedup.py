@@ -5,9 +5,12 @@ import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
-from nestcensus.llm import queries
-from nestcensus.llm.exact_dedup import DedupStream, drop_exact_duplicates
+from nestcensus.llm import locators, queries
+from nestcensus.llm.exact_dedup import DedupStream, drop_exact_duplicates, exact_duplicate_groups
+from nestcensus.session import settings
+from nestcensus.sources.csv_files import literal_path
 from tests.comparing import assert_same_table
 from tests.faults import crash_at_marker
 from tests.llm.corpora import CLASHING, arrow_table, documents, odd_rows, run_sql
@@ -37,6 +40,8 @@ def test_late_copies_and_colliding_digests_across_a_crash(spark, tmp_path):
     os.utime(source / "second.parquet", (1e9, 1e9))
     with crash_at_marker("finished/batch-1"):
         stream().catch_up()
+    with crash_at_marker("verified/batch-1"):
+        stream().catch_up()
     groups = stream().catch_up().groups().collect()
     assert Counter(row[:4] for row in groups) == Counter(grouped(early + late))
     verdicts = {row.doc_id: row[3:] for row in stream().verdicts().collect()}
@@ -45,6 +50,47 @@ def test_late_copies_and_colliding_digests_across_a_crash(spark, tmp_path):
     assert verdicts[7] == (7, False, None)
 
 
+@pytest.fixture
+def reads(monkeypatch):
+    """How often texts are fetched from each file by their locators."""
+    counts, scan = Counter(), locators._scan
+
+    def counting(bitmaps, files, *others):
+        counts.update(file.rpartition("/")[2] for file in files if "/crawl/" in file)
+        return scan(bitmaps, files, *others)
+
+    monkeypatch.setattr(locators, "_scan", counting)
+    return counts
+
+
+def test_files_are_not_read_again_for_every_batch_or_call(spark, tmp_path, reads):
+    (source := tmp_path / "crawl").mkdir()
+    files = [[(100 * n + k, f"text {k}") for k in range(n + 1)] for n in range(11)]
+    for number, rows in enumerate(files):
+        pq.write_table(arrow_table(rows), source / f"{number}.parquet")
+        os.utime(source / f"{number}.parquet", (1e9 + number, 1e9 + number))
+    stream = DedupStream(spark, str(source), str(tmp_path / "state"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        stream.catch_up(files_per_batch=1)
+    assert len(list(tmp_path.glob("state/finished/batch-*"))) == 11
+    assert len(reads) == 11 and max(reads.values()) == 2
+
+    reads.clear()
+    files.append([(-k, f"text  {k}") for k in range(10)])
+    pq.write_table(arrow_table(files[-1]), source / "late.parquet")
+    groups = stream.catch_up().catch_up().groups().collect()
+    assert reads == {"late.parquet": 1}
+    assert Counter(row[:4] for row in groups) == Counter(grouped(sum(files, [])))
+
+
+@pytest.mark.parametrize("name", ["crawl,2024", "a {b} [1] 50%*"])
+def test_a_folder_name_is_no_pattern(spark, tmp_path, name):
+    (source := tmp_path / name / name).mkdir(parents=True)
+    pq.write_table(arrow_table([(1, "a"), (2, "a"), (3, "a")]), source / "part.parquet")
+    assert [row.keep_id for row in exact_duplicate_groups(spark, str(source)).collect()] == [1] * 3
+    assert drop_exact_duplicates(spark.read.parquet(literal_path(str(source)))).count() == 1
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_exact_duplicates(documents(spark, odd_rows())).collect()
     assert Counter(row.doc_id for row in kept) == Counter(g[0] for g in grouped(odd_rows()) if g[3])

@@ -1,20 +1,25 @@
 """The whole pipeline, from raw documents to packed pieces."""
 
+import re
+from collections import Counter
+
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import CLASHING, arrow_table, junk, odd_rows, prose
+from nestcensus.llm import corpus, locators
+from nestcensus.session import settings
+from tests.llm.corpora import arrow_table, junk, odd_rows, prose, write_corpus
 
 
 def run(spark, folder, rows):
-    table = arrow_table(rows)
-    for name in CLASHING:
-        table = table.append_column(name, table["lang"])
-    pq.write_table(table, folder / "documents.parquet")
-    return corpus_pipeline.run(spark, str(folder)).collect()
+    return corpus_pipeline.run(spark, write_corpus(folder, rows)).collect()
 
 
-def test_every_stage_takes_effect(spark, tmp_path, encode):
+@pytest.mark.parametrize("bound", [1_000_000, 0], ids=["small", "beyond every broadcast"])
+def test_every_stage_takes_effect(spark, tmp_path, encode, monkeypatch, bound):
+    monkeypatch.setattr(corpus, "BROADCAST_KEYS", bound)
+    monkeypatch.setattr(locators, "BROADCAST_WORDS", bound)
     original = prose(1, 3000)
     texts = [original, original.replace(" ", "  "), original.lower(), junk(0), "Short.", prose(2)]
     rows = [(n, text, "aa", "news") for n, text in enumerate(texts)] + odd_rows()
@@ -23,8 +28,25 @@ def test_every_stage_takes_effect(spark, tmp_path, encode):
     # The small source is taken three times over, and the large one only in part.
     tokens = {n: sum(piece.length for piece in pieces if piece.doc_id == n) for n in (0, 904)}
     assert tokens[0] == 3 * (len(encode(original)) + 1)
+    epochs = Counter(p.serial for p in pieces if p.doc_id == 0 for _ in range(p.length))
+    assert list(epochs.values()) == [tokens[0] // 3] * 3
     assert 0 < tokens[904] < len(encode(prose(904, 30_000)))
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
+def test_kept_texts_are_not_shuffled_however_many_rows_go(spark, tmp_path, monkeypatch, stage):
+    for number in range(10):
+        rows = [(n, prose(n - n % 3, 30)) for n in range(100 * number, 100 * number + 100)]
+        pq.write_table(arrow_table(rows), tmp_path / f"{number}.parquet")
+    scans, scan = [], locators._scan
+    monkeypatch.setattr(locators, "_scan", lambda *group: scans.append(scan(*group)) or scans[-1])
+    monkeypatch.setattr(locators, "BROADCAST_WORDS", 4)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = stage(spark, spark.read.parquet(str(tmp_path)), "")
+        plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in scans]
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 1000, 3))
+    assert len(plans) >= 5 and not any(re.search(r"\bExchange", plan) for plan in plans)
+
+
 def test_no_rows(spark, tmp_path):
     assert run(spark, tmp_path, []) == []
