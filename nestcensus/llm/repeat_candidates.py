@@ -21,48 +21,94 @@ from nestcensus.llm.slabs import (
     unroll,
     utf8,
 )
+from nestcensus.operators.joins import join_on
+from nestcensus.sources.workspace import release
+
+HASH_BITS = 64
+"""The width of the hashes that route windows. Narrower ones cost time, but change no result."""
 
 _REGION_WINDOWS = 512
 _SLAB_BYTES = 4 << 20
 
 
 def candidate_regions(texts: DataFrame, window: int) -> DataFrame:
-    """Numbered stretches (``region``, ``doc``, ``start``, ``text``) with every repeated window.
+    """Stored stretches (``region``, ``doc``, ``start``, ``text``) with every repeated window.
 
     A window's anchor is the smallest hash of the short phrases in it (Schleimer, Wilkerson and
     Aiken, 2003). Equal windows have equal anchors, so a window whose anchor stands nowhere else is
     unique. Neighbouring windows mostly share their anchor, and only anchors are shuffled.
     """
     schema = f"anchor long, doc {DOC_KEY_TYPE}, start int, stop int, shared boolean"
-    suspects = (
-        map_slabs(texts, partial(_anchors, window=window), schema, _SLAB_BYTES)
-        .selectExpr("*", "count(*) OVER (PARTITION BY anchor) AS slabs")
-        .where("shared OR slabs > 1")
+    anchors = store(map_slabs(texts, partial(_anchors, window=window), schema, _SLAB_BYTES))
+    recurring = store(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
+    suspects = store(
+        anchors.where("shared")
+        .union(join_on(anchors, recurring, ["anchor"], "semi"))
         .groupBy("doc")
         .agg(*exprs("collect_set(struct(start, stop)) AS spans"))
     )
+    release(anchors, recurring)
     regions = map_slabs(
-        fetch(texts, store(suspects), "doc"),
+        fetch(texts, suspects, "doc"),
         partial(_cut_regions, window=window),
         f"doc {DOC_KEY_TYPE}, start int, text binary",
     )
-    return regions.selectExpr("monotonically_increasing_id() AS region", "*")
+    regions = store(regions.selectExpr("monotonically_increasing_id() AS region", "*"))
+    release(suspects)
+    return regions
 
 
 def likely_sources(regions: DataFrame, window: int) -> DataFrame:
-    """For each ``region``, every ``source`` region where some of its windows seem to stand earlier.
+    """Per ``region``, every ``source`` region where ``n`` of its windows seem to stand earlier.
 
-    They are among its windows ``first`` to ``last``. Windows are compared by 64-bit hash only.
+    They are among its windows ``first`` to ``last``. Windows are compared by hash only.
     """
-    schema = "hash long, region long, source long, first short, last short"
-    texts = regions.select("region", "text")
-    return (
-        map_slabs(texts, partial(_windows, window=window), schema, _SLAB_BYTES)
-        .selectExpr("*", "min(region) OVER (PARTITION BY hash) AS earliest")
-        .where("source IS NOT NULL OR earliest < region")
-        .groupBy("region", *exprs("coalesce(source, earliest) AS source"))
-        .agg(*exprs("min(first) AS first", "max(last) AS last"))
+    schema = "hash long, region long, source long, first short, last short, n short"
+    hashed = partial(_windows, window=window, bits=HASH_BITS)
+    windows = store(map_slabs(regions.select("region", "text"), hashed, schema, _SLAB_BYTES))
+    firsts = windows.where("source IS NULL").drop("source")
+    earliest = store(
+        firsts.groupBy("hash")
+        .agg(*exprs("min(region) AS source", "count(*) AS slabs"))
+        .where("slabs > 1")
+        .drop("slabs")
+    )
+    sources = store(
+        join_on(firsts, earliest, ["hash"], "inner", "r.source < l.region")
+        .unionByName(windows.where("source IS NOT NULL"))
+        .groupBy("region", "source")
+        .agg(*exprs("min(first) AS first", "max(last) AS last", "sum(n) AS n"))
+    )
+    release(windows, earliest)
+    return sources
+
+
+def certain_sources(regions: DataFrame, doubted: DataFrame, window: int) -> DataFrame:
+    """Like ``likely_sources``, but by their words, for windows that hash like a ``doubted`` one."""
+    hashed = partial(_every_window, window=window, bits=HASH_BITS)
+    windows, suspects = (
+        map_slabs(rows.select("region", "text"), hashed, "hash long, region long, first short")
+        for rows in (regions, regions.join(doubted, "region", "semi"))
     )
+    spelt = store(
+        join_on(windows, suspects.select("hash").distinct(), ["hash"], "semi")
+        .join(regions, "region")
+        .selectExpr("region", "first", f"{words_between('first', f'first + {window}')} AS words")
+    )
+    earliest = spelt.groupBy("words").agg(*exprs("min(region) AS source", "count(*) AS copies"))
+    sources = store(
+        join_on(spelt, earliest.where("copies > 1"), ["words"], "inner")
+        .groupBy("region", "source")
+        .agg(*exprs("min(first) AS first", "max(first) AS last"))
+    )
+    release(spelt)
+    return sources
+
+
+def words_between(first: str, stop: str) -> str:
+    """SQL for the bytes of a region's words from ``first`` to before ``stop``."""
+    head = f"substring_index(string(text), ' ', {stop})"
+    return f"binary(substring_index({head}, ' ', {first} - ({stop})))"
 
 
 def spanned_words(words: Words, spans: pa.ListArray) -> np.ndarray:
@@ -115,14 +161,25 @@ def _cut_regions(slab: pa.RecordBatch, window: int) -> list:
     return [slab["doc"].take(row), start - words.bounds[row], texts]
 
 
-def _windows(slab: pa.RecordBatch, window: int) -> list:
-    """A row for the first window with each hash, and one per region and source for the others."""
-    slab = slab.sort_by("region")
-    words, regions = Words(utf8(slab["text"])), slab["region"].to_numpy()
+def _hashed_windows(slab: pa.RecordBatch, window: int, bits: int) -> tuple[np.ndarray, ...]:
+    """The hash of each window, its row, and its position there."""
+    words = Words(utf8(slab["text"]))
     starts = words.windows(window)
-    hashes = gram_hashes(words.hashes(), window)[starts].view(np.int64)
+    hashes = gram_hashes(words.hashes(), window)[starts].view(np.int64) >> 64 - bits
     row = words.owner[starts]
-    position = starts - words.bounds[row]
+    return hashes, row, starts - words.bounds[row]
+
+
+def _every_window(slab: pa.RecordBatch, window: int, bits: int) -> list:
+    hashes, row, position = _hashed_windows(slab, window, bits)
+    return [hashes, slab["region"].take(row), position]
+
+
+def _windows(slab: pa.RecordBatch, window: int, bits: int) -> list:
+    """A row for the first window with each hash, and one per region and source for the others."""
+    slab = slab.sort_by("region")
+    regions = slab["region"].to_numpy()
+    hashes, row, position = _hashed_windows(slab, window, bits)
 
     order, earliest = np.argsort(hashes), np.empty(len(hashes), np.int64)
     equal = run_bounds(hashes[order])
@@ -140,4 +197,5 @@ def _windows(slab: pa.RecordBatch, window: int) -> list:
         pa.array(regions[source[chosen]], mask=is_first[chosen]),
         position[chosen],
         position[np.append(first, closing)],
+        np.append(np.ones_like(first), np.diff(bounds)),
     ]

@@ -1,7 +1,8 @@
 """Removing long passages that stand more than once in a corpus, with suffix automata."""
 
+from bisect import bisect_left
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +12,13 @@ from pyspark.sql import functions as F
 
 from nestcensus.functions import exprs
 from nestcensus.llm.corpus import DOC_KEY, TEXT, store
-from nestcensus.llm.repeat_candidates import candidate_regions, likely_sources, spanned_words
+from nestcensus.llm.repeat_candidates import (
+    candidate_regions,
+    certain_sources,
+    likely_sources,
+    spanned_words,
+    words_between,
+)
 from nestcensus.llm.slabs import Words, map_slabs, marked_runs, utf8
 from nestcensus.llm.suffix_automaton import SuffixAutomaton, compile_automaton
 from nestcensus.operators.joins import join_on, spread
@@ -40,13 +47,41 @@ def remove_repeated_spans(
     through the shards that it may match. A word is removed only on the automaton's word-for-word
     match with another place. The automata are broadcast to all executors if together they are
     within ``broadcast_bytes``, and else each only to the tasks that stream through it.
+
+    If two different windows share a hash, an automaton refuses one that the hash promised to have
+    an earlier copy. All windows with such hashes are then routed again by their words, so none is
+    lost.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     texts = docs.selectExpr(f"{DOC_KEY} AS doc", TEXT)
-    regions = store(candidate_regions(texts, min_words))
-    sources = store(likely_sources(regions, min_words))
+    regions = candidate_regions(texts, min_words)
+    match = partial(_matches, regions, min_words, shard_words, broadcast_bytes)
+    sources = [likely_sources(regions, min_words)]
+    matches = [match(sources[0])]
+    doubted = store(_refused(sources[0], matches[0], min_words))
+    if not doubted.isEmpty():
+        sources.append(certain_sources(regions, doubted, min_words))
+        matches.append(match(sources[1]))
+    spans = store(
+        reduce(DataFrame.union, matches)
+        .join(regions.drop("text"), "region")
+        .groupBy("doc")
+        .agg(*exprs("collect_set(struct(start + first AS start, start + stop AS stop)) AS spans"))
+    )
+    release(regions, doubted, *sources, *matches)
+    return map_slabs(
+        texts.join(spans, "doc", "left").select("doc.doc_id", "text", "spans"),
+        _remove_spans,
+        "doc_id long, n_words long, n_removed long, spans array<struct<start: long, stop: long>>,"
+        " text string",
+    )
+
 
+def _matches(
+    regions: DataFrame, min_words: int, shard_words: int, broadcast_bytes: int, sources: DataFrame
+) -> DataFrame:
+    """The stored spans that the automata of the ``sources`` confirm, as copies and as originals."""
     reference = regions.select("region", "text").join(
         sources.selectExpr("source AS region").distinct(), "region", "semi"
     )
@@ -61,20 +96,31 @@ def remove_repeated_spans(
     bundles = _bundles(regions, sources, automata, min_words, bundle_words=16 * shard_words)
     size = automata.selectExpr("sum(length(automaton) + 16L * size(members))").first()[0] or 0
     shipped = F.broadcast(automata) if size <= broadcast_bytes else automata.hint("merge")
-    matches = join_on(bundles, shipped, ["shard"], "inner").mapInArrow(
-        partial(_match_bundles, window=min_words), "region long, first long, stop long"
-    )
-    spans = store(
-        matches.join(regions.drop("text"), "region")
-        .groupBy("doc")
-        .agg(*exprs("collect_set(struct(start + first AS start, start + stop AS stop)) AS spans"))
+    matches = store(
+        join_on(bundles, shipped, ["shard"], "inner").mapInArrow(
+            partial(_match_bundles, window=min_words),
+            "region long, is_copy long, first long, stop long",
+        )
     )
-    release(regions, sources, automata)
-    return map_slabs(
-        texts.join(spans, "doc", "left").select("doc.doc_id", "text", "spans"),
-        _remove_spans,
-        "doc_id long, n_words long, n_removed long, spans array<struct<start: long, stop: long>>,"
-        " text string",
+    release(automata)
+    return matches
+
+
+def _refused(sources: DataFrame, matches: DataFrame, window: int) -> DataFrame:
+    """Each ``region`` in which fewer windows have an earlier copy than their hashes promised."""
+    confirmed = f"""aggregate(
+        sort_array(collect_list(struct(first, stop - {window - 1} AS stop))),
+        named_struct('n', 0L, 'reached', 0L),
+        (seen, run) -> named_struct(
+            'n', seen.n + greatest(run.stop - greatest(run.first, seen.reached), 0),
+            'reached', greatest(run.stop, seen.reached))).n AS confirmed"""
+    copies = matches.where("is_copy = 1").groupBy("region").agg(*exprs(confirmed))
+    return (
+        sources.groupBy("region")
+        .agg(*exprs("sum(n) AS promised"))
+        .join(copies, "region", "left")
+        .where("promised > coalesce(confirmed, 0)")
+        .select("region")
     )
 
 
@@ -89,7 +135,7 @@ def _bundles(
         .agg(*exprs("min(first) AS first", f"max(last) + {window} AS stop"))
     )
     demand = visits.groupBy("shard").agg(*exprs(f"ceil(sum(stop - first) / {bundle_words}) AS n"))
-    text = "binary(substring_index(substring_index(string(text), ' ', stop), ' ', first - stop))"
+    text = words_between("first", "stop")
     return (
         join_on(visits, demand, ["shard"], "inner")
         .join(regions.select("region", "text"), "region")
@@ -121,25 +167,26 @@ def _match_bundles(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
     for batch in batches:
         for row in range(len(batch)):
             spans = list(_repeated_spans(batch[row : row + 1].to_pylist()[0], window))
-            columns = np.array(spans, np.int64).reshape(-1, 3).T.copy()
-            yield pa.record_batch(list(columns), ["region", "first", "stop"])
+            columns = np.array(spans, np.int64).reshape(-1, 4).T.copy()
+            yield pa.record_batch(list(columns), ["region", "is_copy", "first", "stop"])
 
 
-def _repeated_spans(bundle: dict, window: int) -> Iterator[tuple[int, int, int]]:
-    """The maximal spans that a bundle's passages share with its shard, on both sides."""
-    automaton, origins = SuffixAutomaton(bundle["automaton"]), bundle["origins"]
-    origin_of = dict(zip(bundle["members"], origins))
+def _repeated_spans(bundle: dict, window: int) -> Iterator[tuple[int, int, int, int]]:
+    """Both sides of the maximal spans that a bundle shares with earlier places in its shard."""
+    automaton = SuffixAutomaton(bundle["automaton"])
+    members, origins = bundle["members"], bundle["origins"]
     echoed = np.zeros(origins[-1], bool)
     for passage in bundle["passages"]:
         region, first = passage["region"], passage["first"]
         lengths, ends = automaton.matching_statistics(passage["text"].split())
-        repeated = lengths >= window
-        if region in origin_of:
-            repeated &= ends != origin_of[region] + first + np.arange(len(ends))
+        before = origins[place := bisect_left(members, region)]
+        if members[place : place + 1] == [region]:
+            before += first + np.arange(len(ends))
+        repeated = (lengths >= window) & (ends < before)
         echoed[ends[repeated]] = True
-        yield from ((region, *span) for span in _spans_ending_at(repeated, window) + first)
-    for region, (origin, end) in zip(bundle["members"], pairwise(origins)):
-        yield from ((region, *span) for span in _spans_ending_at(echoed[origin:end], window))
+        yield from ((region, 1, *span) for span in _spans_ending_at(repeated, window) + first)
+    for region, (origin, end) in zip(members, pairwise(origins)):
+        yield from ((region, 0, *span) for span in _spans_ending_at(echoed[origin:end], window))
 
 
 def _spans_ending_at(marked: np.ndarray, window: int) -> np.ndarray:
