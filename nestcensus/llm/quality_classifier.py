@@ -16,9 +16,6 @@ from nestcensus.sources.workspace import release
 _FEATURE_BITS = 19
 FEATURES = 1 << _FEATURE_BITS
 
-_MAX_PASSES = 200
-_TOLERANCE = 0.1
-
 
 class QualityModel(NamedTuple):
     """For each hashed n-gram, its log-count ratio and the weight of its scaled indicator."""
@@ -34,14 +31,19 @@ def train_quality_model(
     penalty: float = 1.0,
     max_examples: int = 20_000,
     max_indicators: int = 10_000_000,
+    tolerance: float = 0.1,
 ) -> QualityModel:
     """Learn from the documents to whose ``doc_id`` the ``labels`` give a ``quality`` of 0 or 1.
 
     The log-count ratios are counted over all of them. The weights are fitted in one task, on a
     sample drawn by hash at the rate that gives ``max_examples`` documents or ``max_indicators``
-    n-grams, whichever is less. An id with several labels gets the commonest, and none if they tie.
-    Null ids and other labels are ignored. Without examples, the model scores everything 0.5.
+    n-grams, whichever is less. The fit goes on, for however many passes, until no projected
+    gradient is as large as ``tolerance``. An id with several labels gets the commonest, and none if
+    they tie. Null ids and other labels are ignored. Without examples, the model scores everything
+    0.5.
     """
+    if tolerance < 1e-9:
+        raise ValueError("tolerance must be at least 1e-9, or rounding could keep the fit going")
     votes = (
         labels.where("quality IN (0, 1)")
         .groupBy(*exprs(DOC_ID))
@@ -62,7 +64,7 @@ def train_quality_model(
         rate = min(max_examples / count, max_indicators / max(size, 1))
         sample = examples.where(f"(draw & {2**40 - 1}) < {rate * 2**40}D")
         fitted = sample.groupBy().applyInArrow(
-            lambda rows: _fit(rows, ratios, penalty), "weight double"
+            lambda rows: _fit(rows, ratios, penalty, tolerance), "weight double"
         )
         weights = fitted.toArrow()["weight"].to_numpy()
         solution[: len(weights)] = weights
@@ -119,17 +121,22 @@ def indicators(texts: list[bytes]) -> pa.ListArray:
 
 
 def dual_coordinate_descent(
-    rows: list[tuple[np.ndarray, np.ndarray]], signs: list[int], size: int, penalty: float
+    rows: list[tuple[np.ndarray, np.ndarray]],
+    signs: list[int],
+    size: int,
+    penalty: float,
+    tolerance: float,
 ) -> np.ndarray:
     """The ``size`` weights that minimise half their squared norm plus ``penalty`` × the hinge loss.
 
     Each row is its distinct features and their values. One example's dual variable is optimised at
-    a time, until the projected gradients of a whole pass are near zero (Hsieh et al., 2008).
+    a time, until the projected gradients of a whole pass are all under ``tolerance``, which they
+    are sure to be in the end (Hsieh et al., 2008).
     """
     weights, duals = np.zeros(size), [0.0] * len(rows)
     curvature = [float(values @ values) for _, values in rows]
-    random = np.random.default_rng(0)
-    for _ in range(_MAX_PASSES):
+    random, steepest = np.random.default_rng(0), tolerance
+    while steepest >= tolerance:
         steepest = 0.0
         for i in random.permutation(len(rows)).tolist():
             features, values = rows[i]
@@ -138,12 +145,10 @@ def dual_coordinate_descent(
             if dual != duals[i]:
                 weights[features] += (dual - duals[i]) * signs[i] * values
                 duals[i], steepest = dual, max(steepest, abs(gradient))
-        if steepest < _TOLERANCE:
-            break
     return weights
 
 
-def _fit(sample: pa.Table, ratios: np.ndarray, penalty: float) -> pa.Table:
+def _fit(sample: pa.Table, ratios: np.ndarray, penalty: float, tolerance: float) -> pa.Table:
     """The weights for indicators scaled by the ratios and to unit length, then the bias."""
     sample = sample.sort_by("draw")
     present = sample["features"].combine_chunks()
@@ -153,7 +158,8 @@ def _fit(sample: pa.Table, ratios: np.ndarray, penalty: float) -> pa.Table:
         values = np.append(scaled / (np.linalg.norm(scaled) or 1), 1).astype(np.float32)
         rows.append((np.append(flat[start:stop], np.int32(FEATURES)), values))
     signs = sample["sign"].to_pylist()
-    return pa.table({"weight": dual_coordinate_descent(rows, signs, FEATURES + 1, penalty)})
+    weights = dual_coordinate_descent(rows, signs, FEATURES + 1, penalty, tolerance)
+    return pa.table({"weight": weights})
 
 
 def _log_count_ratios(examples: DataFrame) -> np.ndarray:

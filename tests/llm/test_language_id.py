@@ -12,17 +12,51 @@ from hypothesis import strategies as st
 from nestcensus.llm import queries
 from nestcensus.llm.language_id import gram_counts, identify_languages, learn_profiles
 from nestcensus.llm.slabs import all_characters
-from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose
+from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose, write_corpus
 
 IS_LETTER = np.strings.isalpha(all_characters())
 
 
-@given(st.text("abBé巣𐐀 1.\n"))
-def test_n_grams_are_those_of_the_padded_words(text):
+def counted_grams(text):
     padded = [f" {w} " for w in "".join(c if c.isalpha() else " " for c in text.lower()).split()]
     grams = (w[i : i + n] for w in padded for n in (1, 2, 3) for i in range(len(w) - n + 1))
-    codes = (sum(ord(c) << 21 * i for i, c in enumerate(g[::-1])) for g in grams if g != " ")
-    assert list(zip(*gram_counts(text.encode(), IS_LETTER))) == sorted(Counter(codes).items())
+    return Counter(sum(ord(c) << 21 * i for i, c in enumerate(g[::-1])) for g in grams if g != " ")
+
+
+def ranks(text, size):
+    counts = counted_grams(text)
+    return dict(zip(sorted(counts, key=lambda gram: (-counts[gram], gram)), range(size)))
+
+
+@given(st.text("abBé巣𐐀 1.\n"))
+def test_n_grams_are_those_of_the_padded_words(text):
+    assert list(zip(*gram_counts(text.encode(), IS_LETTER))) == sorted(counted_grams(text).items())
+
+
+def test_profiles_and_predictions_are_those_of_counting_the_training_rows(spark, tmp_path):
+    held_out = [crc32(b"%d" % n) % 4 == 2 for n in range(90)]
+    languages = list(SYLLABLES) * 30
+    texts = [f"{prose(n, 3 * n, languages[n])} {prose(n, 9, languages[n // 9])}" for n in range(90)]
+    # Every held-out row names a language that must not be learned.
+    rows = [(n, texts[n], "zz" if held_out[n] else languages[n]) for n in range(90)]
+    profiles = {
+        lang: ranks(" ".join(row[1] for row in rows if row[2] == lang), 1000) for lang in SYLLABLES
+    }
+    learned = learn_profiles(documents(spark, rows).where("lang != 'zz'"))
+    assert profiles == {
+        name: dict(zip(learned.gram[learned.language == n], learned.rank[learned.language == n]))
+        for n, name in enumerate(learned.names)
+    }
+
+    found = queries.document_languages(spark, write_corpus(tmp_path, rows)).collect()
+    for row, text in zip(sorted(found), texts, strict=True):
+        own = ranks(text, 300)
+        distance, lang = min(
+            (sum(abs(p[gram] - rank) if gram in p else 1000 for gram, rank in own.items()), lang)
+            for lang, p in profiles.items()
+        )
+        score = pytest.approx(1 - distance / (1000 * len(own)))
+        assert row[1:] == (held_out[row.doc_id], lang, score)
 
 
 def test_the_distance_is_how_far_n_grams_are_out_of_place(spark):

@@ -1,14 +1,16 @@
 """The quality classifier, against a known optimum and held-out labels."""
 
+from collections import Counter
+from math import log
 from zlib import crc32
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from nestcensus.llm import quality_classifier, queries
+from nestcensus.llm import corpus, quality_classifier, queries
 from nestcensus.llm.quality_classifier import indicators, score_quality, train_quality_model
-from tests.llm.corpora import documents, junk, odd_rows, prose
+from tests.llm.corpora import documents, junk, odd_rows, prose, write_corpus
 
 
 def labels(spark, rows):
@@ -16,13 +18,55 @@ def labels(spark, rows):
 
 
 @pytest.mark.parametrize(("penalty", "optimum"), [(10, [1, -2]), (0.1, [0.25, -0.1])])
-def test_descent_reaches_the_optimum_of_the_hinge_loss(monkeypatch, penalty, optimum):
-    monkeypatch.setattr(quality_classifier, "_TOLERANCE", 1e-9)
+def test_descent_reaches_the_optimum_of_the_hinge_loss(penalty, optimum):
     rows = [(np.arange(2), np.array(point)) for point in ([1.0, 0], [1.0, 1], [4.0, 0])]
-    weights = quality_classifier.dual_coordinate_descent(rows, [1, -1, 1], 2, penalty)
+    weights = quality_classifier.dual_coordinate_descent(rows, [1, -1, 1], 2, penalty, 1e-9)
     assert weights == pytest.approx(optimum, abs=1e-6)
 
 
+def test_descent_goes_on_for_as_many_passes_as_nearly_parallel_rows_need():
+    rows = [(np.arange(2), np.array(point)) for point in ([1.0, 0.02], [1.0, -0.02])]
+    weights = quality_classifier.dual_coordinate_descent(rows, [1, -1], 2, 1e6, 1e-6)
+    assert weights == pytest.approx([0, 50], abs=1e-3)
+
+
+def test_ratios_and_scores_are_those_of_counting_and_of_another_solver(spark, monkeypatch):
+    texts = [junk(n // 2, 40) if n % 2 else prose(n, 40) for n in range(40)]
+    signs = {n: (-1) ** (n + (n % 7 == 0)) for n in range(30)}
+    known = [(n, int(sign > 0)) for n, sign in signs.items()] + [(1, 0), (1, 1), (30, 0), (30, 1)]
+    present = indicators([text.encode() for text in texts]).to_pylist()
+    seen = sorted({feature for n in signs for feature in present[n]})
+    good, bad = (
+        Counter([*seen, *(f for n in signs if signs[n] == sign for f in present[n])])
+        for sign in (1, -1)
+    )
+    shift = log(bad.total() / good.total())
+    ratios = np.array([log(good[feature] / bad[feature]) + shift for feature in seen])
+    scaled = np.array([np.isin(seen, own) * ratios for own in present])
+    points = np.column_stack([scaled / np.linalg.norm(scaled, axis=1)[:, None], np.ones(40)])
+    signed, duals = points[:30] * np.array([*signs.values()])[:, None], np.zeros(30)
+    gram = signed @ signed.T
+    for _ in range(20_000):
+        duals = np.clip(duals - (gram @ duals - 1) / 60, 0, 1)
+
+    monkeypatch.setattr(corpus, "BROADCAST_KEYS", 0)
+    docs = documents(spark, list(enumerate(texts)))
+    model = train_quality_model(docs, labels(spark, known), tolerance=1e-7)
+    assert model.ratios[seen] == pytest.approx(ratios) and not np.delete(model.ratios, seen).any()
+    scores = [row.score for row in sorted(score_quality(docs, model).collect())]
+    assert scores == pytest.approx((1 + np.tanh(points @ signed.T @ duals)) / 2, abs=1e-5)
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    rows, results = [(n, junk(n // 2) if n % 2 else prose(n)) for n in range(60)], []
+    for flip in (0, 1):
+        known = [(n, (n + 1 + flip * (crc32(b"%d" % n) % 3 == 1)) % 2) for n in range(60)]
+        folder = write_corpus(tmp_path / str(flip), rows, known)
+        results.append(sorted(queries.quality_scores(spark, folder).collect()))
+    assert results[0] == results[1]
+    assert [row.predicted for row in results[0]] == [1, 0] * 30
+
+
 def test_features_say_what_a_text_has_but_not_how_often_or_beside_which():
     thrice, empty, often = indicators([b"a b " * 3, b"", b"a  b\n" * 50]).to_pylist()
     assert thrice == often == indicators([b"c", b"a b a b a b"])[1].as_py()
