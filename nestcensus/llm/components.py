@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from nestcensus.functions import exprs
 from nestcensus.llm.corpus import store
+from nestcensus.sources.workspace import release
 
 
 def components(links: DataFrame, _depth: int = 0) -> DataFrame:
@@ -11,12 +12,12 @@ def components(links: DataFrame, _depth: int = 0) -> DataFrame:
 
     Every node merges into the first of itself and its neighbours in a random order, which removes
     a fixed share of the nodes however long the chains are (Bögeholz, Brand and Todor, 2020). The
-    contracted graph is solved in the same way.
+    contracted graph is solved in the same way. The result is a stored table.
     """
     leaders = store(
         links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         .groupBy("node")
-        .agg(*exprs(f"min_by(neighbour, xxhash64(neighbour, {_depth})) AS leader"))
+        .agg(*exprs(f"min_by(neighbour, xxhash64(neighbour, {_depth})) AS component"))
     )
     for end in "ab":
         links = links.join(leaders.toDF(end, f"leader_{end}"), end)
@@ -26,8 +27,10 @@ def components(links: DataFrame, _depth: int = 0) -> DataFrame:
         .distinct()
     )
     if remaining.isEmpty():
-        return leaders.toDF("node", "component")
-    of_leaders = components(remaining, _depth + 1).toDF("leader", "component")
-    return leaders.join(of_leaders, "leader", "left").selectExpr(
-        "node", "coalesce(component, leader) AS component"
-    )
+        release(remaining)
+        return leaders
+    of_leaders = components(remaining, _depth + 1)
+    named = leaders.join(of_leaders.toDF("component", "merged"), "component", "left")
+    result = store(named.selectExpr("node", "coalesce(merged, component) AS component"))
+    release(leaders, remaining, of_leaders)
+    return result

@@ -2,47 +2,78 @@
 
 from collections.abc import Iterator
 from itertools import product
-
-
-def substring_keys(text: str, edits: int) -> str:
-    """The ``edits + 1`` keys that index a string, and then the other keys that it probes.
-
-    A string is indexed under its length and each of ``edits + 1`` segments, since that many edits
-    leave one whole. It probes for close strings that are not longer than itself.
-    """
-    keys = (
-        f"xxhash64({length}, {segment}, substr({text}, {start}, {size}))"
-        for length, segment, start, size in _substrings(text, edits)
-    )
-    return f"array({', '.join(keys)})"
-
-
-def remainder(text: str, position: str, edits: int) -> str:
-    """The string without the substring behind its key at ``position``.
-
-    Two close strings have a key for which their remainders are close too. It is null, for all
-    strings with that key alike, if too little is left to be cut into segments again.
-    """
-    cases = (
-        f"WHEN {number} THEN if({length} - {size} > {2 * edits + 1},"
-        f" overlay({text} PLACING '' FROM {start} FOR {size}), NULL)"
-        for number, (length, _, start, size) in enumerate(_substrings(text, edits))
-    )
-    return f"CASE {position} {' '.join(cases)} END"
-
-
-def _substrings(text: str, edits: int) -> Iterator[tuple[str, int, str, str]]:
-    """Where in a string the segments of a close one can be: its length, segment, start and size.
-
-    Some whole segment ``i`` has at most ``i`` edits before it and ``edits - i`` after it, which for
-    each difference in length bounds how far it can have shifted (Li, Deng, Wang and Feng, 2011).
-    """
-    shifts = sorted(range(-edits, edits + 1), key=abs)
-    for shorter, shift, segment in product(range(edits + 1), shifts, range(edits + 1)):
-        if abs(shift) <= segment and abs(shorter - shift) <= edits - segment:
-            length = f"(length({text}) - {shorter})"
-            start, stop = (f"int({length} * {i}L DIV {edits + 1})" for i in (segment, segment + 1))
-            yield length, segment, f"({start} + {shift + 1})", f"({stop} - {start})"
+from typing import NamedTuple
+
+
+class _Substring(NamedTuple):
+    """SQL for where in a string a segment of a close one of this ``length`` can be."""
+
+    edits: int
+    length: str
+    segment: int
+    start: str
+    size: str
+    is_own: bool
+
+
+class Threshold(NamedTuple):
+    """At most ``max_edits``, and if given one per ``chars_per_edit`` of the shorter string."""
+
+    max_edits: int
+    chars_per_edit: int | None = None
+
+    def edits(self, shorter: str) -> str:
+        """The edits allowed where the shorter string has this length."""
+        if not self.chars_per_edit:
+            return str(self.max_edits)
+        return f"least({self.max_edits}, {shorter} DIV {self.chars_per_edit})"
+
+    def keys(self, text: str) -> str:
+        """The keys that a string probes or is indexed under, with nulls for those it does not need.
+
+        A string is indexed under its length and one segment more than it may have edits, so that
+        those leave one whole. It probes for close strings that are not longer than itself.
+        """
+        keys = (
+            f"if({self.edits(s.length)} = {s.edits},"
+            f" xxhash64({s.length}, {s.segment}, substr({text}, {s.start}, {s.size})), NULL)"
+            for s in self._substrings(text)
+        )
+        return f"cast(array({', '.join(keys)}) AS array<bigint>)"
+
+    def is_indexed(self, position: str) -> str:
+        """Whether the key at this ``position`` is that of one of the string's own segments."""
+        own = (number for number, s in enumerate(self._substrings("")) if s.is_own)
+        return f"({position} IN ({', '.join(map(str, own)) or -1}))"
+
+    def remainder(self, text: str, position: str) -> str:
+        """The string without the substring behind its key at ``position``.
+
+        Two close strings have a key for which their remainders are close too. It is null, for all
+        strings with that key alike, if too little is left to be cut into segments again.
+        """
+        cases = " ".join(
+            f"WHEN {number} THEN if({s.length} - {s.size} > {2 * self.max_edits + 1},"
+            f" overlay({text} PLACING '' FROM {s.start} FOR {s.size}), NULL)"
+            for number, s in enumerate(self._substrings(text))
+        )
+        return f"CASE {position} {cases} END" if cases else "string(NULL)"
+
+    def _substrings(self, text: str) -> Iterator[_Substring]:
+        """The places to look at, for each number of edits that some length allows.
+
+        Some whole segment ``i`` has at most ``i`` edits before it and ``edits - i`` after it, which
+        for each difference in length bounds how far it can have shifted (Li, Deng, Wang and Feng,
+        2011).
+        """
+        for edits in range(self.max_edits, 0, -1) if self.chars_per_edit else [self.max_edits]:
+            parts = range(edits + 1)
+            for shorter, shift, segment in product(parts, range(-edits, edits + 1), parts):
+                if abs(shift) <= segment and abs(shorter - shift) <= edits - segment:
+                    length = f"(length({text}) - {shorter})"
+                    cuts = [f"int({length} * {i}L DIV {edits + 1})" for i in (segment, segment + 1)]
+                    start, size = f"({cuts[0]} + {shift + 1})", f"({cuts[1]} - {cuts[0]})"
+                    yield _Substring(edits, length, segment, start, size, shorter == shift == 0)
 
 
 def parity_signature(characters: str, width: int) -> str:

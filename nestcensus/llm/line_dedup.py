@@ -3,24 +3,33 @@
 from pyspark.sql import DataFrame
 
 from nestcensus.functions import exprs
-from nestcensus.llm import edit_distance
-from nestcensus.llm.components import components
+from nestcensus.llm.close_lines import link_lines, shared_keys
 from nestcensus.llm.corpus import DOC_KEY, TEXT, fetch, store
-from nestcensus.operators.joins import join_on, spread
+from nestcensus.llm.edit_distance import Threshold
+from nestcensus.operators.joins import join_on
 from nestcensus.sources.workspace import release
 
 _LINES = r"split(text, '\n')"
 
 
 def deduplicate_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 12, tile: int = 1000
+    docs: DataFrame,
+    max_edits: int = 2,
+    chars_per_edit: int = 6,
+    whole_classes: bool = False,
+    tile: int = 1000,
 ) -> DataFrame:
-    """Per row, its ``text`` without the lines that are not the first of their class.
+    """Per row, its ``text`` without the lines that repeat an earlier line that stays.
 
-    Lines are linked if they are at most ``max_edits`` insertions, deletions or replacements of a
-    character apart, and a class is all that links and copies connect. A line of under
-    ``min_length`` characters is too short for that to mean likeness, and matches only its copies.
-    Blank lines always stay. The first line is that of the smallest ``doc_id``, then line number.
+    Two lines are linked if they are at most ``max_edits`` insertions, deletions or replacements of
+    a character apart, and at most one for every ``chars_per_edit`` characters of the shorter. A
+    class is all that links and copies connect. Lines are in the order of ``doc_id``, then line
+    number.
+
+    A later copy of a line goes. So does a line whose earliest link is to an earlier line that has
+    no earlier link itself, and therefore stays. A chain of links can connect lines that are not
+    alike, such as those of a template with all its numbers; only with ``whole_classes`` do all but
+    the first line of a class go. Blank lines always stay.
 
     Also returns ``doc_id``, ``n_lines`` that are not blank, ``n_removed``, ``n_links``, and the
     ``repeated_lines``: for each line that is not alone in its class, its ``line_no`` from 0, the
@@ -28,18 +37,19 @@ def deduplicate_lines(
     and whether it was ``removed``. A null text is empty. Rows that repeat both id and text are one
     document, and all get its result. No link is missed; ``tile`` is when a key is crowded.
     """
-    if min_length <= max_edits:
-        raise ValueError("min_length must be greater than max_edits")
+    if chars_per_edit < 2:
+        raise ValueError("chars_per_edit must be at least 2")
+    threshold = Threshold(max_edits, chars_per_edit)
     texts = docs.selectExpr(f"{DOC_KEY} AS doc", TEXT)
-    occurrences = store(_occurrences(texts, max_edits, min_length))
+    occurrences = store(_occurrences(texts, threshold))
     lines = store(
         occurrences.groupBy("digest")
         .agg(*exprs("min(struct(doc, line_no, keys)) AS first", "count(*) AS copies"))
-        .selectExpr("monotonically_increasing_id() AS line", "digest", "copies", "first.*")
+        .selectExpr("monotonically_increasing_id() AS id", "digest", "copies", "first.*")
     )
-    links = store(_links(texts, lines, max_edits, tile))
-    repeated = store(_repeated_lines(occurrences, lines, links))
-    release(occurrences, lines, links)
+    linked = _linked_lines(texts, lines, threshold, tile)
+    repeated = _repeated_lines(occurrences, lines, linked, whole_classes)
+    release(occurrences, lines, linked)
 
     # Runs of kept lines lie between the removed ones, which keeps this linear in a long document.
     kept = """flatten(zip_with(
@@ -64,136 +74,69 @@ def deduplicate_lines(
     )
 
 
-def _occurrences(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+def _occurrences(texts: DataFrame, threshold: Threshold) -> DataFrame:
     """Each line's place, a digest that finds its copies, and the keys that find close lines."""
-    keys = edit_distance.substring_keys("content", max_edits)
+    digest = "unhex(left(sha2(content, 256), 32)) AS digest"
     return (
         texts.selectExpr("doc", f"posexplode({_LINES}) AS (line_no, content)")
         .where(r"content RLIKE r'\S'")
-        .selectExpr(
-            "doc",
-            "line_no",
-            "unhex(left(sha2(content, 256), 32)) AS digest",
-            f"if(length(content) < {min_length}, NULL, {keys}) AS keys",
-        )
+        .selectExpr("doc", "line_no", digest, f"{threshold.keys('content')} AS keys")
     )
 
 
-def _links(texts: DataFrame, lines: DataFrame, max_edits: int, tile: int) -> DataFrame:
-    """The pairs ``a`` < ``b`` of distinct lines that are within ``max_edits``."""
-    keyed = lines.selectExpr("line", "posexplode(keys) AS (position, key)")
-    entries = _shared_keys(keyed.selectExpr("*", f"position <= {max_edits} AS indexed"), tile)
-    wanted = store(
-        lines.join(entries, "line", "semi")
-        .groupBy("doc")
-        .agg(*exprs("collect_list(struct(line, line_no)) AS wanted"))
+def _linked_lines(texts: DataFrame, lines: DataFrame, threshold: Threshold, tile: int) -> DataFrame:
+    """Per ``id`` of a linked line, its ``n_links``, its ``component`` and if it ``is_variant``."""
+    keyed = lines.selectExpr("id", "posexplode(keys) AS (position, key)").where("key IS NOT NULL")
+    indexed = f"{threshold.is_indexed('position')} AS indexed"
+    entries = shared_keys(keyed.selectExpr("*", indexed))
+    # Candidates are numbered in the order of the corpus, so that the lowest is also the earliest.
+    numbered = store(
+        lines.join(entries, "id", "semi")
+        .select("id", "doc", "line_no")
+        .orderBy("doc", "line_no")
+        .selectExpr("*", "monotonically_increasing_id() AS line")
     )
+    own = "collect_list(struct(line, line_no)) AS own"
+    wanted = store(numbered.groupBy("doc").agg(*exprs(own)))
     contents = store(
         fetch(texts, wanted, "doc")
-        .selectExpr("wanted", f"explode(array({_LINES})) AS lines")
-        .selectExpr("inline(transform(wanted, x -> struct(x.line, lines[x.line_no] AS content)))")
+        .selectExpr("own", f"explode(array({_LINES})) AS lines")
+        .selectExpr("inline(transform(own, x -> struct(x.line, lines[x.line_no] AS content)))")
         .distinct()
-        .selectExpr("*", "explode(array(split(content, ''))) AS characters")
-        .selectExpr(
-            "line",
-            "content",
-            *(f"{edit_distance.parity_signature('characters', n)} AS parity_{n}" for n in (1, 2)),
-        )
-    )
-    entries = _refine(entries.join(contents.select("line", "content"), "line"), max_edits, tile)
-    pairs = _candidates(entries.join(contents.drop("content"), "line"), max_edits)
-    for end in "ab":
-        pairs = pairs.join(contents.selectExpr(f"line AS {end}", f"content AS text_{end}"), end)
-    return within_distance(pairs, "text_a", "text_b", max_edits).select("a", "b")
-
-
-def _shared_keys(entries: DataFrame, tile: int) -> DataFrame:
-    """The index entries and probes whose key is that of another line too, with its ``tiles``."""
-    shared = (
-        entries.groupBy("key")
-        .agg(*exprs("count(*) AS n", f"ceil(count_if(indexed) / {tile}) AS tiles"))
-        .where("n > 1 AND tiles > 0")
-    )
-    return store(fetch(entries, store(shared.drop("n")), "key"))
-
-
-def _refine(entries: DataFrame, max_edits: int, tile: int) -> DataFrame:
-    """Give lines that crowd under one key, as those of a template do, keys from the rest of them.
-
-    The shared substring is taken out and the remainder is partitioned and probed in the same way,
-    until no bucket is crowded or its lines are used up.
-    """
-    rest = edit_distance.remainder("content", "position", max_edits)
-    columns = ("key", "line", "indexed", "tiles", f"if(tiles > 1, {rest}, NULL) AS rest")
-    entries = store(entries.selectExpr(*columns))
-    crowded = entries.where("rest IS NOT NULL")
-    if crowded.isEmpty():
-        return entries
-    keys = edit_distance.substring_keys("rest", max_edits)
-    finer = crowded.selectExpr("*", f"posexplode({keys}) AS (position, own)").selectExpr(
-        "xxhash64(key, own) AS key",
-        "line",
-        "position",
-        f"indexed AND position <= {max_edits} AS indexed",
-        "rest AS content",
     )
-    return entries.where("rest IS NULL").union(_refine(_shared_keys(finer, tile), max_edits, tile))
+    ids = numbered.select("id", "line")
+    linked = link_lines(entries.join(ids, "id"), contents, threshold, tile)
+    leading = linked.where("line < lowest").selectExpr("line AS lowest", "true AS is_variant")
+    result = store(join_on(linked, leading, ["lowest"]).join(ids, "line").drop("line", "lowest"))
+    release(entries, numbered, wanted, contents, linked)
+    return result
 
 
-def _candidates(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Probe the index, in which a key that is still crowded is cut into tiles for many tasks."""
-    index = entries.where("indexed").selectExpr("*", "pmod(xxhash64(line), tiles) AS tile")
-    probes = entries.selectExpr("*", "explode(sequence(0L, tiles - 1)) AS tile")
-    possible = [f"bit_count(l.parity_{n} ^ r.parity_{n}) <= {2 * n * max_edits}" for n in (1, 2)]
-    meet = exprs("l.key = r.key", "l.tile = r.tile", "l.line != r.line", *possible)
-    return (
-        probes.alias("l")
-        .join(index.alias("r"), meet)
-        .selectExpr("least(l.line, r.line) AS a", "greatest(l.line, r.line) AS b")
-        .distinct()
-    )
-
-
-def within_distance(pairs: DataFrame, a: str, b: str, max_edits: int) -> DataFrame:
-    """The rows whose strings ``a`` and ``b`` are within ``max_edits``, with their ``distance``.
-
-    What the two share at either end does not change the distance, and is cut off first.
-    """
-    # Spark would repeat a plain column's formula at each use; a generator computes it once.
-    head = edit_distance.shared_length(a, b, "left")
-    tail = edit_distance.shared_length(a, b, "right")
-    cores = (f"split(substr({s}, head + 1, length({s}) - head - tail) || '$', '')" for s in (a, b))
-    distance = edit_distance.banded_distance("core_a", "core_b", max_edits)
-    return (
-        spread(pairs, a, b)
-        .selectExpr("*", f"stack(1, {head}) AS head")
-        .selectExpr("*", f"stack(1, least({tail}, length({a}) - head, length({b}) - head)) AS tail")
-        .selectExpr("*", f"stack(1, {', '.join(cores)}) AS (core_a, core_b)")
-        .selectExpr(*pairs.columns, f"stack(1, {distance}) AS distance")
-        .where(f"distance <= {max_edits}")
-    )
-
-
-def _repeated_lines(occurrences: DataFrame, lines: DataFrame, links: DataFrame) -> DataFrame:
-    """Per document, the lines ``found`` in a class of several."""
-    degrees = links.selectExpr("explode(array(a, b)) AS line").groupBy("line").count()
-    linked = components(links).toDF("line", "component").join(degrees, "line")
+def _repeated_lines(
+    occurrences: DataFrame, lines: DataFrame, linked: DataFrame, whole_classes: bool
+) -> DataFrame:
+    """Per document, the lines ``found`` in a class of several, as a stored table."""
     members = store(
-        lines.join(linked, "line", "left")
+        lines.join(linked, "id", "left")
         .where("copies > 1 OR component IS NOT NULL")
         .selectExpr(
             "digest",
             "struct(doc, line_no) AS place",
-            "coalesce(component, line) AS class",
-            "coalesce(count, 0) AS n_links",
+            "coalesce(component, -1 - id) AS class",
+            "coalesce(n_links, 0) AS n_links",
+            "is_variant IS TRUE AS is_variant",
         )
     )
     firsts = members.groupBy("class").agg(*exprs("min(place) AS first"))
-    line = """struct(
+    here = "struct(doc, line_no)"
+    removed = f"{here} != first" if whole_classes else f"{here} != place OR is_variant"
+    line = f"""struct(
         line_no, first.doc.doc_id AS class_doc_id, first.line_no AS class_line_no, n_links,
-        struct(doc, line_no) != first AS removed)"""
-    return (
+        {removed} AS removed)"""
+    found = store(
         occurrences.join(join_on(members, firsts, ["class"], "inner"), "digest")
         .groupBy("doc")
         .agg(*exprs(f"sort_array(collect_set({line})) AS found"))
     )
+    release(members)
+    return found

@@ -1,13 +1,15 @@
 """Line deduplication, against comparing every line with every other."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
-from nestcensus.llm.line_dedup import deduplicate_lines, within_distance
-from tests.llm.corpora import documents, odd_rows, prose, words
+from nestcensus.llm import corpus, queries
+from nestcensus.llm.close_lines import within_distance
+from nestcensus.llm.line_dedup import deduplicate_lines
+from tests.llm.corpora import documents, odd_rows, prose, words, write_corpus
 
 
 def is_within(a, b, edits):
@@ -40,36 +42,80 @@ def test_the_banded_distance_is_the_edit_distance(spark, edits):
     )
 
 
-def test_classes_links_and_texts_are_those_of_all_pairs(spark):
-    rng = random.Random(1)
-    bases = ["Yes.", "", "aaaaaaaaaaaaa", *(prose(n, 1 + n) for n in range(8))]
-    texts = [
-        [mistyped(rng, rng.choice(bases), rng.randint(0, 4)) for _ in range(6)] for _ in range(60)
-    ]
-    texts.append(["z" * length for length in range(80, 11, -2)])
+def assert_as_by_all_pairs(rows, texts, max_edits=2, chars_per_edit=6, whole_classes=False):
     places = {}
     for doc_id, lines in enumerate(texts):
         for number, line in enumerate(lines):
             if words(line):
                 places.setdefault(line, []).append((doc_id, number))
-    group, degree = {line: {line} for line in places}, Counter()
-    for a, b in combinations([line for line in places if len(line) >= 12], 2):
-        if is_within(a, b, 2):
-            degree.update((a, b))
-            group.update(dict.fromkeys(merged := group[a] | group[b], merged))
-
-    docs = documents(spark, [(n, "\n".join(lines)) for n, lines in enumerate(texts)])
-    rows = sorted(deduplicate_lines(docs, tile=3).collect())
-    for (doc_id, lines), row in zip(enumerate(texts), rows, strict=True):
+    group, near = {line: {line} for line in places}, defaultdict(list)
+    for a, b in combinations(places, 2):
+        if is_within(a, b, min(max_edits, min(len(a), len(b)) // chars_per_edit)):
+            near[a].append(b)
+            near[b].append(a)
+            if group[a] is not group[b]:
+                group.update(dict.fromkeys(merged := group[a] | group[b], merged))
+    earliest = {line: min([line, *near[line]], key=places.get) for line in places}
+    staying = {line for line, its in earliest.items() if its == line or earliest[its] != its}
+    if whole_classes:
+        staying = {min(members, key=places.get) for members in group.values()}
+    kept = {places[line][0] for line in staying}
+
+    for (doc_id, lines), row in zip(enumerate(texts), sorted(rows.collect()), strict=True):
         classes = [sorted(p for x in group.get(line, ()) for p in places[x]) for line in lines]
         assert row.repeated_lines == [
-            (number, *members[0], degree[lines[number]], members[0] != (doc_id, number))
+            (number, *members[0], len(near[lines[number]]), (doc_id, number) not in kept)
             for number, members in enumerate(classes)
             if len(members) > 1
         ]
         gone = {line.line_no for line in row.repeated_lines if line.removed}
         assert row.text == "\n".join(line for n, line in enumerate(lines) if n not in gone)
-        assert row[1:4] == (sum(map(bool, classes)), len(gone), sum(degree[x] for x in lines))
+        assert row[1:4] == (sum(map(bool, classes)), len(gone), sum(len(near[x]) for x in lines))
+
+
+def as_rows(texts):
+    return [(n, "\n".join(lines)) for n, lines in enumerate(texts)]
+
+
+def mistyped_texts():
+    rng = random.Random(1)
+    bases = ["Yes.", "", "aaaaaa", "aaaaaaaaaaaaa", *(prose(n, 1 + n) for n in range(8))]
+    texts = [
+        [mistyped(rng, rng.choice(bases), rng.randint(0, 4)) for _ in range(6)] for _ in range(60)
+    ]
+    return [*texts, ["z" * length for length in range(80, 0, -2)]]
+
+
+@pytest.mark.parametrize("options", [(2, 6, False), (3, 2, True), (0, 6, False)], ids=str)
+def test_classes_links_and_texts_are_those_of_all_pairs_at_any_length(spark, monkeypatch, options):
+    monkeypatch.setattr(corpus, "BROADCAST_KEYS", 0)
+    docs = documents(spark, as_rows(mistyped_texts()))
+    rows = deduplicate_lines(docs, *options, tile=3 if options[0] == 2 else 20)
+    assert_as_by_all_pairs(rows, mistyped_texts(), *options)
+
+
+def test_the_job_keeps_the_lines_that_only_a_chain_connects(spark, tmp_path):
+    weights = random.Random(2).sample(range(100_000), 300)
+    texts = [[f"The shipment weighed {weight} kilograms."] for weight in weights]
+    rows = queries.deduplicated_lines(spark, write_corpus(tmp_path, as_rows(texts)))
+    assert_as_by_all_pairs(rows, texts)
+    kept = [row.text for row in rows.collect() if row.text]
+    assert len(kept) > 100 and all(any(is_within(t, k, 2) for k in kept) for (t,) in texts)
+
+
+def test_the_links_of_a_template_are_counted_but_not_stored(spark, monkeypatch):
+    sizes, materialize = [], corpus.materialize
+
+    def noting(table):
+        sizes.append((stored := materialize(table)).count())
+        return stored
+
+    monkeypatch.setattr(corpus, "materialize", noting)
+    rows = [(n, f"All alike but for {chr(0x4E00 + n)} in the middle") for n in range(600)]
+    found = deduplicate_lines(documents(spark, rows)).collect()
+    assert {row.n_links for row in found} == {599}
+    assert [row.doc_id for row in found if row.text] == [0]
+    assert max(sizes) <= 3 * len(rows)
 
 
 def test_odd_rows(spark):
