@@ -4,8 +4,9 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from nestcensus.llm.slabs import Words, code_points, slices
+from nestcensus.llm.slabs import Words, code_points, covered, gram_hashes, slices
 
 # The characters that are counted as symbols, and those that can end a sentence.
 SYMBOLS = "#*$%&|<>"
@@ -29,11 +30,12 @@ class Lines:
 
     ``words``, and the ``characters`` in them, of which ``letters``, ``capitals``, ``digits`` and
     ``symbols``; whether it ``ends_sentence``; whether it ``is_duplicate`` of an earlier line; its
-    ``repeat_words``, which lie in three consecutive words that the text has twice or more; and its
-    ``echo_words``, for which the text has had those three before.
+    ``repeat_words``, which lie in three consecutive words that the text has twice or more; its
+    ``echo_words``, for which the text has had those three before; and its ``stock_words``, which
+    lie in three words of a stock line.
     """
 
-    def __init__(self, texts: list[bytes], kinds: np.ndarray):
+    def __init__(self, texts: list[bytes], kinds: np.ndarray, stock: "StockWording"):
         words = Words(texts)
         line_bounds = np.append(0, np.flatnonzero(words.data == ord("\n")) + 1)
         word_bounds = np.searchsorted(words.starts, line_bounds)
@@ -41,7 +43,9 @@ class Lines:
         first_word = word_bounds[filled]
         self.text, self.words = words.owner[first_word], np.diff(word_bounds)[filled]
 
-        contents = slices(words.data, line_bounds).dictionary_encode().indices.to_numpy()
+        self._all, self._filled = slices(words.data, line_bounds), filled
+        self.stock_words = np.add.reduceat(stock.covers(words), first_word, dtype=np.int64)
+        contents = self._all.dictionary_encode().indices.to_numpy()
         self.is_duplicate = _seen_before(_numbered(self.text, contents[filled]))
         self.repeat_words, self.echo_words = (
             np.add.reduceat(marked, first_word, dtype=np.int64) for marked in _repeats(words)
@@ -60,6 +64,26 @@ class Lines:
             points[word_ends[first_word + self.words - 1]], code_points(SENTENCE_ENDS)
         )
 
+    def are_among(self, others: list[bytes]) -> np.ndarray:
+        wanted = pa.array([line + b"\n" for line in others], pa.large_binary())
+        return pc.is_in(self._all.take(self._filled), wanted).to_numpy(zero_copy_only=False)
+
+
+class StockWording:
+    """Every three consecutive words of some lines, by which to know variants of those lines too."""
+
+    def __init__(self, lines: list[bytes]):
+        words = Words(lines)
+        self._triples = np.unique(gram_hashes(words.hashes(), 3)[words.windows(3)])
+
+    def covers(self, words: Words) -> np.ndarray:
+        if not len(self._triples):
+            return np.zeros(len(words), bool)
+        starts = words.windows(3)
+        own = gram_hashes(words.hashes(), 3)[starts]
+        starts = starts[self._triples.take(np.searchsorted(self._triples, own), mode="clip") == own]
+        return covered(len(words), starts, starts + 3)
+
 
 def _repeats(words: Words) -> np.ndarray:
     """Which words lie in a triple that their text has twice, and in one that it has had before."""

@@ -1,15 +1,18 @@
 """Quality rules that keep a document if enough of its lines are content, not boilerplate."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from nestcensus.llm.corpus import DOC_ID, DOC_KEY, TEXT, carry_columns
+from nestcensus.llm.corpus import DOC_ID, DOC_KEY, TEXT, carry_columns, store
 from nestcensus.llm.crf import UNKNOWN, ChainCrf, fit_crf
-from nestcensus.llm.line_measures import Lines, character_kinds
+from nestcensus.llm.line_measures import Lines, StockWording, character_kinds
 from nestcensus.llm.slabs import GOLDEN, map_slabs, run_bounds, unroll, utf8
+from nestcensus.llm.stock_lines import stock_lines
+from nestcensus.sources.workspace import release
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -26,6 +29,7 @@ _FEATURES: dict[str, tuple[float, Callable[[Lines], np.ndarray]]] = {
     "capitals": (-4.0, lambda lines: lines.capitals / np.maximum(lines.letters, 10)),
     "digits": (-1.0, lambda lines: lines.digits / lines.characters),
     "non-letters": (-3.0, lambda lines: 1 - lines.letters / lines.characters),
+    "stock wording": (-3.0, lambda lines: lines.stock_words / lines.words),
 }
 # The values beyond which a line is surely no prose.
 _NOISE_LIMITS = {"echoes": 0.7, "symbols": 0.7, "capitals": 0.7, "non-letters": 0.6}
@@ -37,30 +41,41 @@ _MEASURES = (
 )
 
 
-def train_line_model(docs: DataFrame, sample_size: int = 1000) -> ChainCrf:
+class LineModel(NamedTuple):
+    crf: ChainCrf
+    wording: StockWording
+
+
+def train_line_model(docs: DataFrame, sample_size: int = 1000) -> LineModel:
     """Fit the line labeller to a corpus that has no line labels.
 
     ``seed_labels`` marks the lines that are beyond doubt, and the model learns from them how to
     weigh the features and how much a line's neighbours say about it. It sees at most
-    ``sample_size`` runs of 16 lines, drawn by hash from about as many documents. Without lines to
-    learn from, it keeps its initial weights.
+    ``sample_size`` runs of 16 lines, drawn by hash from about as many documents. Which of their
+    lines are boilerplate although they read like prose is told by counting the unrelated documents
+    that have them, over the whole corpus. Without lines to learn from, it keeps its initial
+    weights.
     """
     kinds, rate = character_kinds(), sample_size / max(docs.count(), 1)
+    drawn = docs.selectExpr(f"xxhash64({DOC_KEY}) & {2**40 - 1} AS draw", TEXT)
+    drawn = store(drawn.where(f"draw < {rate * 2**40}D"))
+    stock = stock_lines(docs, drawn, sample_size * _CHAIN_LINES)
+    wording = StockWording(stock)
 
     def describe(slab: pa.RecordBatch) -> list:
-        lines = Lines(utf8(slab["text"]), kinds)
+        lines = Lines(utf8(slab["text"]), kinds, wording)
         part, position = np.divmod(unroll(np.diff(run_bounds(lines.text)))[1], _CHAIN_LINES)
         chain = (slab["draw"].to_numpy()[lines.text] + part) * GOLDEN.view(np.int64)
-        return [chain, position, seed_labels(lines), line_features(lines).tolist()]
+        return [chain, position, seed_labels(lines, stock), line_features(lines).tolist()]
 
-    drawn = docs.selectExpr(f"xxhash64({DOC_KEY}) & {2**40 - 1} AS draw", TEXT)
     schema = "chain long, position long, label long, features array<double>"
     sample = (
-        map_slabs(drawn.where(f"draw < {rate * 2**40}D"), describe, schema)
+        map_slabs(drawn, describe, schema)
         .orderBy("chain", "position")
         .limit(sample_size * _CHAIN_LINES)
         .toArrow()
     )
+    release(drawn)
     chain = np.unique_inverse(sample["chain"].to_numpy())[1]
     sample, chain = sample.filter(chain < sample_size), chain[chain < sample_size]
     shape, cell = (chain.max(initial=0) + 1, _CHAIN_LINES), (chain, sample["position"].to_numpy())
@@ -70,10 +85,10 @@ def train_line_model(docs: DataFrame, sample_size: int = 1000) -> ChainCrf:
     present = np.zeros(shape, bool)
     present[cell] = True
     initial = ChainCrf(np.array([weight for weight, _ in _FEATURES.values()]), np.eye(2) / 2)
-    return fit_crf(features, labels, present, initial)
+    return LineModel(fit_crf(features, labels, present, initial), wording)
 
 
-def judge_documents(docs: DataFrame, model: ChainCrf, min_content: float = 0.5) -> DataFrame:
+def judge_documents(docs: DataFrame, model: LineModel, min_content: float = 0.5) -> DataFrame:
     """Per row, ``doc_id``, the measures of its text, and whether it is ``kept``.
 
     A text has ``base_failed`` if it has under 50 words, or if over half of them lie in three
@@ -84,7 +99,7 @@ def judge_documents(docs: DataFrame, model: ChainCrf, min_content: float = 0.5)
     return _judged(docs.selectExpr(DOC_ID, TEXT), model, min_content)
 
 
-def drop_low_quality(docs: DataFrame, model: ChainCrf, min_content: float = 0.5) -> DataFrame:
+def drop_low_quality(docs: DataFrame, model: LineModel, min_content: float = 0.5) -> DataFrame:
     """The rows that ``judge_documents`` keeps, found without a shuffle."""
     rows, restore = carry_columns(docs, "text")
     texts = rows.selectExpr("* EXCEPT (text)", TEXT)
@@ -95,23 +110,24 @@ def line_features(lines: Lines) -> np.ndarray:
     return np.column_stack([feature(lines) for _, feature in _FEATURES.values()])
 
 
-def seed_labels(lines: Lines) -> np.ndarray:
-    """1 for plain sentences; 0 for menus, markup, shouting and repetition; else ``UNKNOWN``."""
+def seed_labels(lines: Lines, stock: list[bytes]) -> np.ndarray:
+    """0 for stock lines, menus, markup, shouting and repetition; 1 for prose; else ``UNKNOWN``."""
     value = dict(zip(_FEATURES, line_features(lines).T))
     noise = np.max([value[name] / limit for name, limit in _NOISE_LIMITS.items()], axis=0)
     boilerplate = (noise > 1) | lines.is_duplicate | (lines.words < 3) & ~lines.ends_sentence
     content = (noise < 0.3) & (lines.words >= 8) & lines.ends_sentence
-    return np.select([boilerplate, content], [0, 1], UNKNOWN)
+    content &= value["stock wording"] < 0.3
+    return np.select([boilerplate | lines.are_among(stock), content], [0, 1], UNKNOWN)
 
 
 def _judged(
-    rows: DataFrame, model: ChainCrf, min_content: float, with_text: bool = False
+    rows: DataFrame, model: LineModel, min_content: float, with_text: bool = False
 ) -> DataFrame:
     kinds, carried = character_kinds(), (rows if with_text else rows.drop("text")).schema
 
     def measure(slab: pa.RecordBatch) -> list:
-        lines = Lines(utf8(slab["text"]), kinds)
-        content = model.decode(line_features(lines), lines.text)
+        lines = Lines(utf8(slab["text"]), kinds, model.wording)
+        content = model.crf.decode(line_features(lines), lines.text)
         counts = [lines.words, lines.characters, lines.symbols, lines.is_duplicate]
         counts += [lines.repeat_words, lines.characters * content]
         totals = (np.bincount(lines.text, count, len(slab)).astype(np.int64) for count in counts)

@@ -1,5 +1,6 @@
 """The quality rules, against trying every labelling, plain counting and labelled documents."""
 
+import random
 from collections import Counter
 from itertools import product
 
@@ -13,6 +14,15 @@ from nestcensus.llm.quality_rules import drop_low_quality, judge_documents, trai
 from tests.llm.corpora import CLASHING, documents, junk, odd_rows, prose, words
 
 MENU = "\n".join(f"Home{n} | Shop{n} | Help{n}" for n in range(30))
+BANNERS = [
+    "We use cookies to improve your experience on our website.",
+    "By continuing to browse you agree to our privacy policy.",
+    "Copyright 2020 by the Example Company, with all rights reserved.",
+    "Subscribe to our newsletter and never miss another story.",
+    "Please enable JavaScript in your browser to view the comments.",
+    "Follow us on social media for the latest news and offers.",
+    "No part of this page may be reproduced without written permission.",
+]
 ROWS = [
     *((n, prose(n)) for n in range(20)),
     *((n, junk(n)) for n in range(20, 28)),
@@ -80,6 +90,24 @@ def test_measures_and_verdicts(spark, model):
     assert {row.doc_id for row in rows if row.kept} == {*range(20), 30, 33, 904, 905, None}
 
 
+def test_recurring_banners_are_boilerplate_also_in_documents_that_were_not_learned_from(spark):
+    def page(seed, article_words, notices, year=2020):
+        chosen = random.Random(seed).sample(BANNERS, notices)
+        return "\n".join([prose(seed, article_words), *chosen]).replace("2020", str(year))
+
+    # A much copied article, each time with one word changed, is no boilerplate.
+    article = prose(7, 300).split(" ")
+    copies = [" ".join([*article[:n], "changed", *article[n + 1 :]]) for n in range(100)]
+    corpus = [*(page(n, 120, n % 3) for n in range(200)), *copies]
+    model = train_line_model(documents(spark, list(enumerate(corpus))), sample_size=200)
+
+    good = [prose(7, 300), *(page(n, 150, n % 8, n) for n in range(1000, 1100))]
+    bad = [page(n, n % 30, 7, n) for n in range(2100, 2200)]
+    rows = sorted(judge_documents(documents(spark, list(enumerate(good + bad))), model).collect())
+    assert not any(row.base_failed for row in rows)
+    assert [row.kept for row in rows] == [True] * len(good) + [False] * len(bad)
+
+
 def test_kept_rows_have_all_their_columns(spark, model):
     kept = drop_low_quality(documents(spark, odd_rows()), model).collect()
     assert Counter(row[:4] for row in kept) == Counter(odd_rows()[3:9])
