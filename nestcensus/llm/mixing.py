@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from nestcensus.functions import exprs
 from nestcensus.llm.corpus import DOC_KEY, carry_columns, fetch, store, word_count
 from nestcensus.operators.joins import join_on
+from nestcensus.sources.workspace import release
 
 
 def mix_plan(
@@ -75,6 +76,7 @@ def mix_documents(
     for column, if_cut in (("text", head), (length_column, "length(text)")):
         if column in rows.columns:
             copies = copies.withColumn(column, *exprs(f"if(copy > whole, {if_cut}, {column})"))
+    release(plan)
     return restore(others).union(restore(copies))
 
 
@@ -148,6 +150,7 @@ def _plan(
     )
     drawn = sized.selectExpr("*", _draw(seed))
     ordered = with_sums_before(drawn, ["draw", "doc"], {"words_before": "size"}, ["source"])
+    release(sized)
     return join_on(ordered, budgets, ["source"], "inner").selectExpr(
         "*", "epochs * size + least(size, greatest(rest - words_before, 0)) AS taken"
     )
