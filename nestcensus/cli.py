@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from nestcensus.catalog import JOBS
 from nestcensus.operators.eml import InvalidMetadataError
 from nestcensus.operators.reconciliation import BrokenArchiveError
-from nestcensus.plans.archive import build_archive
+from nestcensus.plans.archive import build_archive, check_csv
 from nestcensus.plans.harvest import harvest_archives
 from nestcensus.plans.metadata import describe_archive
 from nestcensus.plans.packaging import package_archives
@@ -19,10 +19,11 @@ from nestcensus.plans.publishing import publish_next_release
 from nestcensus.schemas import MissingColumnError
 from nestcensus.session import build_session
 from nestcensus.sources.archive_files import UnfinishedArchiveError
-from nestcensus.sources.csv_layouts import MalformedCsvError
+from nestcensus.sources.csv_problems import MalformedCsvError
 from nestcensus.sources.tables import Tables
 
 _ARCHIVE_JOBS = (
+    check_csv,
     build_archive,
     describe_archive,
     publish_next_release,

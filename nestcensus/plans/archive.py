@@ -1,6 +1,6 @@
 """Build and export the archive of yearly breeding pairs."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from nestcensus.session import run_together
 from nestcensus.sources.archive_files import Section, archive_sink, read_descriptor, reopen_archive
 from nestcensus.sources.csv_files import csv_sink, read_csv
 from nestcensus.sources.csv_input import CsvTable, read_code_list, read_records
+from nestcensus.sources.csv_problems import CsvOptions, MalformedCsvError
 from nestcensus.sources.tables import Tables, dimension_store, empty_table, parquet_scan
 from nestcensus.sources.workspace import materialize, output_folder
 
@@ -44,6 +45,14 @@ LOCATION_COLUMNS = {
 CANDIDATE_COLUMNS = {
     name: kind for name, kind in schemas.TAXON_CANDIDATES.items() if name != "acceptedusagekey"
 }
+_INPUTS = {
+    "broods": (read_records, BROOD_COLUMNS),
+    "nest_locations": (read_records, LOCATION_COLUMNS),
+    "pop_codes": (read_code_list, schemas.POP_CODES),
+    "species_codes": (read_code_list, schemas.SPECIES_CODES),
+    "taxon_candidates": (read_records, CANDIDATE_COLUMNS),
+    "extent_overrides": (read_records, schemas.EXTENT_OVERRIDES),
+}
 
 
 @dataclass(frozen=True)
@@ -66,47 +75,51 @@ def build_archive(
     prefix: str = PREFIX,
     quantity_type: str = BREEDING_PAIRS,
     continent: str = "Europe",
-    encoding: str = "utf-8",
-    strict: bool = False,
+    options: CsvOptions = CsvOptions(),
 ) -> DataFrame:
     """The main job: from CSV records to an archive in ``output_dir``, replacing an earlier one.
 
-    Every input is checked for its columns, its bytes, its quoting and the width of its records
-    before anything is written. Files that are not UTF-8 need their ``encoding``, such as cp1252. A
-    value that is not of its column's type is read as missing, warned of and listed with its file
-    and line in ``unreadable_values.parquet``; with ``strict`` it stops the job too. Returns the
-    written events, each with its occurrences.
+    Every input is checked for its columns, bytes, quoting, record widths and types before anything
+    is written. Files that are not UTF-8 need their ``encoding``, such as cp1252. ``tolerate`` is
+    the worst that may be lost without stopping the job: ``nothing``, a ``value``, a ``record`` or a
+    ``file``. All losses are listed in ``input_problems.parquet``. Returns the written events, each
+    with its occurrences.
     """
-    sources = (
-        (read_records, paths.broods, BROOD_COLUMNS),
-        (read_records, paths.nest_locations, LOCATION_COLUMNS),
-        (read_code_list, paths.pop_codes, schemas.POP_CODES),
-        (read_code_list, paths.species_codes, schemas.SPECIES_CODES),
-        (_read_either, paths.taxon_candidates, CANDIDATE_COLUMNS),
-        (_read_either, paths.extent_overrides, schemas.EXTENT_OVERRIDES),
-    )
     tables = run_together(
-        spark, *(partial(read, spark, *source, encoding=encoding) for read, *source in sources)
+        spark, *(partial(_read_input, spark, *named, options) for named in asdict(paths).items())
     )
-    inputs = ArchiveInputs(*(table.checked(strict) for table in tables))
-    unreadable = reduce(DataFrame.union, (table.unreadable for table in tables))
+    inputs = ArchiveInputs(*(table.rows for table in tables))
+    problems = reduce(DataFrame.union, (table.problems for table in tables))
     sections, _ = run_together(
         spark,
         lambda: write_archive(inputs, publisher, output_dir, prefix, quantity_type, continent),
-        lambda: dimension_store(unreadable, output_dir, "unreadable_values"),
+        lambda: dimension_store(problems, output_dir, "input_problems"),
     )
     events, occurrences = _events_and_occurrences(spark, sections)
     return events.join(occurrences, "eventID")
 
 
-def _read_either(
-    spark: SparkSession, path: str | None, columns: schemas.Columns, encoding: str
-) -> CsvTable:
-    """An input that may be CSV, Parquet or absent."""
-    if path and path.endswith(".csv"):
-        return read_records(spark, path, columns, encoding=encoding)
-    rows = parquet_scan(spark, path, columns) if path else empty_table(spark, columns)
-    return CsvTable.without_loss(rows)
+def check_csv(
+    spark: SparkSession, path: str, table: str = "broods", encoding: str = "utf-8"
+) -> DataFrame:
+    """Everything that the main job could not read in the CSV files of one of its inputs.
+
+    One row per value, record or file that would be ``lost``, with its ``line``, the ``problem`` and
+    the ``text`` at fault, so that all can be mended at once. ``table`` names the input.
+    """
+    if table not in _INPUTS:
+        raise MalformedCsvError(f"table must be one of: {', '.join(_INPUTS)}")
+    read, columns = _INPUTS[table]
+    return read(spark, path, columns, CsvOptions(encoding, tolerate="file")).problems
+
+
+def _read_input(spark: SparkSession, name: str, path: str | None, options: CsvOptions) -> CsvTable:
+    read, columns = _INPUTS[name]
+    if path is None:
+        return CsvTable.without_loss(empty_table(spark, columns))
+    if name in ("taxon_candidates", "extent_overrides") and not path.endswith(".csv"):
+        return CsvTable.without_loss(parquet_scan(spark, path, columns))
+    return read(spark, path, columns, options)
 
 
 def write_archive(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nestcensus.functions import exprs
 from nestcensus.operators.joins import join_on
 from nestcensus.schemas import EVENT, OCCURRENCE
-from nestcensus.sources.archive_reader import archives_folder, read_archives
+from nestcensus.sources.archive_reader import read_archives
 from nestcensus.sources.tables import dimension_store
 from nestcensus.sources.workspace import output_folder
 
@@ -37,7 +37,7 @@ def harvest_archives(
     replaces that and ``network_occurrences.parquet``.
     """
     folder = output_folder(spark, output_dir, "harvest")
-    archives = read_archives(spark, archives_folder(spark, archives_dir))
+    archives = read_archives(spark, archives_dir)
     dimension_store(archives.problems, folder, "skipped_archives")
 
     sources = archives.whole.select("folder", "packageid", "licence")

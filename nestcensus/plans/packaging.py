@@ -8,7 +8,7 @@ from nestcensus.operators.joins import join_on
 from nestcensus.plans.archive import PREFIX
 from nestcensus.schemas import EVENT, OCCURRENCE
 from nestcensus.sources.archive_files import DESCRIPTOR_FILE, METADATA_FILE, descriptor
-from nestcensus.sources.archive_reader import TABLES, ZIP_SUFFIX, archives_folder, read_archives
+from nestcensus.sources.archive_reader import TABLES, ZIP_SUFFIX, read_archives
 from nestcensus.sources.documents import retire_folders
 from nestcensus.sources.release_folder import record_chunks
 from nestcensus.sources.tables import dimension_store
@@ -34,13 +34,14 @@ def package_archives(
 ) -> DataFrame:
     """Write each finished archive in a folder as ``packages/<archive>.zip``, with a CSV per table.
 
-    A ZIP file holds ``<prefix>_event.csv``, ``<prefix>_occurrence.csv``, their descriptor and the
-    archive's metadata document. An archive that is unfinished, cannot be read whole, or has terms
-    that these tables lack, is listed with its ``problem`` in ``unpackaged_archives.parquet``
-    instead. A rerun leaves the ZIP files that are still right, and moves the others to
-    ``packages_retired``. Returns each event with its occurrences, as read from the ZIP files.
+    The folder may also be a release, or one archive that has been described. A ZIP file holds
+    ``<prefix>_event.csv``, ``<prefix>_occurrence.csv``, their descriptor and the archive's metadata
+    document. An archive that is unfinished, cannot be read whole, or has terms that these tables
+    lack, is listed with its ``problem`` in ``unpackaged_archives.parquet`` instead. A rerun leaves
+    the ZIP files that are still right, and moves the others to ``packages_retired``. Returns each
+    event with its occurrences, as read from the ZIP files.
     """
-    archives = read_archives(spark, archives_folder(spark, archives_dir))
+    archives = read_archives(spark, archives_dir)
     folder = output_folder(spark, output_dir, "packages")
     root = own_output(spark, folder, "packages")
     too_rich = archives.whole.where("size(extras) > 0").selectExpr(

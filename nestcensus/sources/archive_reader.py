@@ -15,11 +15,12 @@ from functools import partial
 from itertools import islice
 from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
-from zipfile import BadZipFile, ZipFile
+from zipfile import BadZipFile
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,14 +29,15 @@ from nestcensus.operators.joins import join_on, spread
 from nestcensus.schemas import EVENT, OCCURRENCE, RowType
 from nestcensus.sources.archive_files import (
     DESCRIPTOR_FILE,
+    FINISHED_FILE,
     METADATA_FILE,
     Section,
     parse_descriptor,
 )
 from nestcensus.sources.documents import list_folders, open_file, task_uri
 from nestcensus.sources.files import Storage
-from nestcensus.sources.release_folder import FINISHED_FILE
 from nestcensus.sources.workspace import materialize
+from nestcensus.sources.zip_files import open_zip
 
 TABLES = (EVENT, OCCURRENCE)
 ZIP_SUFFIX = ".zip"
@@ -74,22 +76,15 @@ class Archives(NamedTuple):
         return self.records.where(f"kind = '{table.name}'").selectExpr("folder", *typed)
 
 
-def archives_folder(spark: SparkSession, path: str) -> str:
-    """Where the archives are, given that folder or the release around it, which must exist."""
-    storage = Storage(spark, path)
-    if not storage.exists(path):
-        raise FileNotFoundError(f"{path} does not exist")
-    return f"{path}/archives" if storage.exists(f"{path}/_outputs/archives") else path
-
-
-def read_archives(spark: SparkSession, root: str) -> Archives:
-    """Read the archives in a folder.
+def read_archives(spark: SparkSession, path: str) -> Archives:
+    """Read the archives in a folder or in a release, or the one archive that the main job wrote.
 
     It is a problem if a file is missing, undecodable or badly quoted, a header is absent, a record
     has another width than the first line, a value is not of its term's type, an event or an
     occurrence lacks the other, or there are not as many records as the ``FINISHED`` file promises.
     """
-    archives = materialize(_in_tasks(list_folders(spark, root), root, _open_archive, _ARCHIVES))
+    root, folders = _find_archives(spark, path)
+    archives = materialize(_in_tasks(folders, root, _open_archive, _ARCHIVES))
     files = archives.where("problem IS NULL").selectExpr("folder", "inline(files)")
     records = materialize(_in_tasks(spread(files, "folder", "name"), root, _read_file, _RECORDS))
 
@@ -101,6 +96,17 @@ def read_archives(spark: SparkSession, root: str) -> Archives:
     return Archives(*whole, problems)
 
 
+def _find_archives(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
+    storage = Storage(spark, path)
+    if not storage.exists(path):
+        raise FileNotFoundError(f"{path} does not exist")
+    if storage.exists(f"{path}/_outputs/{DESCRIPTOR_FILE}"):
+        root, _, name = storage.qualified(path).rpartition("/")
+        return root, spark.range(1, numPartitions=1).select(F.lit(name).alias("folder"))
+    root = f"{path}/archives" if storage.exists(f"{path}/_outputs/archives") else path
+    return root, list_folders(spark, root)
+
+
 def _values(table: RowType) -> dict[str, str]:
     return {
         term: delimited.lenient_value(f"nullif(cells[{index}], '')", kind)
@@ -170,10 +176,14 @@ def _member(filesystem: FileSystem, archive: str, name: str) -> Iterator[BinaryI
         with open_file(filesystem, f"{archive}/{name}") as file:
             yield file
         return
-    with open_file(filesystem, archive) as file, ZipFile(file) as package:
+    with open_zip(filesystem, archive) as package:
         if (entry := name.removeprefix("./")) not in package.namelist():
             raise FileNotFoundError(name)
-        with package.open(entry) as member:
+        try:
+            member = package.open(entry)
+        except RuntimeError as error:
+            raise BadZipFile(f"{name} is encrypted, or packed in an unknown way") from error
+        with member:
             yield member
 
 
@@ -191,8 +201,8 @@ def _open_archive(filesystem: FileSystem, path: str, row: dict) -> Iterator[dict
     problem = "unfinished"
     try:
         if _is_zip(filesystem, path):
-            with open_file(filesystem, path) as file:
-                row["entries"] = sorted(ZipFile(file).namelist())
+            with open_zip(filesystem, path) as package:
+                row["entries"] = sorted(package.namelist())
         else:
             row["promised"] = _promised(content(FINISHED_FILE))
 

@@ -1,11 +1,10 @@
-"""Reading headed CSV of unknown origin: in parallel, by column name, and whole or not at all.
+"""Reading headed CSV of unknown origin: in parallel, by column name, and losing nothing unnoticed.
 
 Files are split among tasks at line ends, although a quoted field may hold one. A task cannot know
 whether a line lies inside quotes, so it parses each line that is a whole record on its own, and
 keeps the text of the others only. Those few are then joined into records by counting their quotes.
 """
 
-import logging
 from collections.abc import Collection
 from functools import reduce
 from typing import NamedTuple
@@ -15,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestcensus.functions import delimited, exprs
-from nestcensus.schemas import Columns
+from nestcensus.schemas import Columns, ddl
 from nestcensus.sources.csv_layouts import (
     UNDEFINED_BYTE,
     CodePage,
     Layout,
-    MalformedCsvError,
     file_path,
     find_layouts,
     raw_lines,
 )
+from nestcensus.sources.csv_problems import PROBLEMS, CsvOptions
 from nestcensus.sources.tables import empty_table
 from nestcensus.sources.workspace import materialize, release
 
@@ -34,98 +33,73 @@ FILES_PER_SCAN = 10_000
 RECORD_LINES = 100_000
 """A quote that is still open after this many lines is refused as never closed."""
 
-UNREADABLE_VALUES = {
-    "file": "string",
-    "line": "bigint",
-    "column": "string",
-    "type": "string",
-    "value": "string",
-}
-
 _LAYOUT = "file string, is_utf8 boolean, header string, width int, positions array<int>"
-_LOST = "array<struct<column: string, type: string, value: string>>"
+_LOST = "array<struct<column: string, problem: string, text: string>>"
+_RAGGED = "has a record without"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 class CsvTable(NamedTuple):
-    """The typed ``rows``, and the ``unreadable`` values that are null in them, ``lost`` in all.
-
-    Each of those has its ``file``, its record's first ``line``, its ``column``, that column's
-    ``type``, and the ``value`` as written.
-    """
+    """The typed ``rows`` that could be read, and a row of ``problems`` for all that could not."""
 
     rows: DataFrame
-    unreadable: DataFrame
-    lost: int
+    problems: DataFrame
 
     @classmethod
     def without_loss(cls, rows: DataFrame) -> "CsvTable":
-        return cls(rows, empty_table(rows.sparkSession, UNREADABLE_VALUES), 0)
-
-    def checked(self, strict: bool = False) -> DataFrame:
-        """The rows, after a warning or, with ``strict``, an error that counts the lost values."""
-        if self.lost:
-            totals = exprs("count(*)", "min(struct(file, line, left(value, 50)))")
-            columns = self.unreadable.groupBy("column", "type").agg(*totals).collect()
-            account = "Unreadable values: " + "; ".join(
-                f"{count} of {column} ({kind}), such as {value!r} in line {line} of {file}"
-                for column, kind, count, (file, line, value) in sorted(columns)
-            )
-            if strict:
-                raise MalformedCsvError(account)
-            logging.warning(account)
-        return self.rows
+        return cls(rows, empty_table(rows.sparkSession, PROBLEMS))
 
 
 def read_records(
     spark: SparkSession,
     path: str,
     columns: Columns,
+    options: CsvOptions = CsvOptions(),
     na_is_text: Collection[str] = (),
-    encoding: str = "utf-8",
 ) -> CsvTable:
     """Read the named columns of a CSV file, folder or pattern by header name, with declared types.
 
     Each file may order its columns in its own way and have others, and each line may end in LF or
-    CRLF. A file that is valid UTF-8 is read as such, and any other in the single-byte ``encoding``.
-    Empty fields and, outside ``na_is_text``, ``NA`` are null. A whole number may be spelt
-    ``2020.0`` or ``1e+05``. Blank lines and repeats of the header are skipped. A missing column,
-    undecodable bytes, bad quoting or a record of the wrong width fail at once, naming the file.
+    CRLF. A file that is valid UTF-8 is always read as such. Empty fields and, outside
+    ``na_is_text``, ``NA`` are null. A whole number may be spelt ``2020.0`` or ``1e+05``. Blank
+    lines and repeats of the header are skipped. All is read at once, so a loss that the ``options``
+    do not tolerate fails here.
     """
-    code_page = CodePage(encoding)
-    layouts = find_layouts(spark, path, columns, code_page)
-    scans = (
-        _Scan(spark, layouts[start : start + FILES_PER_SCAN], columns, na_is_text, code_page)
-        for start in range(0, len(layouts), FILES_PER_SCAN)
-    )
-    rows, unreadable, lost = zip(*(scan.read() for scan in scans))
-    return CsvTable(reduce(DataFrame.union, rows), reduce(DataFrame.union, unreadable), sum(lost))
+    layouts, unusable = find_layouts(spark, path, columns, options)
+    rows, problems = [], [_table(spark, unusable, ddl(PROBLEMS))] if unusable else []
+    for start in range(0, len(layouts), FILES_PER_SCAN):
+        some = layouts[start : start + FILES_PER_SCAN]
+        read, *lost = _Scan(spark, some, columns, na_is_text, CodePage(options.encoding)).read()
+        rows.append(read)
+        problems += lost
+    table = reduce(DataFrame.union, rows or [empty_table(spark, columns)])
+    if not problems:
+        return CsvTable.without_loss(table)
+    account = materialize(reduce(DataFrame.unionByName, problems))
+    options.review(account)
+    return CsvTable(table, account)
 
 
 def read_code_list(
-    spark: SparkSession, path: str, columns: Columns, encoding: str = "utf-8"
+    spark: SparkSession, path: str, columns: Columns, options: CsvOptions = CsvOptions()
 ) -> CsvTable:
     """Read a site or species code list, whose code is the first of ``columns``.
 
     The country code ``NA`` is Namibia, not a missing value. A row without a code, as spreadsheets
     leave at the end, is skipped: it would otherwise match every record whose code is missing.
     """
-    table = read_records(spark, path, columns, ("countrycode",), encoding)
+    table = read_records(spark, path, columns, options, na_is_text=("countrycode",))
     return table._replace(rows=table.rows.where(f"`{next(iter(columns))}` IS NOT NULL"))
 
 
-def csv_scan(
-    spark: SparkSession, path: str, columns: Columns, encoding: str = "utf-8", strict: bool = False
-) -> DataFrame:
-    """The rows of :func:`read_records`. Lost values are warned of, or refused if ``strict``."""
-    return read_records(spark, path, columns, encoding=encoding).checked(strict)
+def csv_scan(spark: SparkSession, path: str, columns: Columns, **options: str) -> DataFrame:
+    """The rows of :func:`read_records`, given the fields of ``CsvOptions``."""
+    return read_records(spark, path, columns, CsvOptions(**options)).rows
 
 
-def lookup_scan(
-    spark: SparkSession, path: str, columns: Columns, encoding: str = "utf-8", strict: bool = False
-) -> DataFrame:
-    """The rows of :func:`read_code_list`, checked like those of :func:`csv_scan`."""
-    return read_code_list(spark, path, columns, encoding).checked(strict)
+def lookup_scan(spark: SparkSession, path: str, columns: Columns, **options: str) -> DataFrame:
+    """The rows of :func:`read_code_list`, given the fields of ``CsvOptions``."""
+    return read_code_list(spark, path, columns, CsvOptions(**options)).rows
 
 
 class _Scan:
@@ -141,35 +115,47 @@ class _Scan:
     ):
         self._spark, self._columns, self._na_is_text = spark, columns, na_is_text
         self._code_page, self._files = code_page, [layout.file for layout in layouts]
-        table = pa.Table.from_pylist([layout._asdict() for layout in layouts])
-        self._layouts = F.broadcast(spark.createDataFrame(table, _LAYOUT))
+        self._layouts = F.broadcast(_table(spark, layouts, _LAYOUT))
         self._values = [f"value_{index}" for index in range(len(columns))]
 
-    def read(self) -> CsvTable:
+    def read(self) -> list[DataFrame]:
+        """The rows, and then their problems if there are any."""
         lines = materialize(self._parse(self._lines(self._files), "block", "id", "checksum"))
         broken, lost = lines.selectExpr("count(fault)", "count(unreadable)").first()
         if not broken and not lost:
-            return CsvTable.without_loss(self._rows(lines))
+            return [self._rows(lines)]
 
         blocks = _blocks(lines)
         numbered = _numbered(lines, blocks)
         fragments = numbered.where("text IS NOT NULL")
-        records, gaps, lost_later = self._join_lines(fragments)
+        records = self._join_lines(fragments)
+        gaps, faults = records.selectExpr(
+            "count_if(has_gap)", "count(lost) + count(unreadable)"
+        ).first()
+        if not gaps and not faults and not lost:
+            return [self._rows(lines).union(self._rows(records))]
+
+        # After one fault of quoting, it is unknown where any of the file's records end.
+        first = "min(struct(line, lost, string(NULL) AS column, problem, text)) AS first"
+        spoilt = records.where("lost = 'file'").groupBy("file").agg(*exprs(first))
+        spoilt = materialize(spoilt.select("file", "first.*"))
+        refused = F.broadcast(spoilt.select("file"))
         if gaps:
-            inner = self._inner_lines(numbered, records.where("has_gap"))
+            gapped = records.where("has_gap").join(refused, "file", "anti")
+            inner = self._inner_lines(numbered, gapped)
             release(records)
-            records, _, lost_later = self._join_lines(fragments.unionByName(inner))
+            records = self._join_lines(fragments.unionByName(inner))
             lines = lines.join(inner, "id", "anti")
-        rows = self._rows(lines).union(self._rows(records))
-        if not lost and not lost_later:
-            return CsvTable.without_loss(rows)
+        lines, records = (part.join(refused, "file", "anti") for part in (lines, records))
 
-        first, later = (
-            part.where("unreadable IS NOT NULL").selectExpr("file", "line", "inline(unreadable)")
+        ragged = records.where("lost = 'record'").withColumn("column", F.lit(None))
+        values = (
+            part.where("unreadable IS NOT NULL")
+            .selectExpr("file", "line", "'value'", "inline(array_compact(unreadable))")
             for part in (_numbered(lines, blocks), records)
         )
-        unreadable = materialize(first.union(later).toDF(*UNREADABLE_VALUES).dropna())
-        return CsvTable(rows, unreadable, unreadable.count())
+        problems = reduce(DataFrame.union, [spoilt, ragged.select(*PROBLEMS), *values])
+        return [self._rows(lines).union(self._rows(records)), problems]
 
     def _rows(self, parsed: DataFrame) -> DataFrame:
         return parsed.where("text IS NULL").selectExpr(*self._values).toDF(*self._columns)
@@ -190,7 +176,8 @@ class _Scan:
             values.append(f"{delimited.lenient_value(given, kind)} AS {value}")
             if kind != "string":
                 test = f"{value} IS NULL AND trim({cell}) NOT IN ('', 'NA')"
-                lost[test] = f"IF({test}, struct({name!r}, '{kind}', {cell} AS value), NULL)"
+                problem = f"'has a value that is no {kind}'"
+                lost[test] = f"IF({test}, struct({name!r}, {problem}, {cell} AS text), NULL)"
         unreadable = f"IF({' OR '.join(lost) or 'false'}, array({', '.join(lost.values())}), NULL)"
 
         record = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"
@@ -201,11 +188,11 @@ class _Scan:
         skipped = r"record = header OR size(fields) <=> 1 AND record NOT RLIKE r'\S'"
         fault = f"""CASE
             WHEN NOT is_utf8 AND contains(record, '{UNDEFINED_BYTE}')
-                THEN 'bytes that are not {self._code_page.name}'
+                THEN 'has bytes that are not {self._code_page.name}'
             WHEN {skipped} THEN NULL
-            WHEN fields IS NULL THEN 'bad quoting'
+            WHEN fields IS NULL THEN 'has bad quoting'
             WHEN size(fields) != width
-                THEN concat('a record without the ', width, ' fields of its header')
+                THEN concat('{_RAGGED} the ', width, ' fields of its header')
         END"""
         return (
             texts.selectExpr("*", f"{record} AS record")
@@ -224,8 +211,8 @@ class _Scan:
             )
         )
 
-    def _join_lines(self, fragments: DataFrame) -> tuple[DataFrame, int, int]:
-        """The parsed records of these lines, how many lack a line, and how many lose a value."""
+    def _join_lines(self, fragments: DataFrame) -> DataFrame:
+        """The parsed records of these lines; one that ``has_gap`` still lacks inner lines."""
         earlier = f"OVER (PARTITION BY file, block ORDER BY line {_EARLIER})"
         inside = f"(cuts + coalesce(sum(odd) {earlier}, 0)) % 2 = 1"
         opening = f"coalesce(max(IF(odd = 1, line, NULL)) {earlier}, last_cut)"
@@ -245,20 +232,13 @@ class _Scan:
             .join(self._layouts, "file")
         )
         carried = ("start AS line", "last_line", "has_gap", "is_open")
-        records = materialize(self._parse(joined, *carried))
-        # The lines of a gap may add fields to a record, but cannot mend its quotes.
-        fault = """CASE
-            WHEN is_open THEN 'a quote that is never closed'
-            WHEN NOT has_gap OR fault = 'bad quoting' THEN fault
-        END"""
-        faulty, gaps, lost = records.selectExpr(
-            f"min(struct(file, line, {fault}, left(text, 200))) FILTER (WHERE {fault} IS NOT NULL)",
-            "count_if(has_gap)",
-            "count(unreadable)",
-        ).first()
-        if faulty:
-            raise MalformedCsvError("{0} has {2} in line {1}: {3}".format(*faulty))
-        return records, gaps, lost
+        problem = "IF(is_open, 'has a quote that is never closed', fault)"
+        lost = f"IF(startswith(problem, '{_RAGGED}'), 'record', 'file')"
+        return materialize(
+            self._parse(joined, *carried)
+            .selectExpr("*", f"{problem} AS problem")
+            .selectExpr("*", f"IF(problem IS NULL, NULL, {lost}) AS lost")
+        )
 
     def _inner_lines(self, numbered: DataFrame, gapped: DataFrame) -> DataFrame:
         """The lines that looked like whole records but lie inside quotes, with their text again."""
@@ -274,6 +254,10 @@ class _Scan:
         return restored
 
 
+def _table(spark: SparkSession, rows: list[NamedTuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist([row._asdict() for row in rows]), schema)
+
+
 def _blocks(lines: DataFrame) -> DataFrame:
     """Per block, what turns its ids into line numbers, and the ``cuts`` in the blocks before it.
 

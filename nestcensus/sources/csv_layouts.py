@@ -12,12 +12,11 @@ from nestcensus.functions import exprs
 from nestcensus.functions.delimited import odd_quotes
 from nestcensus.schemas import Columns, MissingColumnError, require_columns
 from nestcensus.sources.csv_files import literal_path
+from nestcensus.sources.csv_problems import CsvOptions, MalformedCsvError, Problem
 
 UNDEFINED_BYTE = "\N{REPLACEMENT CHARACTER}"
 
-
-class MalformedCsvError(ValueError):
-    """A CSV file cannot be read without losing or inventing values."""
+_HEADER_BYTES = 1 << 16
 
 
 class Layout(NamedTuple):
@@ -66,20 +65,21 @@ def file_path(uri: str) -> str:
 
 
 def find_layouts(
-    spark: SparkSession, path: str, columns: Columns, code_page: CodePage
-) -> list[Layout]:
-    """The layout of each file that is not blank; fails, naming it, if one is unusable."""
+    spark: SparkSession, path: str, columns: Columns, options: CsvOptions
+) -> tuple[list[Layout], list[Problem]]:
+    """The layout of each usable file, and the problem of each other one that is not blank."""
+    code_page = CodePage(options.encoding)
     # With a set among the aggregates, Spark groups the lines by hash instead of sorting them.
     found = (
         raw_lines(spark, [path])
-        .selectExpr("*", "is_valid_utf8(text) AS valid")
         .where(r"text RLIKE r'\S'")
+        .selectExpr("*", "is_valid_utf8(text) AS valid")
         .groupBy("file")
         .agg(
             *exprs(
-                "binary(min_by(text, struct(block, id))) AS header",
+                f"left(binary(min_by(text, struct(block, id))), {_HEADER_BYTES}) AS header",
                 "array_min(collect_set(valid)) AS is_utf8",
-                "binary(min(text) FILTER (WHERE NOT valid)) AS invalid_line",
+                "left(binary(min(text) FILTER (WHERE NOT valid)), 200) AS invalid_line",
             )
         )
         .collect()
@@ -87,36 +87,49 @@ def find_layouts(
     if not found:
         raise MissingColumnError(f"{path} has no header line to name {', '.join(columns)}")
     wrapped = _wrapped_headers(spark, [row.file for row in found if row.header.count(b'"') % 2])
-    layouts = []
+    layouts, problems = [], []
     for file, header, is_utf8, invalid_line in sorted(found):
-        if b"\0" in header:
-            raise MalformedCsvError(f"{file} has zero bytes, as UTF-16 does; save it as UTF-8")
-        if not is_utf8 and code_page.name == "utf-8":
-            raise MalformedCsvError(
-                f"{file} has bytes that are not UTF-8, so its encoding must be given:"
-                f" {invalid_line.decode(errors='backslashreplace')[:200]}"
-            )
-        text = wrapped.get(file, header).decode("utf-8" if is_utf8 else code_page.name, "replace")
-        layouts.append(_layout(file, is_utf8, text.removesuffix("\r"), columns))
-    return layouts
+        try:
+            text = _decoded_header(file, wrapped.get(file, header), invalid_line, code_page)
+            layouts.append(_layout(file, is_utf8, text, columns))
+        except (MalformedCsvError, MissingColumnError) as error:
+            if not options.tolerates("file"):
+                raise
+            reason = str(error).removeprefix(f"{file} ")
+            problems.append(Problem(file, None, "file", None, reason, None))
+    return layouts, problems
 
 
 def _wrapped_headers(spark: SparkSession, files: list[str]) -> dict[str, bytes]:
     """The whole headers of files in which a quoted column name runs over the first line."""
     if not files:
         return {}
-    odd = odd_quotes("text")
+    odd, so_far = odd_quotes("text"), "OVER (PARTITION BY file ORDER BY id)"
     headers = (
         raw_lines(spark, map(file_path, files))
         .where("block = 0")
-        .selectExpr("*", f"sum({odd}) OVER (PARTITION BY file ORDER BY id) AS quoted")
-        .where(f"quoted = 1 OR quoted = 2 AND {odd} = 1")
+        .selectExpr("*", f"sum({odd}) {so_far} AS cuts")
+        .selectExpr("*", f"sum(octet_length(text) + 1) {so_far} AS end")
+        .where(f"(cuts = 1 OR cuts = 2 AND {odd} = 1) AND end < {_HEADER_BYTES}")
         .groupBy("file")
         .agg(*exprs(r"binary(array_join(sort_array(collect_list(struct(id, text))).text, '\n'))"))
     )
     return dict(headers.collect())
 
 
+def _decoded_header(file: str, header: bytes, invalid: bytes | None, code_page: CodePage) -> str:
+    if b"\0" in header:
+        raise MalformedCsvError(f"{file} has zero bytes, as UTF-16 does; save it as UTF-8")
+    if invalid and code_page.name == "utf-8":
+        raise MalformedCsvError(
+            f"{file} has bytes that are not UTF-8, so its encoding must be given:"
+            f" {invalid.decode(errors='backslashreplace')}"
+        )
+    if len(header) == _HEADER_BYTES:
+        raise MalformedCsvError(f"{file} has an unreadable header of {_HEADER_BYTES} bytes or more")
+    return header.decode(code_page.name if invalid else "utf-8", "replace").removesuffix("\r")
+
+
 def _layout(file: str, is_utf8: bool, header: str, columns: Columns) -> Layout:
     try:
         names = next(csv.reader([header.lower()], strict=True))

@@ -52,11 +52,14 @@ class Storage:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"{source} could not be moved to {target}")
 
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that is removed when this application ends."""
         if self.exists(path):
             raise FileExistsError(path)
-        self._fs.mkdirs(self._path(path))
+        self.make_folder(path)
         self._fs.deleteOnExit(self._path(path))
 
     def remove_folder(self, path: str) -> None:

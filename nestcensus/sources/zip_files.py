@@ -6,6 +6,7 @@ chunks, wherever they lie, and the task that writes a ZIP file only copies compr
 
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from itertools import groupby
 from operator import itemgetter
@@ -26,6 +27,7 @@ from nestcensus.sources.documents import (
     retire_folders,
     task_uri,
 )
+from nestcensus.sources.files import Storage
 from nestcensus.sources.workspace import materialize, release
 
 # The empty block that ends a deflate stream, and the polynomial of CRC-32 with its bits reflected.
@@ -57,11 +59,11 @@ def replace_zip_files(chunks: DataFrame, root: str) -> None:
     heads = wanted.join(found, key, "anti")
     rows = heads.unionByName(deflated.join(heads, "folder", "semi"), allowMissingColumns=True)
     uri = task_uri(spark, root)
+    Storage(spark, root).make_folder(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = FileSystem.from_uri(uri)
         for name, own in groupby(_one_by_one(batches), itemgetter("folder")):
-            filesystem.create_dir(base)
             with create_file(filesystem, base, name) as stream:
                 _assemble(stream, next(own), own)
             yield pa.record_batch({"folder": [name]})
@@ -71,6 +73,19 @@ def replace_zip_files(chunks: DataFrame, root: str) -> None:
     release(deflated, wanted, found)
 
 
+@contextmanager
+def open_zip(filesystem: FileSystem, path: str) -> Iterator[ZipFile]:
+    """Open a ZIP file in a task. Only faulty content gives a ``BadZipFile``, not faulty storage."""
+    with open_file(filesystem, path) as file:
+        try:
+            package = ZipFile(file)
+        except (BadZipFile, ValueError, NotImplementedError) as error:
+            if isinstance(error.__context__, OSError):
+                raise error.__context__ from None
+            raise BadZipFile(path) from error
+        yield package
+
+
 def joined_crc(first: int, second: int, second_size: int) -> int:
     """The CRC-32 of two byte strings laid end to end, from their own and the second's size."""
     for bit in range(second_size.bit_length()):
@@ -137,8 +152,8 @@ def _digests_in_place(spark: SparkSession, root: str) -> DataFrame:
 
     def comment(filesystem: FileSystem, path: str) -> str | None:
         try:
-            with open_file(filesystem, path) as file:
-                return ZipFile(file).comment.decode(errors="replace")
+            with open_zip(filesystem, path) as package:
+                return package.comment.decode(errors="replace")
         except (FileNotFoundError, BadZipFile):
             return None
 

@@ -16,6 +16,7 @@ from nestcensus.schemas import EVENT, MEASUREMENT, OCCURRENCE, MissingColumnErro
 from nestcensus.sources.archive_files import DESCRIPTOR_NAMESPACE, descriptor, read_descriptor
 from nestcensus.sources.csv_files import csv_sink
 from nestcensus.sources.csv_input import csv_scan, lookup_scan
+from nestcensus.sources.csv_problems import CsvOptions
 from nestcensus.statements import statement
 from tests.comparing import assert_same_table, run_sql
 from tests.faults import crash_at_marker
@@ -148,17 +149,19 @@ def test_main_job_decodes_a_code_page_and_lists_the_values_it_lost(spark, tmp_pa
     build = partial(archive.build_archive, spark, paths, EXAMPLE_PUBLISHER, str(tmp_path / "out"))
     with pytest.raises(ValueError, match="sites.csv has bytes that are not UTF-8"):
         build()
-    with pytest.raises(ValueError, match="1 of breedingseason"):
-        build(encoding="latin-1", strict=True)
+    with pytest.raises(ValueError, match="1 value of breedingseason cannot be read"):
+        build(options=CsvOptions("latin-1", tolerate="nothing"))
     assert not (tmp_path / "out").exists()
 
-    events = build(encoding="latin-1").select("year", "verbatimLocality", "organismQuantity")
-    assert set(events.collect()) == {(2020, "Liège", 2), (None, "Liège", 1)}
-    lost = spark.read.parquet(str(tmp_path / "out" / "unreadable_values.parquet")).collect()
-    assert sorted((Path(row.file).name, *row[1:]) for row in lost) == [
-        ("seasons.csv", 4, "breedingseason", "int", "late"),
-        ("sites.csv", 2, "latitude", "double", "50°38"),
+    events = build(options=CsvOptions("latin-1")).collect()
+    facts = {(row.year, row.verbatimLocality, row.organismQuantity) for row in events}
+    assert facts == {(2020, "Liège", 2), (None, "Liège", 1)}
+    lost = sorted(spark.read.parquet(str(tmp_path / "out" / "input_problems.parquet")).collect())
+    assert [(Path(row.file).name, row.line, row.column, row.text) for row in lost] == [
+        ("seasons.csv", 4, "breedingseason", "late"),
+        ("sites.csv", 2, "latitude", "50°38"),
     ]
+    assert archive.check_csv(spark, paths.pop_codes, "pop_codes", "latin-1").collect() == lost[1:]
 
 
 def test_what_no_job_wrote_is_never_replaced(spark, tmp_path):

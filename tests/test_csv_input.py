@@ -2,13 +2,15 @@
 
 import csv
 import random
+import re
+from pathlib import Path
 
 import pytest
 
 from nestcensus.session import settings
 from nestcensus.sources import csv_input
 from nestcensus.sources.csv_input import csv_scan, lookup_scan, read_records
-from nestcensus.sources.csv_layouts import MalformedCsvError
+from nestcensus.sources.csv_problems import CsvOptions, MalformedCsvError
 
 COLUMNS = {"id": "int", "name": "string"}
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "200"}
@@ -86,7 +88,8 @@ def test_random_files_in_many_layouts_come_back(spark, tmp_path, monkeypatch, fi
         expected += [(row["id"], row["name"] or None, row["text"] or None) for row in rows]
     monkeypatch.setattr(csv_input, "FILES_PER_SCAN", files_per_scan)
     with settings(spark, TINY_BLOCKS):
-        rows = csv_scan(spark, str(tmp_path), COLUMNS | {"text": "string"}, "cp1252", strict=True)
+        columns = COLUMNS | {"text": "string"}
+        rows = csv_scan(spark, str(tmp_path), columns, encoding="cp1252", tolerate="nothing")
     assert sorted(rows.collect()) == expected
 
 
@@ -142,7 +145,8 @@ def test_code_lists_in_a_code_page_and_in_utf8_are_read_together(spark, tmp_path
     content = "PopID,PopName,Höhe\r\n" + "".join(f'A,"{name}",1\r\n' for name in names)
     (tmp_path / "old.csv").write_bytes(content.encode(encoding))
     (tmp_path / "new.csv").write_bytes(content.encode())
-    sites = lookup_scan(spark, str(tmp_path), {"popid": "string", "popname": "string"}, encoding)
+    columns = {"popid": "string", "popname": "string"}
+    sites = lookup_scan(spark, str(tmp_path), columns, encoding=encoding)
     assert sorted(row.popname for row in sites.collect()) == sorted(2 * names)
 
 
@@ -156,19 +160,44 @@ def test_every_value_is_read_or_accounted_for(spark, tmp_path):
         columns = {"line": "bigint", "year": "int", "latitude": "double"}
         table = read_records(spark, str(tmp_path), columns)
     assert [row.year for row in sorted(table.rows.collect())] == [*whole.values()] + [None] * 12
-    assert sorted(table.unreadable.drop("file").collect()) == [
-        *((line, "year", "int", value) for line, value in enumerate(refused, 12)),
-        (18, "latitude", "double", "52d"),
-        (18, "year", "int", "x"),
-        (21, "latitude", "double", "north"),
+    assert sorted(table.problems.select("line", "lost", "column", "text").collect()) == [
+        *((line, "value", "year", value) for line, value in enumerate(refused, 12)),
+        (18, "value", "latitude", "52d"),
+        (18, "value", "year", "x"),
+        (21, "value", "latitude", "north"),
     ]
-    assert table.lost == 9
 
 
 def test_lost_values_are_warned_of_or_refused(spark, tmp_path, caplog):
-    content, account = b"id,name\n1,a\nx,b\ny,c\n", "2 of id (int), such as 'x' in line 3 of file:"
+    content = b"id,name\n1,a\nx,b\ny,c\n"
+    account = "2 values of id cannot be read.*team.csv has a value that is no int in line 3: x"
     assert scan(spark, tmp_path, content).count() == 3
-    assert account in caplog.text
-    with pytest.raises(MalformedCsvError) as refusal:
-        scan(spark, tmp_path, content, strict=True)
-    assert account in str(refusal.value)
+    assert re.search(account, caplog.text)
+    with pytest.raises(MalformedCsvError, match=account):
+        scan(spark, tmp_path, content, tolerate="nothing")
+
+
+def test_tolerated_records_and_files_are_left_out_whole_and_listed(spark, tmp_path):
+    files = {
+        "bytes": b"id,name\n1,\xe8\n",
+        "header": b"id,title\n2,a\n",
+        "quotes": b'id,name\n3,a\nx,b\n4,5" box\n5,c\n6,7" box\n7\n',
+        "ragged": b'id,name\n8,a\n9\n10,"b\n11,c\nd",e\ny,"f\n12,g\nh"\n',
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    table = read_records(spark, str(tmp_path), COLUMNS, CsvOptions(tolerate="file"))
+    assert set(table.rows.collect()) == {(8, "a"), (None, "f\n12,g\nh")}
+    problems = sorted(table.problems.collect())
+    assert [(Path(p.file).name, p.line, p.lost, p.text) for p in problems] == [
+        ("bytes", None, "file", None),
+        ("header", None, "file", None),
+        ("quotes", 4, "file", '4,5" box\n6,7" box'),
+        ("ragged", 3, "record", "9"),
+        ("ragged", 4, "record", '10,"b\n11,c\nd",e'),
+        ("ragged", 7, "value", "y"),
+    ]
+    assert problems[1].problem == "lacks required columns: name"
+    assert csv_scan(spark, str(tmp_path / "header"), COLUMNS, tolerate="file").collect() == []
+    with pytest.raises(MalformedCsvError, match="^1 file .*quotes has bad quoting in line 4"):
+        csv_scan(spark, f"{tmp_path}/{{quotes,ragged}}", COLUMNS, tolerate="record")

@@ -12,7 +12,7 @@ from nestcensus.operators.eml import (
     USER_ID_DIRECTORY,
     InvalidMetadataError,
 )
-from nestcensus.plans import archive, metadata
+from nestcensus.plans import archive, metadata, packaging
 from nestcensus.statements import statement
 from nestcensus.schemas import EVENT
 from nestcensus.sources.archive_files import (
@@ -21,7 +21,7 @@ from nestcensus.sources.archive_files import (
     archive_sink,
     attach_metadata,
 )
-from tests.comparing import run_sql
+from tests.comparing import assert_same_table, run_sql
 from tests.networks import brood, dataset, person, read_rows, table, write_tables
 from tests.worked_example import TABLES
 
@@ -196,9 +196,20 @@ def has_metadata(out):
     named = ElementTree.parse(out / "meta.xml").getroot().get("metadata")
     documents = [file for file in out.rglob("eml.xml") if file.parent.name != "_outputs"]
     assert documents == ([out / named] if named else [])
+    assert (out / "FINISHED").exists() == bool(named)
     return bool(named)
 
 
+def test_an_archive_is_packaged_only_while_it_is_described(spark, folder, described, tmp_path):
+    rows = packaging.package_archives(spark, str(described), str(tmp_path / "zip"))
+    expected = run_sql(statement("exported_archive"), folder).select(rows.columns[2:])
+    assert_same_table(rows.where("packageid = 'full'").select(rows.columns[2:]), expected)
+    assert [file.name for file in tmp_path.glob("zip/packages/*")] == ["archive.zip"]
+    archive.archive_descriptor(spark, folder, str(described))
+    assert packaging.package_archives(spark, str(described), str(tmp_path / "zip")).isEmpty()
+    assert not list(tmp_path.glob("zip/packages/*"))
+
+
 def test_an_invalid_description_withdraws_the_earlier_document(spark, described):
     data = {file: file.stat().st_mtime_ns for file in described.rglob("*.csv")}
     untitled, bare = (table(spark, "datasets", [DATASETS[index]]) for index in (-1, 1))

@@ -7,7 +7,7 @@ import zlib
 from collections import Counter
 from unittest.mock import Mock
 from xml.etree import ElementTree
-from zipfile import ZipFile, is_zipfile
+from zipfile import BadZipFile, ZipFile, is_zipfile
 
 import pytest
 from hypothesis import given
@@ -207,6 +207,19 @@ def test_only_an_absent_file_counts_as_missing(tmp_path):
             open_file(LocalFileSystem(), f"{tmp_path}/{name}")
 
 
+def test_a_fault_of_the_storage_does_not_pass_for_a_broken_zip_file(tmp_path):
+    class TimingOut(io.BytesIO):
+        def read(self, size=-1):
+            raise TimeoutError
+
+    failing = Mock(**{"open_input_file.return_value": TimingOut(bytes(100))})
+    with pytest.raises(TimeoutError), zip_files.open_zip(failing, "a.zip"):
+        pass
+    (tmp_path / "a.zip").write_bytes(b"")
+    with pytest.raises(BadZipFile), zip_files.open_zip(LocalFileSystem(), f"{tmp_path}/a.zip"):
+        pass
+
+
 @given(first=st.binary(), second=st.binary(), repeats=st.integers(0, 3000))
 def test_checksums_of_parts_give_that_of_the_whole(first, second, repeats):
     second *= repeats
