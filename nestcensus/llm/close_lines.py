@@ -113,7 +113,8 @@ def _refine(entries: DataFrame, threshold: Threshold, tile: int) -> list[DataFra
         return [entries]
     # A remainder is shorter than its line, but may hold all of that line's edits.
     threshold = Threshold(threshold.max_edits)
-    finer = crowded.selectExpr("*", f"posexplode({threshold.keys('rest')}) AS (position, own)")
+    keys = f"posexplode({threshold.keys('rest', 'size')}) AS (position, own)"
+    finer = crowded.selectExpr("*", "stack(1, length(rest)) AS size").selectExpr("*", keys)
     finer = finer.selectExpr(
         "xxhash64(key, own) AS key",
         "line",

@@ -6,9 +6,11 @@ from typing import NamedTuple
 
 
 class _Substring(NamedTuple):
-    """SQL for where in a string a segment of a close one of this ``length`` can be."""
+    """SQL for where in a string a segment of a close one of this ``length`` can be.
+
+    The length is null if strings of that length are cut into another number of segments.
+    """
 
-    edits: int
     length: str
     segment: int
     start: str
@@ -28,16 +30,16 @@ class Threshold(NamedTuple):
             return str(self.max_edits)
         return f"least({self.max_edits}, {shorter} DIV {self.chars_per_edit})"
 
-    def keys(self, text: str) -> str:
+    def keys(self, text: str, length: str) -> str:
         """The keys that a string probes or is indexed under, with nulls for those it does not need.
 
         A string is indexed under its length and one segment more than it may have edits, so that
-        those leave one whole. It probes for close strings that are not longer than itself.
+        those leave one whole. It probes for close strings that are not longer than itself. Its
+        ``length`` should be a column, as counting characters again for each key would be slow.
         """
         keys = (
-            f"if({self.edits(s.length)} = {s.edits},"
-            f" xxhash64({s.length}, {s.segment}, substr({text}, {s.start}, {s.size})), NULL)"
-            for s in self._substrings(text)
+            f"xxhash64({s.segment}, substr({text}, {s.start}, {s.size})) ^ {s.length}"
+            for s in self._substrings(length)
         )
         return f"cast(array({', '.join(keys)}) AS array<bigint>)"
 
@@ -55,11 +57,11 @@ class Threshold(NamedTuple):
         cases = " ".join(
             f"WHEN {number} THEN if({s.length} - {s.size} > {2 * self.max_edits + 1},"
             f" overlay({text} PLACING '' FROM {s.start} FOR {s.size}), NULL)"
-            for number, s in enumerate(self._substrings(text))
+            for number, s in enumerate(self._substrings(f"length({text})"))
         )
         return f"CASE {position} {cases} END" if cases else "string(NULL)"
 
-    def _substrings(self, text: str) -> Iterator[_Substring]:
+    def _substrings(self, own_length: str) -> Iterator[_Substring]:
         """The places to look at, for each number of edits that some length allows.
 
         Some whole segment ``i`` has at most ``i`` edits before it and ``edits - i`` after it, which
@@ -70,10 +72,12 @@ class Threshold(NamedTuple):
             parts = range(edits + 1)
             for shorter, shift, segment in product(parts, range(-edits, edits + 1), parts):
                 if abs(shift) <= segment and abs(shorter - shift) <= edits - segment:
-                    length = f"(length({text}) - {shorter})"
-                    cuts = [f"int({length} * {i}L DIV {edits + 1})" for i in (segment, segment + 1)]
-                    start, size = f"({cuts[0]} + {shift + 1})", f"({cuts[1]} - {cuts[0]})"
-                    yield _Substring(edits, length, segment, start, size, shorter == shift == 0)
+                    length = f"({own_length} - {shorter})"
+                    length = f"if({self.edits(length)} = {edits}, {length}, NULL)"
+                    inner = (f"int({length} * {i}L DIV {edits + 1})" for i in parts[1:])
+                    left, right = ["0", *inner, length][segment : segment + 2]
+                    start, size = f"({left} + {shift + 1})", f"({right} - {left})"
+                    yield _Substring(length, segment, start, size, shorter == shift == 0)
 
 
 def parity_signature(characters: str, width: int) -> str:

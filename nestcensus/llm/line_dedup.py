@@ -80,7 +80,8 @@ def _occurrences(texts: DataFrame, threshold: Threshold) -> DataFrame:
     return (
         texts.selectExpr("doc", f"posexplode({_LINES}) AS (line_no, content)")
         .where(r"content RLIKE r'\S'")
-        .selectExpr("doc", "line_no", digest, f"{threshold.keys('content')} AS keys")
+        .selectExpr("*", "length(content) AS size")
+        .selectExpr("doc", "line_no", digest, f"{threshold.keys('content', 'size')} AS keys")
     )
 
 
