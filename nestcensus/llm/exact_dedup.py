@@ -186,10 +186,10 @@ def exact_duplicate_groups(spark: SparkSession, source: str, digest: str = SHA25
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that ``DedupStream`` keeps. Only texts that have a copy are ever shuffled.
 
-    Unless ``docs`` is simply a Parquet folder, it is first written out, to give its rows locators.
+    Unless ``docs`` is simply a Parquet table, it is first written out, to give its rows locators.
     """
     located = LocatedDocuments(docs)
-    return located.at(exact_duplicate_groups(docs.sparkSession, located.folder).where("kept"))
+    return located.at(exact_duplicate_groups(docs.sparkSession, located.path).where("kept"))
 
 
 def _batch_number(attempt: str) -> int:

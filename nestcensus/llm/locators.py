@@ -27,15 +27,19 @@ _GROUPS_AT_ONCE = 4
 
 
 class LocatedDocuments:
-    """Documents as the Parquet files in a ``folder``: their own if they have one, else a copy."""
+    """Documents as the Parquet ``files`` at a ``path``: their own if they have one, else a copy.
 
-    def __init__(self, docs: DataFrame):
-        self._columns, self.folder = docs.columns, _parquet_folder(docs)
-        if not self.folder:
-            docs, _ = carry_columns(docs, "doc_id", "text")
-            docs.write.parquet(folder := scratch_path(docs.sparkSession))
-            self.folder = folder
-        self.files = docs.sparkSession.read.schema(docs.schema).parquet(literal_path(self.folder))
+    In a copy, only ``doc_id``, ``text`` and the other ``used`` columns keep their names.
+    """
+
+    def __init__(self, docs: DataFrame, *used: str):
+        spark = docs.sparkSession
+        self._columns, self.path = docs.columns, _parquet_path(docs)
+        if not self.path:
+            docs, _ = carry_columns(docs, "doc_id", "text", *used)
+            self.path = scratch_path(spark)
+            docs.write.parquet(self.path)
+        self.files = spark.read.schema(docs.schema).parquet(literal_path(self.path))
 
     def at(self, chosen: DataFrame) -> DataFrame:
         """The documents, with their own columns, that a ``locator`` of ``chosen`` names."""
@@ -91,13 +95,15 @@ def _scan(bitmaps: DataFrame, files: list[str], size: int, schema: StructType) -
     return located.alias("l").join(own, is_chosen, "semi")
 
 
-def _parquet_folder(docs: DataFrame) -> str | None:
-    """The folder of Parquet files that ``docs`` reads as it is, if it does no more than that."""
-    spark, files = docs.sparkSession, docs.inputFiles()
+def _parquet_path(docs: DataFrame) -> str | None:
+    """The Parquet folder or file that ``docs`` reads as it is, if it does no more than that."""
+    reader, files = docs.sparkSession.read.schema(docs.schema), docs.inputFiles()
     clashes = {"_metadata", "origin"} & {name.lower() for name in docs.columns}
-    if files and files[0].endswith(".parquet") and not clashes:
-        folder = unquote(files[0]).rpartition("/")[0]
-        for spelling in (folder, folder.removeprefix("file://")):
-            if docs.sameSemantics(spark.read.schema(docs.schema).parquet(literal_path(spelling))):
-                return folder
+    if not files or not files[0].endswith(".parquet") or clashes:
+        return None
+    file = unquote(files[0])
+    for path in [file] * (len(files) == 1) + [file.rpartition("/")[0]]:
+        for spelling in (path, path.removeprefix("file://")):
+            if docs.sameSemantics(reader.parquet(literal_path(spelling))):
+                return path
     return None

@@ -103,10 +103,10 @@ class Manifest:
         where its versions copy them too, so versions never meet in the few blocks near the root.
         """
         changes = changes.where("new_leaf != leaf").groupBy("leaf")
+        each_leaf = "posexplode(levels[0]) AS (place, leaf)"
+        placed = self._lower[0].selectExpr("tree", "block", each_leaf)
         edits = (
-            self._lower[0]
-            .selectExpr("tree", "block", "posexplode(levels[0]) AS (place, leaf)")
-            .join(changes.agg(*exprs("min(new_leaf) AS new_leaf")), "leaf", "left")
+            join_on(placed, changes.agg(*exprs("min(new_leaf) AS new_leaf")), ["leaf"])
             .groupBy("tree", "block")
             .agg(*exprs("sort_array(collect_list(struct(place, new_leaf))).new_leaf AS new_leaves"))
         )

@@ -44,7 +44,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each component of ``near_duplicate_groups``: one that has its smallest id.
 
-    No text is shuffled. Unless ``docs`` is simply a Parquet folder, it is first written out.
+    No text is shuffled. Unless ``docs`` is simply a Parquet table, it is first written out.
     """
     located = LocatedDocuments(docs)
     texts = located.files.selectExpr(f"struct({DOC_KEY} AS key, {LOCATOR}) AS doc", TEXT)

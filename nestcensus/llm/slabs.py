@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 SLAB_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # An odd 64-bit multiplier, 2^64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -30,10 +31,12 @@ def map_slabs(
     """Turn each slab of rows into the columns of ``schema``, given in order as arrays or lists.
 
     A slab ends with the row that takes its ``text`` to ``slab_bytes``, so a task's memory depends
-    on the longest text but not on the size of its partition. The session's Arrow batches are made
-    no larger than the largest slabs, as each is held several times over outside the heap.
+    on the longest text but not on the size of its partition. Unless the session has chosen a size
+    for its Arrow batches, they are made no larger than the largest slabs, as each is held several
+    times over outside the heap.
     """
-    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     layout = arrow_schema(schema)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
