@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestcensus.functions import exprs
-from nestcensus.llm.corpus import DOC_ID, DOC_KEY, TEXT, store
+from nestcensus.llm.corpus import DOC_ID, TEXT, store
+from nestcensus.llm.locators import LOCATOR, LocatedDocuments, rows_at
 from nestcensus.operators.joins import task_count
 from nestcensus.sources.workspace import release
 
@@ -27,33 +28,36 @@ RULES = {
 COPY_FILTER = "E"
 TEXT_HASH = "xxhash64(text)"
 
+_PART = "coalesce(source, '') AS part"
+_DOCUMENT = ["locator", "doc_id", "part"]
+
 
 def mark_failures(
     docs: DataFrame, rules: Mapping[str, str] = RULES, text_hash: str = TEXT_HASH
 ) -> DataFrame:
-    """Per document, ``doc_id``, its ``part``, the bits of the filters it ``failed``, and ``rows``.
+    """Per row, ``doc_id``, its ``part``, and the bits of the filters that it ``failed``.
 
     Bit ``i`` is the ``i``-th of the ``rules``, each SQL over ``text`` and its ``words``; a rule
     that gives null is passed. The bit after those marks a text that a smaller ``doc_id`` has too,
-    in any part. The part is the source, and empty if that is null; a null text is empty. Rows alike
-    in id, text and part are one document of several ``rows``. Rows that tie for a text's smallest
-    id are no copies, and a null id comes after all others.
+    in any part. The part is the source, and empty if that is null; a null text is empty. Rows that
+    tie for a text's smallest id are no copies, and a null id comes after all others. Unless
+    ``docs`` is simply a Parquet table, it is first written out, to give its rows locators.
     """
-    texts = docs.selectExpr(f"{DOC_KEY} AS doc", "coalesce(source, '') AS part", TEXT)
-    texts = texts.selectExpr("*", f"{text_hash} AS hash")
-    bits = [f"IF({rule}, {1 << bit}, 0)" for bit, rule in enumerate(rules.values())]
+    files = LocatedDocuments(docs, "source").files
+    bits = (f"IF({rule}, {1 << bit}, 0)" for bit, rule in enumerate(rules.values()))
     # Spark would repeat a plain column's formula at each use; a generator computes it once.
     judged = store(
-        texts.selectExpr("*", r"explode(array(regexp_extract_all(text, r'\S+', 0))) AS words")
-        .selectExpr("doc", "part", "hash", f"{' | '.join(['0', *bits])} AS failed")
+        files.selectExpr(LOCATOR, DOC_ID, _PART, TEXT)
+        .selectExpr("*", r"explode(array(regexp_extract_all(text, r'\S+', 0))) AS words")
+        .selectExpr(*_DOCUMENT, f"{text_hash} AS hash", f"{' | '.join(['0', *bits])} AS failed")
     )
-    copies = _later_copies(texts, judged.select("hash"))
+    copies = _later_copies(judged, files, text_hash)
     marks = store(
-        judged.selectExpr("doc", "part", "failed", "1L AS rows")
-        .union(copies.selectExpr("doc", "part", f"{1 << len(rules)}", "0L"))
-        .groupBy("doc", "part")
-        .agg(*exprs("bit_or(failed) AS failed", "sum(rows) AS rows"))
-        .select("doc.doc_id", "part", "failed", "rows")
+        judged.select(*_DOCUMENT, "failed")
+        .union(copies.selectExpr(*_DOCUMENT, f"{1 << len(rules)}"))
+        .groupBy(*_DOCUMENT)
+        .agg(*exprs("bit_or(failed) AS failed"))
+        .drop("locator")
     )
     release(judged, copies)
     return marks
@@ -67,11 +71,11 @@ def failure_combinations(marks: DataFrame, labels: DataFrame) -> DataFrame:
     verdicts = labels.groupBy(*exprs(DOC_ID)).agg(
         *exprs("any(quality = 1) AS is_good", "any(toxic = 1) AS is_toxic")
     )
-    counts = (f"sum(IF(is_{kind}, rows, 0)) AS {kind}" for kind in ("good", "toxic"))
+    counts = (f"count_if(is_{kind}) AS {kind}" for kind in ("good", "toxic"))
     return (
         marks.join(verdicts, "doc_id", "left")
         .groupBy("part", "failed")
-        .agg(*exprs("sum(rows) AS documents", *counts))
+        .agg(*exprs("count(*) AS documents", *counts))
     )
 
 
@@ -135,37 +139,43 @@ def audit_filters(
     return audit_orders(combinations, "".join(rules) + copy_filter, orders)
 
 
-def _later_copies(texts: DataFrame, hashes: DataFrame) -> DataFrame:
-    """The ``doc`` and ``part`` of each text for which an equal one with a smaller id exists.
+def _later_copies(judged: DataFrame, files: DataFrame, text_hash: str) -> DataFrame:
+    """The documents for whose text an equal one with a smaller id exists.
 
-    Only texts whose hash recurs enter the self-join. Its right side is reduced to the smallest id
-    of each text, so a row meets one witness however many copies there are. A hash with more than
-    half a task's share of the rows is salted, and its witnesses are repeated for every salt.
+    Only texts whose hash recurs are read again for the self-join, and no other is ever shuffled.
+    Its right side is reduced to the smallest id of each text, so a row meets one witness however
+    many copies there are. A hash with more than half a task's share of the rows is salted, and its
+    witnesses are repeated for every salt.
     """
-    share = hashes.count() // (2 * task_count(texts)) + 1
+    share = judged.count() // (2 * task_count(judged)) + 1
     recurring = store(
-        hashes.groupBy("hash")
+        judged.groupBy("hash")
         .count()
         .where("count > 1")
         .selectExpr("hash", f"ceil(count / {share}) AS salts")
     )
+
+    def salted(rows: DataFrame) -> DataFrame:
+        # No more than two hashes for each task can be that frequent.
+        hot = F.broadcast(recurring.where("salts > 1"))
+        rows = rows.join(hot, "hash", "left").fillna({"salts": 1})
+        return rows.selectExpr("*", "pmod(xxhash64(locator), salts) AS salt")
+
     every_salt = "explode(sequence(0L, salts - 1)) AS salt"
-    # No more than two hashes for each task can be that frequent.
-    hot = F.broadcast(recurring.where("salts > 1"))
+    wanted = salted(judged).join(recurring.selectExpr("hash", every_salt), ["hash", "salt"], "semi")
     suspects = store(
-        texts.join(hot, "hash", "left")
-        .fillna({"salts": 1})
-        .selectExpr("*", "pmod(xxhash64(doc), salts) AS salt")
-        .join(recurring.selectExpr("hash", every_salt), ["hash", "salt"], "left_semi")
+        rows_at(wanted, files.select("doc_id", "source", "text").schema)
+        .selectExpr("origin AS locator", DOC_ID, _PART, TEXT)
+        .selectExpr("*", f"{text_hash} AS hash", "struct(doc_id IS NULL, doc_id) AS rank")
+        .transform(salted)
     )
-    ranked = suspects.selectExpr("*", "struct(doc.unnamed, doc.doc_id) AS rank")
     witnesses = (
-        ranked.groupBy("hash", "salts", "text")
+        suspects.groupBy("hash", "salts", "text")
         .agg(*exprs("min(rank) AS rank"))
         .selectExpr("*", every_salt)
     )
     earlier = exprs("l.hash = r.hash", "l.salt = r.salt", "l.text = r.text", "r.rank < l.rank")
-    found = ranked.alias("l").join(witnesses.hint("merge").alias("r"), earlier, "left_semi")
-    copies = store(found.select("doc", "part"))
+    found = suspects.alias("l").join(witnesses.hint("merge").alias("r"), earlier, "left_semi")
+    copies = store(found.select(*_DOCUMENT))
     release(recurring, suspects)
     return copies

@@ -103,7 +103,7 @@ def test_a_hot_text_is_salted_and_colliding_hashes_mark_nothing(spark, monkeypat
     monkeypatch.setattr(filter_audit, "store", noting_salts)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         marks = mark_failures(documents(spark, rows), text_hash=text_hash).collect()
-    assert Counter((m.doc_id, m.failed) for m in marks for _ in range(m.rows)) == Counter(
+    assert Counter((m.doc_id, m.failed) for m in marks) == Counter(
         (row[0], sum(1 << "ABCDE".index(letter) for letter in failed))
         for row, failed in zip(rows, failures(rows))
     )
