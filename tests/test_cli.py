@@ -39,3 +39,12 @@ def test_a_missing_csv_column_ends_the_main_job_with_a_message(spark, tmp_path,
     with pytest.raises(SystemExit, match="1"):
         main(["build_archive", *options])
     assert "lacks required columns: breedingseason, species" in capsys.readouterr().err
+
+
+def test_a_check_lists_all_faults_of_a_file_without_stopping(spark, tmp_path):
+    path, result = tmp_path / "boxes.csv", str(tmp_path / "result")
+    path.write_bytes("LocationID,PopID,Latitude,Longitude\nA1,É,52°,5\nA2\n".encode("cp1252"))
+    options = ["--table=nest_locations", "--encoding=cp1252", f"--result={result}"]
+    main(["check_csv", f"--path={path}", *options])
+    found = spark.read.parquet(result).select("line", "lost", "text").collect()
+    assert sorted(found) == [(2, "value", "52°"), (3, "record", "A2")]

@@ -1,8 +1,10 @@
 """CSV that the library did not write. The files, faulty ones too, are made up."""
 
 import csv
+import gzip
 import random
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -11,6 +13,7 @@ from nestcensus.session import settings
 from nestcensus.sources import csv_input
 from nestcensus.sources.csv_input import csv_scan, lookup_scan, read_records
 from nestcensus.sources.csv_problems import CsvOptions, MalformedCsvError
+from tests.test_deliveries import parse
 
 COLUMNS = {"id": "int", "name": "string"}
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "200"}
@@ -93,6 +96,31 @@ def test_random_files_in_many_layouts_come_back(spark, tmp_path, monkeypatch, fi
     assert sorted(rows.collect()) == expected
 
 
+def test_random_faulty_files_are_judged_as_a_plain_parser_judges_them(spark, tmp_path):
+    rng, rows, losses = random.Random(2), Counter(), Counter()
+    pieces = [",", "\n"] * 4 + ["a", "é🐣", "NA", "\\", '"', '""', '"x\ny,z\r\n"', ',"\n', "\r\n"]
+    for number in range(1500):
+        text = "a,b\n" + "".join(rng.choices(pieces, k=rng.randrange(12)))
+        (tmp_path / str(number)).write_bytes(text.encode())
+        if (records := parse(text)) is None:
+            losses[str(number), "file"] += 1
+            continue
+        losses.update((str(number), "record") for record in records if len(record) != 2)
+        whole = (record for record in records[1:] if len(record) == 2)
+        rows.update(tuple(None if v in ("", "NA") else v for v in record) for record in whole)
+    columns = {"a": "string", "b": "string"}
+    table = read_records(spark, str(tmp_path), columns, CsvOptions(tolerate="file"))
+    assert Counter(table.rows.collect()) == rows
+    assert Counter((Path(p.file).name, p.lost) for p in table.problems.collect()) == losses
+
+
+def test_a_compressed_file_may_have_wrapped_records_and_a_code_page(spark, tmp_path):
+    content = 'id,name\n1,"Liège\n2,€\n"\n3,b\n'.encode("cp1252")
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(content))
+    rows = csv_scan(spark, f"{tmp_path}/*.gz", COLUMNS, encoding="cp1252", tolerate="nothing")
+    assert sorted(rows.collect()) == [(1, "Liège\n2,€\n"), (3, "b")]
+
+
 def test_only_the_lines_of_wrapped_records_are_stored_as_text(spark, tmp_path, monkeypatch):
     stored, materialize = [], csv_input.materialize
 
