@@ -49,13 +49,14 @@ class CodePage:
         return f"translate(decode(binary({text}), 'ISO-8859-1'), {tables})"
 
 
-def raw_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+def raw_lines(spark: SparkSession, paths: Iterable[str], *further: str) -> DataFrame:
     """Each line's undecoded ``text``, with an ``id`` that counts up within its file's ``block``."""
     return spark.read.text(list(paths), lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS id",
         "value AS text",
+        *further,
     )
 
 
@@ -69,29 +70,14 @@ def find_layouts(
 ) -> tuple[list[Layout], list[Problem]]:
     """The layout of each usable file, and the problem of each other one that is not blank."""
     code_page = CodePage(options.encoding)
-    # With a set among the aggregates, Spark groups the lines by hash instead of sorting them.
-    found = (
-        raw_lines(spark, [path])
-        .where(r"text RLIKE r'\S'")
-        .selectExpr("*", "is_valid_utf8(text) AS valid")
-        .groupBy("file")
-        .agg(
-            *exprs(
-                f"left(binary(min_by(text, struct(block, id))), {_HEADER_BYTES}) AS header",
-                "array_min(collect_set(valid)) AS is_utf8",
-                "left(binary(min(text) FILTER (WHERE NOT valid)), 200) AS invalid_line",
-            )
-        )
-        .collect()
-    )
-    if not found:
+    if not (found := _first_lines(spark, path).collect()):
         raise MissingColumnError(f"{path} has no header line to name {', '.join(columns)}")
     wrapped = _wrapped_headers(spark, [row.file for row in found if row.header.count(b'"') % 2])
     layouts, problems = [], []
-    for file, header, is_utf8, invalid_line in sorted(found):
+    for file, header, invalid_line in sorted(found):
         try:
             text = _decoded_header(file, wrapped.get(file, header), invalid_line, code_page)
-            layouts.append(_layout(file, is_utf8, text, columns))
+            layouts.append(_layout(file, invalid_line is None, text, columns))
         except (MalformedCsvError, MissingColumnError) as error:
             if not options.tolerates("file"):
                 raise
@@ -100,6 +86,30 @@ def find_layouts(
     return layouts, problems
 
 
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Per ``file``, the bytes of its ``header``, and of an ``invalid_line`` if it is not UTF-8.
+
+    A file whose first block is blank has no row if that is all of it, and else an empty header.
+    """
+    goes_on = "_metadata.file_block_length < _metadata.file_size AS goes_on"
+    header = r"min_by(text, id) FILTER (WHERE block = 0 AND text RLIKE r'\S')"
+    # With a set among the aggregates, Spark groups the lines by hash instead of sorting them.
+    return (
+        raw_lines(spark, [path], goes_on, "is_valid_utf8(value) AS valid")
+        .where("block = 0 OR NOT valid")
+        .groupBy("file")
+        .agg(
+            *exprs(
+                f"left(binary(coalesce({header}, '')), {_HEADER_BYTES}) AS header",
+                "left(binary(min(text) FILTER (WHERE NOT valid)), 200) AS invalid_line",
+                "collect_set(goes_on)[0] AS goes_on",
+            )
+        )
+        .where("length(header) > 0 OR goes_on")
+        .drop("goes_on")
+    )
+
+
 def _wrapped_headers(spark: SparkSession, files: list[str]) -> dict[str, bytes]:
     """The whole headers of files in which a quoted column name runs over the first line."""
     if not files:

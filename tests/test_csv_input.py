@@ -143,6 +143,19 @@ def test_a_fault_is_named_with_its_line_across_blocks(spark, tmp_path):
         scan(spark, tmp_path, content)
 
 
+@pytest.mark.parametrize(
+    ("content", "fault"),
+    [
+        (b"id,name\n" + b"1,a\n" * 300 + b"2,\xe8\n", "has bytes that are not UTF-8"),
+        (b"\n" * 300 + b"id,name\n1,a\n", "lacks required columns"),
+    ],
+    ids=["late bytes", "late header"],
+)
+def test_nothing_beyond_the_first_block_goes_unnoticed(spark, tmp_path, content, fault):
+    with settings(spark, TINY_BLOCKS), pytest.raises(ValueError, match=f"team.csv {fault}"):
+        scan(spark, tmp_path, content)
+
+
 def test_the_lines_between_two_distant_quotes_are_not_gathered(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_input, "RECORD_LINES", 3)
     with pytest.raises(MalformedCsvError, match='never closed in line 2: 1,"a\nb\nb$'):
