@@ -23,7 +23,7 @@ from nestcensus.sources.csv_layouts import (
     find_layouts,
     raw_lines,
 )
-from nestcensus.sources.csv_problems import PROBLEMS, CsvOptions
+from nestcensus.sources.csv_problems import PROBLEMS, CsvOptions, MalformedCsvError
 from nestcensus.sources.tables import empty_table
 from nestcensus.sources.workspace import materialize, release
 

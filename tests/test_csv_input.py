@@ -242,3 +242,15 @@ def test_tolerated_records_and_files_are_left_out_whole_and_listed(spark, tmp_pa
     assert csv_scan(spark, str(tmp_path / "header"), COLUMNS, tolerate="file").collect() == []
     with pytest.raises(MalformedCsvError, match="^1 file .*quotes has bad quoting in line 4"):
         csv_scan(spark, f"{tmp_path}/{{quotes,ragged}}", COLUMNS, tolerate="record")
+
+
+def test_a_file_that_changes_between_two_passes_is_refused_by_name(spark, tmp_path, monkeypatch):
+    content, blocks = b'id,name\n1,"a\n7,b\nc"\n', csv_input._blocks
+
+    def edit_meanwhile(lines):
+        (tmp_path / "field team.csv").write_bytes(content.replace(b"7,b", b"8,b"))
+        return blocks(lines)
+
+    monkeypatch.setattr(csv_input, "_blocks", edit_meanwhile)
+    with pytest.raises(MalformedCsvError, match="team.csv or a file beside it changed"):
+        scan(spark, tmp_path, content)
