@@ -1,10 +1,11 @@
 """Moving the batches of a stream into stored tables, each exactly once."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from nestcensus.functions import exprs
@@ -70,15 +71,18 @@ def accumulate(
 def first_arrivals(stream: DataFrame, columns: Iterable[str]) -> DataFrame:
     """One row for each distinct value of ``columns``, however far apart the repeats arrive.
 
-    The state holds a 32-byte digest per value, not the value. Repeats within a batch of some ten
-    thousand rows are dropped before the shuffle, so a much repeated record is no hot spot.
+    The state holds a 32-byte digest per value, not the value. Repeats within a run of some ten
+    thousand rows are dropped before the shuffle, so a much repeated record is no hot spot. Only
+    the digests go to Python for that; the rows stay in the JVM.
     """
     digest = f"unhex(sha2(to_json(struct({', '.join(columns)})), 256))"
-    keyed = stream.selectExpr("*", f"{digest} AS digest")
-    return keyed.mapInArrow(_drop_repeats, keyed.schema).dropDuplicates(["digest"]).drop("digest")
+    leads = F.arrow_udf(_first_of_equals, "boolean").asNondeterministic()
+    marked = stream.selectExpr("*", f"{digest} AS digest").withColumn("leads", leads("digest"))
+    return marked.where("leads").drop("leads").dropDuplicates(["digest"]).drop("digest")
 
 
-def _drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        codes = batch["digest"].dictionary_encode().indices.to_numpy()
-        yield batch.take(np.unique(codes, return_index=True)[1])
+def _first_of_equals(digests: pa.Array) -> pa.Array:
+    codes = digests.dictionary_encode().indices.to_numpy()
+    is_first = np.zeros(len(codes), bool)
+    is_first[np.unique(codes, return_index=True)[1]] = True
+    return pa.array(is_first)

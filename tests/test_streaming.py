@@ -1,13 +1,14 @@
 """Streams give the batch result whatever the order of the files, and across crashes."""
 
 import random
+import re
 
 import pytest
 
 from nestcensus.catalog import JOBS
 from nestcensus.sources.keyed_table import KeyedTable
 from nestcensus.statements import statement
-from nestcensus.streaming.batches import accumulate
+from nestcensus.streaming.batches import accumulate, first_arrivals
 from tests.comparing import assert_same_table, run_sql
 from tests.faults import crash_at_marker
 from tests.networks import add_file, awkward_network, write_tables
@@ -62,6 +63,15 @@ def test_a_record_is_passed_on_once_across_restarts(spark, tmp_path):
     assert_same_table(result, run_sql(statement(job), folder))
 
 
+def test_repeats_are_found_from_their_digests_alone(spark, capsys):
+    rows = spark.range(30_000, numPartitions=2).selectExpr("nullif(id % 5, 0) AS n", "'x' AS note")
+    firsts = first_arrivals(rows, ["n", "note"])
+    assert sorted(row.n or 0 for row in firsts.collect()) == [0, 1, 2, 3, 4]
+    assert firsts.columns == rows.columns
+    firsts.explain()
+    assert set(re.findall(r"_first_of_equals\((\w+)#\d+\)", capsys.readouterr().out)) == {"digest"}
+
+
 def test_refused_files_are_quarantined_while_the_stream_goes_on(spark, awkward, tmp_path):
     assert not JOBS["stream_file_intake"](spark, awkward, str(tmp_path)).isEmpty()
     quarantine = spark.read.parquet(str(tmp_path / "file_intake/quarantine/data/*"))
