@@ -64,3 +64,13 @@ class Storage:
 
     def remove_folder(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
+
+
+def files_stamp(spark: SparkSession, paths: list[str]) -> str:
+    """What changes whenever a file at or under these paths is added, removed or written again.
+
+    It comes from the files' paths, sizes and times, so none of them is opened.
+    """
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    stamp = "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
+    return files.selectExpr(stamp).first()[0]
