@@ -4,10 +4,13 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 
 from nestcensus.llm import queries
 from nestcensus.llm.manifest import FIELDS, Manifest, hash_leaves
+from nestcensus.llm.manifest_files import BrokenManifestError, verify_corpus, write_manifest
+from tests.faults import crash_at_marker
 from tests.llm.corpora import arrow_table, documents, odd_rows, prose, write_corpus
 
 
@@ -105,6 +108,37 @@ def test_a_version_copies_one_path_and_shares_all_other_nodes(spark, arity, bloc
         assert under(row.version_root, shared | copied) == changed
 
 
+def test_a_written_manifest_names_every_difference_in_a_copy(spark, tmp_path):
+    rows, folder = odd_rows(), tmp_path / "release [1]"
+    root = write_manifest(documents(spark, rows), str(folder))
+    subroots = [climb([leaf_of(record) for record in group])[0] for group in by_source(rows)]
+    assert root == climb(subroots)[0]
+    assert root in pq.read_table(folder / "nodes")["digest"].to_pylist()
+    assert verify_corpus(documents(spark, rows[::-1]), str(folder), root).collect() == []
+
+    # Made-up tampering: a null text emptied, a repeat and a row without id lost, a row doubled.
+    copy = [(901, "", None, None), *rows[1:5], rows[6], *rows[8:], rows[2]]
+    assert set(verify_corpus(documents(spark, copy), str(folder)).collect()) == {
+        (901, None, 1, 1, "changed"),
+        (905, "books", 1, 0, "missing"),
+        (None, None, 1, 0, "missing"),
+        (903, "web", 0, 1, "unlisted"),
+    }
+
+
+def test_only_a_finished_manifest_with_the_trusted_root_is_believed(spark, tmp_path):
+    nothing, folder = documents(spark, []), str(tmp_path)
+    with crash_at_marker(f"{folder}/.manifest.json", written=True):
+        write_manifest(nothing, folder)
+    with pytest.raises(BrokenManifestError, match="no finished manifest"):
+        verify_corpus(nothing, folder)
+    assert write_manifest(nothing, folder) is None
+    with pytest.raises(FileExistsError):
+        write_manifest(nothing, folder)
+    with pytest.raises(BrokenManifestError, match="lead to None"):
+        verify_corpus(nothing, folder, trusted_root=digest("another corpus"))
+
+
 def test_no_rows(spark, tmp_path):
     assert queries.manifest_proofs(spark, write_corpus(tmp_path, [])).collect() == []
     assert Manifest(hash_leaves(documents(spark, []))).root() is None
