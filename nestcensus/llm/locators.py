@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nestcensus.functions import exprs
-from nestcensus.llm.corpus import carry_columns
+from nestcensus.llm.corpus import DOC_ID, carry_columns
+from nestcensus.operators.joins import join_on
 from nestcensus.session import run_together
 from nestcensus.sources.csv_files import literal_path
 from nestcensus.sources.csv_layouts import file_path
@@ -45,6 +46,11 @@ class LocatedDocuments:
         """The documents, with their own columns, that a ``locator`` of ``chosen`` names."""
         return rows_at(chosen, self.files.schema).drop("origin").toDF(*self._columns)
 
+    def by_id(self, ids: DataFrame, how: str = "semi") -> DataFrame:
+        """The ``semi`` or ``anti`` join with a table on ``doc_id``, without shuffling texts."""
+        places = self.files.selectExpr(LOCATOR, DOC_ID)
+        return self.at(join_on(places, ids.select("doc_id").distinct(), ["doc_id"], how))
+
 
 def rows_at(chosen: DataFrame, schema: StructType) -> DataFrame:
     """Each row that a ``locator`` of ``chosen`` names, with that as its ``origin``.

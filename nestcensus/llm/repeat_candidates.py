@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nestcensus.functions import exprs
-from nestcensus.llm.corpus import DOC_KEY_TYPE, fetch, store
+from nestcensus.llm.corpus import DOC_KEY, DOC_KEY_TYPE, TEXT, store
+from nestcensus.llm.locators import LocatedDocuments
 from nestcensus.llm.slabs import (
     Words,
     covered,
@@ -31,7 +32,16 @@ _REGION_WINDOWS = 512
 _SLAB_BYTES = 4 << 20
 
 
-def candidate_regions(texts: DataFrame, window: int) -> DataFrame:
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr(f"{DOC_KEY} AS doc", TEXT)
+
+
+def texts_with_spans(docs: LocatedDocuments, spans: DataFrame) -> DataFrame:
+    """The texts of the ids that a stored table names, each with its ``doc``'s ``spans`` or null."""
+    return keyed_texts(docs.by_id(spans.select("doc.doc_id"))).join(spans, "doc", "left")
+
+
+def candidate_regions(docs: LocatedDocuments, window: int) -> DataFrame:
     """Stored stretches (``region``, ``doc``, ``start``, ``text``) with every repeated window.
 
     A window's anchor is the smallest hash of the short phrases in it (Schleimer, Wilkerson and
@@ -39,7 +49,8 @@ def candidate_regions(texts: DataFrame, window: int) -> DataFrame:
     unique. Neighbouring windows mostly share their anchor, and only anchors are shuffled.
     """
     schema = f"anchor long, doc {DOC_KEY_TYPE}, start int, stop int, shared boolean"
-    anchors = store(map_slabs(texts, partial(_anchors, window=window), schema, _SLAB_BYTES))
+    anchored = partial(_anchors, window=window)
+    anchors = store(map_slabs(keyed_texts(docs.files), anchored, schema, _SLAB_BYTES))
     recurring = store(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
     suspects = store(
         anchors.where("shared")
@@ -49,7 +60,7 @@ def candidate_regions(texts: DataFrame, window: int) -> DataFrame:
     )
     release(anchors, recurring)
     regions = map_slabs(
-        fetch(texts, suspects, "doc"),
+        texts_with_spans(docs, suspects).where("spans IS NOT NULL"),
         partial(_cut_regions, window=window),
         f"doc {DOC_KEY_TYPE}, start int, text binary",
     )

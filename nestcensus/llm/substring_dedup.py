@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestcensus.functions import exprs
-from nestcensus.llm.corpus import DOC_KEY, TEXT, store
+from nestcensus.llm.corpus import store
+from nestcensus.llm.locators import LocatedDocuments
 from nestcensus.llm.repeat_candidates import (
     candidate_regions,
     certain_sources,
+    keyed_texts,
     likely_sources,
     spanned_words,
+    texts_with_spans,
     words_between,
 )
 from nestcensus.llm.slabs import Words, map_slabs, marked_runs, utf8
@@ -51,11 +54,14 @@ def remove_repeated_spans(
     If two different windows share a hash, an automaton refuses one that the hash promised to have
     an earlier copy. All windows with such hashes are then routed again by their words, so none is
     lost.
+
+    A text is shuffled only if it holds a candidate, however large the corpus is. For that, ``docs``
+    is first written out unless it is simply a Parquet table.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    texts = docs.selectExpr(f"{DOC_KEY} AS doc", TEXT)
-    regions = candidate_regions(texts, min_words)
+    located = LocatedDocuments(docs)
+    regions = candidate_regions(located, min_words)
     match = partial(_matches, regions, min_words, shard_words, broadcast_bytes)
     sources = [likely_sources(regions, min_words)]
     matches = [match(sources[0])]
@@ -70,8 +76,10 @@ def remove_repeated_spans(
         .agg(*exprs("collect_set(struct(start + first AS start, start + stop AS stop)) AS spans"))
     )
     release(regions, doubted, *sources, *matches)
+    untouched = keyed_texts(located.by_id(spans.select("doc.doc_id"), "anti"))
+    texts = texts_with_spans(located, spans).unionByName(untouched, allowMissingColumns=True)
     return map_slabs(
-        texts.join(spans, "doc", "left").select("doc.doc_id", "text", "spans"),
+        texts.select("doc.doc_id", "text", "spans"),
         _remove_spans,
         "doc_id long, n_words long, n_removed long, spans array<struct<start: long, stop: long>>,"
         " text string",
