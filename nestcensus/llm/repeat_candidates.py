@@ -54,7 +54,7 @@ def candidate_regions(docs: LocatedDocuments, window: int) -> DataFrame:
     recurring = store(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
     suspects = store(
         anchors.where("shared")
-        .union(join_on(anchors, recurring, ["anchor"], "semi"))
+        .union(anchors.join(recurring, "anchor", "semi"))
         .groupBy("doc")
         .agg(*exprs("collect_set(struct(start, stop)) AS spans"))
     )
@@ -84,8 +84,10 @@ def likely_sources(regions: DataFrame, window: int) -> DataFrame:
         .where("slabs > 1")
         .drop("slabs")
     )
+    # A hash is never null, and Spark sorts a plain integer key much faster than a null-safe one.
     sources = store(
-        join_on(firsts, earliest, ["hash"], "inner", "r.source < l.region")
+        firsts.join(earliest, "hash")
+        .where("source < region")
         .unionByName(windows.where("source IS NOT NULL"))
         .groupBy("region", "source")
         .agg(*exprs("min(first) AS first", "max(last) AS last", "sum(n) AS n"))
