@@ -1,13 +1,14 @@
 """A linear-chain conditional random field with two labels (Lafferty et al., 2001)."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
 UNKNOWN = -1
 
-_STEPS = 150
-_STEP_SIZE = 1.0
+_TOLERANCE = 1e-5
+_LONGEST_STEP = 10.0
 
 
 class ChainCrf(NamedTuple):
@@ -35,40 +36,89 @@ class ChainCrf(NamedTuple):
 def fit_crf(
     features: np.ndarray, labels: np.ndarray, present: np.ndarray, prior: ChainCrf
 ) -> ChainCrf:
-    """Maximise the likelihood of the known labels under a unit Gaussian around ``prior``.
+    """:func:`maximise` for chains that are all at hand."""
+    return maximise(lambda model: likelihood(model, features, labels, present), prior)
+
+
+def maximise(evaluate: Callable[[ChainCrf], np.ndarray], prior: ChainCrf) -> ChainCrf:
+    """Maximise the :func:`likelihood` that ``evaluate`` gives, under a unit Gaussian at ``prior``.
+
+    An evaluation is a pass over all chains, so this takes Newton steps, of which few are needed.
+    Unknown labels can bend the likelihood upwards; only the size of each bend is used, and a step
+    is halved until it gains.
+    """
+    centre = np.append(*prior).astype(float)
+    size = len(centre)
+
+    def model(theta: np.ndarray) -> ChainCrf:
+        return ChainCrf(theta[:-4], theta[-4:].reshape(2, 2))
+
+    def posterior(theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        (value,), slope, bend = np.split(evaluate(model(theta)), [1, size + 1])
+        away = theta - centre
+        return value - away @ away / 2, slope - away, bend.reshape(size, size) - np.eye(size)
+
+    theta, reached = centre, posterior(centre)
+    while True:
+        value, gradient, hessian = reached
+        bends, axes = np.linalg.eigh(hessian)
+        step = axes @ (gradient @ axes / np.maximum(np.abs(bends), 1))
+        step /= max(1, np.abs(step).max() / _LONGEST_STEP)
+        while (promised := gradient @ step) > _TOLERANCE * (1 + abs(value)):
+            if (reached := posterior(theta + step))[0] > value + promised / 100:
+                break
+            step /= 2
+        else:
+            return model(theta)
+        theta = theta + step
+
+
+def likelihood(
+    model: ChainCrf, features: np.ndarray, labels: np.ndarray, present: np.ndarray
+) -> np.ndarray:
+    """The log-likelihood of the known labels, its gradient and its Hessian, laid end to end.
 
     The arrays are chains by positions, padded where not ``present``. An ``UNKNOWN`` label is summed
-    out: the gradient is what the model expects given the known labels, less what it expects without
-    them. Steps are scaled per weight by AdaGrad.
+    out. The results for any sets of chains add up to that for all of them.
     """
-    allowed = np.stack([(labels != 1) | ~present, (labels != 0) | ~present], axis=-1)
-    centre = np.append(prior.weights, prior.transitions)
-    theta, squares = centre.astype(float), 1e-9
-    for _ in range(_STEPS):
-        model = ChainCrf(theta[:-4], theta[-4:].reshape(2, 2))
-        given = expected_counts(model, features, present, allowed)
-        gradient = given - expected_counts(model, features, present, True) - (theta - centre)
-        squares += gradient**2
-        theta = theta + _STEP_SIZE * gradient / np.sqrt(squares)
-    return ChainCrf(theta[:-4], theta[-4:].reshape(2, 2))
+    given = _moments(model, features, present, np.stack([labels != 1, labels != 0], axis=-1))
+    free = _moments(model, features, present, True)
+    return np.concatenate([np.ravel(one - other) for one, other in zip(given, free)])
 
 
 def expected_counts(
     model: ChainCrf, features: np.ndarray, present: np.ndarray, allowed: np.ndarray | bool
 ) -> np.ndarray:
     """The expected feature sums, then transition counts, over the allowed labellings."""
-    margin = np.clip(features @ model.weights, -50, 50)
-    emission = np.stack([np.ones_like(margin), np.exp(margin)], axis=-1) * allowed
-    step = np.exp(model.transitions)
-    forward, backward = emission.copy(), np.ones_like(emission)
-    for t in range(1, present.shape[1]):
-        forward[:, t] *= _shares(forward[:, t - 1], -1) @ step
-        ahead = _shares((emission[:, -t] * backward[:, -t]) @ step.T, -1)
-        backward[:, -t - 1] = np.where(present[:, -t, None], ahead, 1)
-    ones = _shares(forward * backward, -1)[..., 1]
-    pairs = _shares(forward[:, :-1, :, None] * step * (emission * backward)[:, 1:, None], (-2, -1))
-    return np.append(ones[present] @ features[present], pairs[present[:, 1:]].sum(axis=0))
-
-
-def _shares(values: np.ndarray, axis: int | tuple[int, int]) -> np.ndarray:
-    return values / values.sum(axis, keepdims=True)
+    return _moments(model, features, present, allowed)[1]
+
+
+def _moments(
+    model: ChainCrf, features: np.ndarray, present: np.ndarray, allowed: np.ndarray | bool
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The log of the allowed labellings' odds, and the mean and covariance of their counts."""
+    longest_first, size = np.argsort(-present.sum(axis=1)), len(model.weights) + 4
+    allowed = np.broadcast_to(allowed, (*present.shape, 2))
+    moves = np.eye(size)[-4:].reshape(2, 2, 1, size)
+    # What a 1 rather than a 0 does to the odds, and to the expected counts, of a chain's rest.
+    odds, lead = np.ones(len(present)), np.zeros((len(present), size))
+    log_odds, mean, choices = 0.0, np.zeros(size), []
+    for t, count in reversed(list(enumerate(present.sum(axis=0)))):
+        own, may = features[longest_first[:count], t], allowed[longest_first[:count], t]
+        step, move = np.exp(model.transitions * (t > 0)), moves * (t > 0)
+        emission = np.exp(np.clip(own @ model.weights, -200, 200))
+        ones = np.outer(step[:, 1], emission * odds[:count] * may[:, 1])
+        totals = ones + np.outer(step[:, 0], may[:, 0])
+        lead[:count, :-4] += own
+        chance, gain = ones / totals, lead[:count] + (move[:, 1] - move[:, 0])
+        after_0, after_1 = move[:, 0] + chance[..., None] * gain
+        log_odds, mean = log_odds + np.log(totals[0]).sum(), mean + after_0.sum(axis=0)
+        odds[:count], lead[:count] = totals[1] / totals[0], after_1 - after_0
+        choices.append((chance, gain.reshape(-1, size)))
+
+    covariance, was_1 = np.zeros((size, size)), np.zeros(len(present))
+    for chance, gain in reversed(choices):
+        to_1 = np.stack([1 - was_1, was_1])[:, : chance.shape[1]] * chance
+        covariance += (gain.T * (to_1 * (1 - chance)).ravel()) @ gain
+        was_1 = to_1.sum(axis=0)
+    return log_odds, mean, covariance

@@ -4,14 +4,15 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 
-from nestcensus.llm.slabs import Words, code_points, covered, gram_hashes, slices
+from nestcensus.llm.slabs import Words, code_points, covered, gram_hashes, slices, utf8
 
 # The characters that are counted as symbols, and those that can end a sentence.
 SYMBOLS = "#*$%&|<>"
 SENTENCE_ENDS = ".!?…。！？।؟\"'”’»)"
 
+_SPARK_SEED = 42
 _KINDS = _BLANK, _LETTER, _CAPITAL, _DIGIT, _SYMBOL, _MARK = range(6)
 
 
@@ -64,27 +65,43 @@ class Lines:
             points[word_ends[first_word + self.words - 1]], code_points(SENTENCE_ENDS)
         )
 
-    def are_among(self, others: list[bytes]) -> np.ndarray:
-        wanted = pa.array([line + b"\n" for line in others], pa.large_binary())
-        return pc.is_in(self._all.take(self._filled), wanted).to_numpy(zero_copy_only=False)
+    def are_among(self, hashes: np.ndarray) -> np.ndarray:
+        """Which lines have one of these sorted, unsigned values of Spark's ``xxhash64``."""
+        lines = utf8(self._all.take(self._filled))
+        own = [xxhash.xxh64_intdigest(line[:-1], _SPARK_SEED) for line in lines]
+        return _among(np.array(own, np.uint64), hashes)
 
 
 class StockWording:
-    """Every three consecutive words of some lines, by which to know variants of those lines too."""
+    """Every three consecutive words of some lines, by which to know variants of those lines too.
 
-    def __init__(self, lines: list[bytes]):
-        words = Words(lines)
-        self._triples = np.unique(gram_hashes(words.hashes(), 3)[words.windows(3)])
+    ``triples`` are the lines' :func:`triple_hashes`, unsigned and sorted.
+    """
+
+    def __init__(self, triples: np.ndarray):
+        self._triples = triples
 
     def covers(self, words: Words) -> np.ndarray:
         if not len(self._triples):
             return np.zeros(len(words), bool)
         starts = words.windows(3)
-        own = gram_hashes(words.hashes(), 3)[starts]
-        starts = starts[self._triples.take(np.searchsorted(self._triples, own), mode="clip") == own]
+        starts = starts[_among(gram_hashes(words.hashes(), 3)[starts], self._triples)]
         return covered(len(words), starts, starts + 3)
 
 
+def triple_hashes(lines: list[bytes]) -> np.ndarray:
+    """The distinct hashes of every three consecutive words of these lines."""
+    words = Words(lines)
+    return np.unique(gram_hashes(words.hashes(), 3)[words.windows(3)]).view(np.int64)
+
+
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    if not len(known):
+        return np.zeros(len(hashes), bool)
+    own = hashes.view(np.uint64)
+    return known.take(np.searchsorted(known, own), mode="clip") == own
+
+
 def _repeats(words: Words) -> np.ndarray:
     """Which words lie in a triple that their text has twice, and in one that it has had before."""
     ids, starts = words.encoded().indices.to_numpy(), words.windows(3)

@@ -1,16 +1,19 @@
 """Quality rules that keep a document if enough of its lines are content, not boilerplate."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from nestcensus.llm.corpus import DOC_ID, DOC_KEY, TEXT, carry_columns, store
-from nestcensus.llm.crf import UNKNOWN, ChainCrf, fit_crf
+from nestcensus.llm.corpus import DOC_ID, TEXT, carry_columns, store
+from nestcensus.llm.crf import UNKNOWN, ChainCrf, likelihood, maximise
 from nestcensus.llm.line_measures import Lines, StockWording, character_kinds
-from nestcensus.llm.slabs import GOLDEN, map_slabs, run_bounds, unroll, utf8
+from nestcensus.llm.slabs import map_slabs, offsets, run_bounds, unroll, utf8
 from nestcensus.llm.stock_lines import stock_lines
 from nestcensus.sources.workspace import release
 
@@ -34,6 +37,7 @@ _FEATURES: dict[str, tuple[float, Callable[[Lines], np.ndarray]]] = {
 # The values beyond which a line is surely no prose.
 _NOISE_LIMITS = {"echoes": 0.7, "symbols": 0.7, "capitals": 0.7, "non-letters": 0.6}
 _CHAIN_LINES = 16
+_LINES_AT_ONCE = 20_000
 _SLAB_BYTES = 256 << 10
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
@@ -46,46 +50,32 @@ class LineModel(NamedTuple):
     wording: StockWording
 
 
-def train_line_model(docs: DataFrame, sample_size: int = 1000) -> LineModel:
-    """Fit the line labeller to a corpus that has no line labels.
+def train_line_model(docs: DataFrame) -> LineModel:
+    """Fit the line labeller to every line of a corpus that has no line labels.
 
     ``seed_labels`` marks the lines that are beyond doubt, and the model learns from them how to
-    weigh the features and how much a line's neighbours say about it. It sees at most
-    ``sample_size`` runs of 16 lines, drawn by hash from about as many documents. Which of their
-    lines are boilerplate although they read like prose is told by counting the unrelated documents
-    that have them, over the whole corpus. Without lines to learn from, it keeps its initial
-    weights.
+    weigh the features and how much a line's neighbours, in runs of 16, say about it. Which lines
+    are boilerplate although they read like prose is told by counting the unrelated documents that
+    have them. The features are stored once, and tasks sum the likelihood over them at each step of
+    the fit. Without lines to learn from, the model keeps its initial weights.
     """
-    kinds, rate = character_kinds(), sample_size / max(docs.count(), 1)
-    drawn = docs.selectExpr(f"xxhash64({DOC_KEY}) & {2**40 - 1} AS draw", TEXT)
-    drawn = store(drawn.where(f"draw < {rate * 2**40}D"))
-    stock = stock_lines(docs, drawn, sample_size * _CHAIN_LINES)
-    wording = StockWording(stock)
+    kinds, (stock, wording) = character_kinds(), stock_lines(docs)
 
     def describe(slab: pa.RecordBatch) -> list:
         lines = Lines(utf8(slab["text"]), kinds, wording)
-        part, position = np.divmod(unroll(np.diff(run_bounds(lines.text)))[1], _CHAIN_LINES)
-        chain = (slab["draw"].to_numpy()[lines.text] + part) * GOLDEN.view(np.int64)
-        return [chain, position, seed_labels(lines, stock), line_features(lines).tolist()]
-
-    schema = "chain long, position long, label long, features array<double>"
-    sample = (
-        map_slabs(drawn, describe, schema)
-        .orderBy("chain", "position")
-        .limit(sample_size * _CHAIN_LINES)
-        .toArrow()
-    )
-    release(drawn)
-    chain = np.unique_inverse(sample["chain"].to_numpy())[1]
-    sample, chain = sample.filter(chain < sample_size), chain[chain < sample_size]
-    shape, cell = (chain.max(initial=0) + 1, _CHAIN_LINES), (chain, sample["position"].to_numpy())
-    features, labels = np.zeros((*shape, len(_FEATURES))), np.zeros(shape, int)
-    features[cell] = np.reshape(sample["features"].to_pylist(), (-1, len(_FEATURES)))
-    labels[cell] = sample["label"].to_numpy()
-    present = np.zeros(shape, bool)
-    present[cell] = True
+        positions = unroll(np.diff(run_bounds(lines.text)))[1] % _CHAIN_LINES
+        return [
+            [positions.astype(np.int8).tobytes()],
+            [seed_labels(lines, stock).astype(np.int8).tobytes()],
+            [line_features(lines).astype("<f4").tobytes()],
+        ]
+
+    schema = "positions binary, labels binary, features binary"
+    described = store(map_slabs(docs.selectExpr(TEXT), describe, schema, _SLAB_BYTES))
     initial = ChainCrf(np.array([weight for weight, _ in _FEATURES.values()]), np.eye(2) / 2)
-    return LineModel(fit_crf(features, labels, present, initial), wording)
+    crf = initial if described.isEmpty() else maximise(partial(_likelihood, described), initial)
+    release(described)
+    return LineModel(crf, wording)
 
 
 def judge_documents(docs: DataFrame, model: LineModel, min_content: float = 0.5) -> DataFrame:
@@ -110,7 +100,7 @@ def line_features(lines: Lines) -> np.ndarray:
     return np.column_stack([feature(lines) for _, feature in _FEATURES.values()])
 
 
-def seed_labels(lines: Lines, stock: list[bytes]) -> np.ndarray:
+def seed_labels(lines: Lines, stock: np.ndarray) -> np.ndarray:
     """0 for stock lines, menus, markup, shouting and repetition; 1 for prose; else ``UNKNOWN``."""
     value = dict(zip(_FEATURES, line_features(lines).T))
     noise = np.max([value[name] / limit for name, limit in _NOISE_LIMITS.items()], axis=0)
@@ -120,6 +110,31 @@ def seed_labels(lines: Lines, stock: list[bytes]) -> np.ndarray:
     return np.select([boilerplate | lines.are_among(stock), content], [0, 1], UNKNOWN)
 
 
+def _likelihood(described: DataFrame, crf: ChainCrf) -> np.ndarray:
+    """The ``likelihood`` of all described lines, of which each task sends back one sum."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(likelihood(crf, *chains) for batch in batches for chains in _chains(batch))
+        if np.ndim(total):
+            yield pa.record_batch({"total": [total]})
+
+    return np.sum([t for (t,) in described.mapInArrow(add_up, "total array<double>").collect()], 0)
+
+
+def _chains(described: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The features, labels and presence of lines by chain and position, a few slabs at a time."""
+    before = offsets(pc.binary_length(described["labels"]).to_numpy())[:-1]
+    for start, stop in pairwise(run_bounds(before // _LINES_AT_ONCE)):
+        places, seeds, values = (b"".join(c.to_pylist()) for c in described[start:stop].columns)
+        position = np.frombuffer(places, np.int8)
+        cell, shape = (np.cumsum(position == 0) - 1, position), (places.count(0), _CHAIN_LINES)
+        features = np.zeros((*shape, len(_FEATURES)), np.float32)
+        labels, present = np.zeros(shape, np.int8), np.zeros(shape, bool)
+        features[cell] = np.frombuffer(values, "<f4").reshape(-1, len(_FEATURES))
+        labels[cell], present[cell] = np.frombuffer(seeds, np.int8), True
+        yield features, labels, present
+
+
 def _judged(
     rows: DataFrame, model: LineModel, min_content: float, with_text: bool = False
 ) -> DataFrame:

@@ -1,9 +1,13 @@
 """The lines that unrelated documents have in common, such as cookie notices and licence footers."""
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nestcensus.functions import exprs
+from nestcensus.llm.corpus import fetch, store
+from nestcensus.llm.line_measures import StockWording, triple_hashes
+from nestcensus.llm.slabs import map_slabs, utf8
+from nestcensus.sources.workspace import release
 
 MIN_DOCUMENTS = 5
 LONGEST_BYTES = 300
@@ -11,30 +15,37 @@ LONGEST_BYTES = 300
 _LINES = r"split(text, '\n')"
 
 
-def stock_lines(docs: DataFrame, drawn: DataFrame, most: int) -> list[bytes]:
-    """Of up to ``most`` short lines of the ``drawn`` documents, the stock lines of all ``docs``.
+def stock_lines(docs: DataFrame) -> tuple[np.ndarray, StockWording]:
+    """The sorted hashes of all stock lines of ``docs``, and their wording.
 
     Documents are related if their longest lines begin alike, as those of copies and near copies do.
     A stock line is in ``MIN_DOCUMENTS`` unrelated ones or more, and those are at least a quarter of
     all that have it. So a much copied article is no boilerplate, and is left to deduplication.
+    Lines are counted by their hashes, and no text reaches the driver.
     """
-    candidates = (
-        drawn.selectExpr(f"explode({_LINES}) AS line")
-        .where(rf"octet_length(line) <= {LONGEST_BYTES} AND line RLIKE r'\S'")
-        .distinct()
-        .orderBy(*exprs("xxhash64(line)"))
-        .limit(most)
-    )
     longest = "aggregate(lines, '', (a, b) -> IF(octet_length(b) > octet_length(a), b, a))"
-    stock = (
+    is_short = f"octet_length(text) BETWEEN 1 AND {LONGEST_BYTES}"
+    stock = store(
         docs.selectExpr(f"explode(array({_LINES})) AS lines")
         .selectExpr("lines", f"stack(1, xxhash64(left({longest}, 24))) AS family")
-        .selectExpr("family", "explode(lines) AS line")
-        .join(F.broadcast(candidates), "line", "semi")
-        .groupBy("line", "family")
+        .selectExpr("family", "explode(lines) AS text")
+        .where(rf"{is_short} AND text RLIKE r'\S'")
+        .groupBy(*exprs("xxhash64(text) AS line"), "family")
         .count()
         .groupBy("line")
         .agg(*exprs("count(*) AS families", "sum(count) AS holders"))
         .where(f"families >= {MIN_DOCUMENTS} AND 4 * families >= holders")
+        .select("line")
+    )
+    lines = docs.selectExpr(f"explode({_LINES}) AS text").where(is_short)
+    texts = fetch(lines.selectExpr("text", "xxhash64(text) AS line"), stock, "line").select("text")
+    triples = map_slabs(
+        texts.distinct(), lambda slab: [triple_hashes(utf8(slab["text"]))], "triple long"
     )
-    return sorted(line for (line,) in stock.selectExpr("binary(line)").collect())
+    found = _sorted_hashes(stock), StockWording(_sorted_hashes(triples.distinct()))
+    release(stock)
+    return found
+
+
+def _sorted_hashes(hashes: DataFrame) -> np.ndarray:
+    return np.sort(hashes.toArrow()[0].to_numpy().view(np.uint64))

@@ -9,8 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from nestcensus.llm import queries
-from nestcensus.llm.crf import UNKNOWN, ChainCrf, expected_counts, fit_crf
+from nestcensus.llm.crf import UNKNOWN, ChainCrf, expected_counts, fit_crf, likelihood
+from nestcensus.llm.line_measures import Lines, character_kinds
 from nestcensus.llm.quality_rules import drop_low_quality, judge_documents, train_line_model
+from nestcensus.llm.slabs import Words
+from nestcensus.llm.stock_lines import stock_lines
 from tests.llm.corpora import CLASHING, documents, junk, odd_rows, prose, words
 
 MENU = "\n".join(f"Home{n} | Shop{n} | Help{n}" for n in range(30))
@@ -99,7 +102,7 @@ def test_recurring_banners_are_boilerplate_also_in_documents_that_were_not_learn
     article = prose(7, 300).split(" ")
     copies = [" ".join([*article[:n], "changed", *article[n + 1 :]]) for n in range(100)]
     corpus = [*(page(n, 120, n % 3) for n in range(200)), *copies]
-    model = train_line_model(documents(spark, list(enumerate(corpus))), sample_size=200)
+    model = train_line_model(documents(spark, list(enumerate(corpus))))
 
     good = [prose(7, 300), *(page(n, 150, n % 8, n) for n in range(1000, 1100))]
     bad = [page(n, n % 30, 7, n) for n in range(2100, 2200)]
@@ -127,3 +130,29 @@ def test_good_documents_stay_and_bad_ones_go(spark, sample):
     kept = rows[~rows.base_failed].groupby("quality").kept.mean()
     assert kept[0] < 0.05
     assert kept[1] > 0.995
+
+
+def test_the_gradient_and_hessian_are_those_of_the_likelihood():
+    rng = np.random.default_rng(0)
+    features, labels = rng.normal(size=(3, 6, 3)), rng.integers(UNKNOWN, 2, (3, 6))
+    theta, present = rng.normal(size=7), np.arange(6) < np.array([[6], [1], [4]])
+
+    def at(point):
+        return likelihood(ChainCrf(point[:3], point[3:].reshape(2, 2)), features, labels, present)
+
+    slopes = np.array([at(theta + nudge) - at(theta - nudge) for nudge in np.eye(7) * 1e-5]) / 2e-5
+    assert at(theta)[1:] == pytest.approx(np.append(slopes[:, 0], slopes[:, 1:8]), abs=1e-6)
+
+
+def test_every_document_of_a_large_corpus_is_learned_from(spark):
+    # Made-up footers, each in just enough unrelated documents to be a stock line.
+    footers = [f"Printed by press{n} in town{n}" for n in range(1000)]
+    rows = [(n, f"{n} {prose(n, 12)}\n{footers[n // 5]}") for n in range(5000)]
+    model = train_line_model(documents(spark, rows))
+    assert model.wording.covers(Words([footer.encode() for footer in footers])).all()
+
+    renumbered = documents(spark, [(n + 5000, text) for n, text in rows]).repartition(3)
+    assert np.append(*train_line_model(renumbered).crf) == pytest.approx(np.append(*model.crf))
+    stock, wording = stock_lines(renumbered)
+    lines = Lines([f"{footers[0]}\nother\n{footers[1]}".encode()], character_kinds(), wording)
+    assert lines.are_among(stock).tolist() == [True, False, True]
