@@ -9,31 +9,31 @@ from collections.abc import Collection
 from functools import reduce
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestcensus.functions import delimited, exprs
-from nestcensus.schemas import Columns, ddl
+from nestcensus.operators.joins import never_broadcast
+from nestcensus.schemas import Columns
 from nestcensus.sources.csv_layouts import (
     UNDEFINED_BYTE,
     CodePage,
-    Layout,
-    file_path,
+    Layouts,
     find_layouts,
+    narrowed,
     raw_lines,
+    text_files,
 )
 from nestcensus.sources.csv_problems import PROBLEMS, CsvOptions, MalformedCsvError
 from nestcensus.sources.tables import empty_table
 from nestcensus.sources.workspace import materialize, release
 
 FILES_PER_SCAN = 10_000
-"""The most files whose layouts are broadcast together."""
+"""The most files whose names or layouts pass through the driver; more are joined by shuffle."""
 
 RECORD_LINES = 100_000
 """A quote that is still open after this many lines is refused as never closed."""
 
-_LAYOUT = "file string, is_utf8 boolean, header string, width int, positions array<int>"
 _LOST = "array<struct<column: string, problem: string, text: string>>"
 _RAGGED = "has a record without"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -65,14 +65,10 @@ def read_records(
     lines and repeats of the header are skipped. All is read at once, so a loss that the ``options``
     do not tolerate fails here.
     """
-    layouts, unusable = find_layouts(spark, path, columns, options)
-    rows, problems = [], [_table(spark, unusable, ddl(PROBLEMS))] if unusable else []
-    for start in range(0, len(layouts), FILES_PER_SCAN):
-        some = layouts[start : start + FILES_PER_SCAN]
-        read, *lost = _Scan(spark, some, columns, na_is_text, CodePage(options.encoding)).read()
-        rows.append(read)
-        problems += lost
-    table = reduce(DataFrame.union, rows or [empty_table(spark, columns)])
+    source = text_files(spark, [path])
+    layouts = find_layouts(source, path, columns, options, FILES_PER_SCAN)
+    table, *lost = _Scan(source, layouts, columns, na_is_text, CodePage(options.encoding)).read()
+    problems = layouts.problems + lost
     if not problems:
         return CsvTable.without_loss(table)
     account = materialize(reduce(DataFrame.unionByName, problems))
@@ -107,20 +103,21 @@ class _Scan:
 
     def __init__(
         self,
-        spark: SparkSession,
-        layouts: list[Layout],
+        source: DataFrame,
+        layouts: Layouts,
         columns: Columns,
         na_is_text: Collection[str],
         code_page: CodePage,
     ):
-        self._spark, self._columns, self._na_is_text = spark, columns, na_is_text
-        self._code_page, self._files = code_page, [layout.file for layout in layouts]
-        self._layouts = F.broadcast(_table(spark, layouts, _LAYOUT))
+        self._source, self._columns, self._na_is_text = source, columns, na_is_text
+        self._per_file = F.broadcast if layouts.files <= FILES_PER_SCAN else never_broadcast
+        self._code_page, self._layouts = code_page, self._per_file(layouts.usable)
         self._values = [f"value_{index}" for index in range(len(columns))]
 
     def read(self) -> list[DataFrame]:
         """The rows, and then their problems if there are any."""
-        lines = materialize(self._parse(self._lines(self._files), "block", "id", "checksum"))
+        parsed = self._parse(self._lines(self._source), "block", "id", "checksum")
+        lines = materialize(parsed)
         broken, lost = lines.selectExpr("count(fault)", "count(unreadable)").first()
         if not broken and not lost:
             return [self._rows(lines)]
@@ -139,7 +136,7 @@ class _Scan:
         first = "min(struct(line, lost, string(NULL) AS column, problem, text)) AS first"
         spoilt = records.where("lost = 'file'").groupBy("file").agg(*exprs(first))
         spoilt = materialize(spoilt.select("file", "first.*"))
-        refused = F.broadcast(spoilt.select("file"))
+        refused = self._per_file(spoilt.select("file"))
         if gaps:
             gapped = records.where("has_gap").join(refused, "file", "anti")
             inner = self._inner_lines(numbered, gapped)
@@ -160,8 +157,8 @@ class _Scan:
     def _rows(self, parsed: DataFrame) -> DataFrame:
         return parsed.where("text IS NULL").selectExpr(*self._values).toDF(*self._columns)
 
-    def _lines(self, files: list[str]) -> DataFrame:
-        lines = raw_lines(self._spark, map(file_path, files)).join(self._layouts, "file")
+    def _lines(self, source: DataFrame) -> DataFrame:
+        lines = raw_lines(source).join(self._layouts, "file")
         text = f"IF(is_utf8, text, {self._code_page.decoded('text')}) AS text"
         return lines.selectExpr("* EXCEPT (text)", "xxhash64(text) AS checksum", text)
 
@@ -245,19 +242,16 @@ class _Scan:
         spanned = gapped.selectExpr("file", "explode(sequence(line, last_line)) AS line")
         inner = numbered.where("text IS NULL").join(spanned, ["file", "line"], "semi")
         inner, key = materialize(inner.drop("text")), ["file", "checksum"]
-        files = [row.file for row in gapped.select("file").distinct().collect()]
+        files = narrowed(self._source, gapped, FILES_PER_SCAN)
         texts = self._lines(files).join(inner, key, "semi").select(*key, "text").distinct()
         restored = materialize(inner.join(texts, key))
         if restored.count() != inner.count():
-            raise MalformedCsvError(f"{files[0]} or a file beside it changed while it was read")
+            file = gapped.first().file
+            raise MalformedCsvError(f"{file} or a file beside it changed while it was read")
         release(inner)
         return restored
 
 
-def _table(spark: SparkSession, rows: list[NamedTuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(pa.Table.from_pylist([row._asdict() for row in rows]), schema)
-
-
 def _blocks(lines: DataFrame) -> DataFrame:
     """Per block, what turns its ids into line numbers, and the ``cuts`` in the blocks before it.
 

@@ -254,3 +254,24 @@ def test_a_file_that_changes_between_two_passes_is_refused_by_name(spark, tmp_pa
     monkeypatch.setattr(csv_input, "_blocks", edit_meanwhile)
     with pytest.raises(MalformedCsvError, match="team.csv or a file beside it changed"):
         scan(spark, tmp_path, content)
+
+
+def test_the_names_and_headers_of_many_files_stay_off_the_driver(spark, tmp_path, monkeypatch):
+    # Made-up faults: a wrapped header, a record-like line inside quotes, and a missing column.
+    for number in range(20):
+        (tmp_path / f"a{number}").write_text(f'id,name,"x\ny"\n{number},"a\n7,b,c\nd",e\n')
+        (tmp_path / f"b{number}").write_text("id\n1\n")
+    frame, sizes = type(spark.range(0)), []
+    collect = frame.collect
+
+    def counting(rows):
+        sizes.append(len(collected := collect(rows)))
+        return collected
+
+    with monkeypatch.context() as patch:
+        patch.setattr(csv_input, "FILES_PER_SCAN", 3)
+        patch.setattr(frame, "collect", counting)
+        table = read_records(spark, str(tmp_path), COLUMNS, CsvOptions(tolerate="file"))
+    assert max(sizes) <= 4
+    assert sorted(table.rows.collect()) == [(number, "a\n7,b,c\nd") for number in range(20)]
+    assert [p.problem for p in table.problems.collect()] == ["lacks required columns: name"] * 20
