@@ -6,12 +6,14 @@ import pytest
 
 from nestcensus.operators import corrections
 from nestcensus.plans import maintenance, quality
+from nestcensus.session import settings
 from nestcensus.sources.keyed_table import KeyedTable
 from nestcensus.sources.tables import Tables
 from nestcensus.statements import statement
 from tests.comparing import assert_same_table, run_sql
 from tests.faults import crash_at_marker
 from tests.networks import NEW_YEAR, add_file, brood, update, write_tables
+from tests.shuffles import shuffled_rows
 
 
 def last_changes(spark, table):
@@ -143,3 +145,19 @@ def test_clean_and_quarantined_broods_together_are_the_input(spark, awkward, tmp
     )
     assert not clean.isEmpty()
     assert_same_table(clean.union(quarantined.drop("problems")), Tables(spark, awkward).broods)
+
+
+def test_corrections_shuffle_few_broods_and_are_exact_when_hashes_collide(spark, monkeypatch):
+    broods = spark.range(20_000).selectExpr("nullif(id DIV 2, 0) AS broodid", "'old' AS remarks")
+    updates = spark.range(100).selectExpr(
+        "nullif(id, 0) AS broodid",
+        "'new' AS remarks",
+        "'upsert' AS op",
+        "id AS changed_at",
+        "id AS update_id",
+    )
+    expected = broods.where("broodid >= 100").union(updates.select(broods.columns))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < shuffled_rows(corrections.corrected_broods(broods, updates)) < 2000
+    monkeypatch.setattr(corrections, "_BITMAP_WORDS", 2)
+    assert_same_table(corrections.corrected_broods(broods, updates), expected)
