@@ -8,7 +8,7 @@ from nestcensus.operators.joins import join_on
 from nestcensus.plans.archive import PREFIX
 from nestcensus.schemas import EVENT, OCCURRENCE
 from nestcensus.sources.archive_files import DESCRIPTOR_FILE, METADATA_FILE, descriptor
-from nestcensus.sources.archive_reader import TABLES, ZIP_SUFFIX, read_archives
+from nestcensus.sources.archive_reader import TABLES, ZIP_SUFFIX, cells, read_archives
 from nestcensus.sources.documents import retire_folders
 from nestcensus.sources.release_folder import record_chunks
 from nestcensus.sources.tables import dimension_store
@@ -79,9 +79,8 @@ def _chunks(archives: DataFrame, records: DataFrame, prefix: str) -> DataFrame:
     openings = F.explode(F.create_map(F.lit(METADATA_FILE), "metadata", *fixed))
     chunks = archives.select("folder", F.lit(-1).alias("part"), openings.alias("entry", "content"))
     for table in TABLES:
-        fields = ", ".join(delimited.quote(f"cells[{n}]") for n in range(len(table.columns)))
         own = records.where(f"kind = '{table.name}'")
-        lines = own.selectExpr("folder", f"concat_ws(',', {fields}) AS record")
+        lines = own.selectExpr("folder", f"{delimited.record(cells(table))} AS record")
         runs = record_chunks(lines, CHUNK_BYTES).withColumn("entry", F.lit(names[table.name]))
         chunks = chunks.union(runs.selectExpr("folder", "part", "entry", "binary(lines)"))
     return chunks.withColumn("folder", F.concat("folder", F.lit(ZIP_SUFFIX)))

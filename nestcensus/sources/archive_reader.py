@@ -11,8 +11,7 @@ import json
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
-from itertools import islice
+from itertools import islice, zip_longest
 from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from zipfile import BadZipFile
@@ -53,7 +52,8 @@ _ARCHIVES = """
     files array<struct<
         name: string, kind: string, encoding: string, separator: string, enclosure: string,
         header_lines: int, width: int, positions: array<int>, defaults: array<string>>>"""
-_RECORDS = "folder string, kind string, cells array<string>, problem string"
+_CELLS = [f"cell_{index}" for index in range(max(len(table.columns) for table in TABLES))]
+_RECORDS = ", ".join(f"{name} string" for name in ("folder", "kind", "problem", *_CELLS))
 
 
 class Archives(NamedTuple):
@@ -62,7 +62,7 @@ class Archives(NamedTuple):
     An archive is known by its ``folder``. It has a ``packageid``, a ``licence``, the bytes of its
     ``metadata``, the ``entries`` if it is a ZIP file, and as ``extras`` the tables and terms that
     it declares beyond the standard ones. A record has the texts of its ``kind`` of table in
-    ``cells``.
+    that table's :func:`cells`, so that a step reads only the terms that it needs.
     """
 
     whole: DataFrame
@@ -76,6 +76,11 @@ class Archives(NamedTuple):
         return self.records.where(f"kind = '{table.name}'").selectExpr("folder", *typed)
 
 
+def cells(table: RowType) -> list[str]:
+    """The columns in which a record has the terms of its table, in the table's order."""
+    return _CELLS[: len(table.columns)]
+
+
 def read_archives(spark: SparkSession, path: str) -> Archives:
     """Read the archives in a folder or in a release, or the one archive that the main job wrote.
 
@@ -84,9 +89,10 @@ def read_archives(spark: SparkSession, path: str) -> Archives:
     occurrence lacks the other, or there are not as many records as the ``FINISHED`` file promises.
     """
     root, folders = _find_archives(spark, path)
-    archives = materialize(_in_tasks(folders, root, _open_archive, _ARCHIVES))
+    archives = materialize(_in_tasks(folders, root, _open_archive, _ARCHIVES, _by_name))
     files = archives.where("problem IS NULL").selectExpr("folder", "inline(files)")
-    records = materialize(_in_tasks(spread(files, "folder", "name"), root, _read_file, _RECORDS))
+    files = spread(files, "folder", "name").sortWithinPartitions("kind", "folder", "name")
+    records = materialize(_in_tasks(files, root, _read_file, _RECORDS, _by_position))
 
     report = ["folder", "problem"]
     unread = archives.select(report).union(records.select(report)).where("problem IS NOT NULL")
@@ -109,7 +115,7 @@ def _find_archives(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
 
 def _values(table: RowType) -> dict[str, str]:
     return {
-        term: delimited.lenient_value(f"nullif(cells[{index}], '')", kind)
+        term: delimited.lenient_value(f"nullif({_CELLS[index]}, '')", kind)
         for index, (term, kind) in enumerate(table.columns.items())
     }
 
@@ -117,7 +123,7 @@ def _values(table: RowType) -> dict[str, str]:
 def _flaws(archives: DataFrame, records: DataFrame) -> DataFrame:
     """The problems that show in the values and the numbers of the records."""
     mistyped = " ".join(
-        f"WHEN kind = '{table.name}' AND cells[{index}] != '' AND {value} IS NULL THEN '{term}'"
+        f"WHEN kind = '{table.name}' AND {_CELLS[index]} != '' AND {value} IS NULL THEN '{term}'"
         for table in TABLES
         for index, (term, value) in enumerate(_values(table).items())
         if table.columns[term] != "string"
@@ -125,7 +131,7 @@ def _flaws(archives: DataFrame, records: DataFrame) -> DataFrame:
     values = records.selectExpr("folder", f"'unreadable ' || CASE {mistyped} END AS problem")
     counts = (f"count_if(kind = '{table.name}') AS {table.name}s" for table in TABLES)
     totals = (
-        records.groupBy("folder", *exprs("cells[0] AS id"))
+        records.groupBy("folder", *exprs(f"{_CELLS[0]} AS id"))
         .agg(*exprs(*counts))
         .groupBy("folder")
         .agg(
@@ -152,7 +158,18 @@ def _flaws(archives: DataFrame, records: DataFrame) -> DataFrame:
     return values.union(links).dropna()
 
 
-def _in_tasks(rows: DataFrame, root: str, read: Callable, schema: str) -> DataFrame:
+def _by_name(rows: list[dict], layout: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(rows, layout)
+
+
+def _by_position(rows: list[list[str]], layout: pa.Schema) -> pa.RecordBatch:
+    """A batch of these rows of texts, with nulls where one is short."""
+    columns = [pa.array(column, pa.string()) for column in zip_longest(*rows)]
+    absent = [pa.nulls(len(rows), pa.string())] * (len(layout) - len(columns))
+    return pa.RecordBatch.from_arrays(columns + absent, schema=layout)
+
+
+def _in_tasks(rows: DataFrame, root: str, read: Callable, schema: str, pack: Callable) -> DataFrame:
     """The rows that ``read`` yields for each row, given a way to open the files of its archive."""
     uri, layout = task_uri(rows.sparkSession, root), to_arrow_schema(StructType.fromDDL(schema))
 
@@ -165,7 +182,7 @@ def _in_tasks(rows: DataFrame, root: str, read: Callable, schema: str) -> DataFr
             for result in read(filesystem, f"{base}/{row['folder']}", row)
         )
         while chunk := list(islice(results, _BATCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(chunk, layout)
+            yield pack(chunk, layout)
 
     return rows.mapInArrow(run, schema)
 
@@ -266,18 +283,18 @@ def _described(sections: list[Section]) -> dict:
     return {"files": files, "extras": extras}
 
 
-def _read_file(filesystem: FileSystem, path: str, file: dict) -> Iterator[dict]:
-    """The ``cells`` of each record of a data file, up to its ``problem`` if it has one."""
-    row, name = partial(dict, folder=file["folder"], kind=file["kind"]), file["name"]
-    wanted = list(zip(file["positions"], file["defaults"]))
+def _read_file(filesystem: FileSystem, path: str, file: dict) -> Iterator[list]:
+    """A row for each record of a data file, up to one for its ``problem`` if it has one."""
+    folder, kind, name = file["folder"], file["kind"], file["name"]
+    sound, wanted = [folder, kind, None], list(zip(file["positions"], file["defaults"]))
     try:
         with _member(filesystem, path, name) as stream:
             for fields in _split(stream, file):
-                yield row(cells=[at is not None and fields[at] or other for at, other in wanted])
+                yield sound + [at is not None and fields[at] or other for at, other in wanted]
     except FileNotFoundError:
-        yield row(problem=f"missing {name}")
+        yield [folder, kind, f"missing {name}"]
     except _DAMAGE:
-        yield row(problem=f"unreadable {name}")
+        yield [folder, kind, f"unreadable {name}"]
 
 
 def _split(stream: BinaryIO, file: dict) -> Iterator[list[str]]:

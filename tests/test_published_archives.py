@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import re
 import zlib
 from collections import Counter
 from unittest.mock import Mock
@@ -20,6 +21,7 @@ from nestcensus.plans.packaging import package_archives
 from nestcensus.schemas import EVENT, OCCURRENCE, TERMS_NAMESPACE
 from nestcensus.sources import zip_files
 from nestcensus.sources.archive_files import descriptor
+from nestcensus.sources.archive_reader import read_archives
 from nestcensus.sources.documents import create_file, open_file
 
 PLACES = [' Liège, "north" ', "two\r\nlines\n", "NA", "", "巣🐣"]
@@ -235,3 +237,11 @@ def test_an_entry_may_exceed_four_gigabytes(spark, tmp_path):
     assert is_zipfile(tmp_path / "a.zip")
     with ZipFile(tmp_path / "a.zip") as package:
         assert package.getinfo("x").file_size == 1030 << 22 and package.testzip() is None
+
+
+def test_a_step_reads_only_the_terms_that_it_needs(spark, tmp_path):
+    publish(tmp_path / "a", records("A", 2))
+    rows = read_archives(spark, str(tmp_path)).rows(EVENT, "year")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert len(set(re.findall(r"cell_\d+", plan))) == 2
+    assert sorted(rows.collect()) == [("a", "A-0", 2020), ("a", "A-1", 2020)]
