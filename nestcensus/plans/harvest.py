@@ -41,13 +41,15 @@ def harvest_archives(
     dimension_store(archives.problems, folder, "skipped_archives")
 
     sources = archives.whole.select("folder", "packageid", "licence")
-    events = join_on(archives.rows(EVENT, *_EVENT_TERMS), sources, ["folder"], "inner")
     chosen = (
-        events.select("eventID", "packageid", "folder")
+        join_on(archives.rows(EVENT), sources, ["folder"], "inner")
+        .repartition("eventID")
         .distinct()
         .groupBy("eventID")
-        .agg(*exprs("min(struct(packageid, folder)).folder AS folder", "count(*) AS copies"))
+        .agg(*exprs("min(struct(packageid, folder, licence)) AS source", "count(*) AS copies"))
+        .select("eventID", "source.*", "copies")
     )
+    events = archives.rows(EVENT, *_EVENT_TERMS)
     occurrences = archives.rows(OCCURRENCE, "occurrenceID", *_OCCURRENCE_TERMS)
     combined = events.join(chosen, ["folder", "eventID"]).join(occurrences, ["folder", "eventID"])
     table = combined.select("packageid", "licence", "copies", *_TERMS)

@@ -19,7 +19,7 @@ from nestcensus.plans import packaging
 from nestcensus.plans.harvest import harvest_archives
 from nestcensus.plans.packaging import package_archives
 from nestcensus.schemas import EVENT, OCCURRENCE, TERMS_NAMESPACE
-from nestcensus.sources import zip_files
+from nestcensus.sources import release_folder, zip_files
 from nestcensus.sources.archive_files import descriptor
 from nestcensus.sources.archive_reader import read_archives
 from nestcensus.sources.documents import create_file, open_file
@@ -239,6 +239,17 @@ def test_an_entry_may_exceed_four_gigabytes(spark, tmp_path):
         assert package.getinfo("x").file_size == 1030 << 22 and package.testzip() is None
 
 
+def test_written_files_are_totalled_without_passing_their_text_on(spark, tmp_path):
+    core, extension = records("A", 4)
+    for event in core:
+        event[list(EVENT.columns).index("institutionCode")] = ' "NA",\r\n巣 '
+    publish(tmp_path / "a", (core, extension))
+    files = spark.sql("VALUES ('a', 'event-0.csv'), ('a', 'occurrence-0.csv') AS t (folder, name)")
+    totals = release_folder.read_back(files, str(tmp_path))
+    assert "text#" not in totals._jdf.queryExecution().executedPlan().toString()
+    assert totals.first()[3:] == (4, 6, None, 10, None, ' "NA",\r\n巣 ')
+
+
 def test_a_step_reads_only_the_terms_that_it_needs(spark, tmp_path):
     publish(tmp_path / "a", records("A", 2))
     rows = read_archives(spark, str(tmp_path)).rows(EVENT, "year")
