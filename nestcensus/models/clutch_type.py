@@ -7,9 +7,9 @@ from nestcensus.functions import exprs
 from nestcensus.functions.text import ascii_lower
 from nestcensus.models import subset
 from nestcensus.operators.abundance import HAS_CLUTCH_TYPE, IS_FIRST_CLUTCH, with_lay_day
-from nestcensus.operators.joins import join_on
+from nestcensus.operators.joins import join_on, tasks_for
 from nestcensus.schemas import EVENT_KEY
-from nestcensus.sources.workspace import materialize, materialize_all
+from nestcensus.sources.workspace import materialize
 
 _EVIDENCE = {
     "judged_first": (
@@ -72,25 +72,37 @@ def expected_pairs(scored: DataFrame) -> DataFrame:
 
 
 def _with_evidence(broods: DataFrame) -> DataFrame:
-    dated, female = with_lay_day(broods), ["femaleid", "breedingseason"]
-    events = dated.groupBy(*EVENT_KEY).agg(
-        *exprs("min(lay_day) AS event_start", "avg(lay_day) AS event_mean")
-    )
-    laying_again = (
-        dated.where("femaleid IS NOT NULL")
-        .groupBy(*female)
-        .agg(*exprs("min(lay_day) AS female_start", "max(lay_day) AS female_end"))
-        .where("female_start < female_end")
-    )
-    events, laying_again = materialize_all(events, laying_again)
+    """Records meet those of their female's season, and then those of their event.
+
+    Each item of evidence replaces the columns that it comes from as early as it can, so that both
+    shuffles move narrow rows. A record without a female or a day needs no company in the first.
+    """
+    tasks, female = tasks_for(broods), ("femaleid", "breedingseason", "alone")
+    of_female, of_event = (f"OVER (PARTITION BY {', '.join(key)})" for key in (female, EVENT_KEY))
+    judged, place, *weeks = (f"{value} AS {name}" for name, value in _EVIDENCE.items())
+    first, last = (f"{end}(lay_day) {of_female}" for end in ("min", "max"))
+    lays_again = f"femaleid IS NOT NULL AND {first} < {last}"
     return (
-        join_on(join_on(dated, events, EVENT_KEY), laying_again, female)
-        .selectExpr("*", f"IF({HAS_CLUTCH_TYPE}, int({IS_FIRST_CLUTCH}), NULL) AS label")
+        with_lay_day(broods)
         .selectExpr(
             "broodid",
             *EVENT_KEY,
-            "label",
+            f"IF({HAS_CLUTCH_TYPE}, int({IS_FIRST_CLUTCH}), NULL) AS label",
+            judged,
+            "IF(femaleid IS NULL OR lay_day IS NULL, broodid, NULL) AS alone",
+            "femaleid",
+            "lay_day",
+        )
+        .repartition(tasks, *female)
+        .selectExpr("*", f"IF({lays_again}, {first}, NULL) AS female_start")
+        .selectExpr("* EXCEPT (femaleid, alone, female_start)", place)
+        .repartition(tasks, *EVENT_KEY)
+        .selectExpr(
+            "*", f"min(lay_day) {of_event} AS event_start", f"avg(lay_day) {of_event} AS event_mean"
+        )
+        .selectExpr(
+            "* EXCEPT (lay_day, event_start, event_mean)",
             f"{subset('label', 'unlabelled')} AS subset",
-            *(f"{value} AS {name}" for name, value in _EVIDENCE.items()),
+            *weeks,
         )
     )

@@ -12,9 +12,11 @@ from nestcensus.operators.joins import join_on
 from nestcensus.operators.populations import zero_filled_counts
 from nestcensus.plans import ecology, estimates
 from nestcensus.schemas import EVENT_KEY
+from nestcensus.session import settings
 from nestcensus.sources.tables import Tables
 from nestcensus.statements import statement
 from tests.comparing import assert_same_table, run_sql
+from tests.shuffles import shuffled_columns
 
 SEASON = ["species", "breedingseason"]
 
@@ -271,3 +273,10 @@ def test_many_boxes_are_estimated_closely_whatever_the_repeats(spark):
     )
     assert once.boxes == twice.boxes == pytest.approx(100_000, rel=0.04)
     assert (once.females, twice.pairs) == (0, 600_000)
+
+
+def test_clutch_evidence_takes_two_shuffles_without_raw_text(spark, awkward):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffles = shuffled_columns(clutch_type._with_evidence(Tables(spark, awkward).broods))
+    assert ["femaleid" in columns for columns in shuffles] == [True, False]
+    assert not any("clutchtype_observed" in columns for columns in shuffles)
