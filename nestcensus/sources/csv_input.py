@@ -117,7 +117,7 @@ class _Scan:
     def read(self) -> list[DataFrame]:
         """The rows, and then their problems if there are any."""
         parsed = self._parse(self._lines(self._source), "block", "id", "checksum")
-        lines = materialize(parsed)
+        lines = materialize(parsed, "zstd")
         broken, lost = lines.selectExpr("count(fault)", "count(unreadable)").first()
         if not broken and not lost:
             return [self._rows(lines)]

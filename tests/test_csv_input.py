@@ -275,3 +275,9 @@ def test_the_names_and_headers_of_many_files_stay_off_the_driver(spark, tmp_path
     assert max(sizes) <= 4
     assert sorted(table.rows.collect()) == [(number, "a\n7,b,c\nd") for number in range(20)]
     assert [p.problem for p in table.problems.collect()] == ["lacks required columns: name"] * 20
+
+
+def test_parsed_records_are_stored_in_little_more_than_their_checksums(spark, tmp_path):
+    lines = "".join(f"{number},box {number}\n" for number in range(50_000))
+    files = scan(spark, tmp_path, f"id,name\n{lines}".encode()).inputFiles()
+    assert sum(Path(file.removeprefix("file://")).stat().st_size for file in files) < 16 * 50_000
