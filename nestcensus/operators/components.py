@@ -1,8 +1,12 @@
 """Connected components of many graphs at once, of which any one may be too large for a task."""
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from nestcensus.functions import exprs
 from nestcensus.operators.joins import join_on
@@ -11,6 +15,8 @@ from nestcensus.sources.workspace import materialize
 TASK_LINKS = 200_000
 """The most links of one graph that a single task is given."""
 
+_BATCH_ROWS = 10_000
+
 
 def connected_components(
     links: DataFrame, graph: str, task_links: int = TASK_LINKS, _depth: int = 0
@@ -50,20 +56,25 @@ def connected_components(
 
 
 def _solve_in_tasks(links: DataFrame, graph: str) -> DataFrame:
-    label = F.arrow_udf(_label_graphs, "map<string, string>")
-    return (
-        links.groupBy(graph)
-        .agg(*exprs("collect_list(array(a, b)) AS links"))
-        .select(graph, F.explode(label("links")).alias("node", "component"))
-    )
+    in_order = links.select(graph, "a", "b").repartition(graph).sortWithinPartitions(graph)
+    schema = in_order.toDF(graph, "node", "component").schema
+    layout = to_arrow_schema(schema)
+    return in_order.mapInArrow(lambda batches: _label_graphs(batches, layout), schema)
 
 
-def _label_graphs(graphs: pa.Array) -> pa.Array:
-    labels = [_union_find(links) for links in graphs.to_pylist()]
-    return pa.array(labels, pa.map_(pa.string(), pa.string()))
+def _label_graphs(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Label links that come sorted by graph, holding the nodes of only one graph at a time."""
+    links = (link for batch in batches for link in zip(*(c.to_pylist() for c in batch.columns)))
+    labels = (
+        (graph, *label)
+        for graph, own in groupby(links, itemgetter(0))
+        for label in _union_find(link[1:] for link in own)
+    )
+    while chunk := list(islice(labels, _BATCH_ROWS)):
+        yield pa.record_batch([list(column) for column in zip(*chunk)], layout)
 
 
-def _union_find(links: list[list[str]]) -> list[tuple[str, str]]:
+def _union_find(links: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
     parent: dict[str, str] = {}
 
     def root(node: str) -> str:
