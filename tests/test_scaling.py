@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from nestcensus.catalog import JOBS
+from nestcensus.operators.abundance import event_measures
 from nestcensus.operators.joins import join_on, pairs_sharing
 from nestcensus.operators.ranking import exact_medians, rank_rows
 from nestcensus.sources.tables import Tables
 from nestcensus.sources.workspace import materialize, release, shared_folder
 from tests.comparing import assert_same_table
+from tests.shuffles import shuffled_columns
 
 
 def plan_of(rows):
@@ -133,3 +135,8 @@ def test_only_scratch_tables_are_released(spark, awkward):
     files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (broods, copy)]
     release(broods, copy)
     assert [file.exists() for file in files] == [True, False]
+
+
+def test_events_are_measured_in_one_shuffle_and_get_their_terms_after_the_last(cluster, awkward):
+    assert len(shuffled_columns(event_measures(Tables(cluster, awkward).broods))) == 1
+    assert "eventDate" not in set.union(*shuffled_columns(JOBS["event_core"](cluster, awkward)))
