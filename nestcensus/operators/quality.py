@@ -15,7 +15,7 @@ from nestcensus.operators.abundance import (
     first_clutches,
 )
 from nestcensus.operators.georeference import BOX, placed_boxes
-from nestcensus.operators.joins import join_on, pairs_sharing
+from nestcensus.operators.joins import join_on, pairs_sharing, tasks_for
 from nestcensus.schemas import EVENT_KEY
 from nestcensus.sources.workspace import materialize
 
@@ -84,9 +84,14 @@ def site_completeness(
 
 
 def pair_count_inflation(broods: DataFrame) -> DataFrame:
-    """The events whose count drops when each brood, and then each ringed female, counts once."""
+    """The events whose count drops when each brood, and then each ringed female, counts once.
+
+    Nearly every record is a group of its own, so records are grouped only after they have been
+    dealt out by event, to a number of tasks that grows with them.
+    """
     return (
         first_clutches(broods)
+        .repartition(tasks_for(broods), *EVENT_KEY)
         .groupBy(*EVENT_KEY, "broodid")
         .agg(*exprs("count(*) AS records", "min(femaleid) AS femaleid"))
         .groupBy(*EVENT_KEY)

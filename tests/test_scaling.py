@@ -140,3 +140,20 @@ def test_only_scratch_tables_are_released(spark, awkward):
 def test_events_are_measured_in_one_shuffle_and_get_their_terms_after_the_last(cluster, awkward):
     assert len(shuffled_columns(event_measures(Tables(cluster, awkward).broods))) == 1
     assert "eventDate" not in set.union(*shuffled_columns(JOBS["event_core"](cluster, awkward)))
+
+
+def test_inflated_counts_are_found_by_more_tasks_as_the_broods_grow(cluster, monkeypatch):
+    tasks = cluster.sparkContext.defaultParallelism + 20
+    monkeypatch.setattr("nestcensus.operators.joins.TASK_ROWS", 10, raising=False)
+    broods = cluster.range(10 * tasks).selectExpr(
+        "id AS broodid",
+        "string(id DIV 2) AS femaleid",
+        "string(id DIV 10) AS popid",
+        "2020 AS breedingseason",
+        "'ALBALB' AS species",
+        "'first' AS clutchtype_calculated",
+    )
+    monkeypatch.setattr(Tables, "read", lambda *_: materialize(broods))
+    inflated = JOBS["pair_count_inflation"](cluster, "")
+    assert re.findall(r"Exchange hashpartitioning.*, (\d+)\),", plan_of(inflated)) == [str(tasks)]
+    assert [row[3:] for row in inflated.collect()] == [(10, 10, 5)] * tasks
