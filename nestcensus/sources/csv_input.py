@@ -6,7 +6,7 @@ keeps the text of the others only. Those few are then joined into records by cou
 """
 
 from collections.abc import Collection
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from nestcensus.functions import delimited, exprs
 from nestcensus.operators.joins import never_broadcast
 from nestcensus.schemas import Columns
+from nestcensus.sources import workspace
 from nestcensus.sources.csv_layouts import (
     UNDEFINED_BYTE,
     CodePage,
@@ -26,7 +27,7 @@ from nestcensus.sources.csv_layouts import (
 )
 from nestcensus.sources.csv_problems import PROBLEMS, CsvOptions, MalformedCsvError
 from nestcensus.sources.tables import empty_table
-from nestcensus.sources.workspace import materialize, release
+from nestcensus.sources.workspace import release
 
 FILES_PER_SCAN = 10_000
 """The most files whose names or layouts pass through the driver; more are joined by shuffle."""
@@ -38,6 +39,9 @@ _LOST = "array<struct<column: string, problem: string, text: string>>"
 _RAGGED = "has a record without"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+# All that the reader stores is repetitive text.
+materialize = partial(workspace.materialize, compression="zstd")
+
 
 class CsvTable(NamedTuple):
     """The typed ``rows`` that could be read, and a row of ``problems`` for all that could not."""
@@ -117,7 +121,7 @@ class _Scan:
     def read(self) -> list[DataFrame]:
         """The rows, and then their problems if there are any."""
         parsed = self._parse(self._lines(self._source), "block", "id", "checksum")
-        lines = materialize(parsed, "zstd")
+        lines = materialize(parsed)
         broken, lost = lines.selectExpr("count(fault)", "count(unreadable)").first()
         if not broken and not lost:
             return [self._rows(lines)]
