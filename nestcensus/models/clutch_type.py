@@ -27,6 +27,13 @@ _EVIDENCE = {
 
 _PRIOR_RECORDS = 5
 
+_TWO_BIT_VALUES = {
+    "label": ("0", "1"),
+    "judged_first": ("false", "true"),
+    "place_for_female": ("'only'", "'earliest'", "'later'"),
+}
+"""The columns that are shuffled in two bits each: 0 for null, else the value's place here."""
+
 
 def first_clutch_probability(broods: DataFrame) -> DataFrame:
     """Every brood with its ``label``, its ``subset`` and ``p_first``, learnt from the train rows.
@@ -34,7 +41,7 @@ def first_clutch_probability(broods: DataFrame) -> DataFrame:
     The model is the share of first clutches among train records with the same evidence. Where such
     records are few, it leans on the share for less evidence, one item at a time.
     """
-    records = materialize(_with_evidence(broods))
+    records = materialize(_with_evidence(broods), "zstd")
     cells = records.groupBy(*_EVIDENCE).agg(
         *exprs(
             "count_if(subset = 'train') AS trained",
@@ -74,29 +81,35 @@ def expected_pairs(scored: DataFrame) -> DataFrame:
 def _with_evidence(broods: DataFrame) -> DataFrame:
     """Records meet those of their female's season, and then those of their event.
 
-    Each item of evidence replaces the columns that it comes from as early as it can, so that both
-    shuffles move narrow rows. A record without a female or a day needs no company in the first.
+    Both shuffles move only keys and one small number, and a record without a female skips the
+    first. That one deals out ranges of rings: a hash would scatter similar rows, which then
+    compress the worse the more tasks there are.
     """
-    tasks, female = tasks_for(broods), ("femaleid", "breedingseason", "alone")
+    tasks, female = tasks_for(broods), ("femaleid", "breedingseason")
     of_female, of_event = (f"OVER (PARTITION BY {', '.join(key)})" for key in (female, EVENT_KEY))
     judged, place, *weeks = (f"{value} AS {name}" for name, value in _EVIDENCE.items())
     first, last = (f"{end}(lay_day) {of_female}" for end in ("min", "max"))
-    lays_again = f"femaleid IS NOT NULL AND {first} < {last}"
+    records = with_lay_day(broods).selectExpr(
+        *EVENT_KEY,
+        "femaleid",
+        "broodid",
+        f"IF({HAS_CLUTCH_TYPE}, int({IS_FIRST_CLUTCH}), NULL) AS label",
+        judged,
+        "string(NULL) AS place_for_female",
+        "lay_day",
+    )
     return (
-        with_lay_day(broods)
-        .selectExpr(
-            "broodid",
-            *EVENT_KEY,
-            f"IF({HAS_CLUTCH_TYPE}, int({IS_FIRST_CLUTCH}), NULL) AS label",
-            judged,
-            "IF(femaleid IS NULL OR lay_day IS NULL, broodid, NULL) AS alone",
-            "femaleid",
-            "lay_day",
-        )
-        .repartition(tasks, *female)
-        .selectExpr("*", f"IF({lays_again}, {first}, NULL) AS female_start")
-        .selectExpr("* EXCEPT (femaleid, alone, female_start)", place)
+        records.where("femaleid IS NOT NULL")
+        .transform(_pack)
+        .repartitionByRange(tasks, *female)
+        .transform(_unpack)
+        .selectExpr("*", f"IF({first} < {last}, {first}, NULL) AS female_start")
+        .selectExpr("* EXCEPT (place_for_female, female_start)", place)
+        .unionByName(records.where("femaleid IS NULL"))
+        .drop("femaleid")
+        .transform(_pack)
         .repartition(tasks, *EVENT_KEY)
+        .transform(_unpack)
         .selectExpr(
             "*", f"min(lay_day) {of_event} AS event_start", f"avg(lay_day) {of_event} AS event_mean"
         )
@@ -106,3 +119,22 @@ def _with_evidence(broods: DataFrame) -> DataFrame:
             *weeks,
         )
     )
+
+
+def _pack(records: DataFrame) -> DataFrame:
+    """Fold ``lay_day`` and the two-bit columns into ``packed``; a shuffled column takes 8 bytes."""
+    packed = "coalesce(lay_day, 0)"
+    for name, values in reversed(_TWO_BIT_VALUES.items()):
+        codes = " ".join(f"WHEN {value} THEN {code}" for code, value in enumerate(values, 1))
+        packed = f"({packed}) * 4 + CASE {name} {codes} ELSE 0 END"
+    return records.withColumn("packed", F.expr(packed)).drop("lay_day", *_TWO_BIT_VALUES)
+
+
+def _unpack(records: DataFrame) -> DataFrame:
+    """Undo :func:`_pack`."""
+    rest, columns = "packed", []
+    for name, values in _TWO_BIT_VALUES.items():
+        codes = " ".join(f"WHEN {code} THEN {value}" for code, value in enumerate(values, 1))
+        columns.append(f"CASE {rest} % 4 {codes} END AS {name}")
+        rest = f"shiftright({rest}, 2)"
+    return records.selectExpr("* EXCEPT (packed)", *columns, f"nullif({rest}, 0) AS lay_day")

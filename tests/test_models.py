@@ -1,5 +1,7 @@
 """Estimates against direct computation, and predictions against held-out records."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -17,7 +19,7 @@ from nestcensus.sources.tables import Tables
 from nestcensus.statements import statement
 from tests.comparing import assert_same_table, run_sql
 from tests.networks import brood, write_tables
-from tests.shuffles import shuffled_columns
+from tests.shuffles import shuffled_columns, shuffled_rows
 
 SEASON = ["species", "breedingseason"]
 
@@ -292,3 +294,26 @@ def test_records_of_one_brood_without_a_female_are_not_taken_for_a_female(spark,
     broods = Tables(spark, write_tables(tmp_path, broods=rows)).broods
     places = clutch_type._with_evidence(broods).select("broodid", "place_for_female").collect()
     assert set(places) == {(0, None), (1, "earliest"), (1, "later")}
+
+
+def test_clutch_evidence_is_shuffled_as_one_number_beside_the_keys(spark, awkward):
+    shuffles = shuffled_columns(clutch_type._with_evidence(Tables(spark, awkward).broods))
+    assert [len(columns - {"broodid", "femaleid", *EVENT_KEY}) for columns in shuffles] == [1, 1]
+
+
+def test_records_without_a_female_are_shuffled_once(spark, tmp_path):
+    rows = [brood(number, femaleid=f"F{number}" if number < 10 else None) for number in range(50)]
+    broods = Tables(spark, write_tables(tmp_path, broods=rows)).broods
+    assert shuffled_rows(clutch_type._with_evidence(broods)) == 10 + 50
+
+
+def test_every_day_type_and_place_survives_packing(spark):
+    places = [None, "only", "earliest", "later"]
+    facts = product([None, 0, 1], [None, False, True], places, [None, *range(1, 367)])
+    rows = [(number, *values) for number, values in enumerate(facts)]
+    records = spark.createDataFrame(
+        rows, "broodid long, label int, judged_first boolean, place_for_female string, lay_day int"
+    )
+    restored = clutch_type._unpack(clutch_type._pack(records))
+    assert restored.dtypes == records.dtypes
+    assert sorted(restored.collect()) == rows
